@@ -1,0 +1,2 @@
+-- uses: links_in_range, closure
+SELECT * FROM clusters
