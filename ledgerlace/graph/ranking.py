@@ -1,11 +1,28 @@
-"""Weighted PageRank."""
+"""Weighted PageRank.
+
+A score is what a vertex is handed along edges, plus an even share of all the rest. That even share
+is kept as one more vertex, the pool: whatever a sender hands on is taken out of the pool, and the
+pool hands on, in every sender's place, the part of their score that it stands for. An iteration is
+then one join and one aggregation, with no total to be fetched in between.
+
+Most vertices of a payment graph never pay. They affect nobody, so they join in only for the last
+iteration. The other edges are partitioned once, those of a hub over several shards, and each
+iteration shuffles only scores.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlace.graph import ROWS_PER_TASK
 from ledgerlace.plans.checkpoints import checkpoint, materialize
-from ledgerlace.plans.skew import skew_join, union_all
+from ledgerlace.plans.skew import union_all
+
+ITERATIONS_PER_CHECKPOINT = 5
+
+# The pool's vertex number. Those of real vertices are not negative.
+POOL = -1
 
 
 def page_rank(
@@ -16,48 +33,61 @@ def page_rank(
 ) -> DataFrame:
     """``(id, score)`` for the ends of ``edges (src, dst, weight)``, whose weights are positive.
 
-    A vertex without outgoing edges hands its score evenly to all. Such vertices are most of a
-    payment graph, and together they hold what the others do not. So only the senders are
-    iterated, and the rest join in for the last step. The edges between senders are partitioned
-    once, those of a hub over several shards, and each iteration shuffles only scores.
+    Scores start out equal and always sum to 1. A vertex without outgoing edges pays all evenly.
     """
-    if iterations < 1:
-        raise ValueError("PageRank needs at least one iteration.")
     edges = materialize(edges.select("src", "dst", "weight"))
     ends = union_all([edges.selectExpr("src AS id", "weight"), edges.selectExpr("dst AS id")])
     vertices = checkpoint(
-        ends.groupBy("id").agg(
+        ends.groupBy("id")
+        .agg(
             F.expr("sum(double(weight)) AS sent"),
             F.expr(f"ceil(count(weight) / {rows_per_task}) AS shards"),
-        ),
-        F.expr("count(sent) AS n_senders"),
-    )
-    n_vertices = max(vertices.count, 1)
-    senders = vertices.rows.where("shards > 0")
-    shares = skew_join(edges, senders.withColumnRenamed("id", "src"), "src").selectExpr(
-        "src", "pmod(xxhash64(dst), shards) AS shard", "dst AS id", "weight / sent AS share"
+        )
+        .withColumn("number", F.monotonically_increasing_id())
     )
-    # An empty share to itself keeps a sender in the table even if nobody pays it.
-    shares = materialize(shares.union(senders.selectExpr("id AS src", "0L", "id", "0D")))
-    among_senders = skew_join(shares, senders.select("id", "shards"), "id")
-    among_senders = among_senders.repartition("src", "shard").persist()
-
-    def step(scores: DataFrame, sent_on: float, links: DataFrame, *keys: str) -> DataFrame:
-        even_share = (1 - damping * sent_on) / n_vertices
-        per_shard = scores.selectExpr(
-            "id AS src", "explode(sequence(0L, shards - 1)) AS shard", "score"
+    size = max(vertices.count, 1)
+    pool_shards = math.ceil(size / rows_per_task)
+    links = _links(edges, vertices.rows, size, pool_shards)
+
+    def iterate(handed: DataFrame, along: DataFrame) -> DataFrame:
+        per_shard = handed.selectExpr(
+            "dst AS src", "explode(sequence(0L, dst_shards - 1)) AS shard", "amount"
         )
-        handed = F.sum(F.expr("share * score"))
-        paid = links.join(per_shard, ["src", "shard"]).groupBy(*keys)
-        return paid.agg((even_share + damping * handed).alias("score"))
+        amount = f"{damping}D * sum(share * amount) + if(dst = {POOL}, 1D / {size}, 0) AS amount"
+        return along.join(per_shard, ["src", "shard"]).groupBy("dst", "dst_shards").agg(F.expr(amount))
 
-    total = F.expr("coalesce(sum(score), 0) AS total")
+    handed = edges.sparkSession.range(1).selectExpr(
+        f"{POOL}L AS dst", f"{pool_shards}L AS dst_shards", f"1D / {size} AS amount"
+    )
+    to_senders = links.where("dst_shards > 0").repartition("src", "shard").persist()
     try:
-        state = checkpoint(senders.withColumn("score", F.lit(1 / n_vertices)), total)
-        for _ in range(iterations - 1):
-            scores = step(state.rows, state.measured["total"], among_senders, "id", "shards")
-            previous, state = state, checkpoint(scores, total)
-            previous.release()
+        for done in range(1, iterations + 1):
+            handed = iterate(handed, links if done == iterations else to_senders)
+            if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                handed = materialize(handed)
     finally:
-        among_senders.unpersist()
-    return step(state.rows, state.measured["total"], shares, "id")
+        to_senders.unpersist()
+
+    even_share = handed.where(f"dst = {POOL}").agg(F.sum("amount")).first()[0]
+    scored = vertices.rows.join(handed.withColumnRenamed("dst", "number"), "number", "left")
+    return scored.select("id", (F.zeroifnull("amount") + even_share).alias("score"))
+
+
+def _links(edges: DataFrame, vertices: DataFrame, size: int, pool_shards: int) -> DataFrame:
+    """``(src, shard, dst, dst_shards, share)`` between vertex numbers, the pool's included."""
+    senders = vertices.where("shards > 0").selectExpr("id", "number AS src", "shards", "sent")
+    payees = vertices.selectExpr("id AS payee", "number AS dst", "shards AS dst_shards")
+    payments = edges.toDF("id", "payee", "weight").join(senders, "id").join(payees, "payee")
+    from_senders = materialize(
+        payments.selectExpr("src", "shards", "dst", "dst_shards", "weight / sent AS share").union(
+            senders.selectExpr("src", "shards", f"{POOL}L", f"{pool_shards}L", f"-1D / {size}")
+        )
+    )
+    from_pool = (
+        from_senders.groupBy("dst", "dst_shards")
+        .agg(F.sum("share").alias("share"))
+        .selectExpr("*", f"{POOL}L AS src", f"{pool_shards}L AS shards")
+    )
+    return from_senders.unionByName(from_pool).selectExpr(
+        "src", "pmod(xxhash64(dst), shards) AS shard", "dst", "dst_shards", "share"
+    )

@@ -14,6 +14,7 @@ from ledgerlace.jobs import (
     flat_table,
     forensics,
     ingest,
+    learning,
     ledger,
     streams,
 )
@@ -27,6 +28,7 @@ MODULES = (
     clustering,
     explorer,
     forensics,
+    learning,
     estimates,
     streams,
 )

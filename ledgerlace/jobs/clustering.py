@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlace.graph import components
-from ledgerlace.operators import blocks, cluster_quality, clustering, explorer, tags
+from ledgerlace.operators import blocks, cluster_quality, clustering, explorer, superclusters, tags
 from ledgerlace.operators.ledger import Ledger, spent_addresses, with_spent_output
 from ledgerlace.operators.owners import Ownership
 from ledgerlace.plans.checkpoints import materialize
@@ -151,3 +151,10 @@ def cluster_tag_agreement(spark: SparkSession, source: Location) -> DataFrame:
 def cluster_weak_links(spark: SparkSession, source: Location) -> DataFrame:
     """List the transactions that alone hold groups of addresses together, the likeliest false merges."""
     return cluster_quality.weak_links(Ownership(read_ledger(spark, source)))
+
+
+def split_superclusters(
+    spark: SparkSession, source: Location, min_size: int = 50, hub_txs: int = 50
+) -> DataFrame:
+    """Split the clusters that mixers and shared services glue together into plausible owners."""
+    return superclusters.split_superclusters(Ownership(read_ledger(spark, source)), min_size, hub_txs)

@@ -22,8 +22,9 @@ class Ownership:
     from. A transaction's sender is the owner of its input addresses.
     """
 
-    def __init__(self, ledger: Ledger):
-        saved = checkpoint(memberships(spent_addresses(ledger)))
+    def __init__(self, ledger: Ledger, spends: DataFrame | None = None):
+        """``spends`` are the ledger's spent addresses, for callers who have them already."""
+        saved = checkpoint(memberships(spent_addresses(ledger) if spends is None else spends))
         self.ledger = ledger
         self.spends = saved.rows.toDF("txid", "address")
         self.clusters = materialize(connect_saved_members(saved))

@@ -11,7 +11,7 @@ import uuid
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlace.sources.filesystem import SharedPath
@@ -23,7 +23,7 @@ _scratch_folders: set[str] = set()
 
 @dataclass(frozen=True)
 class Checkpoint:
-    """An intermediate table, its row count, and the figures measured while it was written."""
+    """An intermediate table, its row count, and other figures measured on it."""
 
     rows: DataFrame
     count: int
@@ -40,11 +40,12 @@ class Checkpoint:
 
 
 def checkpoint(rows: DataFrame, *measures: Column, root: str | None = None) -> Checkpoint:
-    """Write ``rows`` once, counting them and taking the named aggregate ``measures`` on the way."""
-    observation = Observation()
+    """Write ``rows`` once, then count them and take the named aggregate ``measures``."""
     folder = _new_table_folder(rows.sparkSession, root)
-    saved = _write(rows.observe(observation, F.expr("count(*) AS n_rows"), *measures), folder)
-    measured = observation.get
+    saved = _write(rows, folder)
+    # An Observation would save this scan, but in Spark 4.1 it leaves the session unserializable,
+    # which breaks MLlib's binary classifiers.
+    measured = saved.agg(F.expr("count(*) AS n_rows"), *measures).first().asDict()
     return Checkpoint(saved, measured["n_rows"], measured, folder)
 
 

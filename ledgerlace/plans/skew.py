@@ -71,6 +71,15 @@ def with_row_number(
     return with_running_total(rows, keys, order, F.lit(1), name)
 
 
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], column: str, name: str
+) -> DataFrame:
+    """Add ``column`` of the row before in ``order``, null for the first of a group, like ``lag``."""
+    numbered = materialize(with_row_number(rows, keys, order, "_number"))
+    shifted = numbered.selectExpr(*keys, "_number + 1 AS _number", f"{column} AS {name}")
+    return numbered.join(shifted, [*keys, "_number"], "left").select(*rows.columns, name)
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """Each group's first row in ``order``.
 
