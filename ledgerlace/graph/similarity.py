@@ -5,8 +5,6 @@ set's items ordered from rare to common, two sets can only be similar if they sh
 leaves enough items after it. A hub comes last in every set, so it brings up no candidates.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,32 +17,32 @@ COPIES_PER_SHARD = 256
 _SLACK = 1e-9
 
 
-class SetMatches(NamedTuple):
-    """Equal sets are compared once, under the smallest of their ids, ``original``.
+def similar_pairs(items: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
+    """``(a, b, n_shared, similarity)``, with a < b, for the sets in ``items (id, item)``.
 
-    ``sets`` is ``(id, size, original, n_copies)``. ``pairs`` is ``(a, b, n_shared, similarity)``,
-    with each similar pair of originals once.
+    Sets of fewer than ``min_size`` distinct items take no part. Equal sets are compared only once.
     """
-
-    sets: DataFrame
-    pairs: DataFrame
+    items = materialize(items.select("id", "item").dropna().distinct())
+    sets = materialize(_group_equal_sets(items, min_size))
+    originals = skew_join(items, sets.where("id = original").select("id", "size"), "id")
+    return _with_copies(_match(originals, threshold), sets)
 
 
-def match_sets(items: DataFrame, threshold: float, min_size: int = 1) -> SetMatches:
-    """Compare the sets in ``items (id, item)`` that have ``min_size`` distinct items or more."""
-    items = materialize(items.select("id", "item").dropna().distinct())
+def _group_equal_sets(items: DataFrame, min_size: int) -> DataFrame:
+    """``(id, size, original, n_copies)``, where ``original`` is the smallest id of an equal set."""
     fingerprint = "struct(bit_xor(xxhash64(1, item)), bit_xor(xxhash64(2, item))) AS fingerprint"
     sizes = items.groupBy("id").agg(F.count("*").alias("size"), F.expr(fingerprint))
-    sets = with_group_totals(
+    return with_group_totals(
         sizes.where(F.col("size") >= min_size),
         ["size", "fingerprint"],
         F.min("id").alias("original"),
         F.count("*").alias("n_copies"),
-    )
-    sets = materialize(sets.select("id", "size", "original", "n_copies"))
+    ).drop("fingerprint")
+
 
-    compared = skew_join(items, sets.where("id = original").select("id", "size"), "id")
-    shared = with_group_totals(compared, "item", F.count("*").alias("uses")).where("uses > 1")
+def _match(items: DataFrame, threshold: float) -> DataFrame:
+    """Each similar pair of the sets in ``items (id, item, size)``, once."""
+    shared = with_group_totals(items, "item", F.count("*").alias("uses")).where("uses > 1")
     shared = with_row_number(shared, ["id"], [F.desc("uses"), "item"], "items_left")
     shared = materialize(shared.select("item", "id", "size", "items_left"))
 
@@ -55,11 +53,12 @@ def match_sets(items: DataFrame, threshold: float, min_size: int = 1) -> SetMatc
     candidates = (
         larger.toDF("item", "a", "a_size", "a_left")
         .join(smaller.toDF("item", "b", "b_size", "b_left"), "item")
-        .where(f"(b_size, b) < (a_size, a) AND least(a_left, b_left) >= {needed}D * (a_size + b_size)")
+        .where("(b_size, b) < (a_size, a)")
+        .where(f"least(a_left, b_left) >= {needed}D * (a_size + b_size)")
         .selectExpr("a", "b", "a_size + b_size AS both_sizes")
         .distinct()
     )
-    pairs = (
+    return (
         skew_join(candidates, shared.selectExpr("id AS b", "item"), "b")
         .join(shared.selectExpr("id AS a", "item"), ["a", "item"], "left_semi")
         .groupBy("a", "b", "both_sizes")
@@ -67,22 +66,20 @@ def match_sets(items: DataFrame, threshold: float, min_size: int = 1) -> SetMatc
         .selectExpr("a", "b", "n_shared", "n_shared / (both_sizes - n_shared) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
-    return SetMatches(sets, pairs)
 
 
-def similar_pairs(matches: SetMatches) -> DataFrame:
-    """Every similar pair of sets, copies included: ``(a, b, n_shared, similarity)`` with a < b."""
-    sets = matches.sets.withColumn("shards", F.ceil(F.col("n_copies") / COPIES_PER_SHARD))
-    equal = sets.where("id = original AND n_copies > 1").selectExpr("id", "id", "size", "1D")
-    first = sets.selectExpr("original AS a", "id AS x")
-    shards = sets.where("id = original").selectExpr("id AS b", "shards")
-    second = sets.selectExpr("original AS b", "pmod(xxhash64(id), shards) AS shard", "id AS y")
+def _with_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Repeat each pair of originals for their copies, and pair the copies of one original."""
+    sets = sets.withColumn("shards", F.ceil(F.col("n_copies") / COPIES_PER_SHARD))
+    originals = sets.where("id = original")
+    equal = originals.where("n_copies > 1").selectExpr("id", "id", "size", "1D")
+    sharded = sets.selectExpr("original AS b", "pmod(xxhash64(id), shards) AS shard", "id AS y")
     return (
-        matches.pairs.union(equal)
-        .join(shards, "b")
-        .join(first, "a")
+        pairs.union(equal)
+        .join(originals.selectExpr("id AS b", "shards"), "b")
+        .join(sets.selectExpr("original AS a", "id AS x"), "a")
         .selectExpr("*", "explode(sequence(0L, shards - 1)) AS shard")
-        .join(second, ["b", "shard"])
+        .join(sharded, ["b", "shard"])
         .where("a <> b OR x < y")
         .selectExpr("least(x, y) AS a", "greatest(x, y) AS b", "n_shared", "similarity")
     )

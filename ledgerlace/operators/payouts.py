@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from ledgerlace.graph.similarity import match_sets, similar_pairs
+from ledgerlace.graph.similarity import similar_pairs
 
 
 def recurring_payouts(
@@ -10,5 +10,5 @@ def recurring_payouts(
 ) -> DataFrame:
     """``(txid_a, txid_b, n_shared, similarity)`` for all pairs with similar sets of recipients."""
     recipients = outputs.selectExpr("txid AS id", "address AS item")
-    pairs = similar_pairs(match_sets(recipients, min_similarity, min_recipients))
+    pairs = similar_pairs(recipients, min_similarity, min_recipients)
     return pairs.toDF("txid_a", "txid_b", "n_shared", "similarity")
