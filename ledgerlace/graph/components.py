@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlace.errors import NotConvergedError
@@ -65,31 +65,33 @@ def connect_saved_members(
         if len(levels) == max_passes:
             raise NotConvergedError(f"Components are still open after {max_passes} passes.")
         contracted = _contract(remaining, tasks=math.ceil(remaining.count / rows_per_task))
-        # A task reports each id once, so these sets are no larger than the number of tasks.
-        roots = contracted.groupBy("id", "split_link").agg(F.collect_set("root").alias("roots"))
-        level = materialize(roots.select("id", "roots"), checkpoint_dir)
+        level = materialize(_with_smallest_root(contracted), checkpoint_dir)
         if levels:
             remaining.release()
         levels.append(level)
-        meetings = (
-            level.where("size(roots) > 1")
-            .selectExpr("array_min(roots) AS src", "explode(roots) AS dst")
-            .where("src <> dst")
-        )
+        meetings = level.where("root <> smallest").selectExpr("root AS src", "smallest AS dst")
         smaller_graph = _edge_memberships(meetings, seed=len(levels)).distinct()
         remaining = checkpoint(smaller_graph, root=checkpoint_dir)
 
     labels = _contract(remaining, tasks=1).selectExpr("id", "root AS component").dropna()
     for level in reversed(levels):
         labels = (
-            level.where("id IS NOT NULL")
-            .selectExpr("id", "array_min(roots) AS root")
+            level.where("id IS NOT NULL AND root = smallest")
             .join(labels.withColumnRenamed("id", "root"), "root", "left")
             .selectExpr("id", "coalesce(component, root) AS component")
         )
     return labels
 
 
+def _with_smallest_root(contracted: DataFrame) -> DataFrame:
+    """``(id, root, smallest)`` for each distinct root of an id, or of a split link (null id)."""
+    # A task reports each id once, so even a hub has no more rows here than there are tasks.
+    roots = Window.partitionBy("id", "split_link").orderBy("root")
+    is_repeat = F.lag("root").over(roots).eqNullSafe(F.col("root"))
+    ranked = contracted.withColumns({"smallest": F.first("root").over(roots), "repeat": is_repeat})
+    return ranked.where("NOT repeat").select("id", "root", "smallest")
+
+
 def _edge_memberships(edges: DataFrame, seed: int) -> DataFrame:
     """Each edge as two memberships of a link that is named after one of its ends."""
     chosen_end = f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst)"

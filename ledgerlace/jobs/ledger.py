@@ -77,8 +77,7 @@ def multisig_members(spark: SparkSession, source: Location) -> DataFrame:
 
 def coinjoin_candidates(spark: SparkSession, source: Location, min_equal: int = 3) -> DataFrame:
     """Flag joint transactions, in which several owners mix inputs and clustering goes wrong."""
-    rows = read_ledger(spark, source)
-    return heuristics.coinjoin_candidates(rows, ledger.spent_addresses(rows), min_equal)
+    return heuristics.coinjoin_candidates(read_ledger(spark, source), min_equal)
 
 
 def change_outputs(spark: SparkSession, source: Location) -> DataFrame:

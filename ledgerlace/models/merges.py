@@ -19,10 +19,14 @@ from ledgerlace.plans.checkpoints import checkpoint, materialize
 from ledgerlace.plans.skew import skew_join, union_all, with_group_totals, with_previous
 
 # Each piece of evidence, and the log-odds of one owner that a unit of it is worth beforehand.
+# Change is an odd amount beside a chosen one. A sweep has a single output, and goes to the sender's
+# own wallet unless the other side is large enough to be a service.
 PRIOR_WEIGHTS = {
     "1": -2.5,
-    "n_change_like > 0": 3.5,
-    "n_transfers > n_change_like": -1.5,
+    "n_change_like > 0": 5.0,
+    "n_sweeps > 0": 4.5,
+    "sign(n_sweeps) * ln(greatest(a.n_coins, b.n_coins))": -0.6,
+    "n_transfers > n_change_like + n_sweeps": -1.0,
     "least(payee_overlap, 1)": 1.5,
     "(a.scripts & b.scripts) <> 0": 1.0,
     "abs(a.amount - b.amount)": -0.3,
@@ -40,7 +44,7 @@ _PAIR = ("component_a", "component_b")
 def suggest_merges(
     behaviour: Behaviour, ownership: Ownership, claims: DataFrame, min_score: float = 0.5
 ) -> DataFrame:
-    """``(component_a, component_b, score, n_transfers, n_change_like, n_shared_payees)``.
+    """``(component_a, component_b, score)``, with counts of the evidence for each pair.
 
     ``score`` estimates the probability of one owner. Pairs tagged as different entities are left out.
     """
@@ -50,7 +54,7 @@ def suggest_merges(
     for side in ("a", "b"):
         pairs = skew_join(pairs, habits.toDF(f"component_{side}", side), f"component_{side}")
 
-    counts = ("n_transfers", "n_change_like", "n_shared_payees")
+    counts = ("n_transfers", "n_change_like", "n_sweeps", "n_shared_payees")
     same_entity = "collate(a.entity, 'UNICODE_CI_AI') = collate(b.entity, 'UNICODE_CI_AI')"
     prior = " + ".join(f"{w}D * features[{i}]" for i, w in enumerate(PRIOR_WEIGHTS.values()))
     examples = pairs.select(
@@ -80,13 +84,20 @@ def _with_score(examples: DataFrame) -> DataFrame:
 
 def _evidence(behaviour: Behaviour, ownership: Ownership) -> DataFrame:
     """The pairs worth comparing, with what they paid each other and whom they both paid."""
-    sent = behaviour.transactions.select("txid", "n_outputs").join(ownership.senders(), "txid")
+    sent = behaviour.transactions.join(ownership.senders(), "txid")
     payments = materialize(
         skew_join(ownership.with_owner(behaviour.outputs), sent, "txid")
         .where("sender <> owner")
-        .selectExpr("sender", "owner", "address", "time", "n_outputs <= 2 AND zeros < 2 AS change_like")
+        .selectExpr(
+            "sender",
+            "owner",
+            "address",
+            "time",
+            "n_outputs = 2 AND n_chosen = 1 AND zeros = fewest_zeros AS change_like",
+            "n_outputs = 1 AS sweep",
+        )
     )
-    transfers = payments.selectExpr("sender", "owner AS other", "change_like")
+    transfers = payments.selectExpr("sender", "owner AS other", "change_like", "sweep")
     payers = payments.groupBy("address", "sender").agg(F.min("time").alias("time"))
     turns = with_previous(payers, ["address"], ["time", "sender"], "sender", "other").dropna()
     turns = with_group_totals(turns, "address", F.expr("1 / count(*) AS rarity"))
@@ -97,6 +108,7 @@ def _evidence(behaviour: Behaviour, ownership: Ownership) -> DataFrame:
         .agg(
             F.expr("count(change_like) AS n_transfers"),
             F.expr("count_if(change_like) AS n_change_like"),
+            F.expr("count_if(sweep) AS n_sweeps"),
             F.expr("count(rarity) AS n_shared_payees"),
             F.expr("nvl(sum(rarity), 0) AS payee_overlap"),
         )

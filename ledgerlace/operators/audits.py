@@ -8,6 +8,7 @@ from ledgerlace.functions.amounts import to_satoshis
 from ledgerlace.functions.dates import utc_month
 from ledgerlace.operators.blocks import current_blocks, is_coinbase
 from ledgerlace.operators.ledger import Ledger, with_spent_output
+from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.plans.skew import skew_join
 
 
@@ -91,15 +92,16 @@ def ledger_completeness(ledger: Ledger) -> DataFrame:
 
 def double_spends(inputs: DataFrame) -> DataFrame:
     """The outputs that several distinct inputs name, and the transaction that came first."""
-    claims = inputs.select("prev_txid", "prev_n", "txid", "vin_index", "height").dropna().distinct()
-    per_tx = claims.groupBy("prev_txid", "prev_n", "txid").agg(
-        F.count("*").alias("n_inputs"), F.min("height").alias("height")
-    )
+    outpoint = ["prev_txid", "prev_n"]
+    claims = inputs.select(*outpoint, "txid", "vin_index", "height").dropna()
+    repeated = materialize(claims.groupBy(outpoint).count().where("count > 1"))
     return (
-        per_tx.groupBy("prev_txid", "prev_n")
+        skew_join(claims, repeated, outpoint, "left_semi")
+        .distinct()
+        .groupBy(outpoint)
         .agg(
-            F.expr("sum(n_inputs) AS n_inputs"),
-            F.expr("count(*) AS n_txs"),
+            F.expr("count(*) AS n_inputs"),
+            F.expr("count(DISTINCT txid) AS n_txs"),
             F.expr("min(struct(height, txid)).txid AS first_txid"),
         )
         .where("n_inputs > 1")

@@ -77,9 +77,8 @@ def cluster_height_range(ledger: Ledger, start: int, end: int | None = None) ->
 
 def cluster_without_coinjoins(ledger: Ledger) -> DataFrame:
     """The clusters when joint transactions link nothing. Their addresses are still listed."""
-    spends = materialize(spent_addresses(ledger))
-    joint = heuristics.coinjoin_candidates(ledger, spends).selectExpr("txid", "true AS joint")
-    marked = skew_join(spends, joint, "txid", "left")
+    joint = materialize(heuristics.coinjoin_candidates(ledger).selectExpr("txid", "true AS joint"))
+    marked = skew_join(spent_addresses(ledger), joint, "txid", "left")
     return cluster_spends(marked.selectExpr("if(joint, NULL, txid) AS txid", "address"))
 
 

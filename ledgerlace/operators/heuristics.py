@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlace.functions.dates import whole_days
 from ledgerlace.graph.forests import find_roots
-from ledgerlace.operators.ledger import Ledger, spent_addresses, with_spent_output
+from ledgerlace.operators.ledger import Ledger, addresses_spent_by, with_spent_output
 from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.plans.skew import skew_join, with_group_totals
 
@@ -24,17 +24,19 @@ def equal_outputs(ledger: Ledger) -> DataFrame:
     )
 
 
-def coinjoin_candidates(ledger: Ledger, spends: DataFrame, min_equal: int = 3) -> DataFrame:
+def coinjoin_candidates(ledger: Ledger, min_equal: int = 3) -> DataFrame:
     """Joint transactions: k equal outputs, at least k input addresses and at most 2k outputs.
 
     That is what k owners produce when each takes back one equal amount and perhaps some change.
-    ``spends`` are the ledger's :func:`spent_addresses`.
     """
-    shaped = equal_outputs(ledger).where(f"n_equal >= {min_equal} AND n_outputs <= 2 * n_equal")
+    shaped = materialize(
+        equal_outputs(ledger).where(F.col("n_equal") >= min_equal).where("n_outputs <= 2 * n_equal")
+    )
     return (
-        skew_join(spends, shaped, "txid")
-        .groupBy(*shaped.columns)
-        .agg(F.count_distinct("address").alias("n_input_addresses"))
+        addresses_spent_by(ledger, shaped)
+        .groupBy("txid")
+        .agg(F.count("*").alias("n_input_addresses"))
+        .join(shaped, "txid")
         .where("n_input_addresses >= n_equal")
         .select("txid", "n_equal", "unit_sat", "n_input_addresses", "n_outputs")
     )
@@ -98,8 +100,7 @@ def dust_exposure(
     claims = ledger.stored_inputs.select("txid", "prev_txid", "prev_n")
     sweeps = materialize(with_spent_output(claims, dust, "left_semi").distinct())
 
-    sweep_inputs = skew_join(claims, sweeps.select("txid").distinct(), "txid", "left_semi")
-    swept = spent_addresses(Ledger(sweep_inputs, ledger.stored_outputs)).distinct()
+    swept = addresses_spent_by(ledger, sweeps.select("txid").distinct())
     exposed = (
         skew_join(sweeps.select("prev_txid", "txid").distinct(), swept, "txid")
         .select("prev_txid", "address")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.plans.skew import skew_join
 
 RESOLVED_VIEW = "join_result"
@@ -59,16 +60,31 @@ def spent_addresses(ledger: Ledger, *input_columns: str) -> DataFrame:
     return with_spent_output(inputs, addressed).select("txid", "address", *input_columns)
 
 
+def addresses_spent_by(ledger: Ledger, txs: DataFrame) -> DataFrame:
+    """Distinct ``(txid, address)`` for just the transactions in ``txs (txid)``.
+
+    Their inputs are picked out first, so that the outputs need no shuffle if those are few.
+    """
+    claims = ledger.stored_inputs.select("txid", "prev_txid", "prev_n")
+    chosen = materialize(skew_join(claims, txs, "txid", "left_semi").distinct())
+    coins = ledger.stored_outputs.selectExpr("txid AS prev_txid", "n AS prev_n", "address")
+    return with_spent_output(chosen, coins.dropna()).select("txid", "address").distinct()
+
+
 def with_spend_heights(ledger: Ledger, *columns: str) -> DataFrame:
-    """Each output once, with ``first_spent`` and ``last_spent``: heights, null if it is unspent."""
+    """Each output once, with ``first_spent`` and ``last_spent``: heights, null if it is unspent.
+
+    Both sides are reduced to one row per output, and the join reuses their shuffles.
+    """
+    key = ["txid", "n"]
     spends = ledger.stored_inputs.selectExpr("prev_txid AS txid", "prev_n AS n", "height")
-    spans = spends.groupBy("txid", "n").agg(
+    spans = spends.groupBy(key).agg(
         F.min("height").alias("first_spent"), F.max("height").alias("last_spent")
     )
-    return ledger.outputs(*columns).join(spans, ["txid", "n"], "left")
+    return ledger.stored_outputs.select(*key, *columns).dropDuplicates(key).join(spans, key, "left")
 
 
 def unspent_outputs(ledger: Ledger) -> DataFrame:
     """The outputs that no input names."""
-    named = ledger.stored_inputs.selectExpr("prev_txid AS txid", "prev_n AS n").distinct()
-    return ledger.outputs("height", "value_sat", "address").join(named, ["txid", "n"], "left_anti")
+    outputs = with_spend_heights(ledger, "height", "value_sat", "address")
+    return outputs.where("first_spent IS NULL").drop("first_spent", "last_spent")

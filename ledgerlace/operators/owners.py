@@ -42,9 +42,9 @@ class Ownership:
 
     def payments(self) -> DataFrame:
         """``(txid, time, value_sat, src, dst)`` for each output that goes to another owner."""
-        received = self.with_owner(self.ledger.outputs("time", "value_sat", "address"))
+        sent = skew_join(self.ledger.outputs("time", "value_sat", "address"), self.senders(), "txid")
         return (
-            skew_join(received, self.senders(), "txid")
+            self.with_owner(sent)
             .selectExpr("txid", "time", "value_sat", "sender AS src", "owner AS dst")
             .where("src <> dst")
         )

@@ -1,0 +1,24 @@
+"""Every job copes with tables that have no rows."""
+
+import pytest
+
+from ledgerlace import schemas
+from ledgerlace.jobs import sql
+from ledgerlace.jobs.catalog import JOBS
+from tests.support import assert_matches_statement, write_tables
+
+READ_FILES = {"read_blocks", "read_histogram", "ingest_block_folder", "watch_block_folder"}
+
+
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(schemas.TABLES, []))
+
+
+@pytest.mark.parametrize("job", [name for name in JOBS if name not in READ_FILES])
+def test_job_on_empty_tables(spark, empty, job):
+    result = JOBS[job](spark, empty)
+    if job in sql.stated_jobs():
+        assert_matches_statement(result, job, empty)
+    else:
+        assert result.count() == 0
