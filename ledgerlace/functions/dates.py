@@ -29,5 +29,5 @@ def hour_start(time: Column) -> Column:
 
 def first_second_from(timestamp: Column) -> Column:
     """The first whole epoch second at or after a zone-less UTC timestamp."""
-    micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), timestamp)
-    return F.ceil(micros.cast("decimal(20,0)") / 1_000_000).cast("long")
+    since_epoch = timestamp - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.ceil(since_epoch.cast("decimal(20,6)")).cast("long")

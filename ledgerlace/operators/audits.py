@@ -49,7 +49,7 @@ def abandoned_transactions(fetches: DataFrame) -> DataFrame:
         .groupBy("txid")
         .agg(F.min("height").alias("kept_at"))
     )
-    return abandoned.join(kept, "txid", "left").select(*abandoned.columns, "kept_at")
+    return skew_join(abandoned, kept, "txid", "left").select(*abandoned.columns, "kept_at")
 
 
 def script_type_trends(blocks: DataFrame) -> DataFrame:

@@ -133,4 +133,5 @@ def _kinds_below(steps: tuple[str, ...], values: list) -> Iterator[tuple[tuple[s
             yield from _kinds_below((*steps, ELEMENTS), list(chain.from_iterable(found)) or [None])
         elif value_type is dict:
             for name in set(chain.from_iterable(found)):
-                yield from _kinds_below((*steps, f".{name}"), [item.get(name) for item in found])
+                step = f".{name}".encode(errors="replace").decode()
+                yield from _kinds_below((*steps, step), [item.get(name) for item in found])

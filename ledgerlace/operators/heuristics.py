@@ -105,7 +105,7 @@ def dust_exposure(
         skew_join(sweeps.select("prev_txid", "txid").distinct(), swept, "txid")
         .select("prev_txid", "address")
         .distinct()
-        .join(dust, ["prev_txid", "address"], "left_anti")
+        .join(dust.select("prev_txid", "address").distinct(), ["prev_txid", "address"], "left_anti")
         .groupBy("prev_txid")
         .agg(F.count("*").alias("n_exposed"))
     )

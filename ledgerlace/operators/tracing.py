@@ -25,7 +25,7 @@ def trace_forward(ledger: Ledger, watchlist: DataFrame, max_steps: int = 4) -> D
     claims = ledger.stored_inputs.select("txid", "prev_txid", "prev_n").dropna().distinct()
     spends = materialize(with_spent_output(claims, _as_coins(outputs), "left_semi"))
 
-    first = with_spent_output(spends, _as_coins(start)).select("case_id", "txid")
+    first = with_spent_output(spends, _as_coins(start))
     onward = spends.selectExpr("prev_txid AS txid", "txid AS next_txid")
     reached = skew_join(outputs, _walk(first, onward, max_steps), "txid")
     return _totals(union_all([start.selectExpr("*", "0L AS step"), reached]), "address")
@@ -36,18 +36,22 @@ def trace_back(
 ) -> DataFrame:
     """``(case_id, category, hops, n_outputs, value_sat)`` for the services that coins came from.
 
-    A trail ends at the first output whose address is tagged as anything but 'personal'.
+    A trail ends at the first output whose address is tagged as anything but 'personal'. Outputs
+    paid to the case's own addresses are where its trails start, and so are never its sources.
     """
     services = current_tags(claims).where("category <> 'personal'").select("address", "category")
     coins = skew_join(ledger.coins("address", "value_sat"), services, "address", "left")
     inputs = ledger.stored_inputs.select("txid", "prev_txid", "prev_n").distinct()
-    funding = materialize(with_spent_output(inputs, coins.drop("address")))
+    funding = materialize(with_spent_output(inputs, coins))
 
+    listed = listed_addresses(watchlist)
     paid = ledger.stored_outputs.select("txid", "address").distinct()
-    first = skew_join(paid, listed_addresses(watchlist), "address").select("case_id", "txid")
     backward = funding.where("category IS NULL").selectExpr("txid", "prev_txid AS next_txid")
-    sources = skew_join(funding.dropna(subset="category"), _walk(first, backward, max_steps), "txid")
-    sources = sources.drop("txid").withColumnsRenamed({"prev_txid": "txid", "prev_n": "n"})
+    visited = _walk(skew_join(paid, listed, "address"), backward, max_steps)
+    tagged = skew_join(funding.dropna(subset="category"), visited, "txid")
+    sources = skew_join(tagged, listed, ["case_id", "address"], "left_anti").selectExpr(
+        "case_id", "category", "prev_txid AS txid", "prev_n AS n", "value_sat", "step"
+    )
     return _totals(sources, "category")
 
 
@@ -91,7 +95,7 @@ def _as_coins(outputs: DataFrame) -> DataFrame:
 
 def _walk(first: DataFrame, links: DataFrame, max_steps: int) -> DataFrame:
     """``(case_id, txid, step)``, breadth first along ``links (txid, next_txid)``, from step 1."""
-    frontier = checkpoint(first.distinct().selectExpr("case_id", "txid", "1L AS step"))
+    frontier = checkpoint(first.selectExpr("case_id", "txid", "1L AS step").distinct())
     visited = frontier.rows
     for step in range(2, max_steps + 1):
         if not frontier.count:

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerlace.sources.filesystem import SharedPath
 
+# Small row groups let many tasks share a file that one task wrote.
+ROW_GROUP_BYTES = 16 * 1024**2
+
 # Tells this process's scratch folder from those of others that share the checkpoint folder.
 _PROCESS_ID = uuid.uuid4().hex
 _scratch_folders: set[str] = set()
@@ -84,5 +87,5 @@ def _new_table_folder(spark: SparkSession, root: str | None) -> SharedPath:
 
 
 def _write(rows: DataFrame, folder: SharedPath) -> DataFrame:
-    rows.write.parquet(folder.path)
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -19,7 +19,7 @@ CHANGES_PER_SNAPSHOT = 16
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).where("false").select(*nulls)
 
 
 class _Commit(NamedTuple):
