@@ -27,6 +27,9 @@ from ledgerlace.plans.checkpoints import Checkpoint, checkpoint, materialize
 
 MAX_PASSES = 100
 
+# Idle cores are given ranges of their own, as long as each gets this many rows.
+MIN_ROWS_PER_TASK = 100_000
+
 
 def connected_components(
     vertices: DataFrame, edges: DataFrame, checkpoint_dir: str | None = None, **limits: int
@@ -61,11 +64,10 @@ def connect_saved_members(
     """As :func:`connect_members`, for a checkpoint without null ids, which is left in place."""
     levels: list[DataFrame] = []
     remaining = memberships
-    while remaining.count > rows_per_task:
+    while (tasks := _count_tasks(remaining, rows_per_task)) > 1:
         if len(levels) == max_passes:
             raise NotConvergedError(f"Components are still open after {max_passes} passes.")
-        contracted = _contract(remaining, tasks=math.ceil(remaining.count / rows_per_task))
-        level = materialize(_with_smallest_root(contracted), checkpoint_dir)
+        level = materialize(_with_smallest_root(_contract(remaining, tasks)), checkpoint_dir)
         if levels:
             remaining.release()
         levels.append(level)
@@ -73,7 +75,8 @@ def connect_saved_members(
         smaller_graph = _edge_memberships(meetings, seed=len(levels)).distinct()
         remaining = checkpoint(smaller_graph, root=checkpoint_dir)
 
-    labels = _contract(remaining, tasks=1).selectExpr("id", "root AS component").dropna()
+    # What is left fits one range, so no id is met twice and the roots are final.
+    labels = _contract(remaining, tasks).selectExpr("id", "root AS component").dropna()
     for level in reversed(levels):
         labels = (
             level.where("id IS NOT NULL AND root = smallest")
@@ -83,6 +86,12 @@ def connect_saved_members(
     return labels
 
 
+def _count_tasks(memberships: Checkpoint, rows_per_task: int) -> int:
+    cores = memberships.rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, memberships.count // MIN_ROWS_PER_TASK)
+    return max(1, worthwhile, math.ceil(memberships.count / rows_per_task))
+
+
 def _with_smallest_root(contracted: DataFrame) -> DataFrame:
     """``(id, root, smallest)`` for each distinct root of an id, or of a split link (null id)."""
     # A task reports each id once, so even a hub has no more rows here than there are tasks.

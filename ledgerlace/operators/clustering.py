@@ -128,10 +128,14 @@ def cluster_updates(clusters: DataFrame, spends: DataFrame) -> DataFrame:
 
     Known addresses are replaced by their components first, so only the new spends are clustered.
     """
-    placed = materialize(skew_join(memberships(spends), clusters, "id", "left"))
+    addresses = address_vertices(spends)
+    known = materialize(clusters.join(addresses, "id", "left_semi"))
+    placed = skew_join(memberships(spends), known, "id", "left")
     merges = materialize(connect_members(placed.selectExpr("link", "coalesce(component, id) AS id")))
-    added = merges.join(placed.where("component IS NULL").select("id").distinct(), "id", "left_semi")
-    renames = merges.where("id <> component").toDF("component", "merged_into")
+
+    touched = known.selectExpr("component AS id").distinct()
+    added = merges.join(touched, "id", "left_anti")
+    renames = merges.where("id <> component").join(touched, "id").toDF("component", "merged_into")
     relabelled = skew_join(clusters, renames, "component").select("id", "merged_into")
     return added.union(relabelled)
 

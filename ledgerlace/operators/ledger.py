@@ -60,15 +60,21 @@ def spent_addresses(ledger: Ledger, *input_columns: str) -> DataFrame:
     return with_spent_output(inputs, addressed).select("txid", "address", *input_columns)
 
 
-def addresses_spent_by(ledger: Ledger, txs: DataFrame) -> DataFrame:
-    """Distinct ``(txid, address)`` for just the transactions in ``txs (txid)``.
+def look_up_addresses(inputs: DataFrame, stored_outputs: DataFrame) -> DataFrame:
+    """Distinct ``(txid, address)`` for a selection of inputs, such as a stream's batch.
 
-    Their inputs are picked out first, so that the outputs need no shuffle if those are few.
+    The selection is saved first. Spark then knows its size, and if that is small, it scans the
+    outputs without shuffling them.
     """
-    claims = ledger.stored_inputs.select("txid", "prev_txid", "prev_n")
-    chosen = materialize(skew_join(claims, txs, "txid", "left_semi").distinct())
-    coins = ledger.stored_outputs.selectExpr("txid AS prev_txid", "n AS prev_n", "address")
-    return with_spent_output(chosen, coins.dropna()).select("txid", "address").distinct()
+    claims = materialize(inputs.select("txid", "prev_txid", "prev_n").distinct())
+    coins = stored_outputs.selectExpr("txid AS prev_txid", "n AS prev_n", "address").dropna()
+    return with_spent_output(claims, coins).select("txid", "address").distinct()
+
+
+def addresses_spent_by(ledger: Ledger, txs: DataFrame) -> DataFrame:
+    """Distinct ``(txid, address)`` for just the distinct transactions in ``txs (txid)``."""
+    inputs = skew_join(ledger.stored_inputs, txs, "txid", "left_semi")
+    return look_up_addresses(inputs, ledger.stored_outputs)
 
 
 def with_spend_heights(ledger: Ledger, *columns: str) -> DataFrame:

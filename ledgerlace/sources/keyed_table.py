@@ -47,14 +47,18 @@ class KeyedTable:
         """The version of the last complete commit, or -1 if there is none."""
         return max((commit.version for commit in self._commits()), default=-1)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before version ``before`` was committed."""
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before version ``before`` was committed.
+
+        With ``keys``, only the rows of the keys that occur there. They are picked out before the
+        commits are merged, so a few keys cost a scan of the table but no shuffle of it.
+        """
         commits = _since_snapshot([c for c in self._commits() if before is None or c.version < before])
         if not commits:
             return no_rows(self.spark, self.schema)
-        rows = self._scan(commits[:1])
+        rows = self._scan(commits[:1], keys)
         if len(commits) > 1:
-            changes = self._scan(commits[1:])
+            changes = self._scan(commits[1:], keys)
             latest = changes.groupBy("_key").agg(F.max("_version").alias("_version"))
             kept = skew_join(rows, latest, "_key", "left_anti")
             rows = kept.unionByName(skew_join(changes, latest, ["_key", "_version"], "left_semi"))
@@ -62,12 +66,9 @@ class KeyedTable:
 
     def with_increments(self, increments: DataFrame, before: int) -> DataFrame:
         """For a table of sums: the rows that result from adding ``increments`` to their keys."""
-        increments = increments.select(*self.schema.names)
-        key = F.struct(*self.key).alias("_key")
-        touched = increments.select(key).distinct()
-        held = self.read(before).select("*", key).join(touched, "_key", "left_semi").drop("_key")
+        terms = self.read(before, increments).unionByName(increments.select(*self.schema.names))
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
-        return increments.unionByName(held).groupBy(*self.key).agg(*sums)
+        return terms.groupBy(*self.key).agg(*sums)
 
     def commit(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Give the keys in ``rows`` those rows, and leave any other keys in ``cleared`` empty.
@@ -99,11 +100,13 @@ class KeyedTable:
             commits.append(_Commit(int(version), kind == "snapshot", folder))
         return sorted(commits)
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
+    def _scan(self, commits: list[_Commit], keys: DataFrame | None) -> DataFrame:
         marks = [StructField("_deleted", BOOLEAN), StructField("_version", LONG)]
         reader = self.spark.read.schema(StructType([*self.schema, *marks]))
         # As a struct, a key with null parts is still equal to itself.
-        return reader.parquet(*(c.path for c in commits)).withColumn("_key", F.struct(*self.key))
+        key = F.struct(*self.key).alias("_key")
+        rows = reader.parquet(*(commit.path for commit in commits)).select("*", key)
+        return rows if keys is None else skew_join(rows, keys.select(key).distinct(), "_key", "left_semi")
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         folder = self._folder / f"{version:012d}-{kind}-{uuid.uuid4().hex}"

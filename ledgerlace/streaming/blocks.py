@@ -52,7 +52,7 @@ def follow_current_blocks(runner: Runner, deliveries: DataFrame) -> DataFrame:
     def apply(batch: DataFrame, batch_id: int) -> None:
         store.write_batch(quarantine_of(CURRENT_BLOCKS), batch_id, rejected(batch))
         arrived = good_blocks(batch).withColumn("n_tx", lists.length("tx")).select(*_HEADER)
-        known = versions.read(before=batch_id).join(arrived, "height", "left_semi")
+        known = versions.read(before=batch_id, keys=arrived)
         seen = first_per_group(arrived.unionByName(known), ["height", "hash"], F.desc("delivery_id"))
         latest = seen.groupBy("height").agg(
             F.expr("max(struct(delivery_id, hash, previousblockhash, n_tx)) AS block"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlace.functions.dates import hour_start
 from ledgerlace.operators.clustering import cluster_updates, tx_anchor_address
-from ledgerlace.operators.ledger import Ledger, spent_addresses
+from ledgerlace.operators.ledger import look_up_addresses
 from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.plans.skew import union_all
 from ledgerlace.schemas import LONG, TEXT, record
@@ -14,10 +14,11 @@ from ledgerlace.streaming.runner import Runner
 
 def resolve_inputs(runner: Runner, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Append each input once its output is there; until then it waits in the stream's state."""
-    spends = inputs.select("txid", "vin_index", "height", "prev_txid", "prev_n").dropna()
-    coins = outputs.selectExpr("txid AS prev_txid", "n AS prev_n", "value_sat", "address")
     outpoint = ["prev_txid", "prev_n"]
-    resolved = spends.dropDuplicates(["txid", "vin_index"]).join(coins.dropDuplicates(outpoint), outpoint)
+    spends = inputs.select("txid", "vin_index", "height", *outpoint).dropna()
+    spends = spends.dropDuplicates(["txid", "vin_index"])
+    coins = outputs.selectExpr("txid AS prev_txid", "n AS prev_n", "value_sat", "address")
+    resolved = spends.join(coins.dropDuplicates(outpoint), outpoint)
     return runner.append("resolved_inputs", resolved.drop(*outpoint))
 
 
@@ -35,7 +36,7 @@ def follow_balances(runner: Runner, inputs: DataFrame, outputs: DataFrame) -> Da
 
     def apply(touched: DataFrame, batch_id: int) -> None:
         now_held = touched.where("NOT spent")
-        was_held = unspent.read(before=batch_id).join(touched, ["txid", "n"], "left_semi")
+        was_held = unspent.read(before=batch_id, keys=touched)
         moves = now_held.selectExpr("address", "1L AS n_coins", "value_sat AS balance_sat").union(
             was_held.selectExpr("address", "-1L", "-value_sat")
         )
@@ -60,12 +61,10 @@ def follow_clusters(runner: Runner, inputs: DataFrame, stored_outputs: DataFrame
     anchors = runner.target.keyed_table("anchors", record(txid=TEXT, anchor=TEXT), ["txid"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spends = materialize(spent_addresses(Ledger(batch, stored_outputs)))
-        batch_anchors = tx_anchor_address(spends)
-        earlier = anchors.read(before=batch_id).join(batch_anchors, "txid", "left_semi")
-        changed = cluster_updates(clusters.read(before=batch_id), spends.union(earlier))
-        clusters.commit(batch_id, changed)
-        anchors.commit(batch_id, batch_anchors)
+        earlier = anchors.read(before=batch_id, keys=batch)
+        spends = materialize(look_up_addresses(batch, stored_outputs).union(earlier))
+        clusters.commit(batch_id, cluster_updates(clusters.read(before=batch_id), spends))
+        anchors.commit(batch_id, tx_anchor_address(spends))
 
     claims = inputs.select("txid", "prev_txid", "prev_n").dropna()
     runner.for_each_batch("clusters", claims, apply)

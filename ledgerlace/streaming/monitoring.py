@@ -31,9 +31,10 @@ def raise_alerts(
     watched = materialize(placed.groupBy("case_id", "component").agg(since))
     in_watched = skew_join(members(clusters), watched.select("component").distinct(), "component")
     covered = materialize(in_watched.withColumnRenamed("id", "address"))
+    of_interest = covered.select("address").union(entries.select("address")).distinct()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        payments = batch.distinct()
+        payments = materialize(skew_join(batch, of_interest, "address", "left_semi").distinct())
         to_listed = skew_join(payments, listed, "address")
         to_cluster = skew_join(skew_join(payments, covered, "address"), watched, "component")
         alerts = (
@@ -43,7 +44,8 @@ def raise_alerts(
             .agg(F.expr("bool_or(component IS NULL) AS direct"))
         )
         raised = runner.target.read_batches("alerts", ALERT, before=batch_id)
-        fresh = alerts.join(raised, ["case_id", "txid", "n"], "left_anti")
+        repeats = skew_join(raised, payments, ["txid", "n"], "left_semi")
+        fresh = alerts.join(repeats, ["case_id", "txid", "n"], "left_anti")
         runner.target.write_batch("alerts", batch_id, fresh)
 
     addressed = outputs.select("txid", "n", "address", "time", "value_sat").dropna()
@@ -56,14 +58,14 @@ def follow_lookup_demand(runner: Runner, requests: DataFrame, clusters: DataFram
     daily = record(day=DateType(), component=LONG, n_requests=LONG, n_addresses=LONG)
     demand = runner.target.keyed_table("lookup_demand", daily, ["day", "component"])
     sighting = record(day=DateType(), id=TEXT)
-    components = served_components(clusters)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        seen = runner.target.read_batches("asked_addresses", sighting, before=batch_id)
         asked = batch.groupBy("day", "id").agg(F.count("*").alias("n_requests"))
-        asked = asked.join(seen.withColumn("n_addresses", F.lit(0)), ["day", "id"], "left")
-        asked = materialize(asked.fillna(1, "n_addresses"))
-        increments = skew_join(asked, components, "id", "left")
+        seen = runner.target.read_batches("asked_addresses", sighting, before=batch_id)
+        repeats = seen.join(asked, ["day", "id"], "left_semi").withColumn("n_addresses", F.lit(0))
+        asked = materialize(asked.join(repeats, ["day", "id"], "left").fillna(1, "n_addresses"))
+        stored = skew_join(clusters, asked.select("id").distinct(), "id", "left_semi")
+        increments = materialize(skew_join(asked, served_components(stored), "id", "left"))
         demand.commit(batch_id, demand.with_increments(increments, before=batch_id))
         first_seen = asked.where("n_addresses = 1").select("day", "id")
         runner.target.write_batch("asked_addresses", batch_id, first_seen)

@@ -60,15 +60,16 @@ class Runner:
         writer = writer.option("checkpointLocation", self.target.path(f"progress/{name}"))
         with _stream_defaults(self.target.spark):
             query = writer.trigger(**self._trigger()).start()
-        try:
-            while not query.awaitTermination(1):
-                if self.single_batch and query.status["message"].startswith("Waiting"):
-                    break
-        finally:
-            query.stop()
+            try:
+                while not query.awaitTermination(1):
+                    if self.single_batch and query.status["message"].startswith("Waiting"):
+                        break
+            finally:
+                query.stop()
 
     def _trigger(self) -> dict:
         if self.single_batch:
+            # Trigger.Once would ignore the batch's size limit; here the second batch is never due.
             return {"processingTime": "36500 days"}
         if self.poll_seconds is None:
             return {"availableNow": True}
@@ -77,7 +78,7 @@ class Runner:
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the user left open while a stream starts and copies them."""
+    """Fill in the settings that the user left open, for as long as a stream runs."""
     cores = spark.sparkContext.defaultParallelism
     # Spark would otherwise start one task per file just to look up a batch's files.
     defaults = {**STATE_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
