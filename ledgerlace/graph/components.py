@@ -32,7 +32,11 @@ MIN_ROWS_PER_TASK = 100_000
 
 
 def connected_components(
-    vertices: DataFrame, edges: DataFrame, checkpoint_dir: str | None = None, **limits: int
+    vertices: DataFrame,
+    edges: DataFrame,
+    checkpoint_dir: str | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """``(id, component)`` for ``vertices (id)`` and the ends of ``edges (src, dst)``.
 
@@ -41,18 +45,22 @@ def connected_components(
     memberships = _edge_memberships(edges.dropna(subset=["src", "dst"]), seed=0).unionByName(
         vertices.select("id"), allowMissingColumns=True
     )
-    return connect_members(memberships, checkpoint_dir, **limits)
+    return connect_members(memberships, checkpoint_dir, rows_per_task, max_passes)
 
 
 def connect_members(
-    memberships: DataFrame, checkpoint_dir: str | None = None, **limits: int
+    memberships: DataFrame,
+    checkpoint_dir: str | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """``(id, component)`` for every non-null id of ``memberships (link, id)``.
 
-    Rows may repeat. A null link connects its id to nothing.
+    Rows may repeat. A null link connects its id to nothing. Progress is kept in ``checkpoint_dir``,
+    or else in the session's. Raises if ``max_passes`` are not enough.
     """
     saved = checkpoint(memberships.select("link", "id").dropna(subset="id"), root=checkpoint_dir)
-    return connect_saved_members(saved, checkpoint_dir, **limits)
+    return connect_saved_members(saved, checkpoint_dir, rows_per_task, max_passes)
 
 
 def connect_saved_members(

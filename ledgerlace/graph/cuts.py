@@ -4,6 +4,9 @@ Components that fit a task get a depth-first search there. Larger ones follow Ta
 "An Efficient Parallel Biconnectivity Algorithm" (1985), on a breadth-first spanning tree.
 """
 
+from collections import Counter
+from collections.abc import Iterator
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -14,7 +17,7 @@ from ledgerlace.graph.bipartite import LINK, MEMBER, membership_edges
 from ledgerlace.graph.components import connected_components
 from ledgerlace.graph.distances import distances_from
 from ledgerlace.graph.forests import Forest
-from ledgerlace.graph.packing import adjacency, pack_components
+from ledgerlace.graph.packing import Adjacency, adjacency, pack_components
 from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.plans.skew import skew_join, union_all, with_running_total
 
@@ -33,24 +36,36 @@ def pieces_without_link(memberships: DataFrame, rows_per_task: int = ROWS_PER_TA
 
 
 def _pieces_in_bin(edges: pa.Table) -> pa.Table:
-    names, starts, peers, edge_rows = adjacency(edges)
-    is_member = pc.starts_with(names, MEMBER).to_pylist()
-    members = [int(flag) for flag in is_member]
-    depth = [0] * len(names)
-    highest_reach = [0] * len(names)
-    next_arc = starts.copy()
-    pieces: list[tuple[int, int]] = []
-
-    for root in range(len(names)):
-        if depth[root] or not is_member[root]:
+    graph = adjacency(edges)
+    pieces = list(_search_depth_first(graph))
+    links = [link for link, _ in pieces]
+    return pa.table(
+        {
+            "component": edges["component"].take(graph.edge_rows[[graph.starts[v] for v in links]]),
+            "link": graph.names.take(pa.array(links, pa.int64())),
+            "size": pa.array([size for _, size in pieces], pa.int64()),
+        }
+    )
+
+
+def _search_depth_first(graph: Adjacency) -> Iterator[tuple[int, int]]:
+    """``(link, size)`` of each piece: a subtree that reaches no higher than its link, or the rest."""
+    is_member = pc.starts_with(graph.names, MEMBER).to_pylist()
+    members_below = [int(flag) for flag in is_member]
+    depth = [0] * len(is_member)
+    highest_reach = [0] * len(is_member)
+    next_arc = graph.starts.copy()
+
+    for root, may_start in enumerate(is_member):
+        if depth[root] or not may_start:
             continue
-        cut_off: dict[int, int] = {}
+        cut_off: Counter[int] = Counter()
         path = [root]
         depth[root] = highest_reach[root] = 1
         while path:
             vertex = path[-1]
-            if next_arc[vertex] < starts[vertex + 1]:
-                peer = peers[next_arc[vertex]]
+            if next_arc[vertex] < graph.starts[vertex + 1]:
+                peer = graph.peers[next_arc[vertex]]
                 next_arc[vertex] += 1
                 if depth[peer]:
                     highest_reach[vertex] = min(highest_reach[vertex], depth[peer])
@@ -61,24 +76,16 @@ def _pieces_in_bin(edges: pa.Table) -> pa.Table:
             path.pop()
             if path:
                 parent = path[-1]
-                members[parent] += members[vertex]
+                members_below[parent] += members_below[vertex]
                 highest_reach[parent] = min(highest_reach[parent], highest_reach[vertex])
                 if not is_member[parent] and highest_reach[vertex] >= depth[parent]:
-                    pieces.append((parent, members[vertex]))
-                    cut_off[parent] = cut_off.get(parent, 0) + members[vertex]
-        pieces.extend((link, members[root] - lost) for link, lost in cut_off.items())
-
-    links = [link for link, _ in pieces]
-    return pa.table(
-        {
-            "component": edges["component"].take(edge_rows[[starts[link] for link in links]]),
-            "link": names.take(pa.array(links, pa.int64())),
-            "size": pa.array([size for _, size in pieces], pa.int64()),
-        }
-    )
+                    cut_off[parent] += members_below[vertex]
+                    yield parent, members_below[vertex]
+        yield from ((link, members_below[root] - lost) for link, lost in cut_off.items())
 
 
 def _pieces_by_joins(edges: DataFrame, rows_per_task: int) -> DataFrame:
+    """The children of a link that share no cycle with its parent fall off, block by block."""
     roots = edges.select("component").distinct().selectExpr("*", f"'{MEMBER}' || component AS id")
     roots = materialize(roots)
     upward = materialize(_point_upward(edges, distances_from(edges, roots, rows_per_task)))

@@ -10,7 +10,7 @@ from ledgerlace.functions.identifiers import REPEATED_TXIDS
 from ledgerlace.operators import audits, blocks, flat
 from ledgerlace.schemas import INPUT_FIELDS, LEDGER_FIELDS, OUTPUT_FIELDS
 from ledgerlace.sources import block_files
-from ledgerlace.sources.stores import Location, open_folder, open_store
+from ledgerlace.sources.stores import Location, open_folder, open_store, require_different_tables
 from ledgerlace.sources.tables import read_chain, read_chain_transactions
 
 
@@ -31,8 +31,7 @@ def export_blocks(
     folder = open_folder(spark, folder).location
     chosen = blocks.block_range(read_chain(spark, source), start, end)
     block_files.export_blocks(blocks.current_blocks(chosen), folder)
-    files = spark.read.format("binaryFile").load(folder)
-    return files.selectExpr("_metadata.file_name", "length AS n_bytes")
+    return block_files.list_files(spark, folder)
 
 
 def read_blocks(spark: SparkSession, source: str) -> DataFrame:
@@ -46,8 +45,10 @@ def block_range(
     spark: SparkSession, source: str, target: str | None = None, start: int = 0, end: int = 100_000
 ) -> DataFrame:
     """Copy the blocks from height ``start`` to ``end``, whole, into a smaller working set."""
+    store = open_folder(spark, target)
+    require_different_tables(open_folder(spark, source), "chain_blocks", store, "chain_blocks")
     chosen = blocks.current_blocks(blocks.block_range(read_chain(spark, source), start, end))
-    copied = open_folder(spark, target).write("chain_blocks", chosen)
+    copied = store.write("chain_blocks", chosen)
     return copied.select("height", "hash", "time", lists.length("tx.size").alias("n_tx"))
 
 

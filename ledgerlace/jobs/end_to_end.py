@@ -46,8 +46,11 @@ def files_to_clusters(
     def ingest() -> None:
         parsed = materialize(deliveries.parse_deliveries(block_files.read_deliveries(spark, folder)))
         store.write(tables.QUARANTINE, deliveries.rejected(parsed))
-        delivered = flat.flat_transactions(transactions(deliveries.latest_blocks(parsed), repeated))
-        combined = origin.read(tables.TRANSACTIONS).unionByName(delivered)
+        combined = flat.flat_transactions(transactions(deliveries.latest_blocks(parsed), repeated))
+        if origin.exists(tables.TRANSACTIONS):
+            combined = combined.unionByName(origin.read(tables.TRANSACTIONS))
+        else:
+            log.warning("The source has no table %s; starting without history.", tables.TRANSACTIONS)
         tables.write_transactions(store, combined, append=False, table=COMBINED_TRANSACTIONS)
 
     def validate() -> None:

@@ -1,7 +1,8 @@
 """Jobs that keep a table current as files are added to the source's tables.
 
 A run takes what has arrived since the last run into the same ``target``, and returns the table.
-With ``poll_seconds``, it keeps looking for new files until it is interrupted.
+With ``poll_seconds``, it keeps looking for new files until it is interrupted. Tables that a job
+only looks things up in are taken as they are when the run starts.
 """
 
 from collections.abc import Sequence

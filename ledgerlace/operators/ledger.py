@@ -5,11 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlace.plans.checkpoints import materialize
+from ledgerlace.plans.checkpoints import checkpoint
 from ledgerlace.plans.skew import skew_join
 
 RESOLVED_VIEW = "join_result"
 
+# Up to this many inputs are broadcast, as one 8-byte hash each.
+MAX_BROADCAST_INPUTS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -61,20 +64,21 @@ def spent_addresses(ledger: Ledger, *input_columns: str) -> DataFrame:
 
 
 def look_up_addresses(inputs: DataFrame, stored_outputs: DataFrame) -> DataFrame:
-    """Distinct ``(txid, address)`` for a selection of inputs, such as a stream's batch.
+    """:func:`spent_addresses` for a selection of inputs, such as a stream's batch.
 
-    The selection is saved first. Spark then knows its size, and if that is small, it scans the
-    outputs without shuffling them.
+    If the selection is small, the outputs are narrowed down as they are read, before any shuffle.
     """
-    claims = materialize(inputs.select("txid", "prev_txid", "prev_n").distinct())
-    coins = stored_outputs.selectExpr("txid AS prev_txid", "n AS prev_n", "address").dropna()
-    return with_spent_output(claims, coins).select("txid", "address").distinct()
+    claims = checkpoint(inputs.select("txid", "prev_txid", "prev_n"))
+    if claims.count <= MAX_BROADCAST_INPUTS:
+        named = F.broadcast(claims.rows.select(F.xxhash64("prev_txid", "prev_n").alias("named")))
+        stored_outputs = stored_outputs.join(named, F.xxhash64("txid", "n") == F.col("named"), "left_semi")
+    return spent_addresses(Ledger(claims.rows, stored_outputs))
 
 
 def addresses_spent_by(ledger: Ledger, txs: DataFrame) -> DataFrame:
     """Distinct ``(txid, address)`` for just the distinct transactions in ``txs (txid)``."""
     inputs = skew_join(ledger.stored_inputs, txs, "txid", "left_semi")
-    return look_up_addresses(inputs, ledger.stored_outputs)
+    return look_up_addresses(inputs, ledger.stored_outputs).distinct()
 
 
 def with_spend_heights(ledger: Ledger, *columns: str) -> DataFrame:

@@ -8,6 +8,9 @@ grows with every iteration.
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,6 +25,7 @@ ROW_GROUP_BYTES = 16 * 1024**2
 # Tells this process's scratch folder from those of others that share the checkpoint folder.
 _PROCESS_ID = uuid.uuid4().hex
 _scratch_folders: set[str] = set()
+_tables_in_scope: ContextVar[list[SharedPath]] = ContextVar("tables_in_scope")
 
 
 @dataclass(frozen=True)
@@ -57,6 +61,19 @@ def materialize(rows: DataFrame, root: str | None = None) -> DataFrame:
     return _write(rows, _new_table_folder(rows.sparkSession, root))
 
 
+@contextmanager
+def checkpoint_scope() -> Iterator[None]:
+    """Release every intermediate table written in this block, for work that leaves no plan behind."""
+    written: list[SharedPath] = []
+    token = _tables_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for folder in written:
+            folder.remove()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -83,7 +100,9 @@ def _new_table_folder(spark: SparkSession, root: str | None) -> SharedPath:
     if scratch.path not in _scratch_folders:
         scratch.make_temporary_folder()
         _scratch_folders.add(scratch.path)
-    return scratch / uuid.uuid4().hex
+    folder = scratch / uuid.uuid4().hex
+    _tables_in_scope.get([]).append(folder)
+    return folder
 
 
 def _write(rows: DataFrame, folder: SharedPath) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlace import schemas
 from ledgerlace.functions.documents import STRICT_JSON
-from ledgerlace.sources.filesystem import empty_files, write_named_files
+from ledgerlace.sources.filesystem import SharedPath, empty_files, write_named_files
 
 LANDING_FOLDER = "deliveries"
 
@@ -23,6 +23,12 @@ def export_blocks(blocks: DataFrame, folder: str) -> None:
     write_named_files(files, folder)
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_name, n_bytes)`` for each file in ``folder`` that is not empty, without reading any."""
+    files = spark.read.format("binaryFile").load(folder)
+    return files.selectExpr("_metadata.file_name", "length AS n_bytes")
+
+
 def read_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """The blocks in ``folder`` under the declared schema, with their ``file_name``.
 
@@ -40,13 +46,16 @@ def read_blocks(spark: SparkSession, folder: str) -> DataFrame:
 def land_deliveries(deliveries: DataFrame, folder: str) -> None:
     """Write each delivery ``(delivery_id, file_name, body)`` as a file of its own.
 
-    A delivery without a body lands as a line break, since Spark's readers skip empty files.
+    Those that have landed before are skipped. A delivery without a body lands as a line break,
+    since Spark's readers do not see empty files.
     """
     plain_name = F.regexp_replace("file_name", r"[^\w.-]", "_")
     files = deliveries.select(
         F.concat_ws("@", "delivery_id", plain_name).alias("file_name"),
         F.when(F.col("body") != "", F.col("body")).otherwise("\n").alias("body"),
     )
+    if SharedPath(files.sparkSession, folder).exists():
+        files = files.join(list_files(files.sparkSession, folder), "file_name", "left_anti")
     write_named_files(files, folder)
 
 

@@ -1,6 +1,7 @@
 """Tables in a relational database, reached over JDBC."""
 
 import re
+import string
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
@@ -8,7 +9,7 @@ from dataclasses import dataclass, field
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StringType
 
 from ledgerlace.errors import IncompleteWriteError
 from ledgerlace.plans.checkpoints import checkpoint, new_folder
@@ -17,6 +18,7 @@ from ledgerlace.sources.filesystem import SharedPath
 ROWS_PER_TRIP = 10_000
 
 # Tables are read in parallel by ranges of the first of these columns that holds integers.
+# A table with none of them is split by the last character of its first text column.
 RANGE_COLUMNS = ("height", "component", "delivery_id", "request_id", "tag_id", "review_id")
 
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?")
@@ -39,7 +41,7 @@ class Database:
 
 def embedded_database(spark: SparkSession) -> Database:
     """A new Derby database inside Spark's own process, for trying jobs without a server."""
-    folder = urlparse(SharedPath(spark, new_folder(spark, "database")).arrow_uri())
+    folder = urlparse(SharedPath(spark, new_folder(spark, "database")).absolute_uri())
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) or folder.scheme != "file":
         raise ValueError("Executors cannot share an embedded database; pass a JDBC URL as target.")
     # Without this, Derby leaves a log file in the working directory.
@@ -74,13 +76,14 @@ class DatabaseStore:
             return self._jdbc().JdbcUtils.tableExists(connection, options)
 
     def read(self, table: str) -> DataFrame:
-        """Every row of the table, once, split over the connections by ranges of a column."""
+        """Every row of the table, once, split over the connections."""
         name = self._name(table)
         whole = self._load(dbtable=name)
         integers = {f.name for f in whole.schema if isinstance(f.dataType, IntegralType)}
         column = next((column for column in RANGE_COLUMNS if column in integers), None)
         if column is None:
-            return whole
+            texts = [f.name for f in whole.schema if isinstance(f.dataType, StringType)]
+            return self._read_by_last_character(name, texts[0]) if texts else whole
         quoted = self._dialect().quoteIdentifier(column)
         bounds = f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {name}"
         low, high = self._load(query=bounds).first()
@@ -110,6 +113,18 @@ class DatabaseStore:
                 self._transact(staging, [f"DROP TABLE {staging}"])
         return self.read(table)
 
+    def _read_by_last_character(self, name: str, column: str) -> DataFrame:
+        quoted = self._dialect().quoteIdentifier(column)
+        alphabet = string.digits + string.ascii_lowercase
+        parts = min(self.location.connections, len(alphabet))
+        # Both cases of a letter go together, for databases that do not tell them apart.
+        shares = [alphabet[part::parts] for part in range(1, parts)]
+        endings = [sorted(set(share + share.upper())) for share in shares]
+        listed = [" OR ".join(f"{quoted} LIKE '%{last}'" for last in ending) for ending in endings]
+        others = f"{quoted} IS NULL OR NOT ({' OR '.join(listed) or '1 = 0'})"
+        predicates = [f"({condition})" for condition in (*listed, others)]
+        return self.spark.read.jdbc(self.location.url, name, predicates=predicates, properties=self._options)
+
     def _promote(self, staging: str, name: str, columns: list[str], append: bool) -> None:
         if not self.exists(name):
             rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"

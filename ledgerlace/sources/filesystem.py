@@ -48,7 +48,7 @@ class SharedPath:
         file_system, path = self._hadoop()
         file_system.delete(path, True)
 
-    def arrow_uri(self) -> str:
+    def absolute_uri(self) -> str:
         """This path as an absolute URI that Arrow's file systems accept, also inside tasks."""
         file_system, path = self._hadoop()
         uri = file_system.makeQualified(path).toUri()
@@ -67,7 +67,7 @@ def write_named_files(files: DataFrame, folder: str) -> None:
     file is written under a hidden name and then moved, so no reader sees half of it, and a
     repeated task or run replaces it whole.
     """
-    uri = SharedPath(files.sparkSession, folder).arrow_uri()
+    uri = SharedPath(files.sparkSession, folder).absolute_uri()
     file_system, root = fs.FileSystem.from_uri(uri)
     file_system.create_dir(root)
 
@@ -89,7 +89,7 @@ def write_named_files(files: DataFrame, folder: str) -> None:
 
 def empty_files(spark: SparkSession, folder: str) -> list[str]:
     """The names of the visible files of no length in ``folder``, which Spark's readers skip."""
-    file_system, root = fs.FileSystem.from_uri(SharedPath(spark, folder).arrow_uri())
+    file_system, root = fs.FileSystem.from_uri(SharedPath(spark, folder).absolute_uri())
     return [
         entry.base_name
         for entry in file_system.get_file_info(fs.FileSelector(root))

@@ -101,6 +101,14 @@ def work_folder(target: Store, work_dir: str | None) -> FolderStore:
     return open_folder(target.spark, work_dir)
 
 
+def require_different_tables(source: Store, table: str, target: Store, target_table: str) -> None:
+    """Refuse to overwrite a Parquet table from itself: Spark would delete it before reading it."""
+    if isinstance(source, FolderStore) and isinstance(target, FolderStore):
+        read = SharedPath(source.spark, source.path(table)).absolute_uri()
+        if read == SharedPath(target.spark, target.path(target_table)).absolute_uri():
+            raise ValueError(f"The table {table} cannot be both source and target.")
+
+
 def read_table(spark: SparkSession, source: Location, table: str) -> DataFrame:
     """One table of the store at ``source``."""
     return open_store(spark, source).read(table)

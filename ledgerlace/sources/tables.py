@@ -68,5 +68,8 @@ def write_transactions(
 def write_clusters(
     store: Store, clusters: DataFrame, append: bool = False, table: str = CLUSTERS
 ) -> DataFrame:
-    """Replace the cluster table, or add to it, and return what it then holds."""
-    return store.write(table, clusters.select("id", "component"), append)
+    """Replace the cluster table, or add to it, and return what it then holds.
+
+    Each file is in order of component, so that fetching one cluster skips nearly all of its pages.
+    """
+    return store.write(table, clusters.select("id", "component").sortWithinPartitions("component"), append)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerlace.plans.checkpoints import checkpoint
+from ledgerlace.plans.checkpoints import checkpoint, checkpoint_scope
 from ledgerlace.sources.stores import FolderStore
 
 # State grows with the ledger, so it is kept on disk, and only its changes are checkpointed.
@@ -50,9 +50,8 @@ class Runner:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Saving runs the stateful part once, and the caller's session brings adaptive joins.
-            saved = checkpoint(batch)
-            apply(saved.read_in(self.target.spark), batch_id)
-            saved.release()
+            with checkpoint_scope():
+                apply(checkpoint(batch).read_in(self.target.spark), batch_id)
 
         self._run(name, stream.writeStream.outputMode(output_mode).foreachBatch(handle))
 

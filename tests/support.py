@@ -22,8 +22,10 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Add one file with the given rows to each named table; missing columns are null."""
     for name, table_rows in tables.items():
         table = pa.Table.from_pylist(table_rows, to_arrow_schema(schemas.TABLES[name]))
-        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(table, folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
+        hidden = folder / f"{name}.parquet" / ".unfinished"
+        hidden.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table, hidden)
+        hidden.rename(hidden.with_name(f"{uuid.uuid4().hex}.parquet"))
     return str(folder)
 
 

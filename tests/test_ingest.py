@@ -150,6 +150,14 @@ def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, awkward, tmp
         end_to_end.files_to_clusters(spark, awkward, str(tmp_path))
 
 
+def test_a_plain_folder_of_blocks_needs_no_stored_history(spark, tmp_path):
+    spend = {"txid": "t", "vin": [{"txid": "a", "vout": 0}, {"txid": "b", "vout": 0}]}
+    (tmp_path / "block1.json").write_text(block_json(1, "a", "b", "c"))
+    (tmp_path / "block2.json").write_text(json.dumps({"height": 2, "tx": [spend]}))
+    clusters = end_to_end.files_to_clusters(spark, str(tmp_path), blocks_folder=str(tmp_path))
+    assert rows(clusters) == [("A", "A", 2), ("B", "A", 2)]
+
+
 def test_repeated_txids_fail_the_check(spark, awkward, caplog):
     flat_table.txid_counts(spark, awkward)
     assert "check failed" in caplog.text

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlace.jobs import chain, ledger
-from ledgerlace.plans.checkpoints import checkpoint, checkpoint_root
+from ledgerlace.operators.ledger import look_up_addresses
+from ledgerlace.plans.checkpoints import checkpoint, checkpoint_root, checkpoint_scope, materialize
 from ledgerlace.plans.skew import (
     first_per_group,
     with_group_totals,
@@ -65,6 +66,14 @@ def test_first_rows_are_picked_before_the_shuffle_too(skewed):
     assert "1, Partial" in physical_plan(first_per_group(skewed, ["key"], "id"))
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 10_000])
+def test_copies_of_an_output_do_not_multiply_its_claims(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("ledgerlace.operators.ledger.MAX_BROADCAST_INPUTS", broadcast_limit)
+    inputs = spark.range(3_000).selectExpr("string(id) AS txid", "'f' AS prev_txid", "id % 2 AS prev_n")
+    outputs = spark.range(3_000).selectExpr("'f' AS txid", "id % 3 AS n", "'A' AS address")
+    assert look_up_addresses(inputs, outputs).count() == 3_000
+
+
 def test_scans_read_only_the_fields_that_a_job_needs(spark, sample):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
         nested = physical_plan(chain.explode_transactions(spark, sample))
@@ -86,6 +95,14 @@ def test_a_checkpoint_is_a_scan_of_files_that_it_alone_removes(spark, tmp_path):
     assert (tmp_path / "other").exists()
 
 
+def test_a_scope_releases_only_what_was_written_inside_it(spark, tmp_path):
+    outside = materialize(spark.range(3), str(tmp_path))
+    files = set(tmp_path.rglob("*"))
+    with checkpoint_scope():
+        assert materialize(outside, str(tmp_path)).count() == 3
+    assert set(tmp_path.rglob("*")) == files
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     def cluster_session(conf: dict):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -1,6 +1,7 @@
 """Database tables, on Derby inside this process, and upserts on Parquet."""
 
 import shutil
+import string
 from dataclasses import replace
 from urllib.parse import urlparse
 
@@ -12,6 +13,7 @@ from ledgerlace.schemas import LONG, TEXT, record
 from ledgerlace.sources import database as jdbc
 from ledgerlace.sources import keyed_table
 from ledgerlace.sources.stores import FolderStore, open_store
+from tests.awkward import ODD_ADDRESSES
 from tests.support import assert_matches_statement, block_json, frame, rows, uploads, write_tables
 
 PAIRS = "id string, component long"
@@ -31,6 +33,15 @@ def test_rows_come_back_unchanged_and_in_parallel(spark, database, tmp_path):
     assert rows(read_back) == rows(flat_table.read_transactions(spark, source))
 
 
+@pytest.mark.parametrize("connections", [1, 5])
+def test_a_table_without_integers_is_read_in_parallel_too(spark, database, connections):
+    addresses = [None, *ODD_ADDRESSES, *(f"addr{last}" for last in string.printable)]
+    written = frame(spark, [(address, "A") for address in addresses], "id string, component string")
+    read_back = open_store(spark, replace(database, connections=connections)).write("texts", written)
+    assert read_back.rdd.getNumPartitions() == connections
+    assert rows(read_back) == rows(written)
+
+
 def test_publishing_replaces_unless_asked_to_append(spark, database, tmp_path):
     stored = [{"id": "A" * 1_500, "component": 1}, {"id": "B", "component": 1}]
     source = write_tables(tmp_path, stored_clusters=stored)
@@ -76,6 +87,14 @@ def test_table_names_cannot_carry_sql_and_passwords_are_not_printed(spark, datab
     assert "not-real" not in repr(database)
 
 
+def test_a_parquet_table_is_never_overwritten_from_itself(spark, tmp_path):
+    store = FolderStore(spark, str(tmp_path))
+    store.write("clusters", frame(spark, [("A", 1)], PAIRS))
+    with pytest.raises(ValueError, match="both source and target"):
+        explorer.write_clusters(spark, str(tmp_path), f"file:{tmp_path}/", table="clusters")
+    assert rows(store.read("clusters")) == [("A", 1)]
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return FolderStore(spark, str(tmp_path)).keyed_table("t", record(id=TEXT, component=LONG), ["id"])

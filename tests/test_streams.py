@@ -1,11 +1,23 @@
 """Streams give the batch result, however their rows are split, ordered, copied and replayed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerlace.jobs import streams
 from ledgerlace.jobs.catalog import JOBS
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_statement, block_json, rows, settings, write_tables
+from tests.support import (
+    assert_matches_statement,
+    block_json,
+    ledger_tables,
+    rows,
+    settings,
+    tx,
+    uploads,
+    write_tables,
+)
 
 STREAMED_TABLES = {
     "stream_current_blocks": ["block_files"],
@@ -60,3 +72,35 @@ def test_a_watched_folder_is_read_once_across_stops(spark, tmp_path):
         ("block5.json", "malformed"),
         ("block6.json", "empty"),
     ]
+
+
+def test_logged_uploads_are_landed_and_ingested_once(spark, tmp_path):
+    target = tmp_path / "out"
+    source = write_tables(tmp_path, block_files=uploads(block_json(1, "a"), block_json(2, "b")))
+    assert streams.ingest_new_blocks(spark, source, str(target), max_files=1).count() == 1
+    landed = {file: file.stat().st_mtime_ns for file in (target / "deliveries").iterdir()}
+
+    write_tables(tmp_path, block_files=uploads(block_json(1, "a"), first_id=3))
+    table = streams.ingest_new_blocks(spark, source, str(target))
+    assert rows(table.select("delivery_id", "txid")) == [(1, "a"), (2, "b"), (3, "a")]
+    assert landed == {file: file.stat().st_mtime_ns for file in landed}
+
+
+def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    def wait_for_batch(batch_id: int) -> None:
+        deadline = time.monotonic() + 120
+        while not list(tmp_path.glob(f"out/progress/*/commits/{batch_id}")):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    source = write_tables(tmp_path, **ledger_tables(tx("first", pays="A", time=10)))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streams.stream_hourly_volume, spark, source, str(tmp_path / "out"), 1)
+        try:
+            wait_for_batch(0)
+            write_tables(tmp_path, **ledger_tables(tx("late", pays=[(None, 7)], time=5)))
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows(running.result()) == [(0, 2, 1007, 1000, 1)]
