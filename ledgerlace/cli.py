@@ -25,12 +25,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     job = JOBS[options.job]
     arguments = {name: getattr(options, name) for name in _parameters(job)}
-    for name in ("source", "target"):
+    for name in ("source", "target", "clusters_from"):
         if (arguments.get(name) or "").startswith("jdbc:"):
             arguments[name] = _database(arguments[name], options.database_config)
     settings = dict(setting.split("=", 1) for setting in options.conf)
+    spark = build_session(f"ledgerlace {options.job}", options.master, settings)
     try:
-        result = job(build_session(f"ledgerlace {options.job}", options.master, settings), **arguments)
+        result = job(spark, **arguments)
     except LedgerError as error:
         print(error, file=sys.stderr)
         return 1

@@ -1,4 +1 @@
 """Graph algorithms on DataFrames. Vertex ids are strings and compare bytewise."""
-
-# The most graph rows that one task holds in memory, give or take the error of sampling.
-ROWS_PER_TASK = 500_000

@@ -6,8 +6,8 @@ A link with k members is then k edges, where joining the members directly would
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlace.graph import ROWS_PER_TASK
 from ledgerlace.graph.distances import distances_from
+from ledgerlace.graph.packing import ROWS_PER_TASK
 from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.plans.skew import skew_join, with_group_totals
 

@@ -12,7 +12,6 @@ path by a constant factor, so the number of passes grows with the logarithm of t
 with the diameter. Hashes only place rows: ids are compared in full, so they cannot collide.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,14 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlace.errors import NotConvergedError
-from ledgerlace.graph import ROWS_PER_TASK
+from ledgerlace.graph.packing import ROWS_PER_TASK, count_tasks
 from ledgerlace.plans.checkpoints import Checkpoint, checkpoint, materialize
 
 MAX_PASSES = 100
 
-# Idle cores are given ranges of their own, as long as each gets this many rows.
-MIN_ROWS_PER_TASK = 100_000
-
 
 def connected_components(
     vertices: DataFrame,
@@ -72,7 +68,7 @@ def connect_saved_members(
     """As :func:`connect_members`, for a checkpoint without null ids, which is left in place."""
     levels: list[DataFrame] = []
     remaining = memberships
-    while (tasks := _count_tasks(remaining, rows_per_task)) > 1:
+    while (tasks := count_tasks(remaining, rows_per_task)) > 1:
         if len(levels) == max_passes:
             raise NotConvergedError(f"Components are still open after {max_passes} passes.")
         level = materialize(_with_smallest_root(_contract(remaining, tasks)), checkpoint_dir)
@@ -94,12 +90,6 @@ def connect_saved_members(
     return labels
 
 
-def _count_tasks(memberships: Checkpoint, rows_per_task: int) -> int:
-    cores = memberships.rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, memberships.count // MIN_ROWS_PER_TASK)
-    return max(1, worthwhile, math.ceil(memberships.count / rows_per_task))
-
-
 def _with_smallest_root(contracted: DataFrame) -> DataFrame:
     """``(id, root, smallest)`` for each distinct root of an id, or of a split link (null id)."""
     # A task reports each id once, so even a hub has no more rows here than there are tasks.

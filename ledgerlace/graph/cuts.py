@@ -12,12 +12,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlace.graph import ROWS_PER_TASK
 from ledgerlace.graph.bipartite import LINK, MEMBER, membership_edges
 from ledgerlace.graph.components import connected_components
 from ledgerlace.graph.distances import distances_from
 from ledgerlace.graph.forests import Forest
-from ledgerlace.graph.packing import Adjacency, adjacency, pack_components
+from ledgerlace.graph.packing import ROWS_PER_TASK, Adjacency, adjacency, pack_components
 from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.plans.skew import skew_join, union_all, with_running_total
 

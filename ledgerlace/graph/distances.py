@@ -12,8 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlace.graph import ROWS_PER_TASK
-from ledgerlace.graph.packing import adjacency, pack_components
+from ledgerlace.graph.packing import ROWS_PER_TASK, adjacency, pack_components
 from ledgerlace.plans.checkpoints import checkpoint, materialize
 from ledgerlace.plans.skew import skew_join, union_all
 

@@ -1,4 +1,4 @@
-"""Sorting components into those that fit a task and those that must stay spread out."""
+"""Sizing tasks, and sorting components into those that fit one and those that must stay spread out."""
 
 import math
 from typing import NamedTuple
@@ -8,9 +8,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ledgerlace.plans.checkpoints import checkpoint
+from ledgerlace.plans.checkpoints import Checkpoint, checkpoint
 from ledgerlace.plans.skew import with_group_totals
 
+# About the most graph rows that one task holds in memory.
+ROWS_PER_TASK = 500_000
+# Idle cores are given a task of their own, as long as each gets this many rows.
+MIN_ROWS_PER_TASK = 100_000
+
+
+def count_tasks(table: Checkpoint, rows_per_task: int) -> int:
+    """Into how many tasks to split a table."""
+    cores = table.rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, table.count // MIN_ROWS_PER_TASK)
+    return max(1, worthwhile, math.ceil(table.count / rows_per_task))
+
 
 class PackedEdges(NamedTuple):
     """``small`` groups whole components into task-sized bins; ``large`` is the rest, if any."""

@@ -6,8 +6,8 @@ pool hands on, in every sender's place, the part of their score that it stands f
 then one join and one aggregation, with no total to be fetched in between.
 
 Most vertices of a payment graph never pay. They affect nobody, so they join in only for the last
-iteration. The other edges are partitioned once, those of a hub over several shards, and each
-iteration shuffles only scores.
+iteration. The edges of a hub are spread over several shards. The iterations between two checkpoints
+are one query, so that Spark can reuse the shuffled edges.
 """
 
 import math
@@ -15,7 +15,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlace.graph import ROWS_PER_TASK
+from ledgerlace.graph.packing import ROWS_PER_TASK
 from ledgerlace.plans.checkpoints import checkpoint, materialize
 from ledgerlace.plans.skew import union_all
 
@@ -36,15 +36,7 @@ def page_rank(
     Scores start out equal and always sum to 1. A vertex without outgoing edges pays all evenly.
     """
     edges = materialize(edges.select("src", "dst", "weight"))
-    ends = union_all([edges.selectExpr("src AS id", "weight"), edges.selectExpr("dst AS id")])
-    vertices = checkpoint(
-        ends.groupBy("id")
-        .agg(
-            F.expr("sum(double(weight)) AS sent"),
-            F.expr(f"ceil(count(weight) / {rows_per_task}) AS shards"),
-        )
-        .withColumn("number", F.monotonically_increasing_id())
-    )
+    vertices = checkpoint(_numbered_vertices(edges, rows_per_task))
     size = max(vertices.count, 1)
     pool_shards = math.ceil(size / rows_per_task)
     links = _links(edges, vertices.rows, size, pool_shards)
@@ -53,26 +45,40 @@ def page_rank(
         per_shard = handed.selectExpr(
             "dst AS src", "explode(sequence(0L, dst_shards - 1)) AS shard", "amount"
         )
-        amount = f"{damping}D * sum(share * amount) + if(dst = {POOL}, 1D / {size}, 0) AS amount"
-        return along.join(per_shard, ["src", "shard"]).groupBy("dst", "dst_shards").agg(F.expr(amount))
+        refill = f"if(dst = {POOL}, 1D / {size}, 0)"
+        return (
+            along.join(per_shard, ["src", "shard"])
+            .groupBy("dst", "dst_shards")
+            .agg(F.expr(f"{damping}D * sum(share * amount) + {refill} AS amount"))
+        )
 
     handed = edges.sparkSession.range(1).selectExpr(
         f"{POOL}L AS dst", f"{pool_shards}L AS dst_shards", f"1D / {size} AS amount"
     )
-    to_senders = links.where("dst_shards > 0").repartition("src", "shard").persist()
-    try:
-        for done in range(1, iterations + 1):
-            handed = iterate(handed, links if done == iterations else to_senders)
-            if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                handed = materialize(handed)
-    finally:
-        to_senders.unpersist()
+    to_senders = materialize(links.where("dst_shards > 0"))
+    for done in range(1, iterations + 1):
+        handed = iterate(handed, links if done == iterations else to_senders)
+        if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+            handed = materialize(handed)
 
     even_share = handed.where(f"dst = {POOL}").agg(F.sum("amount")).first()[0]
     scored = vertices.rows.join(handed.withColumnRenamed("dst", "number"), "number", "left")
     return scored.select("id", (F.zeroifnull("amount") + even_share).alias("score"))
 
 
+def _numbered_vertices(edges: DataFrame, rows_per_task: int) -> DataFrame:
+    """``(id, sent, shards, number)``; a vertex that never pays has no shards."""
+    ends = union_all([edges.selectExpr("src AS id", "weight"), edges.selectExpr("dst AS id")])
+    return (
+        ends.groupBy("id")
+        .agg(
+            F.expr("sum(double(weight)) AS sent"),
+            F.expr(f"ceil(count(weight) / {rows_per_task}) AS shards"),
+        )
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+
+
 def _links(edges: DataFrame, vertices: DataFrame, size: int, pool_shards: int) -> DataFrame:
     """``(src, shard, dst, dst_shards, share)`` between vertex numbers, the pool's included."""
     senders = vertices.where("shards > 0").selectExpr("id", "number AS src", "shards", "sent")

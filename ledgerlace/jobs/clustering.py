@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlace.graph import components
 from ledgerlace.operators import blocks, cluster_quality, clustering, explorer, superclusters, tags
 from ledgerlace.operators.ledger import Ledger, spent_addresses, with_spent_output
-from ledgerlace.operators.owners import Ownership
 from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.schemas import BOOLEAN, LEDGER_FIELDS, LONG, TEXT, record
 from ledgerlace.sources import tables
 from ledgerlace.sources.stores import Location, open_folder, open_store, read_table
-from ledgerlace.sources.tables import read_ledger
+from ledgerlace.sources.tables import read_ledger, read_ownership
 
 MERGED_CLUSTERS = record(id=TEXT, component=TEXT, stored_component=LONG, is_new=BOOLEAN)
 
@@ -136,25 +135,36 @@ def cluster_growth(spark: SparkSession, source: Location) -> DataFrame:
     return clustering.cluster_growth(read_ledger(spark, source))
 
 
-def cluster_run_diff(spark: SparkSession, source: Location) -> DataFrame:
+def cluster_run_diff(
+    spark: SparkSession, source: Location, clusters_from: Location | None = None
+) -> DataFrame:
     """Compare a fresh clustering with ``stored_clusters``, to see which clusters merged or split."""
-    fresh = clustering.cluster_addresses(read_ledger(spark, source))
+    fresh = read_ownership(spark, source, clusters_from).clusters
     return cluster_quality.run_diff(read_table(spark, source, "stored_clusters"), fresh)
 
 
-def cluster_tag_agreement(spark: SparkSession, source: Location) -> DataFrame:
+def cluster_tag_agreement(
+    spark: SparkSession, source: Location, clusters_from: Location | None = None
+) -> DataFrame:
     """Measure the clustering's precision and recall on the addresses whose entity is known."""
-    clusters = clustering.cluster_addresses(read_ledger(spark, source))
+    clusters = read_ownership(spark, source, clusters_from).clusters
     return tags.tag_agreement(clusters, read_table(spark, source, "address_tags"))
 
 
-def cluster_weak_links(spark: SparkSession, source: Location) -> DataFrame:
+def cluster_weak_links(
+    spark: SparkSession, source: Location, clusters_from: Location | None = None
+) -> DataFrame:
     """List the transactions that alone hold groups of addresses together, the likeliest false merges."""
-    return cluster_quality.weak_links(Ownership(read_ledger(spark, source)))
+    return cluster_quality.weak_links(read_ownership(spark, source, clusters_from))
 
 
 def split_superclusters(
-    spark: SparkSession, source: Location, min_size: int = 50, hub_txs: int = 50
+    spark: SparkSession,
+    source: Location,
+    min_size: int = 50,
+    hub_txs: int = 50,
+    clusters_from: Location | None = None,
 ) -> DataFrame:
     """Split the clusters that mixers and shared services glue together into plausible owners."""
-    return superclusters.split_superclusters(Ownership(read_ledger(spark, source)), min_size, hub_txs)
+    ownership = read_ownership(spark, source, clusters_from)
+    return superclusters.split_superclusters(ownership, min_size, hub_txs)

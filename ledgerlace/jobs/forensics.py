@@ -1,59 +1,76 @@
-"""Jobs for investigators: owners, their money flows, cases and suspicious patterns."""
+"""Jobs for investigators: owners, their money flows, cases and suspicious patterns.
+
+Jobs about owners cluster the ledger first. To do that only once for several of them, run
+``cluster_addresses`` and pass its target as ``clusters_from``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlace.operators import cases, cluster_quality, heuristics, owners, tags, tracing
-from ledgerlace.operators.owners import Ownership
 from ledgerlace.sources.stores import Location, open_store, read_table
-from ledgerlace.sources.tables import read_ledger
+from ledgerlace.sources.tables import read_ledger, read_ownership
 
 
-def cluster_profiles(spark: SparkSession, source: Location) -> DataFrame:
+def cluster_profiles(
+    spark: SparkSession, source: Location, clusters_from: Location | None = None
+) -> DataFrame:
     """Summarize every cluster by size, activity and holdings, ranked from the largest."""
-    return owners.cluster_profiles(_ownership(spark, source))
+    return owners.cluster_profiles(read_ownership(spark, source, clusters_from))
 
 
 def cluster_flows(
-    spark: SparkSession, source: Location, target: Location | None = None
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    clusters_from: Location | None = None,
 ) -> DataFrame:
     """Write the table ``flows``, the graph of payments between probable owners."""
-    flows = owners.flows(_ownership(spark, source).payments())
+    flows = owners.flows(read_ownership(spark, source, clusters_from).payments())
     return open_store(spark, target).write("flows", flows)
 
 
-def round_trips(spark: SparkSession, source: Location) -> DataFrame:
+def round_trips(spark: SparkSession, source: Location, clusters_from: Location | None = None) -> DataFrame:
     """Find circles of three owners who pass money around, a pattern of wash trading."""
-    return owners.round_trips(_ownership(spark, source).payments())
+    return owners.round_trips(read_ownership(spark, source, clusters_from).payments())
 
 
 def owner_rank(
-    spark: SparkSession, source: Location, iterations: int = 20, damping: float = 0.85
+    spark: SparkSession,
+    source: Location,
+    iterations: int = 20,
+    damping: float = 0.85,
+    clusters_from: Location | None = None,
 ) -> DataFrame:
     """Score owners by their centrality in the money flow, to find the services that matter."""
-    return owners.owner_rank(_ownership(spark, source).payments(), iterations, damping)
+    return owners.owner_rank(read_ownership(spark, source, clusters_from).payments(), iterations, damping)
 
 
-def spread_tags(spark: SparkSession, source: Location) -> DataFrame:
+def spread_tags(spark: SparkSession, source: Location, clusters_from: Location | None = None) -> DataFrame:
     """Extend known categories from tagged addresses to all addresses of their clusters."""
     claims = read_table(spark, source, "address_tags")
-    return tags.spread_tags(_ownership(spark, source).clusters, claims)
+    return tags.spread_tags(read_ownership(spark, source, clusters_from).clusters, claims)
 
 
-def case_dossiers(spark: SparkSession, source: Location) -> DataFrame:
+def case_dossiers(spark: SparkSession, source: Location, clusters_from: Location | None = None) -> DataFrame:
     """Widen each case's addresses to whole owners, with their holdings and overlap with other cases."""
-    return cases.case_dossiers(_ownership(spark, source), read_table(spark, source, "watchlist"))
+    watchlist = read_table(spark, source, "watchlist")
+    return cases.case_dossiers(read_ownership(spark, source, clusters_from), watchlist)
 
 
-def watchlist_exposure(spark: SparkSession, source: Location) -> DataFrame:
+def watchlist_exposure(
+    spark: SparkSession, source: Location, clusters_from: Location | None = None
+) -> DataFrame:
     """Measure how much of each owner's income comes directly from owners under investigation."""
     watchlist = read_table(spark, source, "watchlist")
-    return cases.watchlist_exposure(_ownership(spark, source), watchlist)
+    return cases.watchlist_exposure(read_ownership(spark, source, clusters_from), watchlist)
 
 
-def cluster_link_evidence(spark: SparkSession, source: Location) -> DataFrame:
+def cluster_link_evidence(
+    spark: SparkSession, source: Location, clusters_from: Location | None = None
+) -> DataFrame:
     """List every address clustered with a watched one, with the shortest trail that proves the link."""
     watchlist = read_table(spark, source, "watchlist")
-    return cluster_quality.link_evidence(_ownership(spark, source), watchlist)
+    return cluster_quality.link_evidence(read_ownership(spark, source, clusters_from), watchlist)
 
 
 def trace_funds_forward(spark: SparkSession, source: Location, max_steps: int = 4) -> DataFrame:
@@ -93,7 +110,3 @@ def dust_exposure(
 ) -> DataFrame:
     """Find mass mailings of tiny amounts, and count the addresses that spending them exposed."""
     return heuristics.dust_exposure(read_ledger(spark, source), max_sat, min_targets)
-
-
-def _ownership(spark: SparkSession, source: Location) -> Ownership:
-    return Ownership(read_ledger(spark, source))

@@ -14,7 +14,7 @@ from ledgerlace.models.training import accuracy_report
 from ledgerlace.operators.owners import Ownership, cluster_totals
 from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.sources.stores import Location, open_store, read_table
-from ledgerlace.sources.tables import read_ledger
+from ledgerlace.sources.tables import read_clusters, read_ledger, read_ownership
 
 log = logging.getLogger(__name__)
 
@@ -52,27 +52,33 @@ def predict_change_output(
     return predictions.drop("change_n")
 
 
-def segment_clusters(spark: SparkSession, source: Location, n_segments: int = 8) -> DataFrame:
+def segment_clusters(
+    spark: SparkSession, source: Location, n_segments: int = 8, clusters_from: Location | None = None
+) -> DataFrame:
     """Sort clusters into types of behaviour without labels, as a starting point for attribution."""
-    totals = cluster_totals(Ownership(read_ledger(spark, source)))
+    totals = cluster_totals(read_ownership(spark, source, clusters_from))
     return segments.segment_clusters(totals, n_segments)
 
 
-def score_unusual_transactions(spark: SparkSession, source: Location) -> DataFrame:
+def score_unusual_transactions(
+    spark: SparkSession, source: Location, clusters_from: Location | None = None
+) -> DataFrame:
     """Rank transactions by how far their amounts, shape and timing depart from their sender's habits."""
     ledger = read_ledger(spark, source)
     behaviour = Behaviour(ledger)
-    return anomalies.score_transactions(behaviour, Ownership(ledger, behaviour.spends()).senders())
+    ownership = Ownership(ledger, read_clusters(spark, clusters_from), behaviour.spends())
+    return anomalies.score_transactions(behaviour, ownership.senders())
 
 
 def suggest_cluster_merges(
-    spark: SparkSession, source: Location, min_score: float = 0.5
+    spark: SparkSession, source: Location, min_score: float = 0.5, clusters_from: Location | None = None
 ) -> DataFrame:
     """Suggest pairs of clusters that never spend together but behave like one owner."""
     ledger = read_ledger(spark, source)
     behaviour = Behaviour(ledger)
     claims = read_table(spark, source, "address_tags")
-    return merges.suggest_merges(behaviour, Ownership(ledger, behaviour.spends()), claims, min_score)
+    ownership = Ownership(ledger, read_clusters(spark, clusters_from), behaviour.spends())
+    return merges.suggest_merges(behaviour, ownership, claims, min_score)
 
 
 def _report(target: Location | None, job: str, figures: DataFrame) -> None:

@@ -28,8 +28,8 @@ TRAITS = {
 }
 FEATURES = ("n_receipts", "wallet_size", "wallet_receipts", *TRAITS, *(f"wallet_{t}" for t in TRAITS))
 
-# What one training label in an address's wallet adds to the forest's probability of that category.
-VOTE_WEIGHT = 0.6
+# The most that the training labels of a wallet can add to the forest's probability of a category.
+MAX_WALLET_SUPPORT = 1.5
 
 
 def classify_addresses(behaviour: Behaviour, claims: DataFrame) -> DataFrame:
@@ -47,17 +47,28 @@ def classify_addresses(behaviour: Behaviour, claims: DataFrame) -> DataFrame:
         feature_array(FEATURES),
     )
     scored = with_class_chances(examples, ["address"], max_depth=9)
-    votes = (
-        scored.where("role = 'train'")
-        .groupBy("wallet", "label")
-        .count()
-        .groupBy("wallet")
-        .agg(F.expr("map_from_entries(collect_list(struct(label, count))) AS votes"))
+    ranked = """transform(map_entries(chances), chance ->
+                    struct(chance.value + coalesce(support[chance.key], 0), chance.key AS category))"""
+    return skew_join(scored, _wallet_support(scored), "wallet", "left").selectExpr(
+        "address", "role", f"array_max({ranked}).category AS predicted", "label"
     )
-    support = f"chance.value + {VOTE_WEIGHT} * coalesce(votes[chance.key], 0)"
-    best = f"array_max(transform(map_entries(chances), chance -> struct({support}, chance.key AS key)))"
-    return skew_join(scored, votes, "wallet", "left").selectExpr(
-        "address", "role", f"{best}.key AS predicted", "label"
+
+
+def _wallet_support(addresses: DataFrame) -> DataFrame:
+    """``(wallet, support)``, a map from each category among the wallet's training labels to its weight.
+
+    The weight grows with the number of labels and with the square of the category's share, so a
+    wallet in which many owners are glued together supports nothing much.
+    """
+    votes = addresses.where("role = 'train'").groupBy("wallet", "label").count()
+    weight = f"{MAX_WALLET_SUPPORT} * pow(n / total, 2) * total / (total + 1)"
+    return (
+        votes.groupBy("wallet")
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(label, count))) AS votes"),
+            F.expr("sum(count) AS total"),
+        )
+        .selectExpr("wallet", f"transform_values(votes, (category, n) -> {weight}) AS support")
     )
 
 

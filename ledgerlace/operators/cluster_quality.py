@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlace.graph import ROWS_PER_TASK
 from ledgerlace.graph.bipartite import shortest_trails
 from ledgerlace.graph.cuts import pieces_without_link
+from ledgerlace.graph.packing import ROWS_PER_TASK
 from ledgerlace.operators.explorer import served_components
 from ledgerlace.operators.owners import Ownership
 from ledgerlace.plans.checkpoints import materialize

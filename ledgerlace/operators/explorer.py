@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from ledgerlace.plans.checkpoints import checkpoint
 from ledgerlace.plans.skew import skew_join, with_group_totals, with_row_number
 
+# Someone waits for a lookup, so a cluster of up to this size is numbered the quick way, in one task.
+MAX_MEMBERS_PER_TASK = 50_000
+
 
 def members(clusters: DataFrame) -> DataFrame:
     """The distinct pairs ``(id, component)`` that have an id."""
@@ -54,8 +57,13 @@ def cluster_size(clusters: DataFrame, address: str | None) -> DataFrame:
 def cluster_lookup(clusters: DataFrame, address: str | None) -> DataFrame:
     """The explorer's answer for one address: ``(address, component, number, n_addresses)``."""
     found = checkpoint(cluster_members(clusters, address))
-    return with_row_number(found.rows, ["component"], ["id"], "number").selectExpr(
-        "id AS address", "component", "number", f"{found.count}L AS n_addresses"
+    if found.count <= MAX_MEMBERS_PER_TASK:
+        in_order = Window.partitionBy("component").orderBy("id")
+        numbered = found.rows.withColumn("number", F.row_number().over(in_order))
+    else:
+        numbered = with_row_number(found.rows, ["component"], ["id"], "number")
+    return numbered.selectExpr(
+        "id AS address", "component", "bigint(number) AS number", f"{found.count}L AS n_addresses"
     )
 
 

@@ -11,7 +11,7 @@ from ledgerlace.graph.ranking import page_rank
 from ledgerlace.operators.accounts import address_balances
 from ledgerlace.operators.clustering import memberships, tx_anchor_address
 from ledgerlace.operators.ledger import Ledger, spent_addresses
-from ledgerlace.plans.checkpoints import checkpoint, materialize
+from ledgerlace.plans.checkpoints import Checkpoint, checkpoint, materialize
 from ledgerlace.plans.skew import skew_join, with_group_totals, with_row_number
 
 
@@ -22,12 +22,28 @@ class Ownership:
     from. A transaction's sender is the owner of its input addresses.
     """
 
-    def __init__(self, ledger: Ledger, spends: DataFrame | None = None):
-        """``spends`` are the ledger's spent addresses, for callers who have them already."""
-        saved = checkpoint(memberships(spent_addresses(ledger) if spends is None else spends))
+    def __init__(self, ledger: Ledger, clusters: DataFrame | None = None, spends: DataFrame | None = None):
+        """Callers who have this ledger's ``clusters`` or spent addresses already can pass them."""
         self.ledger = ledger
-        self.spends = saved.rows.toDF("txid", "address")
-        self.clusters = materialize(connect_saved_members(saved))
+        self._given_clusters = clusters
+        self._given_spends = spends
+
+    @cached_property
+    def clusters(self) -> DataFrame:
+        """The cluster table ``(id, component)``."""
+        if self._given_clusters is not None:
+            return self._given_clusters.select("id", "component")
+        return materialize(connect_saved_members(self._memberships))
+
+    @property
+    def spends(self) -> DataFrame:
+        """``(txid, address)`` for each input that has an address. Rows may repeat."""
+        return self._memberships.rows.toDF("txid", "address")
+
+    @cached_property
+    def _memberships(self) -> Checkpoint:
+        given = self._given_spends
+        return checkpoint(memberships(spent_addresses(self.ledger) if given is None else given))
 
     def with_owner(self, rows: DataFrame) -> DataFrame:
         """Add the ``owner`` of each row's ``address``; rows without an address are dropped."""

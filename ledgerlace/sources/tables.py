@@ -9,6 +9,7 @@ from ledgerlace import schemas
 from ledgerlace.functions.identifiers import REPEATED_TXIDS
 from ledgerlace.operators.blocks import current_blocks, transactions
 from ledgerlace.operators.ledger import Ledger
+from ledgerlace.operators.owners import Ownership
 from ledgerlace.sources.keyed_table import KeyedTable
 from ledgerlace.sources.stores import FolderStore, Location, Store, open_folder, open_store
 
@@ -24,6 +25,16 @@ def read_ledger(spark: SparkSession, source: Location) -> Ledger:
     return Ledger(store.read("tx_inputs"), store.read("tx_outputs"))
 
 
+def read_clusters(spark: SparkSession, location: Location | None) -> DataFrame | None:
+    """The table ``clusters`` that a clustering job wrote to ``location``, if one is given."""
+    return None if location is None else open_store(spark, location).read(CLUSTERS)
+
+
+def read_ownership(spark: SparkSession, source: Location, clusters_from: Location | None) -> Ownership:
+    """The typed ledger with its clusters, which are computed unless ``clusters_from`` holds them."""
+    return Ownership(read_ledger(spark, source), read_clusters(spark, clusters_from))
+
+
 def read_chain(spark: SparkSession, source: str, *fields: str) -> DataFrame:
     """Every fetch of a parsed block, whole or cut down to the dotted ``fields``.
 

@@ -2,9 +2,9 @@
 
 import pytest
 
-from ledgerlace.jobs import clustering, explorer
+from ledgerlace.jobs import clustering, explorer, forensics
 from ledgerlace.operators import explorer as lookups
-from tests.support import frame, ledger_tables, rows, tx, write_tables
+from tests.support import assert_matches_statement, frame, ledger_tables, rows, tx, write_tables
 
 # Four addresses pay a shop and two pay a diner. B is in both, so all five have one owner.
 TWO_PURCHASES = [
@@ -72,6 +72,18 @@ def test_only_the_exact_address_is_found(spark, address):
     assert rows(lookups.cluster_size(clusters, address)) == [(0,)]
 
 
+def test_a_cluster_too_large_for_one_task_is_numbered_alike(spark, awkward, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_MEMBERS_PER_TASK", 3)
+    assert_matches_statement(explorer.cluster_lookup(spark, awkward), "cluster_lookup", awkward)
+
+
+def test_analyses_can_reuse_a_written_cluster_table(spark, awkward, tmp_path, monkeypatch):
+    clustering.cluster_addresses(spark, awkward, str(tmp_path))
+    monkeypatch.delattr("ledgerlace.operators.owners.connect_saved_members")
+    flows = forensics.cluster_flows(spark, awkward, clusters_from=str(tmp_path))
+    assert_matches_statement(flows, "cluster_flows", awkward)
+
+
 def test_merges_accumulate_and_repeating_one_changes_nothing(spark, tmp_path):
     stored = [{"id": address, "component": number} for address, number in zip("BCDE", (9, 9, 4, 2))]
     first = ledger_tables(tx("f", pays="CD"), tx("t", "f:0 f:1"))
