@@ -4,6 +4,7 @@ Two things glue owners: transactions that several of them sign, and hub addresse
 are spent along with their customers' coins. Both kinds of links are set aside, which leaves cores
 held together by ordinary spending. The links set aside then count as weighted ties between cores,
 and a core rejoins its closest neighbour if that tie is strong compared with its own inner links.
+Two cores also rejoin if their tie is repeated and strong for both, as between one owner's hubs.
 """
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,8 @@ TRUST = """CASE WHEN n_outputs IS NULL OR n_outputs <= 2 THEN 1D
 
 # To rejoin, a core needs a tie worth one trusted transaction, and this share of its inner ones.
 MIN_TIE_SHARE = 0.25
+# A tie is repeated if it is worth this many trusted transactions.
+REPEATED_TIE = 3
 
 
 def split_superclusters(ownership: Ownership, min_size: int = 50, hub_txs: int = 50) -> DataFrame:
@@ -64,19 +67,24 @@ def _strong_ties(links: DataFrame, cores: DataFrame) -> DataFrame:
         .groupBy("link", "trust", "core")
         .agg(F.count_if("binds").alias("n_bound"), F.expr("struct(max(is_hub), count(*)) AS stake"))
     )
-    # A transaction's trust is shared out over a star around the core that leads it.
-    star = with_group_totals(
-        presence, "link", F.expr("max(struct(stake, core)).core AS lead"), F.expr("count(*) AS n_cores")
-    ).where("core <> lead")
+    n_inner = F.expr("count_if(n_bound > 1) AS n_inner")
+    inner = presence.groupBy(F.col("core").alias("src")).agg(n_inner)
+    ties = skew_join(_ties(presence), inner, "src")
+    strong = materialize(ties.where(f"tie >= greatest(1, {MIN_TIE_SHARE} * n_inner)"))
+    closest = strong.groupBy("src").agg(F.expr("max(struct(tie, dst)).dst AS dst"))
+    repeated = strong.where(F.col("tie") >= REPEATED_TIE)
+    mutual = repeated.select("src", "dst").intersect(repeated.select("dst", "src"))
+    return closest.union(mutual)
+
+
+def _ties(presence: DataFrame) -> DataFrame:
+    """``(src, dst, tie)``, both ways. A transaction's trust is shared out around its leading core."""
+    lead = F.expr("max(struct(stake, core)).core AS lead")
     both_ways = "array(struct(core AS src, lead AS dst), struct(lead AS src, core AS dst))"
-    closest = (
-        star.selectExpr(f"inline({both_ways})", "trust / (n_cores - 1) AS weight")
+    return (
+        with_group_totals(presence, "link", lead, F.count("*").alias("n_cores"))
+        .where("core <> lead")
+        .selectExpr(f"inline({both_ways})", "trust / (n_cores - 1) AS weight")
         .groupBy("src", "dst")
         .agg(F.round(F.sum("weight"), 9).alias("tie"))
-        .where("tie >= 1")
-        .groupBy("src")
-        .agg(F.max(F.struct("tie", "dst")).alias("best"))
     )
-    inner = presence.groupBy(F.col("core").alias("src")).agg(F.expr("count_if(n_bound > 1) AS n_inner"))
-    strong = closest.join(inner, "src").where(f"best.tie >= {MIN_TIE_SHARE} * n_inner")
-    return strong.select("src", "best.dst")

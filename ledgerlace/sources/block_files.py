@@ -49,9 +49,10 @@ def land_deliveries(deliveries: DataFrame, folder: str) -> None:
     Those that have landed before are skipped. A delivery without a body lands as a line break,
     since Spark's readers do not see empty files.
     """
-    plain_name = F.regexp_replace("file_name", r"[^\w.-]", "_")
+    # The logged name is data: it must not lead out of the folder or pass for a compressed file's.
+    stem = F.regexp_replace(F.regexp_replace("file_name", r"\.json$", ""), r"[^\w.-]", "_")
     files = deliveries.select(
-        F.concat_ws("@", "delivery_id", plain_name).alias("file_name"),
+        F.format_string("%d@%.200s.json", "delivery_id", stem).alias("file_name"),
         F.when(F.col("body") != "", F.col("body")).otherwise("\n").alias("body"),
     )
     if SharedPath(files.sparkSession, folder).exists():

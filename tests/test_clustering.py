@@ -115,3 +115,11 @@ def test_owners_glued_by_a_mixer_and_a_service_come_apart(spark, tmp_path):
     communities = split.selectExpr("left(id, 1)", "component", "community", "community_size")
     owners = [(owner, "a0", f"{owner}0", 8) for owner in "abc"]
     assert rows(communities.distinct()) == [*owners, ("s", "a0", "s-hub", 13)]
+
+
+def test_an_owner_whose_addresses_are_all_busy_stays_whole(spark, tmp_path):
+    times_spent = {"f:0 f:1": 8, "f:2 f:3": 8, "f:1 f:2": 4, "f:0 f:3": 4}
+    txs = [tx(f"{pair}/{i}", pair, "X") for pair, times in times_spent.items() for i in range(times)]
+    source = write_tables(tmp_path, **ledger_tables(tx("f", pays="ABCD"), *txs))
+    split = clustering.split_superclusters(spark, source, min_size=2, hub_txs=10)
+    assert rows(split) == [(address, "A", "A", 4) for address in "ABCD"]

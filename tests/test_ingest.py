@@ -15,6 +15,7 @@ from ledgerlace.sources.tables import read_chain
 from tests.support import (
     assert_matches_statement,
     block_json,
+    frame,
     in_order,
     rows,
     uploads,
@@ -96,10 +97,15 @@ def test_reruns_add_only_new_blocks_and_bad_files_are_set_aside(spark, tmp_path)
     assert rows(table.select("height", "txid")) == [(1, "a"), (1, "a"), (2, "b")]
 
 
-def test_a_file_name_in_the_log_cannot_leave_the_landing_folder(spark, tmp_path):
-    log = spark.range(1).selectExpr("id AS delivery_id", "'../../x.json' AS file_name", "'{}' AS body")
-    block_files.land_deliveries(log, str(tmp_path / "a/b"))
-    assert [file.parent for file in tmp_path.rglob("*.json")] == [tmp_path / "a/b"]
+def test_any_logged_file_name_lands_inside_the_folder_and_is_read_back(spark, tmp_path):
+    names = ["../../x.json", "block1.json.gz", "_hidden", "", "x" * 300]
+    log = [(number, name, "{}") for number, name in enumerate(names)]
+    folder = tmp_path / "a/b"
+    deliveries = frame(spark, log, "delivery_id long, file_name string, body string")
+    block_files.land_deliveries(deliveries, str(folder))
+    assert {file.parent for file in tmp_path.rglob("*.json")} == {folder}
+    read_back = block_files.read_deliveries(spark, str(folder))
+    assert rows(read_back.drop("file_name")) == rows(deliveries.drop("file_name"))
 
 
 def test_upserts_replace_whole_heights_and_can_be_repeated(spark, tmp_path):
