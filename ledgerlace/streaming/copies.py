@@ -1,0 +1,21 @@
+"""Dropping copies from a stream, however many there are and however far apart they arrive."""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of each ``key``.
+
+    In a stream, Spark drops copies only after the shuffle, where all copies of a row meet in one
+    task. So neighbouring copies are thinned out before it, as an aggregation would do.
+    """
+    return stream.mapInArrow(_distinct_within_batches, stream.schema).dropDuplicates(list(key))
+
+
+def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()

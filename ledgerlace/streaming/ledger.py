@@ -9,6 +9,7 @@ from ledgerlace.operators.ledger import look_up_addresses
 from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.plans.skew import union_all
 from ledgerlace.schemas import LONG, TEXT, record
+from ledgerlace.streaming.copies import drop_copies
 from ledgerlace.streaming.runner import Runner
 
 
@@ -16,9 +17,8 @@ def resolve_inputs(runner: Runner, inputs: DataFrame, outputs: DataFrame) -> Dat
     """Append each input once its output is there; until then it waits in the stream's state."""
     outpoint = ["prev_txid", "prev_n"]
     spends = inputs.select("txid", "vin_index", "height", *outpoint).dropna()
-    spends = spends.dropDuplicates(["txid", "vin_index"])
     coins = outputs.selectExpr("txid AS prev_txid", "n AS prev_n", "value_sat", "address")
-    resolved = spends.join(coins.dropDuplicates(outpoint), outpoint)
+    resolved = drop_copies(spends, ["txid", "vin_index"]).join(drop_copies(coins, outpoint), outpoint)
     return runner.append("resolved_inputs", resolved.drop(*outpoint))
 
 
@@ -73,9 +73,9 @@ def follow_clusters(runner: Runner, inputs: DataFrame, stored_outputs: DataFrame
 
 def follow_hourly_volume(runner: Runner, outputs: DataFrame) -> DataFrame:
     """Keep each hour's count, sum and greatest of outputs, correcting it when late ones arrive."""
+    payments = outputs.selectExpr("txid", "n", "time", "value_sat", "address IS NULL AS no_address")
     hours = (
-        outputs.selectExpr("txid", "n", "time", "value_sat", "address IS NULL AS no_address")
-        .dropDuplicates(["txid", "n"])
+        drop_copies(payments, ["txid", "n"])
         .groupBy(hour_start(F.col("time")).alias("hour_start"))
         .agg(
             F.count("*").alias("n_outputs"),

@@ -9,6 +9,7 @@ from ledgerlace.operators.explorer import members, served_components
 from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.plans.skew import skew_join, union_all
 from ledgerlace.schemas import BOOLEAN, LONG, TEXT, record
+from ledgerlace.streaming.copies import drop_copies
 from ledgerlace.streaming.runner import Runner
 
 ALERT = record(
@@ -70,10 +71,6 @@ def follow_lookup_demand(runner: Runner, requests: DataFrame, clusters: DataFram
         first_seen = asked.where("n_addresses = 1").select("day", "id")
         runner.target.write_batch("asked_addresses", batch_id, first_seen)
 
-    distinct_requests = (
-        requests.where("input_addr IS NOT NULL")
-        .dropDuplicates(["request_id"])
-        .selectExpr("date(requested_at) AS day", "input_addr AS id")
-    )
-    runner.for_each_batch("lookup_demand", distinct_requests, apply)
+    dated = requests.selectExpr("request_id", "date(requested_at) AS day", "input_addr AS id").dropna()
+    runner.for_each_batch("lookup_demand", drop_copies(dated, ["request_id"]), apply)
     return demand.read()

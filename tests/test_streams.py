@@ -3,10 +3,12 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from ledgerlace.jobs import streams
 from ledgerlace.jobs.catalog import JOBS
+from ledgerlace.streaming.copies import _distinct_within_batches
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_matches_statement,
@@ -51,6 +53,12 @@ def test_three_arrivals_and_a_crash_change_nothing(spark, tmp_path, job, streame
         assert_matches_statement(result, job, source)
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle():
+    flood = pa.record_batch({"txid": ["t"] * 9_999 + ["u"], "address": [None] * 9_999 + ["A"]})
+    thinned = pa.Table.from_batches(_distinct_within_batches([flood, flood.slice(0, 0)]))
+    assert rows(thinned) == [("t", None), ("u", "A")]
+
+
 def test_a_watched_folder_is_read_once_across_stops(spark, tmp_path):
     folder, target = tmp_path / "blocks", str(tmp_path / "out")
     folder.mkdir()
