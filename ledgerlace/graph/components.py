@@ -128,7 +128,7 @@ def _contract_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     linked = links.is_valid().to_numpy(zero_copy_only=False)
     id_numbers = np.argsort(ascending)[ids.indices.to_numpy()[linked]]
     link_numbers = links.indices.drop_null().to_numpy() + len(names)
-    roots = _smallest_connected(len(names) + len(links.dictionary), id_numbers, link_numbers)
+    roots = smallest_connected(len(names) + len(links.dictionary), id_numbers, link_numbers)
 
     place = rows["place"].to_numpy()
     at_ends = np.unique(link_numbers[np.isin(place[linked], (place.min(), place.max()))])
@@ -146,7 +146,7 @@ def _contract_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     )
 
 
-def _smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of the numbers below ``size``, the smallest one that the pairs connect it to."""
     root = np.arange(size)
     while len(left):

@@ -8,7 +8,7 @@ grows with every iteration.
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -74,6 +74,15 @@ def checkpoint_scope() -> Iterator[None]:
             folder.remove()
 
 
+def checkpoint_step(build: Callable[[], DataFrame]) -> Checkpoint:
+    """Write the rows that ``build`` returns, and release the tables that it wrote on the way."""
+    with checkpoint_scope():
+        saved = checkpoint(build())
+        _tables_in_scope.get().remove(saved._folder)
+    _tables_in_scope.get([]).append(saved._folder)
+    return saved
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -1,15 +1,18 @@
 """File operations that the DataFrame reader and writer do not offer."""
 
 import posixpath
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+WRITE_BUFFER_BYTES = 1024**2
+
 
 @dataclass(frozen=True)
 class SharedPath:
@@ -60,31 +63,55 @@ class SharedPath:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+@dataclass(frozen=True)
+class StagedFolder:
+    """A folder in which tasks create files of their own naming, through Arrow's file systems."""
+
+    file_system: fs.FileSystem
+    root: str
+    staging: str
+
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
+        """A stream whose bytes become the file ``name``, replacing any other, once they are complete."""
+        if posixpath.basename(name) != name:
+            raise ValueError(f"{name!r} is not a plain file name")
+        unfinished = f"{self.staging}/{uuid.uuid4().hex}"
+        with self.file_system.open_output_stream(unfinished, None, WRITE_BUFFER_BYTES) as stream:
+            yield stream
+        self.file_system.move(unfinished, f"{self.root}/{name}")
+
+
+@contextmanager
+def staged_folder(spark: SparkSession, folder: str) -> Iterator[StagedFolder]:
+    """Open ``folder`` for tasks to write to. Unfinished files lie beside it, never in it."""
+    file_system, root = fs.FileSystem.from_uri(SharedPath(spark, folder).absolute_uri())
+    parent, name = posixpath.split(root)
+    staging = posixpath.join(parent, f".{name}-{uuid.uuid4().hex}")
+    file_system.create_dir(root)
+    file_system.create_dir(staging)
+    try:
+        yield StagedFolder(file_system, root, staging)
+    finally:
+        file_system.delete_dir(staging)
+
+
 def write_named_files(files: DataFrame, folder: str) -> None:
     """Write each row ``(file_name, body)`` as a file of that name, from the executors.
 
-    Spark's writers choose their own file names, so tasks write through Arrow's file systems. A
-    file is written under a hidden name and then moved, so no reader sees half of it, and a
-    repeated task or run replaces it whole.
+    No reader sees half of a file, and a repeated task or run replaces it whole.
     """
-    uri = SharedPath(files.sparkSession, folder).absolute_uri()
-    file_system, root = fs.FileSystem.from_uri(uri)
-    file_system.create_dir(root)
+    with staged_folder(files.sparkSession, folder) as target:
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
+                    with target.create(name) as stream:
+                        stream.write(body.as_buffer())
+                yield batch.select(["file_name"])
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        attempt = TaskContext.get().attemptNumber()
-        for batch in batches:
-            for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
-                if posixpath.basename(name) != name:
-                    raise ValueError(f"{name!r} is not a plain file name")
-                hidden = f"{root}/.{name}.{attempt}.part"
-                with file_system.open_output_stream(hidden, compression=None) as stream:
-                    stream.write(body.as_buffer())
-                file_system.move(hidden, f"{root}/{name}")
-            yield batch.select(["file_name"])
-
-    written = files.select("file_name", "body").mapInArrow(write, "file_name string")
-    written.write.format("noop").mode("append").save()
+        written = files.select("file_name", "body").mapInArrow(write, "file_name string")
+        written.write.format("noop").mode("append").save()
 
 
 def empty_files(spark: SparkSession, folder: str) -> list[str]:

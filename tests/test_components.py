@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerlace.errors import NotConvergedError
-from ledgerlace.graph.components import _smallest_connected, connect_members, connected_components
+from ledgerlace.graph.components import smallest_connected, connect_members, connected_components
 from tests.awkward import ODD_ADDRESSES
 from tests.support import flood_components, frame, rows
 
@@ -17,11 +17,11 @@ MEMBERSHIPS = "link string, id string"
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 29))))
-def test_a_task_finds_the_smallest_connected_number(pairs):
+def test_a_task_finds_thesmallest_connected_number(pairs):
     left, right = np.array(pairs, dtype=int).reshape(-1, 2).T
     memberships = [(pair, end) for pair in pairs for end in pair]
     expected = flood_components(memberships + [(None, number) for number in range(30)])
-    assert dict(enumerate(_smallest_connected(30, left, right))) == expected
+    assert dict(enumerate(smallest_connected(30, left, right))) == expected
 
 
 @pytest.mark.parametrize("seed, rows_per_task", [(0, 40), (1, 150), (2, 10_000)])

@@ -11,6 +11,7 @@ from ledgerlace.functions.identifiers import REPEATED_TXIDS
 from ledgerlace.jobs import chain, clustering, end_to_end, flat_table, ingest
 from ledgerlace.operators.blocks import current_blocks
 from ledgerlace.sources import block_files
+from ledgerlace.sources.filesystem import staged_folder
 from ledgerlace.sources.tables import read_chain
 from tests.support import (
     assert_matches_statement,
@@ -121,7 +122,13 @@ def test_upserts_replace_whole_heights_and_can_be_repeated(spark, tmp_path):
 def test_exported_files_give_their_blocks_back_also_after_a_restart(spark, awkward, tmp_path):
     listing = rows(chain.export_blocks(spark, awkward, str(tmp_path), end=99_990))
     assert listing == sorted((file.name, file.stat().st_size) for file in tmp_path.iterdir())
-    (tmp_path / f".{listing[0][0]}.0.part").write_text('{"cut off by a cra')
+    with staged_folder(spark, str(tmp_path)) as folder, pytest.raises(InterruptedError):
+        with folder.create(listing[0][0]) as stream:
+            # A write that is cut off, made up for the test.
+            stream.write(b'{"cut off by a cra')
+            stream.flush()
+            assert listing == sorted((file.name, file.stat().st_size) for file in tmp_path.iterdir())
+            raise InterruptedError
     chain.export_block_files(spark, awkward, str(tmp_path))
 
     expected = current_blocks(read_chain(spark, awkward)).orderBy("height").collect()
