@@ -12,18 +12,20 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from ledgerlace.errors import LedgerError
-from ledgerlace.jobs.catalog import JOBS
+from ledgerlace.jobs.catalog import JOBS, Jobs
 from ledgerlace.session import build_session
 from ledgerlace.sources.database import Database
 
+PURPOSE = "Analytics for coin ledgers."
 
-def main(argv: Sequence[str] | None = None) -> int:
+
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS, purpose: str = PURPOSE) -> int:
     """Run one job. The exit status is 1 if it rejects its input or a strict check fails."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs, purpose).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ledgerlace").setLevel(logging.INFO)
 
-    job = JOBS[options.job]
+    job = jobs[options.job]
     arguments = {name: getattr(options, name) for name in _parameters(job)}
     for name in ("source", "target", "clusters_from"):
         if (arguments.get(name) or "").startswith("jdbc:"):
@@ -42,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS, purpose: str = PURPOSE) -> argparse.ArgumentParser:
     """One subcommand per job, with the job's parameters as its options."""
     common = argparse.ArgumentParser(add_help=False)
     general = common.add_argument_group("options of all jobs")
@@ -56,9 +58,9 @@ def build_parser() -> argparse.ArgumentParser:
         "--database-config", type=Path, metavar="FILE", help="credentials and table names for JDBC"
     )
 
-    parser = argparse.ArgumentParser(prog="ledgerlace", description="Analytics for coin ledgers.")
+    parser = argparse.ArgumentParser(prog="ledgerlace", description=purpose)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=about.partition("\n")[0], description=about, parents=[common]

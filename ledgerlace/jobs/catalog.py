@@ -1,7 +1,8 @@
 """All jobs by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,8 @@ from ledgerlace.jobs import (
     streams,
 )
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 MODULES = (
     end_to_end,
     ingest,
@@ -33,9 +36,15 @@ MODULES = (
     streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(*MODULES)
