@@ -8,7 +8,7 @@ grows with every iteration.
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -37,10 +37,6 @@ class Checkpoint:
     measured: dict[str, Any]
     _folder: SharedPath
 
-    def read_in(self, spark: SparkSession) -> DataFrame:
-        """The same rows in another session of this application."""
-        return spark.read.schema(self.rows.schema).parquet(self._folder.path)
-
     def release(self) -> None:
         """Remove the table's files, once nothing that is still to run reads ``rows``."""
         self._folder.remove()
@@ -56,9 +52,30 @@ def checkpoint(rows: DataFrame, *measures: Column, root: str | None = None) -> C
     return Checkpoint(saved, measured["n_rows"], measured, folder)
 
 
-def materialize(rows: DataFrame, root: str | None = None) -> DataFrame:
-    """Write ``rows`` once and return them as a plain scan, for plans that use them repeatedly."""
-    return _write(rows, _new_table_folder(rows.sparkSession, root))
+def materialize(
+    rows: DataFrame, root: str | None = None, read_in: SparkSession | None = None
+) -> DataFrame:
+    """Write ``rows`` once and return them as a plain scan, for plans that use them repeatedly.
+
+    With ``read_in``, the scan belongs to that other session of this application.
+    """
+    return _write(rows, _new_table_folder(read_in or rows.sparkSession, root))
+
+
+def materialize_under(
+    settings: Mapping[str, str], transform: Callable[[DataFrame], DataFrame], rows: DataFrame
+) -> DataFrame:
+    """Materialize ``transform(rows)``, planned and run under ``settings`` that the session never sees."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    aside = spark.newSession()
+    for key, value in {**dict(spark.conf.getAll.items() - aside.conf.getAll.items()), **settings}.items():
+        if aside.conf.isModifiable(key) or not key.startswith("spark."):
+            aside.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return materialize(transform(aside.table(f"global_temp.{view}")), read_in=spark)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 @contextmanager
@@ -116,4 +133,4 @@ def _new_table_folder(spark: SparkSession, root: str | None) -> SharedPath:
 
 def _write(rows: DataFrame, folder: SharedPath) -> DataFrame:
     rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -2,12 +2,15 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlace.plans.checkpoints import materialize
 
+ROWS_PER_SHARD = 256
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -27,6 +30,19 @@ def skew_join(
     return joined.drop("_spread")
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """An inner equi-join for keys that can have many rows on both sides.
+
+    Adaptive execution judges a key by the bytes that go in, and so misses one with a huge output.
+    Here a key's right rows are dealt into shards, and each left row meets every shard on its own.
+    """
+    shards = right.groupBy(on).agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_shards"))
+    shard = F.pmod(F.xxhash64(*right.columns), F.col("_shards"))
+    dealt = skew_join(right, shards, on).withColumn("_shard", shard)
+    repeated = skew_join(left, shards, on).withColumn("_shard", F.expr("explode(sequence(0L, _shards - 1))"))
+    return skew_join(repeated.drop("_shards"), dealt.drop("_shards"), [on, "_shard"]).drop("_shard")
+
+
 def with_group_totals(rows: DataFrame, keys: str | Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this never gathers a group in a task.
 
@@ -45,23 +61,39 @@ def with_running_total(
     what its first group carries over from earlier ranges.
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged)
     part = ["_range", *keys]
+    in_order = Window.partitionBy(*part).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranged = materialize(
+        ranged.withColumns({"_within": F.sum(amount).over(so_far), "_subtotal": F.sum(amount).over(whole)})
+    )
 
-    # At most one row per range and group enters this window, and one per range leaves the filter.
+    # Only a range's first and last group can go on in another, so two rows per range meet here.
+    group = F.struct(*keys, "_subtotal")
+    ends = ranged.groupBy("_range").agg(F.array_distinct(F.array(F.min(group), F.max(group))).alias("_ends"))
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        ranged.groupBy(*part)
-        .agg(F.sum(amount).alias("_subtotal"))
+        ends.coalesce(1)
+        .select("_range", F.inline("_ends"))
         .select(*part, F.sum("_subtotal").over(earlier).alias("_carried"))
         .where("_carried IS NOT NULL")
     )
-    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ranged.withColumn("_within", F.sum(amount).over(so_far))
-        .join(F.broadcast(carried), part, "left")
-        .select(*rows.columns, F.expr("_within + coalesce(_carried, 0)").alias(name))
-    )
+    raised = ranged.join(F.broadcast(carried), part, "left")
+    return raised.select(*rows.columns, F.expr("_within + coalesce(_carried, 0)").alias(name))
+
+
+def number_all(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
+    """Number all rows 1, 2, 3 ... in ``order``, and count them.
+
+    A sort leaves them in ranges, each numbered on its own. Just the size of each range is gathered.
+    """
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id() % 2**33}
+    placed = materialize(rows.orderBy(*order).withColumns(places))
+    sizes = dict(placed.groupBy("_range").count().collect())
+    before = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)), initial=0))
+    number = f"array({', '.join(f'{n}L' for n in before)})[_range] + _place + 1"
+    return placed.select(*rows.columns, F.expr(number).alias(name)), before[-1]
 
 
 def with_row_number(

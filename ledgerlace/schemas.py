@@ -155,4 +155,5 @@ TABLES = {
         tag_id=LONG, address=TEXT, entity=TEXT, category=TEXT, tagged_at=TIMESTAMP
     ),
     "tx_reviews": record(review_id=LONG, txid=TEXT, is_coinjoin=BOOLEAN, change_n=LONG),
+    "tx_audits": record(audit_id=LONG, txid=TEXT, is_unusual=BOOLEAN),
 }

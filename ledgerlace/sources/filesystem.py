@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -12,6 +13,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 WRITE_BUFFER_BYTES = 1024**2
+REPLACED_FOLDER = "replaced"
+# Has Spark end a write with the file _SUCCESS, even on a cluster that is set up not to.
+MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,11 @@ class SharedPath:
         file_system, path = (self / pattern)._hadoop()
         return sorted(found.getPath().toString() for found in file_system.globStatus(path) or [])
 
+    def size(self) -> int:
+        """The bytes in all files below this folder."""
+        file_system, path = self._hadoop()
+        return file_system.getContentSummary(path).getLength()
+
     def touch(self) -> None:
         """Create an empty file, and its folder if need be."""
         file_system, path = self._hadoop()
@@ -51,6 +60,25 @@ class SharedPath:
         file_system, path = self._hadoop()
         file_system.delete(path, True)
 
+    @contextmanager
+    def replacement(self) -> Iterator[str]:
+        """A path to write a folder to, which takes this one's place if the block ends well.
+
+        What was here before is kept in the folder ``replaced`` beside it.
+        """
+        parent, name = posixpath.split(self.path.rstrip("/"))
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        beside = SharedPath(self.spark, parent)
+        unfinished = beside / f"{name}.unfinished-{stamp}"
+        try:
+            yield unfinished.path
+        except BaseException:
+            unfinished.remove()
+            raise
+        if self.exists():
+            self._move_to(beside / REPLACED_FOLDER / f"{name}-{stamp}")
+        unfinished._move_to(self)
+
     def absolute_uri(self) -> str:
         """This path as an absolute URI that Arrow's file systems accept, also inside tasks."""
         file_system, path = self._hadoop()
@@ -58,8 +86,14 @@ class SharedPath:
         scheme = "s3" if uri.getScheme() in ("s3a", "s3n") else uri.getScheme()
         return f"{scheme}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
 
+    def _move_to(self, other: "SharedPath") -> None:
+        (file_system, path), (_, destination) = self._hadoop(), other._hadoop()
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(path, destination):
+            raise OSError(f"{self.path} could not be moved to {other.path}.")
+
     def _hadoop(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
@@ -114,11 +148,20 @@ def write_named_files(files: DataFrame, folder: str) -> None:
         written.write.format("noop").mode("append").save()
 
 
-def empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the visible files of no length in ``folder``, which Spark's readers skip."""
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(name, modified)`` for the visible files of no length in ``folder``, in microseconds.
+
+    Spark's readers skip such files, so a task lists the folder for them.
+    """
     file_system, root = fs.FileSystem.from_uri(SharedPath(spark, folder).absolute_uri())
-    return [
-        entry.base_name
-        for entry in file_system.get_file_info(fs.FileSelector(root))
-        if entry.is_file and entry.size == 0 and not entry.base_name.startswith((".", "_"))
-    ]
+    schema = pa.schema({"name": pa.string(), "modified": pa.int64()})
+
+    def list_empty(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [
+            {"name": entry.base_name, "modified": entry.mtime_ns // 1_000}
+            for entry in file_system.get_file_info(fs.FileSelector(root))
+            if entry.is_file and entry.size == 0 and not entry.base_name.startswith((".", "_"))
+        ]
+        yield pa.RecordBatch.from_pylist(found, schema)
+
+    return spark.range(1, numPartitions=1).mapInArrow(list_empty, "name string, modified long")

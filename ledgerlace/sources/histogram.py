@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlace.schemas import HISTOGRAM
+from ledgerlace.sources.filesystem import SharedPath
 
 EXPORT_NAME = "cluster_sizes.csv"
 
@@ -13,7 +14,8 @@ def write_histogram(histogram: DataFrame, folder: str) -> None:
     One file is enough at any scale: n addresses form clusters of at most sqrt(2n) distinct sizes.
     """
     ordered = histogram.select(*HISTOGRAM.names).repartition(1).sortWithinPartitions("clst_size")
-    ordered.write.csv(folder, mode="overwrite", header=True, lineSep="\r\n")
+    with SharedPath(histogram.sparkSession, folder).replacement() as unfinished:
+        ordered.write.csv(unfinished, header=True, lineSep="\r\n")
 
 
 def read_histogram(spark: SparkSession, path: str) -> DataFrame:

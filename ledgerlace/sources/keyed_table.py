@@ -2,18 +2,24 @@
 
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
+from ledgerlace.plans.buckets import BUCKET, in_buckets, in_buckets_of
+from ledgerlace.plans.checkpoints import ROW_GROUP_BYTES
 from ledgerlace.plans.skew import skew_join, union_all
-from ledgerlace.schemas import BOOLEAN, LONG
-from ledgerlace.sources.filesystem import SharedPath
+from ledgerlace.schemas import BOOLEAN, LONG, record
+from ledgerlace.sources.filesystem import MARK_WHEN_COMPLETE, SharedPath
 
-CHANGES_PER_SNAPSHOT = 16
+# A reader lays at most this many commits over each other.
+MAX_LAYERS = 16
+
+_MARKS = record(_deleted=BOOLEAN, _version=LONG, **{BUCKET: LONG})
+_WRITE_OPTIONS = {"parquet.block.size": ROW_GROUP_BYTES, **MARK_WHEN_COMPLETE}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -23,8 +29,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class _Commit(NamedTuple):
+    """A folder with the outcome of the versions from ``since`` to ``version``."""
+
     version: int
-    is_snapshot: bool
+    since: int
     path: str
 
 
@@ -32,88 +40,139 @@ class KeyedTable:
     """A table in which each commit replaces all rows of the keys that it names.
 
     A commit writes only its own rows, to a new folder that counts once Spark has marked it as
-    complete. Reading lays the commits over the latest snapshot, and a new snapshot is written
-    after every ``CHANGES_PER_SNAPSHOT`` commits. Nothing is ever changed or removed in place.
-    There must be only one writer at a time.
+    complete, and reading lays the commits over each other. When they become too many, the recent
+    ones are merged. An older, larger one is rewritten only once the changes after it match its size.
+
+    With ``lookup``, some or all of the key's columns, rows are laid out in buckets of those, and
+    reading a few keys reads only their buckets. There must be only one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        lookup: Sequence[str] = (),
+    ):
         self.spark = spark
         self.schema = schema
         self.key = list(key)
+        self.lookup = list(lookup)
         self._folder = SharedPath(spark, path)
+        self._own_folders: set[str] = set()
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """A table with at least one commit, for reading. Its files tell its columns and key."""
+        stored = spark.read.parquet(max(_commits(SharedPath(spark, path))).path).schema
+        columns = StructType([field for field in stored if field.name not in _MARKS.names])
+        return cls(spark, path, columns, stored["_version"].metadata["key"])
+
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether a table with a complete commit is at ``path``."""
+        return bool(_commits(SharedPath(spark, path)))
 
     def latest_version(self) -> int:
         """The version of the last complete commit, or -1 if there is none."""
-        return max((commit.version for commit in self._commits()), default=-1)
+        return max((commit.version for commit in _commits(self._folder)), default=-1)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were before version ``before`` was committed.
 
-        With ``keys``, only the rows of the keys that occur there. They are picked out before the
-        commits are merged, so a few keys cost a scan of the table but no shuffle of it.
+        With ``keys``, which is read twice, only the rows whose lookup columns occur there.
         """
-        commits = _since_snapshot([c for c in self._commits() if before is None or c.version < before])
-        if not commits:
+        layers = self._layers(before)
+        if not layers:
             return no_rows(self.spark, self.schema)
-        rows = self._scan(commits[:1], keys)
-        if len(commits) > 1:
-            changes = self._scan(commits[1:], keys)
-            latest = changes.groupBy("_key").agg(F.max("_version").alias("_version"))
-            kept = skew_join(rows, latest, "_key", "left_anti")
-            rows = kept.unionByName(skew_join(changes, latest, ["_key", "_version"], "left_semi"))
-        return rows.where("NOT _deleted").select(*self.schema.names)
-
-    def with_increments(self, increments: DataFrame, before: int) -> DataFrame:
-        """For a table of sums: the rows that result from adding ``increments`` to their keys."""
+        return self._overlay(layers, keys).where("NOT _deleted").select(*self.schema.names)
+
+    def unseen(self, rows: DataFrame, before: int) -> DataFrame:
+        """One of ``rows`` for each key that the table lacked before version ``before``."""
+        known = self.read(before, rows).select(self._packed(self.key))
+        candidates = rows.dropDuplicates(self.key).select("*", self._packed(self.key))
+        return candidates.join(known, "_key", "left_anti").drop("_key")
+
+    def with_increments(
+        self, increments: DataFrame, before: int, **aggregates: Callable[[str], Column]
+    ) -> DataFrame:
+        """The rows that result from adding ``increments`` to their keys, or from other ``aggregates``."""
         terms = self.read(before, increments).unionByName(increments.select(*self.schema.names))
-        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
-        return terms.groupBy(*self.key).agg(*sums)
+        measures = [name for name in self.schema.names if name not in self.key]
+        return terms.groupBy(*self.key).agg(*(aggregates.get(n, F.sum)(n).alias(n) for n in measures))
 
     def commit(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Give the keys in ``rows`` those rows, and leave any other keys in ``cleared`` empty.
 
         A version that is already there is skipped, so a replayed batch changes nothing.
         """
-        commits = self._commits()
-        if commits and version <= commits[-1].version:
+        layers = self._layers()
+        if layers and version <= layers[-1].version:
             return
         changes = [rows.select(*self.schema.names).withColumn("_deleted", F.lit(False))]
-        if cleared is not None:
+        if layers and cleared is not None:
             changes.append(cleared.select(*self.key).withColumn("_deleted", F.lit(True)))
-        self._write(version, "changes", union_all(changes))
-        if len(_since_snapshot(commits)) >= CHANGES_PER_SNAPSHOT:
-            self._write(version, "snapshot", self.read().withColumn("_deleted", F.lit(False)))
+        self._write(version, version, union_all(changes))
+        if len(layers) >= MAX_LAYERS:
+            self._merge_recent()
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither a reader nor a replay of the last commit needs any more."""
-        latest = self.latest_version()
-        earlier = [commit for commit in self._commits() if commit.version < latest]
-        needed = _since_snapshot(earlier)
-        return [commit.path for commit in earlier if commit not in needed]
-
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for marker in self._folder.glob("*-*-*/_SUCCESS"):
-            folder = posixpath.dirname(marker)
-            version, kind, _ = posixpath.basename(folder).split("-")
-            commits.append(_Commit(int(version), kind == "snapshot", folder))
-        return sorted(commits)
-
-    def _scan(self, commits: list[_Commit], keys: DataFrame | None) -> DataFrame:
-        marks = [StructField("_deleted", BOOLEAN), StructField("_version", LONG)]
-        reader = self.spark.read.schema(StructType([*self.schema, *marks]))
+        needed = {*self._layers(), *self._layers(before=self.latest_version())}
+        return [commit.path for commit in sorted(_commits(self._folder)) if commit not in needed]
+
+    def _layers(self, before: int | None = None) -> list[_Commit]:
+        """The fewest commits that cover all versions before ``before``, oldest first."""
+        layers: list[_Commit] = []
+        for commit in sorted(_commits(self._folder), key=lambda c: (-c.version, c.since)):
+            if before is None or commit.version < before:
+                layers.insert(0, commit)
+                before = commit.since
+        return layers
+
+    def _overlay(self, layers: list[_Commit], keys: DataFrame | None = None) -> DataFrame:
+        """For each key, the rows and deletion marks of the last of ``layers`` that names it."""
+        reader = self.spark.read.schema(StructType([*self.schema, *_MARKS]))
+        paths = [layer.path for layer in layers]
+        scans = [reader.parquet(*some) for some in (paths[:1], paths[1:]) if some]
+        if keys is not None:
+            keys = keys.select(*(F.col(name).cast(self.schema[name].dataType) for name in self.lookup))
+            touched, sought = in_buckets_of(keys), keys.select(self._packed(self.lookup)).distinct()
+            narrowed = (scan.where(touched).select("*", self._packed(self.lookup)) for scan in scans)
+            scans = [skew_join(scan, sought, "_key", "left_semi").drop("_key") for scan in narrowed]
+        if len(scans) == 1:
+            return scans[0]
+        oldest, changes = (scan.select("*", self._packed(self.key)) for scan in scans)
+        latest = changes.groupBy("_key").agg(F.max("_version").alias("_version"))
+        kept = skew_join(oldest, latest, "_key", "left_anti")
+        return kept.unionByName(skew_join(changes, latest, ["_key", "_version"], "left_semi"))
+
+    def _merge_recent(self) -> None:
+        # Earlier merges left these behind. Folders of other runs are only ever listed, never removed.
+        for path in self.superseded_folders():
+            if posixpath.basename(path) in self._own_folders:
+                SharedPath(self.spark, path).remove()
+        layers = self._layers()
+        sizes = [SharedPath(self.spark, layer.path).size() for layer in layers]
+        start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
+        merged = self._overlay(layers[start:]).select(*self.schema.names, "_deleted")
+        needed = merged if start else merged.where("NOT _deleted")
+        self._write(layers[-1].version, layers[start].since, needed)
+
+    def _write(self, version: int, since: int, rows: DataFrame) -> None:
+        name = f"{version:012d}-{since:012d}-{uuid.uuid4().hex}"
+        self._own_folders.add(name)
+        marked = rows.select("*", F.lit(version).cast("long").alias("_version", metadata={"key": self.key}))
+        arranged = in_buckets(marked, self.lookup) if self.lookup else marked
+        arranged.write.options(**_WRITE_OPTIONS).parquet((self._folder / name).path)
+
+    @staticmethod
+    def _packed(names: list[str]) -> Column:
         # As a struct, a key with null parts is still equal to itself.
-        key = F.struct(*self.key).alias("_key")
-        rows = reader.parquet(*(commit.path for commit in commits)).select("*", key)
-        return rows if keys is None else skew_join(rows, keys.select(key).distinct(), "_key", "left_semi")
-
-    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        folder = self._folder / f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-        writer = rows.withColumn("_version", F.lit(version).cast("long")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder.path)
+        return F.struct(*names).alias("_key")
 
 
-def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
-    start = max((i for i, commit in enumerate(commits) if commit.is_snapshot), default=0)
-    return commits[start:]
+def _commits(folder: SharedPath) -> list[_Commit]:
+    paths = map(posixpath.dirname, folder.glob("*-*-*/_SUCCESS"))
+    return [_Commit(*map(int, posixpath.basename(path).split("-")[:2]), path) for path in paths]

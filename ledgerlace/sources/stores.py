@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from ledgerlace import schemas
 from ledgerlace.plans.checkpoints import new_folder
 from ledgerlace.sources.database import Database, DatabaseStore
-from ledgerlace.sources.filesystem import SharedPath
+from ledgerlace.sources.filesystem import MARK_WHEN_COMPLETE, REPLACED_FOLDER, SharedPath
 from ledgerlace.sources.keyed_table import KeyedTable, no_rows
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ BYTES_PER_BATCH = 64 * 1024**3
 
 
 class FolderStore:
-    """A folder in which each table is the Parquet file or folder ``<table>.parquet``."""
+    """A folder of tables: each is ``<table>.parquet``, or ``<table>.commits`` if it takes upserts."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -35,13 +35,16 @@ class FolderStore:
 
     def exists(self, table: str) -> bool:
         """Whether the table has been created."""
-        return SharedPath(self.spark, self.path(f"{table}.parquet")).exists()
+        return self._plain(table).exists() or self._takes_upserts(table)
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """The table under ``schema``, or under its declared schema, or as its files describe it."""
         schema = schema or schemas.TABLES.get(table)
+        if self._takes_upserts(table):
+            rows = KeyedTable.open(self.spark, self.path(f"{table}.commits")).read()
+            return rows.to(schema) if schema else rows
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path(f"{table}.parquet"))
+        return reader.parquet(self._plain(table).path)
 
     def read_stream(self, table: str) -> DataFrame:
         """The table's present and future files as a stream."""
@@ -51,24 +54,54 @@ class FolderStore:
         return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
 
     def write(self, table: str, rows: DataFrame, append: bool = False) -> DataFrame:
-        """Replace the table's rows, or add to them, and return what it then holds."""
-        rows.write.mode("append" if append else "overwrite").parquet(self.path(f"{table}.parquet"))
+        """Replace the table's rows, or add to them, and return what it then holds.
+
+        A replacement is written beside the table and then swapped in, so a failure changes nothing.
+        """
+        if self._takes_upserts(table):
+            raise ValueError(f"The table {table} of {self.location} is kept by upserts.")
+        if append:
+            rows.write.mode("append").parquet(self._plain(table).path)
+        else:
+            with self._plain(table).replacement() as unfinished:
+                rows.write.parquet(unfinished)
         return self.read(table, rows.schema)
 
     def write_batch(self, table: str, batch_id: int, rows: DataFrame) -> None:
         """Add a stream's batch as the partition ``batch=<batch_id>``, which a replay replaces."""
-        rows.write.mode("overwrite").parquet(self.path(f"{table}.parquet/batch={batch_id}"))
+        writer = rows.write.mode("overwrite").options(**MARK_WHEN_COMPLETE)
+        writer.parquet((self._plain(table) / f"batch={batch_id}").path)
+
+    def read_batches(self, table: str, schema: StructType) -> DataFrame:
+        """The rows of all batches, each with its ``batch``."""
+        numbered = StructType([*schema, StructField("batch", schemas.LONG)])
+        return self.read(table, numbered) if self.exists(table) else no_rows(self.spark, numbered)
+
+    def batch_ids(self, table: str) -> list[int]:
+        """The batches of a table that are complete, in order."""
+        markers = self._plain(table).glob("batch=*/_SUCCESS")
+        return sorted(int(posixpath.dirname(marker).rpartition("=")[2]) for marker in markers)
+
+    def keyed_table(
+        self, table: str, schema: StructType, key: Sequence[str], lookup: Sequence[str] = ()
+    ) -> KeyedTable:
+        """A table of this folder that takes upserts by ``key``."""
+        if self._plain(table).exists():
+            raise ValueError(f"The table {table} of {self.location} does not take upserts.")
+        return KeyedTable(self.spark, self.path(f"{table}.commits"), schema, key, lookup)
 
-    def read_batches(self, table: str, schema: StructType, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before batch ``before``."""
-        if not self.exists(table):
-            return no_rows(self.spark, schema)
-        rows = self.read(table, StructType([*schema, StructField("batch", schemas.LONG)]))
-        return (rows if before is None else rows.where(f"batch < {before}")).drop("batch")
+    def superseded_folders(self) -> list[str]:
+        """Replaced tables and merged commits, which nothing reads any more and their owner may remove."""
+        folder = SharedPath(self.spark, self.location)
+        upserted = [path for path in folder.glob("*.commits") if KeyedTable.exists(self.spark, path)]
+        merged = (old for path in upserted for old in KeyedTable.open(self.spark, path).superseded_folders())
+        return [*folder.glob(f"{REPLACED_FOLDER}/*"), *merged]
 
-    def keyed_table(self, table: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
-        """A table of this folder that takes upserts by ``key``."""
-        return KeyedTable(self.spark, self.path(f"{table}.commits"), schema, key)
+    def _plain(self, table: str) -> SharedPath:
+        return SharedPath(self.spark, self.path(f"{table}.parquet"))
+
+    def _takes_upserts(self, table: str) -> bool:
+        return KeyedTable.exists(self.spark, self.path(f"{table}.commits"))
 
 
 Store = FolderStore | DatabaseStore
@@ -102,7 +135,7 @@ def work_folder(target: Store, work_dir: str | None) -> FolderStore:
 
 
 def require_different_tables(source: Store, table: str, target: Store, target_table: str) -> None:
-    """Refuse to overwrite a Parquet table from itself: Spark would delete it before reading it."""
+    """Refuse to replace a source table with an extract of itself."""
     if isinstance(source, FolderStore) and isinstance(target, FolderStore):
         read = SharedPath(source.spark, source.path(table)).absolute_uri()
         if read == SharedPath(target.spark, target.path(target_table)).absolute_uri():

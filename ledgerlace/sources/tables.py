@@ -18,6 +18,9 @@ MERGED_TRANSACTIONS = "merged_txs"
 CLUSTERS = "clusters"
 QUARANTINE = "quarantine"
 
+# The flat table's columns, and whether a row was 'stored' before or has been 'delivered'.
+WITH_ORIGIN = StructType([*schemas.TABLES[TRANSACTIONS], StructField("origin", schemas.TEXT)])
+
 
 def read_ledger(spark: SparkSession, source: Location) -> Ledger:
     """The typed ledger: the tables ``tx_inputs`` and ``tx_outputs``."""
@@ -56,16 +59,13 @@ def read_chain_transactions(
 
 def merged_transactions(store: FolderStore) -> KeyedTable:
     """The flat transactions table that takes upserts by height, with each row's ``origin``."""
-    schema = StructType([*schemas.TABLES[TRANSACTIONS], StructField("origin", schemas.TEXT)])
-    return store.keyed_table(MERGED_TRANSACTIONS, schema, ["height"])
+    return store.keyed_table(MERGED_TRANSACTIONS, WITH_ORIGIN, ["height"])
 
 
 def read_transactions(
     store: Store, columns: Sequence[str] = schemas.CLUSTERING_COLUMNS, table: str = TRANSACTIONS
 ) -> DataFrame:
     """The given columns of a flat transactions table; from a database, by ranges of heights."""
-    if isinstance(store, FolderStore) and table == MERGED_TRANSACTIONS:
-        return merged_transactions(store).read().select(*columns)
     return store.read(table).select(*columns)
 
 

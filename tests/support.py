@@ -146,3 +146,22 @@ def settings(spark, values: dict[str, str]):
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_by_step(result: DataFrame) -> list[tuple[str, int]]:
+    """The name and the number of output rows of each step that has computed ``result``."""
+    waiting, steps = [result._jdf.queryExecution().executedPlan()], []
+    while waiting:
+        node = waiting.pop()
+        if node.metrics().contains("numOutputRows"):
+            steps.append((node.nodeName(), node.metrics().apply("numOutputRows").value()))
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += [node.children().apply(i) for i in range(node.children().size())]
+    return steps
+
+
+def rows_scanned(result: DataFrame) -> int:
+    return sum(n_rows for name, n_rows in rows_by_step(result) if name.startswith("Scan parquet"))

@@ -14,7 +14,15 @@ from ledgerlace.sources import database as jdbc
 from ledgerlace.sources import keyed_table
 from ledgerlace.sources.stores import FolderStore, open_store
 from tests.awkward import ODD_ADDRESSES
-from tests.support import assert_matches_statement, block_json, frame, rows, uploads, write_tables
+from tests.support import (
+    assert_matches_statement,
+    block_json,
+    frame,
+    rows,
+    rows_scanned,
+    uploads,
+    write_tables,
+)
 
 PAIRS = "id string, component long"
 
@@ -120,13 +128,54 @@ def test_an_unfinished_commit_is_ignored(spark, table, tmp_path):
     assert rows(table.read()) == [("a", 1), ("b", 2)]
 
 
-def test_snapshots_make_older_commits_dispensable(spark, table, monkeypatch):
-    monkeypatch.setattr(keyed_table, "CHANGES_PER_SNAPSHOT", 2)
+def test_merges_make_older_commits_dispensable(spark, table, monkeypatch, tmp_path):
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
     for version, key in enumerate("abac"):
         table.commit(version, frame(spark, [(key, version)], PAIRS))
-    superseded = table.superseded_folders()
+    superseded = rows(end_to_end.superseded_folders(spark, str(tmp_path)))
     assert len(superseded) == 3
-    for folder in superseded:
+    for (folder,) in superseded:
         shutil.rmtree(urlparse(folder).path)
     assert rows(table.read()) == [("a", 2), ("b", 1), ("c", 3)]
     assert rows(table.read(before=3)) == [("a", 2), ("b", 1)]
+
+
+def test_small_commits_neither_rewrite_nor_scan_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
+    # As in a large table, each bucket has many rows.
+    monkeypatch.setattr("ledgerlace.plans.buckets.N_BUCKETS", 4_096)
+    store = FolderStore(spark, str(tmp_path))
+    table = store.keyed_table("t", record(id=TEXT, component=LONG), ["id"], lookup=["id"])
+    table.commit(0, spark.range(400_000).selectExpr("string(id) AS id", "id AS component"))
+    for version in range(1, 6):
+        cleared = frame(spark, [(str(version),)], "id string")
+        table.commit(version, frame(spark, [("0", -version)], PAIRS), cleared)
+    covered = sorted(tuple(map(int, folder.name.split("-")[:2])) for folder in tmp_path.glob("t.commits/*"))
+    assert covered == [(0, 0), (4, 1), (5, 1), (5, 5)]
+
+    found = table.read(keys=frame(spark, [("0",), ("1",), ("5",), ("6",)], "id string"))
+    assert rows(found) == [("0", -5), ("6", 6)]
+    single = table.read(keys=frame(spark, [("7",)], "id string"))
+    assert rows(single) == [("7", 7)] and rows_scanned(single) < 50_000
+
+
+def test_a_failed_write_leaves_a_folder_table_as_it_was(spark, tmp_path):
+    store = FolderStore(spark, str(tmp_path))
+    store.write("clusters", frame(spark, [("A", 1)], PAIRS))
+    with pytest.raises(Exception, match="lost"):
+        store.write("clusters", spark.range(9).selectExpr("if(id < 8, 'B', raise_error('lost')) AS id"))
+    assert rows(store.read("clusters")) == [("A", 1)]
+    assert [entry.name for entry in tmp_path.iterdir()] == ["clusters.parquet"]
+
+    assert rows(store.write("clusters", frame(spark, [("B", 2)], PAIRS))) == [("B", 2)]
+    assert [rows(spark.read.parquet(folder)) for folder in store.superseded_folders()] == [[("A", 1)]]
+
+
+def test_a_table_is_either_replaced_or_upserted(spark, table, tmp_path):
+    store, pairs = FolderStore(spark, str(tmp_path)), frame(spark, [("a", 1)], PAIRS)
+    table.commit(0, pairs)
+    assert rows(store.write("plain", store.read("t"))) == [("a", 1)]
+    with pytest.raises(ValueError, match="upserts"):
+        store.write("t", pairs)
+    with pytest.raises(ValueError, match="upserts"):
+        store.keyed_table("plain", pairs.schema, ["id"])
