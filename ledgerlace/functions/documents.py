@@ -2,10 +2,11 @@
 
 On its own, ``from_json`` is too forgiving to tell good files from bad ones: it ignores whatever
 follows the first value, reads any value as text, and reads some texts as numbers. So the
-document is parsed inside an envelope that must close properly, and its text and number fields
+document is parsed inside an envelope whose seal must follow it, and its text and number fields
 are parsed as variants, which remember what the file held.
 """
 
+import uuid
 from functools import reduce
 from operator import and_
 
@@ -18,26 +19,51 @@ from ledgerlace.schemas import BOOLEAN, DOUBLE, TEXT, record
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Names the envelope's parts. No body can know it, so none can close or reopen the envelope itself.
+_SEAL = f"seal{uuid.uuid4().hex}"
+
+_HIGH, _LOW = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
+_LONE_SURROGATE = rf"(?<!\\)((?:\\\\)*+)(?:{_HIGH}(?!{_LOW})|(?<!{_HIGH}){_LOW})"
+
 
 def parse_enveloped(body: Column, schema: StructType) -> Column:
     """Parse ``body``; pass the result to :func:`is_one_document` and :func:`document`."""
-    envelope = record(documents=ArrayType(_with_variant_leaves(schema)), closed=BOOLEAN, error=TEXT)
-    text = F.concat(F.lit('{"documents":['), body, F.lit('],"closed":true}'))
+    elements = _with_variant_leaves(schema).add(_SEAL, BOOLEAN)
+    envelope = record(**{_SEAL: ArrayType(elements)}, error=TEXT)
+    text = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
     return F.from_json(text, envelope, {**STRICT_JSON, "columnNameOfCorruptRecord": "error"})
 
 
 def document(parsed: Column) -> Column:
     """The document inside a parsed envelope, its leaves still variants; see :func:`typed`."""
-    return F.get(parsed["documents"], 0)
+    return F.get(parsed[_SEAL], 0)
 
 
 def is_one_document(parsed: Column, schema: StructType) -> Column:
     """Whether the body was exactly one JSON object whose declared fields have their types."""
-    well_formed = parsed["error"].isNull() & parsed["closed"]
-    single = (F.array_size(parsed["documents"]) == 1) & document(parsed).isNotNull()
+    well_formed = parsed["error"].isNull() & F.get(parsed[_SEAL], 1)[_SEAL]
+    single = (F.array_size(parsed[_SEAL]) == 2) & document(parsed).isNotNull()
     return F.coalesce(well_formed & single & _leaves_fit(document(parsed), schema), F.lit(False))
 
 
+def whole_document(parsed: Column, schema: StructType) -> Column:
+    """The parsed document as ``schema``, which may spell the declared fields' names differently."""
+    return document(parsed).dropFields(_SEAL).cast(schema)
+
+
+def parse_untyped(body: Column) -> Column:
+    """``body`` as a variant if it is exactly one JSON value, or else null."""
+    # Half of a surrogate pair in a field's name would make the variant unreadable.
+    mended = F.when(body.contains(r"\u"), F.regexp_replace(body, _LONE_SURROGATE, "$1?")).otherwise(body)
+    enveloped = F.try_parse_json(F.concat(F.lit("["), mended, F.lit(f',"{_SEAL}"]')))
+
+    def unwrap(parsed: Column) -> Column:
+        is_sealed = F.try_variant_get(parsed, "$[1]", "string") == _SEAL
+        return F.when(is_sealed, F.variant_get(parsed, "$[0]", "variant"))
+
+    return F.transform(F.array(enveloped), unwrap)[0]
+
+
 def typed(value: Column, data_type: DataType) -> Column:
     """Part of a parsed document as ``data_type``, which may leave fields out.
 

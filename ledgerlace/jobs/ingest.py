@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlace.functions.identifiers import REPEATED_TXIDS
 from ledgerlace.operators import deliveries, document_fields, flat
 from ledgerlace.operators.blocks import transactions
-from ledgerlace.plans.checkpoints import materialize
+from ledgerlace.plans.checkpoints import checkpoint_scope, materialize
 from ledgerlace.sources import block_files, tables
-from ledgerlace.sources.stores import Location, open_folder, open_store, read_table, work_folder
+from ledgerlace.sources.intake import new_blocks
+from ledgerlace.sources.stores import Location, Store, open_folder, open_store, read_table, work_folder
 
 
 def ingest_block_files(
@@ -23,8 +24,9 @@ def ingest_block_files(
     """Land each logged upload as a file, and ingest that folder into the flat table."""
     store = open_store(spark, target)
     folder = work_folder(store, work_dir).path(block_files.LANDING_FOLDER)
-    block_files.land_deliveries(read_table(spark, source, "block_files"), folder)
-    return ingest_block_folder(spark, folder, store.location, strict, repeated)
+    log = read_table(spark, source, "block_files")
+    block_files.land_deliveries(log, folder)
+    return _append_new_files(store, folder, log, strict, repeated)
 
 
 def ingest_block_folder(
@@ -36,21 +38,14 @@ def ingest_block_folder(
 ) -> DataFrame:
     """Append a folder of block JSON to the flat table ``flat_txs``, and return what that holds.
 
-    Each height's last good file counts. Blocks that the table already has are skipped, so a rerun
-    adds nothing twice. Bad files go to the table ``quarantine``, or fail the job if ``strict``.
+    Each height's last good file counts. A rerun parses only files that no earlier run has judged,
+    and skips blocks that the table already has. Bad files go to the table ``quarantine``, or fail the
+    job if ``strict``.
     """
-    store = open_store(spark, target)
-    parsed = materialize(deliveries.parse_deliveries(block_files.read_deliveries(spark, source)))
-    if strict:
-        deliveries.require_all_good(parsed)
-    store.write(tables.QUARANTINE, deliveries.rejected(parsed))
-
-    blocks = deliveries.latest_blocks(parsed)
-    if store.exists(tables.TRANSACTIONS):
-        blocks = flat.blocks_not_loaded(blocks, store.read(tables.TRANSACTIONS))
-    return tables.write_transactions(store, flat.flat_transactions(transactions(blocks, repeated)))
+    return _append_new_files(open_store(spark, target), source, None, strict, repeated)
 
 
+@checkpoint_scope()
 def upsert_transactions(
     spark: SparkSession,
     source: Location,
@@ -98,6 +93,14 @@ def infer_block_schema(spark: SparkSession, source: Location) -> DataFrame:
 
 def schema_drift(spark: SparkSession, source: Location) -> DataFrame:
     """List the fields that nodes send but the declared schema drops."""
-    uploads = read_table(spark, source, "block_files")
-    good = deliveries.good_blocks(deliveries.parse_deliveries(uploads, ()))
-    return document_fields.undeclared_fields(uploads, good)
+    return document_fields.undeclared_fields(read_table(spark, source, "block_files"))
+
+
+@checkpoint_scope()
+def _append_new_files(
+    store: Store, folder: str, log: DataFrame | None, strict: bool, repeated: Sequence[str]
+) -> DataFrame:
+    with new_blocks(store, tables.TRANSACTIONS, folder, log, strict) as blocks:
+        if store.exists(tables.TRANSACTIONS):
+            blocks = flat.blocks_not_loaded(blocks, store.read(tables.TRANSACTIONS))
+        return tables.write_transactions(store, flat.flat_transactions(transactions(blocks, repeated)))

@@ -25,29 +25,40 @@ def parse_deliveries(
     'no_height' or 'good'. A good delivery gets ``block``, with the dotted ``fields``, in place of
     its ``body``. The whole document is checked, whichever fields are kept.
     """
+    is_good = F.col("status") == GOOD
+    block = documents.typed(
+        documents.document(F.col("parsed")), schemas.pruned(schemas.BLOCK, ("height", *fields))
+    )
+    return _judged(deliveries).select(
+        "delivery_id",
+        "file_name",
+        "status",
+        F.when(~is_good, F.col("body")).alias("body"),
+        F.when(is_good, block).alias("block"),
+    )
+
+
+def whole_blocks(deliveries: DataFrame) -> DataFrame:
+    """Each delivery's ``file_name`` and all declared fields. Reading one that is not good fails."""
+    complaint = F.format_string("%s was rejected as %s.", "file_name", "status")
+    checked = _judged(deliveries).where(F.assert_true(F.col("status") == GOOD, complaint).isNull())
+    block = documents.whole_document(F.col("parsed"), schemas.BLOCK)
+    return checked.select("file_name", F.inline(F.array(block)))
+
+
+def _judged(deliveries: DataFrame) -> DataFrame:
+    """The deliveries with their ``parsed`` envelope and their ``status``."""
     # Coming from a generator, the parsed document is not parsed again for each later filter.
     parsed_once = F.explode(F.array(documents.parse_enveloped(F.col("body"), schemas.BLOCK_DOCUMENT)))
     parsed = F.col("parsed")
-    block = documents.document(parsed)
     status = (
         F.when(F.expr(r"body IS NULL OR btrim(body, ' \t\r\n') = ''"), "empty")
         .when(~documents.is_one_document(parsed, schemas.BLOCK_DOCUMENT), "malformed")
-        .when(block["height"].isNull(), "no_height")
+        .when(documents.document(parsed)["height"].isNull(), "no_height")
         .otherwise(GOOD)
     )
-    is_good = F.col("status") == GOOD
-    kept = schemas.pruned(schemas.BLOCK, ("height", *fields))
-    return (
-        deliveries.select("delivery_id", "file_name", "body", parsed_once.alias("parsed"))
-        .withColumn("status", F.explode(F.array(status)))
-        .select(
-            "delivery_id",
-            "file_name",
-            "status",
-            F.when(~is_good, F.col("body")).alias("body"),
-            F.when(is_good, documents.typed(block, kept)).alias("block"),
-        )
-    )
+    rows = deliveries.select("delivery_id", "file_name", "body", parsed_once.alias("parsed"))
+    return rows.withColumn("status", F.explode(F.array(status)))
 
 
 def good_blocks(parsed: DataFrame) -> DataFrame:

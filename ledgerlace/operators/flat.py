@@ -1,5 +1,7 @@
 """The flat transactions table, whose lists are strings so that any database can hold it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,7 +96,7 @@ def output_entries(flat: DataFrame, *kept: str) -> DataFrame:
 
 
 def typed_inputs(flat: DataFrame) -> DataFrame:
-    """The distinct inputs of the flat table, in the columns of the typed inputs table."""
+    """Each input of the flat table once, in the columns of the typed inputs table."""
     inputs = input_entries(flat, "height", "time", "ntx", "vin_coinbase").selectExpr(
         "txid",
         "vin_index",
@@ -105,7 +107,15 @@ def typed_inputs(flat: DataFrame) -> DataFrame:
         "prev_txid",
         "try_cast(prev_n AS bigint) AS prev_n",
     )
-    return inputs.dropna(how="all", subset=["coinbase", "prev_txid", "prev_n"]).distinct()
+    present = inputs.dropna(how="all", subset=["coinbase", "prev_txid", "prev_n"])
+    return first_loads(present, ["txid", "vin_index"])
+
+
+def first_loads(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key``, as the typed tables promise: the earliest, preferring one with an address."""
+    lacks_address = [F.col("address").isNull()] if "address" in rows.columns else []
+    names = ["time", "height", *(name for name in rows.columns if name not in ("time", "height", *key))]
+    return first_per_group(rows, key, *lacks_address, *map(F.asc_nulls_last, names))
 
 
 def typed_outputs(flat: DataFrame) -> DataFrame:
@@ -126,6 +136,13 @@ def typed_outputs(flat: DataFrame) -> DataFrame:
     )
 
 
+def differing_heights(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The heights at which two flat tables hold different rows, judged by sums of their hashes."""
+    hashed = F.xxhash64(F.to_json(F.struct(*new.columns))).cast("decimal(20, 0)")
+    signed = old.select("height", (-hashed).alias("hashed")).union(new.select("height", hashed))
+    return signed.groupBy("height").agg(F.sum("hashed").alias("gap")).where("gap <> 0").select("height")
+
+
 def txid_counts(flat: DataFrame, more_than: int = 1) -> DataFrame:
     """``(txid, n, n_blocks)`` for txids in more than ``more_than`` rows.
 

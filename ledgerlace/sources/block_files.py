@@ -1,16 +1,23 @@
-"""Folders of block files, each file one JSON document."""
+"""Folders of block files, each file one JSON document.
 
-from pyspark.sql import DataFrame, SparkSession
+A folder is either filled by a node, or landed from a ``log`` of uploads, with one file per
+delivery that is named after its id alone.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlace import schemas
-from ledgerlace.functions.documents import STRICT_JSON
+from ledgerlace.operators.deliveries import whole_blocks
+from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.sources.filesystem import SharedPath, empty_files, write_named_files
 
 LANDING_FOLDER = "deliveries"
+# What tells one version of a file from all others.
+FILE_KEY = ("delivery_id", "file_name")
 
-# A landed delivery is named "<delivery_id>@<file_name>", so that uploads of one block coexist.
-_LANDED_NAME = r"^(?:(-?\d+)@)?(.*)$"
+_LANDED_NAME = r"^delivery_(-?\d+)\.json$"
+_MODIFIED = "_metadata.file_modification_time"
 
 
 def export_blocks(blocks: DataFrame, folder: str) -> None:
@@ -32,27 +39,19 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """The blocks in ``folder`` under the declared schema, with their ``file_name``.
 
-    Reading fails on a damaged file. To set such files aside, use :func:`read_deliveries`.
+    Reading fails on any file that ingestion would reject, an empty one included.
     """
-    reader = spark.read.schema(schemas.BLOCK_DOCUMENT).options(**STRICT_JSON)
-    documents = reader.json(folder, multiLine=True, mode="FAILFAST")
-    fields = [
-        F.col(spelled).cast(field.dataType).alias(field.name)
-        for spelled, field in zip(schemas.BLOCK_DOCUMENT.names, schemas.BLOCK)
-    ]
-    return documents.select("_metadata.file_name", *fields)
+    return whole_blocks(read_deliveries(spark, folder).unionByName(empty_deliveries(spark, folder)))
 
 
-def land_deliveries(deliveries: DataFrame, folder: str) -> None:
-    """Write each delivery ``(delivery_id, file_name, body)`` as a file of its own.
+def land_deliveries(log: DataFrame, folder: str) -> None:
+    """Write each logged upload ``(delivery_id, body)`` as a file of its own.
 
     Those that have landed before are skipped. A delivery without a body lands as a line break,
     since Spark's readers do not see empty files.
     """
-    # The logged name is data: it must not lead out of the folder or pass for a compressed file's.
-    stem = F.regexp_replace(F.regexp_replace("file_name", r"\.json$", ""), r"[^\w.-]", "_")
-    files = deliveries.select(
-        F.format_string("%d@%.200s.json", "delivery_id", stem).alias("file_name"),
+    files = log.select(
+        F.format_string("delivery_%d.json", "delivery_id").alias("file_name"),
         F.when(F.col("body") != "", F.col("body")).otherwise("\n").alias("body"),
     )
     if SharedPath(files.sparkSession, folder).exists():
@@ -60,44 +59,49 @@ def land_deliveries(deliveries: DataFrame, folder: str) -> None:
     write_named_files(files, folder)
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in ``folder``, damaged or not, as ``(delivery_id, file_name, body)``.
+def with_logged_names(deliveries: DataFrame, log: DataFrame | None) -> DataFrame:
+    """Give landed deliveries back the ``file_name`` that ``log`` has for them, if there is a log."""
+    if log is None:
+        return deliveries
+    names = log.groupBy("delivery_id").agg(F.min("file_name").alias("file_name"))
+    return deliveries.drop("file_name").join(names, "delivery_id", "left").select(*deliveries.columns)
+
+
+def read_deliveries(spark: SparkSession, folder: str, skipped: DataFrame | None = None) -> DataFrame:
+    """The files of ``folder`` that have any content, as ``(delivery_id, file_name, body)``.
 
     A file whose name holds no delivery id gets its modification time as one, so the later of two
-    files for a height still wins.
+    files for a height still wins. Those in ``skipped (delivery_id, file_name)`` are left out, and
+    are not even opened if they are older than all the others.
     """
-    deliveries = _as_deliveries(_file_rows(spark.read.text(folder, wholetext=True)))
-    skipped = empty_deliveries(spark, folder)
-    return deliveries if skipped is None else deliveries.unionByName(skipped)
+    texts = spark.read.text(folder, wholetext=True)
+    if skipped is None:
+        return _as_deliveries(texts)
+    listing = materialize(spark.read.format("binaryFile").load(folder).select(*_file_key(), _MODIFIED))
+    modified = F.col("file_modification_time")
+    since = listing.join(skipped, [*FILE_KEY], "left_anti").agg(F.unix_micros(F.min(modified))).first()[0]
+    start = F.timestamp_micros(F.lit(since).cast("long"))
+    stragglers = materialize(listing.where(modified >= start).join(skipped, [*FILE_KEY], "left_semi"))
+    return _as_deliveries(texts.where(F.col(_MODIFIED) >= start)).join(stragglers, [*FILE_KEY], "left_anti")
 
 
-def empty_deliveries(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The files of no length as deliveries, if there are any. Only a listing reveals them."""
-    files = [(name, 0, "") for name in empty_files(spark, folder)]
-    if not files:
-        return None
-    return _as_deliveries(spark.createDataFrame(files, "name string, modified long, body string"))
+def empty_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of no length as deliveries. A failed download leaves one; landing never does."""
+    return empty_files(spark, folder).selectExpr("modified AS delivery_id", "name AS file_name", "'' AS body")
 
 
 def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The present and future files of ``folder`` as a stream; see :func:`read_deliveries`."""
     # By default, Spark ignores a file that is a week older than the newest one it has seen.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _as_deliveries(_file_rows(reader.text(folder, wholetext=True)))
+    return _as_deliveries(reader.text(folder, wholetext=True))
 
 
-def _file_rows(texts: DataFrame) -> DataFrame:
-    return texts.selectExpr(
-        "_metadata.file_name AS name",
-        "unix_micros(_metadata.file_modification_time) AS modified",
-        "value AS body",
-    )
+def _as_deliveries(texts: DataFrame) -> DataFrame:
+    return texts.select(*_file_key(), F.col("value").alias("body"))
 
 
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    named_id = F.regexp_extract("name", _LANDED_NAME, 1).try_cast("long")
-    return files.select(
-        F.coalesce(named_id, "modified").alias("delivery_id"),
-        F.regexp_extract("name", _LANDED_NAME, 2).alias("file_name"),
-        "body",
-    )
+def _file_key() -> tuple[Column, Column]:
+    name = F.col("_metadata.file_name")
+    named_id = F.regexp_extract(name, _LANDED_NAME, 1).try_cast("long")
+    return F.coalesce(named_id, F.unix_micros(_MODIFIED)).alias("delivery_id"), name.alias("file_name")

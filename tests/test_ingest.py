@@ -12,6 +12,7 @@ from ledgerlace.jobs import chain, clustering, end_to_end, flat_table, ingest
 from ledgerlace.operators.blocks import current_blocks
 from ledgerlace.sources import block_files
 from ledgerlace.sources.filesystem import staged_folder
+from ledgerlace.sources.stores import read_table
 from ledgerlace.sources.tables import read_chain
 from tests.support import (
     assert_matches_statement,
@@ -35,6 +36,9 @@ VERDICTS = [
     ('{"height": 1} {"height": 2}', "malformed"),
     ('{"height": 1}, {"height": 2}', "malformed"),
     ('[{"height": 1}]', "malformed"),
+    ('{"height": 1}],"closed":true}', "malformed"),
+    ('{"height": 1}],"x":[1', "malformed"),
+    ('{"height": 2}],"documents":[{"height": 1}', "malformed"),
     ("{'height': 1}", "malformed"),
     ('{"height": "1"}', "malformed"),
     ('{"height": 99999999999999999999}', "malformed"),
@@ -106,7 +110,45 @@ def test_any_logged_file_name_lands_inside_the_folder_and_is_read_back(spark, tm
     block_files.land_deliveries(deliveries, str(folder))
     assert {file.parent for file in tmp_path.rglob("*.json")} == {folder}
     read_back = block_files.read_deliveries(spark, str(folder))
-    assert rows(read_back.drop("file_name")) == rows(deliveries.drop("file_name"))
+    assert rows(block_files.with_logged_names(read_back, deliveries)) == rows(deliveries)
+
+
+def test_the_quarantine_has_the_logged_name_whole(spark, tmp_path):
+    name = "a folder/é " + "x" * 300
+    source = write_tables(tmp_path, block_files=[{"delivery_id": 1, "file_name": name, "body": "{"}])
+    for _ in range(2):
+        ingest.ingest_block_files(spark, source, source)
+    assert rows(read_table(spark, source, "quarantine")) == [(1, name, "malformed", "{")]
+
+
+@pytest.mark.parametrize(
+    "job, table", [(ingest.ingest_block_files, "flat_txs"), (end_to_end.files_to_clusters, "combined_txs")]
+)
+def test_a_rerun_parses_no_old_file(spark, tmp_path, job, table):
+    target = str(tmp_path / "out")
+    source = write_tables(tmp_path, block_files=uploads(block_json(1, "a"), block_json(2, "b"), first_id=5))
+    job(spark, source, target)
+    for landed in (tmp_path / "out/deliveries").iterdir():
+        landed.write_text("would be quarantined if it were parsed again")
+
+    write_tables(tmp_path, block_files=uploads(block_json(2, "superseded"), block_json(3, "late")))
+    job(spark, source, target)
+    assert rows(read_table(spark, target, table).select("height", "txid")) == [(1, "a"), (2, "b"), (3, "late")]
+    assert rows(read_table(spark, target, "quarantine")) == []
+
+
+def test_a_rerun_writes_only_the_heights_that_changed(spark, tmp_path):
+    target = str(tmp_path / "out")
+    history = [{"height": height, "txid": f"old{height}"} for height in (1, 2, None)]
+    source = write_tables(tmp_path, flat_txs=history, block_files=uploads(block_json(2, "a"), block_json(3, "b")))
+    end_to_end.files_to_clusters(spark, source, target)
+
+    write_tables(tmp_path, flat_txs=[{"txid": "late"}], block_files=uploads(block_json(3), first_id=9))
+    end_to_end.files_to_clusters(spark, source, target)
+    combined = rows(read_table(spark, target, "combined_txs").select("height", "txid"))
+    assert combined == [(None, "late"), (None, "oldNone"), (1, "old1"), (2, "a"), (2, "old2")]
+    last_commit = spark.read.parquet(str(max(tmp_path.glob("out/combined_txs.commits/*"))))
+    assert rows(last_commit.select("height").distinct()) == [(None,), (3,)]
 
 
 def test_upserts_replace_whole_heights_and_can_be_repeated(spark, tmp_path):
@@ -138,10 +180,21 @@ def test_exported_files_give_their_blocks_back_also_after_a_restart(spark, awkwa
     assert any('"scriptPubKey"' in file.read_text() for file in tmp_path.iterdir())
 
 
-def test_reading_blocks_fails_on_a_damaged_file(spark, tmp_path):
-    (tmp_path / "block1.json").write_text(block_json(1, "a")[:60])
-    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
-        chain.read_blocks(spark, str(tmp_path)).collect()
+@pytest.mark.parametrize(
+    "body, status",
+    [
+        (block_json(1, "a")[:60], "malformed"),
+        (block_json(1, "a") + " and more", "malformed"),
+        ('{"error": "busy"}', "no_height"),
+        ("", "empty"),
+    ],
+    ids=["cut off", "trailing text", "no height", "empty"],
+)
+def test_reading_blocks_fails_on_a_damaged_file(spark, tmp_path, body, status):
+    (tmp_path / "block0.json").write_text(block_json(0, "z"))
+    (tmp_path / "block1.json").write_text(body)
+    with pytest.raises(Exception, match=f"block1.json was rejected as {status}"):
+        chain.read_blocks(spark, str(tmp_path)).count()
 
 
 def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, awkward, tmp_path, monkeypatch):
@@ -191,7 +244,8 @@ def test_migration_pairs_inputs_by_position_with_one_row_per_coinbase(spark, tmp
     blank = dict.fromkeys(schemas.LIST_COLUMNS, "")
     minting = {**blank, "txid": "m", "vin_coinbase": "cb"}
     spending = {**blank, "txid": "s", "vin_txid": "f, g", "vin_vout": "3,x"}
-    source = write_tables(tmp_path, flat_txs=[minting, spending, spending, {**blank, "txid": "bare"}])
+    reloaded = {**spending, "height": 2, "time": 9}
+    source = write_tables(tmp_path, flat_txs=[minting, spending, spending, reloaded, {**blank, "txid": "bare"}])
     flat_table.parse_flat_transactions(spark, source, source)
     inputs = spark.read.parquet(f"{source}/tx_inputs.parquet").drop("height", "time", "ntx")
     assert rows(inputs) == [("m", 0, "cb", None, None), ("s", 0, None, "f", 3), ("s", 1, None, "g", None)]
