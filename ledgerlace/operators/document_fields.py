@@ -1,38 +1,49 @@
 """Which fields block documents really hold, declared or not.
 
-Spark's JSON reader needs to be told the fields, and its own inference says neither which document
-holds one nor keeps empty and null-only ones. So tasks list each document's few dozen distinct
-fields, and Spark aggregates those lists.
+Spark parses each document as a variant and describes its shape in a short text, such as
+``OBJECT<height: BIGINT, tx: ARRAY<VOID>>``. Documents are grouped by that text, and only the
+distinct shapes are taken apart into paths.
 """
 
-import json
-from collections import defaultdict
+import re
 from collections.abc import Iterator
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from ledgerlace import schemas
+from ledgerlace.functions.documents import parse_untyped
+from ledgerlace.plans.checkpoints import materialize_under
 
 # One step of a path: a name with a dot before it, or this for the elements of a list.
 ELEMENTS = "[]"
 
+# What the type names in a shape say about the values. Spark writes VARIANT for several kinds.
 _KINDS = {
-    dict: "object",
-    list: "list",
-    str: "string",
-    bool: "boolean",
-    int: "long",
-    float: "double",
-    type(None): "null",
+    "OBJECT": "object",
+    "ARRAY": "list",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "BIGINT": "long",
+    "DECIMAL": "double",
+    "DOUBLE": "double",
+    "VOID": "null",
+    "VARIANT": "mixed",
 }
-_FIELD_ROWS = schemas.record(
-    delivery_id=schemas.LONG, steps=ArrayType(schemas.TEXT), kind=schemas.TEXT
-)
+_FITTING_KINDS = {
+    "struct": ["object"],
+    "array": ["list"],
+    "string": ["string"],
+    "long": ["long"],
+    "double": ["double", "long"],
+}
+# Names that differ in case are different fields, and of a repeated name the last counts.
+_JSON_RULES = {"spark.sql.caseSensitive": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
+
+_SHAPE_PART = re.compile(r"(?:(?:`((?:[^`]|``)*+)`|(\w+)): )?([A-Z]+)(<?)|>")
+_PATHS = pa.list_(pa.struct({"steps": pa.list_(pa.string()), "kind": pa.string()}))
 _FIELD_PATH = "substring(array_join(steps, ''), 2) AS field_path"
 
 
@@ -40,12 +51,13 @@ def infer_schema(deliveries: DataFrame) -> DataFrame:
     """``(field_path, data_type)`` for each leaf of the documents that have a height.
 
     A path whose values are of several kinds (object, list, scalar) is a 'string' leaf, and what
-    lies below it is not listed.
+    lies below it is not listed. Leaves whose paths are spelled alike are one.
     """
     paths = (
-        _document_fields(deliveries)
+        _shapes(deliveries)
+        .selectExpr("inline(paths)")
         .groupBy("steps")
-        .agg(F.expr("array_sort(array_remove(collect_set(kind), 'null')) AS kinds"))
+        .agg(F.expr("array_remove(collect_set(kind), 'null') AS kinds"))
         .selectExpr("*", "arrays_overlap(kinds, array('object', 'list')) AS nests")
     )
     mixed = paths.where("nests AND size(kinds) > 1").selectExpr("steps AS above")
@@ -57,81 +69,82 @@ def infer_schema(deliveries: DataFrame) -> DataFrame:
                               WHEN array('double', 'long') THEN 'double'
                               WHEN array('boolean') THEN 'boolean'
                               ELSE 'string' END AS data_type"""
-    leaves = paths.where("NOT nests OR size(kinds) > 1").join(hidden, "steps", "left_anti")
-    return leaves.selectExpr(_FIELD_PATH, data_type)
+    return (
+        paths.where("NOT nests OR size(kinds) > 1")
+        .join(hidden, "steps", "left_anti")
+        .groupBy(F.expr(_FIELD_PATH))
+        .agg(F.expr("array_sort(array_distinct(flatten(collect_set(kinds)))) AS kinds"))
+        .selectExpr("field_path", data_type)
+    )
 
 
-def undeclared_fields(deliveries: DataFrame, good_blocks: DataFrame) -> DataFrame:
+def undeclared_fields(deliveries: DataFrame) -> DataFrame:
     """``(field_path, n_deliveries, first_height, last_height)`` of fields that parsing drops.
 
-    Only the deliveries in ``good_blocks (delivery_id, height)`` count, and only fields whose
-    parent is declared.
+    Only good deliveries count, and only fields whose parent is declared. A document's shape tells
+    whether it fits the declared schema, so it is parsed just once.
     """
-    declared = F.lit([list(steps) for steps in _declared_paths(schemas.BLOCK_DOCUMENT, ())])
+    entries = (F.lit(part) for entry in _declared_paths(schemas.BLOCK_DOCUMENT, []) for part in entry)
+    declared = F.create_map(*entries)
+    misfits = F.filter("paths", lambda path: ~F.array_contains(declared[path["steps"]], path["kind"]))
     parent = F.expr("slice(steps, 1, size(steps) - 1)")
-    has_declared_parent = (F.size("steps") == 1) | F.array_contains(declared, parent)
+    has_declared_parent = (F.size("steps") == 1) | declared[parent].isNotNull()
     return (
-        _document_fields(deliveries)
-        .where(has_declared_parent & ~F.array_contains(declared, F.col("steps")))
-        .selectExpr("delivery_id", _FIELD_PATH)
+        _shapes(deliveries)
+        .where(F.size(misfits) == 0)
+        .selectExpr("shape", "tally", "inline(paths)")
+        .where(has_declared_parent & declared[F.col("steps")].isNull())
+        .selectExpr("shape", "tally.*", _FIELD_PATH)
         .distinct()
-        .join(good_blocks.select("delivery_id", "height"), "delivery_id")
         .groupBy("field_path")
         .agg(
-            F.count("*").alias("n_deliveries"),
-            F.min("height").alias("first_height"),
-            F.max("height").alias("last_height"),
+            F.sum("n").alias("n_deliveries"),
+            F.min("lowest").alias("first_height"),
+            F.max("highest").alias("last_height"),
         )
     )
 
 
-def _declared_paths(data_type: DataType, steps: tuple[str, ...]) -> Iterator[tuple[str, ...]]:
+def _declared_paths(data_type: DataType, steps: list[str]) -> Iterator[tuple[list[str], list[str]]]:
+    """Each declared path, with the kinds of values that fit it."""
     if steps:
-        yield steps
+        yield steps, [*_FITTING_KINDS[data_type.typeName()], "null"]
     if isinstance(data_type, ArrayType):
-        yield from _declared_paths(data_type.elementType, (*steps, ELEMENTS))
+        yield from _declared_paths(data_type.elementType, [*steps, ELEMENTS])
     elif isinstance(data_type, StructType):
         for field in data_type:
-            yield from _declared_paths(field.dataType, (*steps, f".{field.name}"))
-
-
-def _document_fields(deliveries: DataFrame) -> DataFrame:
-    """``(delivery_id, steps, kind)`` for each path of a document and kind of value found there."""
-    arrow_schema = to_arrow_schema(_FIELD_ROWS)
-
-    def list_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [
-                {"delivery_id": delivery_id, "steps": steps, "kind": kind}
-                for delivery_id, body in zip(batch["delivery_id"].to_pylist(), batch["body"])
-                for steps, kind in _kinds_below((), [_block_or_none(body.as_py())])
-                if steps
-            ]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    return deliveries.select("delivery_id", "body").dropna().mapInArrow(list_fields, _FIELD_ROWS)
-
-
-def _block_or_none(body: str) -> dict | None:
-    try:
-        # NaN and Infinity are not JSON; int() turns them into errors.
-        document = json.loads(body, parse_constant=int)
-    except (ValueError, RecursionError):
-        return None
-    return document if isinstance(document, dict) and document.get("height") is not None else None
-
-
-def _kinds_below(steps: tuple[str, ...], values: list) -> Iterator[tuple[tuple[str, ...], str]]:
-    """Walk all values of one path together, so that each path is visited once per document."""
-    by_type = defaultdict(list)
-    for value in values:
-        by_type[type(value)].append(value)
-    for value_type, found in by_type.items():
-        too_wide = value_type is int and not -(2**63) <= min(found) <= max(found) < 2**63
-        yield steps, "double" if too_wide else _KINDS[value_type]
-        if value_type is list:
-            yield from _kinds_below((*steps, ELEMENTS), list(chain.from_iterable(found)) or [None])
-        elif value_type is dict:
-            for name in set(chain.from_iterable(found)):
-                step = f".{name}".encode(errors="replace").decode()
-                yield from _kinds_below((*steps, step), [item.get(name) for item in found])
+            yield from _declared_paths(field.dataType, [*steps, f".{field.name}"])
+
+
+def _shapes(deliveries: DataFrame) -> DataFrame:
+    """``(shape, tally, paths)`` for each shape of the JSON objects that have a height."""
+    return materialize_under(_JSON_RULES, _group_by_shape, deliveries)
+
+
+def _group_by_shape(deliveries: DataFrame) -> DataFrame:
+    parsed = deliveries.select(F.explode(F.array(parse_untyped(F.col("body")))).alias("document"))
+    described = parsed.where("try_variant_get(document, '$.height', 'string') IS NOT NULL").selectExpr(
+        "schema_of_variant(document) AS shape", "try_variant_get(document, '$.height', 'long') AS height"
+    )
+    tally = F.expr("struct(count(*) AS n, min(height) AS lowest, max(height) AS highest) AS tally")
+    paths = F.arrow_udf(_list_paths, "array<struct<steps: array<string>, kind: string>>")("shape")
+    return described.groupBy("shape").agg(tally).withColumn("paths", paths)
+
+
+def _list_paths(shapes: pa.Array) -> pa.Array:
+    return pa.array([list(_paths(shape))[1:] for shape in shapes.to_pylist()], _PATHS)
+
+
+def _paths(shape: str) -> Iterator[tuple[list[str], str]]:
+    """Each path of a shape, the empty one first, with the kind of its values."""
+    above: list[str] = []
+    for part in _SHAPE_PART.finditer(shape):
+        quoted, plain, type_name, opens = part.groups()
+        if type_name is None:
+            above.pop()
+            continue
+        name = plain if quoted is None else quoted.replace("``", "`")
+        step = ELEMENTS if name is None else f".{name}"
+        yield [*above, step][1:], _KINDS[type_name]
+        if opens:
+            above.append(step)
