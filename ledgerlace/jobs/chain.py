@@ -52,12 +52,17 @@ def block_range(
     return copied.select("height", "hash", "time", lists.length("tx.size").alias("n_tx"))
 
 
-def settled_blocks(spark: SparkSession, source: str, start: int = 0, delay: int = 6) -> DataFrame:
+def settled_blocks(spark: SparkSession, source: str, start: int = 0, delay: int = 0) -> DataFrame:
     """List the blocks that lie at least ``delay`` heights behind the tip and are safe to load."""
     settled = blocks.settled_blocks(read_chain(spark, source, "time"), start, delay)
     return blocks.current_blocks(settled).select("height", "hash", "time", "depth")
 
 
+def confirmed_blocks(spark: SparkSession, source: str) -> DataFrame:
+    """List the settled blocks under the customary rule that six more must follow a block."""
+    return settled_blocks(spark, source, delay=6)
+
+
 def explode_transactions(
     spark: SparkSession, source: str, repeated: Sequence[str] = REPEATED_TXIDS
 ) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlace.graph import components
 from ledgerlace.operators import blocks, cluster_quality, clustering, explorer, superclusters, tags
-from ledgerlace.operators.ledger import Ledger, spent_addresses, with_spent_output
-from ledgerlace.plans.checkpoints import materialize
+from ledgerlace.operators.ledger import Ledger
+from ledgerlace.plans.checkpoints import checkpoint_scope, materialize
 from ledgerlace.schemas import BOOLEAN, LEDGER_FIELDS, LONG, TEXT, record
 from ledgerlace.sources import tables
 from ledgerlace.sources.stores import Location, open_folder, open_store, read_table
@@ -14,6 +14,7 @@ from ledgerlace.sources.tables import read_ledger, read_ownership
 MERGED_CLUSTERS = record(id=TEXT, component=TEXT, stored_component=LONG, is_new=BOOLEAN)
 
 
+@checkpoint_scope()
 def cluster_addresses(
     spark: SparkSession,
     source: Location,
@@ -25,6 +26,7 @@ def cluster_addresses(
     return tables.write_clusters(open_store(spark, target), clusters)
 
 
+@checkpoint_scope()
 def cluster_flat_table(
     spark: SparkSession,
     source: Location,
@@ -45,32 +47,32 @@ def cluster_flat_table(
 
 def address_vertices(spark: SparkSession, source: Location) -> DataFrame:
     """List the addresses that have been spent from, the vertices of the co-spend graph."""
-    return clustering.address_vertices(spent_addresses(read_ledger(spark, source)))
+    return clustering.address_vertices(read_ledger(spark, source).spends())
 
 
 def tx_anchor_address(spark: SparkSession, source: Location) -> DataFrame:
     """List the anchor, the smallest input address, of each transaction that has one."""
-    return clustering.tx_anchor_address(spent_addresses(read_ledger(spark, source)))
+    return clustering.tx_anchor_address(read_ledger(spark, source).spends())
 
 
 def attach_anchor(spark: SparkSession, source: Location) -> DataFrame:
     """Mark every input with its own address and with its transaction's anchor."""
-    ledger = read_ledger(spark, source)
-    resolved = with_spent_output(ledger.inputs("prev_txid", "prev_n"), ledger.coins("address"), "left")
+    resolved = read_ledger(spark, source).resolved([], ["address"])
     return clustering.attach_anchor(materialize(resolved.select("txid", "vin_index", "address")))
 
 
 def star_edges(spark: SparkSession, source: Location) -> DataFrame:
     """List the edges of the co-spend graph, from each input address to its transaction's anchor."""
-    _, edges = clustering.address_graph(spent_addresses(read_ledger(spark, source)))
+    _, edges = clustering.address_graph(read_ledger(spark, source).spends())
     return edges
 
 
+@checkpoint_scope()
 def address_graph(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
     """Write the co-spend graph as the tables ``vertices`` and ``edges``, and list it by vertex."""
-    vertices, edges = clustering.address_graph(spent_addresses(read_ledger(spark, source)))
+    vertices, edges = clustering.address_graph(read_ledger(spark, source).spends())
     store = open_store(spark, target)
     vertices, edges = store.write("vertices", vertices), store.write("edges", edges)
     return vertices.join(edges.withColumnRenamed("src", "id"), "id", "left")
@@ -84,17 +86,22 @@ def connected_components(
     if store.exists("edges"):
         vertices, edges = store.read("vertices"), store.read("edges")
     else:
-        vertices, edges = clustering.address_graph(spent_addresses(read_ledger(spark, source)))
+        vertices, edges = clustering.address_graph(read_ledger(spark, source).spends())
     return components.connected_components(vertices, edges, checkpoint_dir)
 
 
 def cluster_height_range(
-    spark: SparkSession, source: Location, start: int = 400_000, end: int | None = None
+    spark: SparkSession, source: Location, start: int = 0, end: int | None = None
 ) -> DataFrame:
     """Cluster only the spending in a range of heights, with coins from any height."""
     return clustering.cluster_height_range(read_ledger(spark, source), start, end)
 
 
+def cluster_recent_spending(spark: SparkSession, source: Location) -> DataFrame:
+    """Cluster only the spending from height 400,000 on, where the slice for trial runs ends."""
+    return cluster_height_range(spark, source, start=400_000)
+
+
 def cluster_without_coinjoins(spark: SparkSession, source: Location) -> DataFrame:
     """Cluster without the links of joint transactions, whose inputs have different owners."""
     return clustering.cluster_without_coinjoins(read_ledger(spark, source))
@@ -112,6 +119,7 @@ def cluster_across_chains(spark: SparkSession, source: str) -> DataFrame:
     return clustering.cluster_across_chains([read_ledger(spark, source), fork])
 
 
+@checkpoint_scope()
 def merge_into_stored_clusters(
     spark: SparkSession, source: Location, target: str | None = None
 ) -> DataFrame:
@@ -123,7 +131,7 @@ def merge_into_stored_clusters(
     earlier = table.read()
     merged = clustering.merge_into_stored(
         read_table(spark, source, "stored_clusters"),
-        spent_addresses(read_ledger(spark, source)),
+        read_ledger(spark, source).spends(),
         earlier,
     )
     table.commit(table.latest_version() + 1, merged.subtract(earlier))

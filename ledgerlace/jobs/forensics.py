@@ -7,6 +7,7 @@ Jobs about owners cluster the ledger first. To do that only once for several of
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlace.operators import cases, cluster_quality, heuristics, owners, tags, tracing
+from ledgerlace.plans.checkpoints import checkpoint_scope
 from ledgerlace.sources.stores import Location, open_store, read_table
 from ledgerlace.sources.tables import read_ledger, read_ownership
 
@@ -18,6 +19,7 @@ def cluster_profiles(
     return owners.cluster_profiles(read_ownership(spark, source, clusters_from))
 
 
+@checkpoint_scope()
 def cluster_flows(
     spark: SparkSession,
     source: Location,

@@ -83,4 +83,4 @@ def coinjoin_candidates(spark: SparkSession, source: Location, min_equal: int =
 def change_outputs(spark: SparkSession, source: Location) -> DataFrame:
     """Pick the output that probably returns change, by the first use of its address."""
     rows = read_ledger(spark, source)
-    return heuristics.change_outputs(rows, ledger.spent_addresses(rows))
+    return heuristics.change_outputs(rows, rows.spends())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlace.functions.dates import utc_day
 from ledgerlace.functions.identifiers import MEMBER_SEPARATOR
-from ledgerlace.operators.ledger import Ledger, with_spend_heights, with_spent_output
+from ledgerlace.operators.ledger import Ledger, with_spend_heights
 from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.plans.skew import skew_join, with_running_total
 
@@ -51,9 +51,8 @@ def address_statement(ledger: Ledger) -> DataFrame:
 
 def transaction_fees(ledger: Ledger) -> DataFrame:
     """``(txid, in_sat, out_sat, fee_sat, status)``; only a fully stored transaction has a fee."""
-    inputs = ledger.inputs("coinbase IS NOT NULL AS mints", "prev_txid", "prev_n")
     taken = (
-        with_spent_output(inputs, ledger.coins("value_sat"), "left")
+        ledger.resolved(["coinbase IS NOT NULL AS mints"], ["value_sat"])
         .groupBy("txid")
         .agg(
             F.expr("sum(value_sat) AS in_sat"),

@@ -7,7 +7,7 @@ from ledgerlace.functions import lists
 from ledgerlace.functions.amounts import to_satoshis
 from ledgerlace.functions.dates import utc_month
 from ledgerlace.operators.blocks import current_blocks, is_coinbase
-from ledgerlace.operators.ledger import Ledger, with_spent_output
+from ledgerlace.operators.ledger import Ledger
 from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.plans.skew import skew_join
 
@@ -70,10 +70,9 @@ def script_type_trends(blocks: DataFrame) -> DataFrame:
 
 def ledger_completeness(ledger: Ledger) -> DataFrame:
     """For each height, announced against stored transactions, and how its inputs resolve."""
-    inputs = ledger.inputs("height", "ntx", "coinbase IS NOT NULL AS mints", "prev_txid", "prev_n")
-    coins = ledger.coins("address IS NOT NULL AS addressed")
+    own = ["height", "ntx", "coinbase IS NOT NULL AS mints"]
     spending = (
-        with_spent_output(inputs, coins, "left")
+        ledger.resolved(own, ["address IS NOT NULL AS addressed"])
         .groupBy("height")
         .agg(
             F.expr("max(ntx) AS announced"),

@@ -14,7 +14,7 @@ from ledgerlace.functions.dates import utc_month
 from ledgerlace.graph.components import connect_members
 from ledgerlace.graph.growth import component_changes
 from ledgerlace.operators import flat, heuristics
-from ledgerlace.operators.ledger import Ledger, spent_addresses
+from ledgerlace.operators.ledger import Ledger
 from ledgerlace.plans.checkpoints import checkpoint, materialize
 from ledgerlace.plans.skew import skew_join, union_all, with_group_totals
 
@@ -58,7 +58,7 @@ def cluster_spends(spends: DataFrame, checkpoint_dir: str | None = None) -> Data
 
 def cluster_addresses(ledger: Ledger, checkpoint_dir: str | None = None) -> DataFrame:
     """The cluster table of a typed ledger."""
-    return cluster_spends(spent_addresses(ledger), checkpoint_dir)
+    return cluster_spends(ledger.spends(), checkpoint_dir)
 
 
 def cluster_flat_table(flat_txs: DataFrame, checkpoint_dir: str | None = None) -> DataFrame:
@@ -78,13 +78,13 @@ def cluster_height_range(ledger: Ledger, start: int, end: int | None = None) ->
 def cluster_without_coinjoins(ledger: Ledger) -> DataFrame:
     """The clusters when joint transactions link nothing. Their addresses are still listed."""
     joint = materialize(heuristics.coinjoin_candidates(ledger).selectExpr("txid", "true AS joint"))
-    marked = skew_join(spent_addresses(ledger), joint, "txid", "left")
+    marked = skew_join(ledger.spends(), joint, "txid", "left")
     return cluster_spends(marked.selectExpr("if(joint, NULL, txid) AS txid", "address"))
 
 
 def cluster_with_change(ledger: Ledger) -> DataFrame:
     """The clusters when each probable change address joins its sender."""
-    spends = materialize(spent_addresses(ledger))
+    spends = materialize(ledger.spends())
     change = heuristics.change_outputs(ledger, spends)
     return cluster_spends(spends.unionByName(change.select("txid", "address")))
 
@@ -93,7 +93,7 @@ def cluster_across_chains(chains: Sequence[Ledger]) -> DataFrame:
     """``(id, component, n_chains)`` for chains that share addresses but no coins or txids."""
     spends = materialize(
         union_all(
-            spent_addresses(ledger).dropna().withColumn("chain", F.lit(number))
+            ledger.spends().dropna().withColumn("chain", F.lit(number))
             for number, ledger in enumerate(chains)
         )
     )
@@ -123,21 +123,19 @@ def merge_into_stored(stored: DataFrame, spends: DataFrame, earlier: DataFrame)
     return named.selectExpr("id", "component", "stored_component", "number IS NULL AS is_new")
 
 
-def cluster_updates(clusters: DataFrame, spends: DataFrame) -> DataFrame:
-    """The rows of a cluster table that new ``spends`` add or relabel.
+def cluster_changes(known: DataFrame, spends: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What new ``spends`` do to a cluster table whose rows for their addresses are ``known``.
 
+    Gives the added rows ``(id, component)``, and ``(component, merged_into)`` for renamed clusters.
     Known addresses are replaced by their components first, so only the new spends are clustered.
     """
-    addresses = address_vertices(spends)
-    known = materialize(clusters.join(addresses, "id", "left_semi"))
+    known = materialize(known)
     placed = skew_join(memberships(spends), known, "id", "left")
     merges = materialize(connect_members(placed.selectExpr("link", "coalesce(component, id) AS id")))
 
     touched = known.selectExpr("component AS id").distinct()
-    added = merges.join(touched, "id", "left_anti")
     renames = merges.where("id <> component").join(touched, "id").toDF("component", "merged_into")
-    relabelled = skew_join(clusters, renames, "component").select("id", "merged_into")
-    return added.union(relabelled)
+    return merges.join(touched, "id", "left_anti"), renames
 
 
 def cluster_growth(ledger: Ledger) -> DataFrame:
@@ -148,7 +146,7 @@ def cluster_growth(ledger: Ledger) -> DataFrame:
     months = ledger.stored_inputs.select(month).distinct()
     months = checkpoint(months.withColumn("period", F.row_number().over(by_month) - 1))
 
-    spends = spent_addresses(ledger, "time").select("txid", "address", month)
+    spends = ledger.spends("time").select("txid", "address", month)
     spends = materialize(spends.join(F.broadcast(months.rows), "month").drop("month"))
     # The anchor is an earliest address, so that every edge's far end is there by its period.
     anchored = with_group_totals(spends, "txid", F.expr("min(struct(period, address)) AS anchor"))

@@ -7,11 +7,7 @@ an address is a member of each of them, and a lookup serves the smallest.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlace.plans.checkpoints import checkpoint
-from ledgerlace.plans.skew import skew_join, with_group_totals, with_row_number
-
-# Someone waits for a lookup, so a cluster of up to this size is numbered the quick way, in one task.
-MAX_MEMBERS_PER_TASK = 50_000
+from ledgerlace.plans.skew import number_all, skew_join, with_group_totals, with_row_number
 
 
 def members(clusters: DataFrame) -> DataFrame:
@@ -56,15 +52,8 @@ def cluster_size(clusters: DataFrame, address: str | None) -> DataFrame:
 
 def cluster_lookup(clusters: DataFrame, address: str | None) -> DataFrame:
     """The explorer's answer for one address: ``(address, component, number, n_addresses)``."""
-    found = checkpoint(cluster_members(clusters, address))
-    if found.count <= MAX_MEMBERS_PER_TASK:
-        in_order = Window.partitionBy("component").orderBy("id")
-        numbered = found.rows.withColumn("number", F.row_number().over(in_order))
-    else:
-        numbered = with_row_number(found.rows, ["component"], ["id"], "number")
-    return numbered.selectExpr(
-        "id AS address", "component", "bigint(number) AS number", f"{found.count}L AS n_addresses"
-    )
+    numbered, total = number_all(cluster_members(clusters, address), ["id"], "number")
+    return numbered.selectExpr("id AS address", "component", "number", f"{total}L AS n_addresses")
 
 
 def most_requested_address(requests: DataFrame) -> str | None:
@@ -84,6 +73,20 @@ def answer_lookups(requests: DataFrame, clusters: DataFrame) -> DataFrame:
     )
 
 
+def answer_with_growth(requests: DataFrame, merged: DataFrame, histogram: DataFrame) -> DataFrame:
+    """As :func:`answer_lookups`, for ``merged (id, component, is_new)`` with each address once.
+
+    Adds ``n_new``, the cluster's new addresses, and ``clst_num``, the clusters of its size.
+    """
+    counts = F.count("*").alias("n_addresses"), F.count_if("is_new").alias("n_new")
+    totals = merged.groupBy("component").agg(*counts)
+    totals = skew_join(totals, histogram.withColumnRenamed("clst_size", "n_addresses"), "n_addresses")
+    answers = skew_join(merged.selectExpr("id AS input_addr", "component"), totals, "component")
+    answered = skew_join(requests.select("request_id", "input_addr").distinct(), answers, "input_addr", "left")
+    figures = ["n_addresses", "n_new", "clst_num"]
+    return answered.select("request_id", "input_addr", "component", *figures).fillna(0, figures)
+
+
 def numbered_members(clusters: DataFrame) -> DataFrame:
     """``(component, number, address)``, numbered from 1 in address order within each cluster."""
     numbered = with_row_number(members(clusters), ["component"], ["id"], "number")

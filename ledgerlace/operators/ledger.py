@@ -1,14 +1,23 @@
 """The typed ledger, and the lookup from each input to the output that it spends."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlace.plans.checkpoints import checkpoint
-from ledgerlace.plans.skew import skew_join
+from ledgerlace.plans.checkpoints import materialize
+from ledgerlace.plans.skew import skew_join, union_all
 
 RESOLVED_VIEW = "join_result"
+OUTPOINT = ["prev_txid", "prev_n"]
+
+# An outpoint is hot if about this many rows name it, which shows as that many rows of a sample.
+HOT_OUTPOINT_ROWS = 200_000
+HOT_SAMPLE_ROWS = 20
+# Any outpoint beyond the hottest thousand has less than a thousandth of the rows.
+MAX_HOT_OUTPOINTS = 1_000
 
 # Up to this many inputs are broadcast, as one 8-byte hash each.
 MAX_BROADCAST_INPUTS = 1_000_000
@@ -37,17 +46,59 @@ class Ledger:
         """Each output once, under the names by which inputs know it: ``prev_txid``, ``prev_n``."""
         return self.outputs(*columns).withColumnsRenamed({"txid": "prev_txid", "n": "prev_n"})
 
+    def resolved(self, input_columns: Sequence[str], coin_columns: Sequence[str]) -> DataFrame:
+        """Each input once, with its outpoint and the ``coin_columns`` of that output, or nulls."""
+        inputs = self.stored_inputs.selectExpr("txid", "vin_index", *OUTPOINT, *input_columns)
+        nameless = inputs.where("prev_txid IS NULL OR prev_n IS NULL").distinct()
+        named = inputs.dropna(subset=OUTPOINT)
+        return union_all([self._join(named, self._stored_coins(*coin_columns), "left", once=True), nameless])
+
+    def spends(self, *input_columns: str) -> DataFrame:
+        """``(txid, address, *input_columns)`` for the inputs that find an address. Rows may repeat."""
+        inputs = self.stored_inputs.select("txid", *OUTPOINT, *input_columns)
+        spends = self._join(inputs, self._stored_coins("address").dropna(), "inner", once=False)
+        return spends.select("txid", "address", *input_columns)
+
+    def _stored_coins(self, *columns: str) -> DataFrame:
+        return self.stored_outputs.selectExpr("txid AS prev_txid", "n AS prev_n", *columns)
+
+    def _join(self, inputs: DataFrame, coins: DataFrame, how: str, once: bool) -> DataFrame:
+        """Join ``inputs``, each ``once`` or with its copies, to the distinct ``coins``.
+
+        Both are shuffled a single time, by outpoint, and lose their copies where they land. The
+        rows of hot outpoints go another way: they lose their copies first, and their join is split.
+        """
+
+        def thinned(rows: DataFrame) -> DataFrame:
+            return rows.distinct() if once else rows
+
+        is_hot = F.xxhash64(*OUTPOINT).isin(self._hot_outpoints)
+        inputs_by_outpoint = thinned(inputs.where(~is_hot).repartition(*OUTPOINT))
+        coins_by_outpoint = coins.where(~is_hot).repartition(*OUTPOINT).distinct()
+        joined = inputs_by_outpoint.join(coins_by_outpoint, OUTPOINT, how)
+        if not self._hot_outpoints:
+            return joined
+        hot = with_spent_output(thinned(inputs.where(is_hot)), coins.where(is_hot).distinct(), how)
+        return joined.unionByName(hot)
+
+    @cached_property
+    def _hot_outpoints(self) -> list[int]:
+        """Hashes of the outpoints that a sample shows on very many rows. They only steer the plan."""
+        named = self.stored_inputs.select(*OUTPOINT).union(self._stored_coins()).dropna()
+        sampled = named.sample(HOT_SAMPLE_ROWS / HOT_OUTPOINT_ROWS, seed=0)
+        counts = sampled.groupBy(F.xxhash64(*OUTPOINT)).count().where(f"count >= {HOT_SAMPLE_ROWS}")
+        return [hashed for hashed, _ in counts.orderBy(F.desc("count")).take(MAX_HOT_OUTPOINTS)]
+
 
 def with_spent_output(inputs: DataFrame, coins: DataFrame, how: str = "inner") -> DataFrame:
     """Give ``inputs`` the columns of the ``coins`` that they name; see :meth:`Ledger.coins`."""
-    return skew_join(inputs, coins, ["prev_txid", "prev_n"], how)
+    return skew_join(inputs, coins, OUTPOINT, how)
 
 
 def resolve_inputs(ledger: Ledger) -> DataFrame:
     """Every input once, with the ``value_sat`` and ``address`` that it spends, or nulls."""
-    inputs = ledger.inputs("height", "time", "ntx", "coinbase", "prev_txid", "prev_n")
-    resolved = with_spent_output(inputs, ledger.coins("value_sat", "address"), "left")
-    return resolved.select(*inputs.columns, "value_sat", "address")
+    own, spent = ["height", "time", "ntx", "coinbase"], ["value_sat", "address"]
+    return ledger.resolved(own, spent).select("txid", "vin_index", *own, *OUTPOINT, *spent)
 
 
 def query_resolved(resolved: DataFrame, statement: str) -> DataFrame:
@@ -56,29 +107,23 @@ def query_resolved(resolved: DataFrame, statement: str) -> DataFrame:
     return resolved.sparkSession.sql(statement)
 
 
-def spent_addresses(ledger: Ledger, *input_columns: str) -> DataFrame:
-    """``(txid, address)`` for each stored input that finds an address. Rows may repeat."""
-    inputs = ledger.stored_inputs.select("txid", "prev_txid", "prev_n", *input_columns)
-    addressed = ledger.coins("address").where("address IS NOT NULL")
-    return with_spent_output(inputs, addressed).select("txid", "address", *input_columns)
-
-
 def look_up_addresses(inputs: DataFrame, stored_outputs: DataFrame) -> DataFrame:
-    """:func:`spent_addresses` for a selection of inputs, such as a stream's batch.
+    """:meth:`Ledger.spends` for a saved selection of inputs, such as a stream's batch.
 
     If the selection is small, the outputs are narrowed down as they are read, before any shuffle.
     """
-    claims = checkpoint(inputs.select("txid", "prev_txid", "prev_n"))
-    if claims.count <= MAX_BROADCAST_INPUTS:
-        named = F.broadcast(claims.rows.select(F.xxhash64("prev_txid", "prev_n").alias("named")))
-        stored_outputs = stored_outputs.join(named, F.xxhash64("txid", "n") == F.col("named"), "left_semi")
-    return spent_addresses(Ledger(claims.rows, stored_outputs))
+    if inputs.count() > MAX_BROADCAST_INPUTS:
+        return Ledger(inputs, stored_outputs).spends()
+    named = F.broadcast(inputs.select(F.xxhash64(*OUTPOINT).alias("named")))
+    narrowed = stored_outputs.join(named, F.xxhash64("txid", "n") == F.col("named"), "left_semi")
+    coins = Ledger(inputs, narrowed).coins("address").dropna()
+    return with_spent_output(inputs, coins).select("txid", "address")
 
 
 def addresses_spent_by(ledger: Ledger, txs: DataFrame) -> DataFrame:
     """Distinct ``(txid, address)`` for just the distinct transactions in ``txs (txid)``."""
-    inputs = skew_join(ledger.stored_inputs, txs, "txid", "left_semi")
-    return look_up_addresses(inputs, ledger.stored_outputs).distinct()
+    inputs = skew_join(ledger.stored_inputs, txs, "txid", "left_semi").select("txid", *OUTPOINT)
+    return look_up_addresses(materialize(inputs), ledger.stored_outputs).distinct()
 
 
 def with_spend_heights(ledger: Ledger, *columns: str) -> DataFrame:

@@ -10,7 +10,7 @@ from ledgerlace.graph.cycles import three_cycles
 from ledgerlace.graph.ranking import page_rank
 from ledgerlace.operators.accounts import address_balances
 from ledgerlace.operators.clustering import memberships, tx_anchor_address
-from ledgerlace.operators.ledger import Ledger, spent_addresses
+from ledgerlace.operators.ledger import Ledger
 from ledgerlace.plans.checkpoints import Checkpoint, checkpoint, materialize
 from ledgerlace.plans.skew import skew_join, with_group_totals, with_row_number
 
@@ -43,7 +43,7 @@ class Ownership:
     @cached_property
     def _memberships(self) -> Checkpoint:
         given = self._given_spends
-        return checkpoint(memberships(spent_addresses(self.ledger) if given is None else given))
+        return checkpoint(memberships(self.ledger.spends() if given is None else given))
 
     def with_owner(self, rows: DataFrame) -> DataFrame:
         """Add the ``owner`` of each row's ``address``; rows without an address are dropped."""

@@ -4,7 +4,7 @@ import pytest
 
 from ledgerlace.jobs import clustering, explorer, forensics
 from ledgerlace.operators import explorer as lookups
-from tests.support import assert_matches_statement, frame, ledger_tables, rows, tx, write_tables
+from tests.support import assert_matches_statement, frame, ledger_tables, rows, settings, tx, write_tables
 
 # Four addresses pay a shop and two pay a diner. B is in both, so all five have one owner.
 TWO_PURCHASES = [
@@ -72,9 +72,9 @@ def test_only_the_exact_address_is_found(spark, address):
     assert rows(lookups.cluster_size(clusters, address)) == [(0,)]
 
 
-def test_a_cluster_too_large_for_one_task_is_numbered_alike(spark, awkward, monkeypatch):
-    monkeypatch.setattr(lookups, "MAX_MEMBERS_PER_TASK", 3)
-    assert_matches_statement(explorer.cluster_lookup(spark, awkward), "cluster_lookup", awkward)
+def test_a_cluster_that_spans_several_tasks_is_numbered_alike(spark, awkward):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_matches_statement(explorer.cluster_lookup(spark, awkward), "cluster_lookup", awkward)
 
 
 def test_analyses_can_reuse_a_written_cluster_table(spark, awkward, tmp_path, monkeypatch):

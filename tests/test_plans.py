@@ -1,21 +1,25 @@
 """Checkpoints, and the plan patterns that split hot keys."""
 
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlace.jobs import chain, ledger
-from ledgerlace.operators.ledger import look_up_addresses
+from ledgerlace.jobs import chain, clustering, ledger
+from ledgerlace.operators.ledger import Ledger, look_up_addresses
 from ledgerlace.plans.checkpoints import checkpoint, checkpoint_root, checkpoint_scope, materialize
 from ledgerlace.plans.skew import (
+    fan_out_join,
     first_per_group,
     with_group_totals,
     with_previous,
     with_row_number,
     with_running_total,
 )
+from ledgerlace.sources.tables import read_ledger
 from tests.support import physical_plan, rows, settings
 
 # With these, a few thousand rows are planned like a table too large to broadcast or coalesce.
@@ -74,6 +78,36 @@ def test_copies_of_an_output_do_not_multiply_its_claims(spark, monkeypatch, broa
     assert look_up_addresses(inputs, outputs).count() == 3_000
 
 
+def test_the_ledger_is_shuffled_once_to_resolve_its_inputs(spark, sample):
+    with settings(spark, AS_IF_LARGE):
+        for result in (read_ledger(spark, sample).spends(), ledger.resolve_inputs(spark, sample)):
+            assert physical_plan(result).count("Exchange hashpartitioning(prev_txid") == 2
+        assert physical_plan(read_ledger(spark, sample).spends()).count("Exchange") == 2
+
+
+def test_a_hot_outpoint_is_split_and_its_copies_do_not_multiply_its_claims(skewed, monkeypatch):
+    monkeypatch.setattr("ledgerlace.operators.ledger.HOT_OUTPOINT_ROWS", 1_000)
+    inputs = skewed.selectExpr("sha2(string(id), 256) txid", "0L vin_index", "'f' prev_txid", "key prev_n")
+    outputs = skewed.selectExpr("'f' AS txid", "key AS n", "'A' AS address")
+    resolved = Ledger(inputs.union(inputs), outputs).resolved([], ["address"])
+    assert [row.address for row in resolved.collect()] == ["A"] * 9_000
+    assert "skew=true" in physical_plan(resolved)
+
+
+def test_a_key_with_a_huge_output_is_dealt_to_several_tasks(skewed):
+    left = skewed.where("id < 90").withColumnRenamed("id", "other")
+    sizes = fan_out_join(left, skewed, "key").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in sizes) == 32 * 3_002 + 29 * 4
+    assert max(n for _, n in sizes) < 32 * 1_000
+
+
+def test_jobs_that_write_a_target_leave_no_intermediate_table(spark, awkward, tmp_path):
+    root = Path(urlparse(checkpoint_root(spark)).path)
+    before = set(root.glob("ledgerlace-scratch-*/*"))
+    assert clustering.cluster_addresses(spark, awkward, str(tmp_path)).count() > 0
+    assert set(root.glob("ledgerlace-scratch-*/*")) == before
+
+
 def test_scans_read_only_the_fields_that_a_job_needs(spark, sample):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
         nested = physical_plan(chain.explode_transactions(spark, sample))
