@@ -1,25 +1,30 @@
-"""The whole way from block files to clusters, as one job that can be restarted."""
+"""Jobs that chain several others: from block files to clusters, and from spends to the explorer."""
 
 import logging
 import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlace import schemas
 from ledgerlace.functions.identifiers import REPEATED_TXIDS
 from ledgerlace.jobs import clustering, flat_table
-from ledgerlace.operators import deliveries, explorer, flat
+from ledgerlace.operators import explorer, flat
 from ledgerlace.operators.blocks import transactions
-from ledgerlace.plans.checkpoints import materialize
+from ledgerlace.plans.checkpoints import checkpoint_scope, materialize
 from ledgerlace.sources import block_files, histogram, tables
 from ledgerlace.sources.filesystem import SharedPath
-from ledgerlace.sources.stores import Location, open_store, work_folder
+from ledgerlace.sources.intake import new_blocks
+from ledgerlace.sources.keyed_table import KeyedTable, no_rows
+from ledgerlace.sources.stores import Location, Store, open_folder, open_store, read_table, work_folder
 
 log = logging.getLogger(__name__)
 
 COMBINED_TRANSACTIONS = "combined_txs"
 
 
+@checkpoint_scope()
 def files_to_clusters(
     spark: SparkSession,
     source: Location,
@@ -32,26 +37,26 @@ def files_to_clusters(
 
     The files come from ``blocks_folder`` if one is given, else from the source's log of uploads.
     The target gets the tables ``quarantine``, ``combined_txs``, ``repeated_txids`` and
-    ``clusters``. A run that was stopped resumes at its first unfinished stage; with a database as
-    target, that takes the same ``work_dir``.
+    ``clusters``. A run that was stopped resumes at its first unfinished stage, and a later one parses
+    only new files and writes only changed heights. With a database as target, both take the same
+    ``work_dir``, from which the tables are copied.
     """
     origin, store = open_store(spark, source), open_store(spark, target)
     work = work_folder(store, work_dir)
     folder = blocks_folder or work.path(block_files.LANDING_FOLDER)
+    uploads = None if blocks_folder else origin.read("block_files")
 
     def land() -> None:
-        if blocks_folder is None:
-            block_files.land_deliveries(origin.read("block_files"), folder)
+        if uploads is not None:
+            block_files.land_deliveries(uploads, folder)
 
     def ingest() -> None:
-        parsed = materialize(deliveries.parse_deliveries(block_files.read_deliveries(spark, folder)))
-        store.write(tables.QUARANTINE, deliveries.rejected(parsed))
-        combined = flat.flat_transactions(transactions(deliveries.latest_blocks(parsed), repeated))
-        if origin.exists(tables.TRANSACTIONS):
-            combined = combined.unionByName(origin.read(tables.TRANSACTIONS))
-        else:
-            log.warning("The source has no table %s; starting without history.", tables.TRANSACTIONS)
-        tables.write_transactions(store, combined, append=False, table=COMBINED_TRANSACTIONS)
+        combined = work.keyed_table(COMBINED_TRANSACTIONS, tables.WITH_ORIGIN, ["origin", "height"])
+        with new_blocks(work, COMBINED_TRANSACTIONS, folder, uploads) as blocks:
+            _combine(combined, _history(origin), blocks, repeated)
+        if work.location != store.location:
+            for table in (tables.QUARANTINE, COMBINED_TRANSACTIONS):
+                store.write(table, work.read(table))
 
     def validate() -> None:
         repeats = flat_table.txid_counts(spark, store.location, table=COMBINED_TRANSACTIONS)
@@ -71,6 +76,55 @@ def files_to_clusters(
     return explorer.with_cluster_size(store.read(tables.CLUSTERS))
 
 
+@checkpoint_scope()
+def refresh_explorer(
+    spark: SparkSession, source: Location, target: Location | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Merge new spends into the stored clusters, publish them, and answer the requests from that table.
+
+    The merged clusters are kept in the target, or with a database as target in ``work_dir``, beside
+    the size histogram. The target's table ``clusters`` is replaced only once the new one is whole;
+    ``cluster_lookup --table clusters`` serves it. The answers go to the table ``answers``.
+    """
+    store = open_store(spark, target)
+    work = work_folder(store, work_dir)
+    merged = clustering.merge_into_stored_clusters(spark, source, work.location)
+    served = merged.select("id", "component", "is_new").sortWithinPartitions("component")
+    published = store.write(tables.CLUSTERS, served)
+
+    export = work.path(histogram.EXPORT_NAME)
+    histogram.write_histogram(explorer.cluster_size_histogram(published), export)
+    requests = read_table(spark, source, "explorer_requests")
+    answers = explorer.answer_with_growth(requests, published, histogram.read_histogram(spark, export))
+    return store.write("answers", answers)
+
+
+def superseded_folders(spark: SparkSession, source: str) -> DataFrame:
+    """List a target's replaced tables and merged commits, which may be removed to free their space."""
+    paths = open_folder(spark, source).superseded_folders()
+    return spark.range(1).select(F.explode(F.lit(paths).cast("array<string>")).alias("path"))
+
+
+def _history(origin: Store) -> DataFrame:
+    if origin.exists(tables.TRANSACTIONS):
+        return origin.read(tables.TRANSACTIONS).select(*schemas.TABLES[tables.TRANSACTIONS].names)
+    log.warning("The source has no table %s; starting without history.", tables.TRANSACTIONS)
+    return no_rows(origin.spark, schemas.TABLES[tables.TRANSACTIONS])
+
+
+def _combine(combined: KeyedTable, history: DataFrame, blocks: DataFrame, repeated: Sequence[str]) -> None:
+    """Write the heights that ``blocks`` deliver, and those at which ``history`` has changed."""
+    version = combined.latest_version() + 1
+    replaced = blocks.selectExpr("'delivered' AS origin", "height")
+    if version:
+        copied = combined.read().where("origin = 'stored'").drop("origin")
+        stale = materialize(flat.differing_heights(copied, history))
+        history = history.join(stale, history["height"].eqNullSafe(stale["height"]), "left_semi")
+        replaced = replaced.union(stale.selectExpr("'stored'", "height"))
+    delivered = flat.flat_transactions(transactions(blocks, repeated)).selectExpr("*", "'delivered' AS origin")
+    combined.commit(version, delivered.unionByName(history.selectExpr("*", "'stored' AS origin")), replaced)
+
+
 def _run_unfinished(progress: SharedPath, stages: Sequence[Callable[[], None]]) -> None:
     """Run the stages that the latest run has not marked as done, or all if it has finished."""
     finished = progress.glob(f"*/{stages[-1].__name__}")

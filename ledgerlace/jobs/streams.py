@@ -5,7 +5,7 @@ With ``poll_seconds``, it keeps looking for new files until it is interrupted. T
 only looks things up in are taken as they are when the run starts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from ledgerlace.functions.identifiers import REPEATED_TXIDS
 from ledgerlace.operators.blocks import paid_out
 from ledgerlace.operators.deliveries import parse_deliveries, rejected
 from ledgerlace.sources import block_files
-from ledgerlace.sources.stores import Location, open_folder, read_table
-from ledgerlace.streaming import blocks, ledger, monitoring
+from ledgerlace.sources.stores import FolderStore, Location, open_folder, read_table
+from ledgerlace.streaming import blocks, clusters, ledger, monitoring
 from ledgerlace.streaming.runner import Runner
 
 FILES_PER_BATCH = 20_000
@@ -31,9 +31,9 @@ def ingest_new_blocks(
 ) -> DataFrame:
     """Land each logged upload as a file, and ingest the files that no earlier run has seen."""
     store = open_folder(spark, target)
-    folder = store.path(block_files.LANDING_FOLDER)
-    block_files.land_deliveries(read_table(spark, source, "block_files"), folder)
-    return watch_block_folder(spark, folder, store.location, max_files, repeated=repeated)
+    typed = blocks.TypedBlocks(store, repeated)
+    _ingest_files(typed, store, *_land_uploads(store, source), max_files)
+    return _summary(typed)
 
 
 def watch_block_folder(
@@ -49,23 +49,33 @@ def watch_block_folder(
     With ``max_files``, the run stops after that many files, and the next run goes on from there.
     A file is read once, so it must be moved into the folder whole and under a new name.
     """
-    runner = Runner(open_folder(spark, target), poll_seconds, single_batch=max_files is not None)
-    empty = block_files.empty_deliveries(spark, source)
-    if empty is not None:
-        quarantine = blocks.quarantine_of(blocks.TYPED_TRANSACTIONS)
-        runner.target.write_batch(quarantine, -1, rejected(parse_deliveries(empty, ())))
-    files = block_files.stream_deliveries(spark, source, max_files or FILES_PER_BATCH)
-    return blocks.ingest_transactions(runner, files, repeated).select(
-        "delivery_id",
-        "tx_index",
-        "hash",
-        "height",
-        "time",
-        "txid",
-        lists.length("vin.vout").alias("n_inputs"),
-        lists.length("vout").alias("n_outputs"),
-        paid_out(F.col("vout")).alias("value_sat"),
-    )
+    store = open_folder(spark, target)
+    typed = blocks.TypedBlocks(store, repeated)
+    _ingest_files(typed, store, source, None, max_files, poll_seconds)
+    return _summary(typed)
+
+
+def stream_blocks_to_clusters(
+    spark: SparkSession,
+    source: Location,
+    target: str | None = None,
+    blocks_folder: str | None = None,
+    max_files: int | None = None,
+    poll_seconds: int | None = None,
+    repeated: Sequence[str] = REPEATED_TXIDS,
+) -> DataFrame:
+    """Carry arriving block files through ``typed_txs`` to a live table ``clusters``.
+
+    The files come from ``blocks_folder`` if one is given, else from the source's log of uploads.
+    When a block is replaced, the clusters that only it held together split. Whatever
+    ``ingest_new_blocks`` or ``watch_block_folder`` has put into the same target is clustered too.
+    """
+    store = open_folder(spark, target)
+    typed = blocks.TypedBlocks(store, repeated)
+    live = clusters.BlockClusters(store, typed)
+    folder, log = (blocks_folder, None) if blocks_folder else _land_uploads(store, source)
+    _ingest_files(typed, store, folder, log, max_files, poll_seconds, after_batch=live.catch_up)
+    return live.catch_up()
 
 
 def stream_current_blocks(
@@ -99,7 +109,7 @@ def stream_cluster_updates(
 ) -> DataFrame:
     """Keep the cluster table current, merging clusters as new spends arrive."""
     feed, runner = open_folder(spark, source), Runner(open_folder(spark, target), poll_seconds)
-    return ledger.follow_clusters(runner, feed.read_stream("tx_inputs"), feed.read("tx_outputs"))
+    return clusters.follow_clusters(runner, feed)
 
 
 def stream_hourly_volume(
@@ -127,3 +137,41 @@ def stream_lookup_demand(
     feed, runner = open_folder(spark, source), Runner(open_folder(spark, target), poll_seconds)
     requests = feed.read_stream("explorer_requests")
     return monitoring.follow_lookup_demand(runner, requests, feed.read("stored_clusters"))
+
+
+def _land_uploads(store: FolderStore, source: Location) -> tuple[str, DataFrame]:
+    """Land the source's log of uploads in the store, and return the folder and the log."""
+    folder, log = store.path(block_files.LANDING_FOLDER), read_table(store.spark, source, "block_files")
+    block_files.land_deliveries(log, folder)
+    return folder, log
+
+
+def _ingest_files(
+    typed: blocks.TypedBlocks,
+    store: FolderStore,
+    folder: str,
+    log: DataFrame | None,
+    max_files: int | None,
+    poll_seconds: int | None = None,
+    after_batch: Callable[[], object] | None = None,
+) -> None:
+    if log is None:
+        empty = parse_deliveries(block_files.empty_deliveries(store.spark, folder), ())
+        store.write_batch(blocks.quarantine_of(blocks.TYPED_TRANSACTIONS), -1, rejected(empty))
+    runner = Runner(store, poll_seconds) if max_files is None else Runner(store, max_batches=1)
+    files = block_files.stream_deliveries(store.spark, folder, max_files or FILES_PER_BATCH)
+    typed.ingest(runner, files, log, after_batch)
+
+
+def _summary(typed: blocks.TypedBlocks) -> DataFrame:
+    return typed.transactions().select(
+        "delivery_id",
+        "tx_index",
+        "hash",
+        "height",
+        "time",
+        "txid",
+        lists.length("vin.vout").alias("n_inputs"),
+        lists.length("vout").alias("n_outputs"),
+        paid_out(F.col("vout")).alias("value_sat"),
+    )

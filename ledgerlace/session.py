@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark would otherwise start one task per file just to look up the files of a stream's batch.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of every column expression triples the cost of building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,6 @@
 """Streams of delivered block files. Bad files go to the quarantine table and stop nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,14 @@ from ledgerlace.functions.identifiers import REPEATED_TXIDS
 from ledgerlace.operators.blocks import transactions
 from ledgerlace.operators.deliveries import good_blocks, parse_deliveries, rejected
 from ledgerlace.plans.skew import first_per_group
-from ledgerlace.schemas import LONG, TEXT, record
+from ledgerlace.schemas import LONG, TABLES, TEXT, record
+from ledgerlace.sources.block_files import with_logged_names
 from ledgerlace.sources.keyed_table import no_rows
+from ledgerlace.sources.stores import FolderStore
 from ledgerlace.streaming.runner import Runner
 
 TYPED_TRANSACTIONS = "typed_txs"
+TYPED_DELIVERIES = "typed_deliveries"
 CURRENT_BLOCKS = "current_blocks"
 
 _HEADER = dict(height=LONG, delivery_id=LONG, hash=TEXT, previousblockhash=TEXT, n_tx=LONG)
@@ -25,28 +28,55 @@ def quarantine_of(table: str) -> str:
     return f"{table}_quarantine"
 
 
-def ingest_transactions(
-    runner: Runner, deliveries: DataFrame, repeated: Sequence[str] = REPEATED_TXIDS
-) -> DataFrame:
-    """Append the transactions of every good delivery, with their typed inputs and outputs."""
-    store = runner.target
-    parsed = parse_deliveries(deliveries)
+class TypedBlocks:
+    """The table ``typed_txs`` of a store, and ``typed_deliveries``, which also has blocks without any."""
 
-    def typed(batch: DataFrame) -> DataFrame:
-        return transactions(good_blocks(batch), repeated)
+    def __init__(self, store: FolderStore, repeated: Sequence[str] = REPEATED_TXIDS):
+        self._store, self._repeated = store, repeated
+        self._schema = self._typed(parse_deliveries(no_rows(store.spark, TABLES["block_files"]))).schema
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(quarantine_of(TYPED_TRANSACTIONS), batch_id, rejected(batch))
-        store.write_batch(TYPED_TRANSACTIONS, batch_id, typed(batch))
+    def ingest(
+        self,
+        runner: Runner,
+        deliveries: DataFrame,
+        log: DataFrame | None = None,
+        after_batch: Callable[[], object] | None = None,
+    ) -> None:
+        """Append the transactions of every good delivery, with their typed inputs and outputs.
+
+        ``log`` is the log of uploads from which the deliveries were landed, if they were.
+        """
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            write = self._store.write_batch
+            write(quarantine_of(TYPED_TRANSACTIONS), batch_id, with_logged_names(rejected(batch), log))
+            write(TYPED_TRANSACTIONS, batch_id, self._typed(batch))
+            write(TYPED_DELIVERIES, batch_id, good_blocks(batch).select("delivery_id", "height"))
+            if after_batch:
+                after_batch()
+
+        runner.for_each_batch(TYPED_TRANSACTIONS, parse_deliveries(deliveries), apply)
+
+    def batch_ids(self) -> list[int]:
+        """The batches that have been ingested, in order."""
+        return self._store.batch_ids(TYPED_DELIVERIES)
+
+    def deliveries(self) -> DataFrame:
+        """``(delivery_id, height, batch)`` for every good delivery."""
+        return self._store.read_batches(TYPED_DELIVERIES, record(delivery_id=LONG, height=LONG))
+
+    def transactions(self) -> DataFrame:
+        """The transactions of all good deliveries, superseded ones too, each with its ``batch``."""
+        return self._store.read_batches(TYPED_TRANSACTIONS, self._schema)
 
-    runner.for_each_batch(TYPED_TRANSACTIONS, parsed, apply)
-    return store.read_batches(TYPED_TRANSACTIONS, typed(no_rows(store.spark, parsed.schema)).schema)
+    def _typed(self, parsed: DataFrame) -> DataFrame:
+        return transactions(good_blocks(parsed), self._repeated)
 
 
 def follow_current_blocks(runner: Runner, deliveries: DataFrame) -> DataFrame:
     """Keep each height's last delivered block, and ``n_versions``, the hashes seen there."""
     store = runner.target
-    versions = store.keyed_table("block_versions", record(**_HEADER), ["height"])
+    versions = store.keyed_table("block_versions", record(**_HEADER), ["height"], lookup=["height"])
     current = store.keyed_table(CURRENT_BLOCKS, record(**_HEADER, n_versions=LONG), ["height"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:

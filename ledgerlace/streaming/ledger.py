@@ -4,88 +4,91 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlace.functions.dates import hour_start
-from ledgerlace.operators.clustering import cluster_updates, tx_anchor_address
-from ledgerlace.operators.ledger import look_up_addresses
+from ledgerlace.operators.ledger import OUTPOINT, with_spent_output
 from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.plans.skew import union_all
-from ledgerlace.schemas import LONG, TEXT, record
-from ledgerlace.streaming.copies import drop_copies
+from ledgerlace.schemas import BOOLEAN, LONG, TEXT, record
 from ledgerlace.streaming.runner import Runner
 
+_INPUT = ["txid", "vin_index"]
+_OUTPUT = ["txid", "n"]
+
 
 def resolve_inputs(runner: Runner, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Append each input once its output is there; until then it waits in the stream's state."""
-    outpoint = ["prev_txid", "prev_n"]
-    spends = inputs.select("txid", "vin_index", "height", *outpoint).dropna()
-    coins = outputs.selectExpr("txid AS prev_txid", "n AS prev_n", "value_sat", "address")
-    resolved = drop_copies(spends, ["txid", "vin_index"]).join(drop_copies(coins, outpoint), outpoint)
-    return runner.append("resolved_inputs", resolved.drop(*outpoint))
+    """Add each input to ``resolved_inputs`` once its output is there.
+
+    Until then it waits in ``pending_inputs``, which it leaves when it is resolved. Outputs are kept
+    for good, since a second claim on one may come at any time.
+    """
+    store = runner.target
+    coin = record(prev_txid=TEXT, prev_n=LONG, value_sat=LONG, address=TEXT)
+    claim = record(prev_txid=TEXT, prev_n=LONG, txid=TEXT, vin_index=LONG, height=LONG)
+    spend = record(txid=TEXT, vin_index=LONG, height=LONG, value_sat=LONG, address=TEXT)
+    coins = store.keyed_table("arrived_outputs", coin, OUTPOINT, lookup=OUTPOINT)
+    pending = store.keyed_table("pending_inputs", claim, [*OUTPOINT, *_INPUT], lookup=OUTPOINT)
+    resolved = store.keyed_table("resolved_inputs", spend, _INPUT)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new_coins = batch.where("txid IS NULL").select(*coin.names).distinct()
+        new_claims = batch.where("txid IS NOT NULL").select(*claim.names)
+        woken = pending.read(before=batch_id, keys=new_coins)
+        known = new_coins.union(coins.read(before=batch_id, keys=new_claims)).distinct()
+        claims = new_claims.union(woken).distinct()
+        matched = materialize(with_spent_output(claims, known.withColumn("found", F.lit(True)), "left"))
+        resolved.commit(batch_id, matched.where("found"))
+        pending.commit(batch_id, matched.where("found IS NULL"), cleared=woken)
+        coins.commit(batch_id, new_coins)
+
+    claimed = inputs.select(*claim.names).dropna()
+    created = outputs.selectExpr("txid AS prev_txid", "n AS prev_n", "value_sat", "address")
+    runner.for_each_batch("resolved_inputs", union_all([claimed, created]), apply)
+    return resolved.read()
 
 
 def follow_balances(runner: Runner, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Keep ``(address, n_coins, balance_sat)`` for the addresses that hold unspent outputs.
 
-    The stream's state has one entry per output, saying whether it has arrived and whether it is
-    spent, so copies and second spends change nothing. Each batch moves balances by the coins that
-    enter and leave the table of unspent ones.
+    The table ``coins`` says of each output whether it has arrived and whether it is spent, so copies
+    and second spends change nothing. Each batch moves balances by how it changes the unspent ones.
     """
-    coin = record(txid=TEXT, n=LONG, address=TEXT, value_sat=LONG)
-    unspent = runner.target.keyed_table("unspent_coins", coin, ["txid", "n"])
+    coin = record(txid=TEXT, n=LONG, address=TEXT, value_sat=LONG, spent=BOOLEAN)
+    coins = runner.target.keyed_table("coins", coin, _OUTPUT, lookup=_OUTPUT)
     balance = record(address=TEXT, n_coins=LONG, balance_sat=LONG)
-    balances = runner.target.keyed_table("balances", balance, ["address"])
+    balances = runner.target.keyed_table("balances", balance, ["address"], lookup=["address"])
 
-    def apply(touched: DataFrame, batch_id: int) -> None:
-        now_held = touched.where("NOT spent")
-        was_held = unspent.read(before=batch_id, keys=touched)
-        moves = now_held.selectExpr("address", "1L AS n_coins", "value_sat AS balance_sat").union(
-            was_held.selectExpr("address", "-1L", "-value_sat")
-        )
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        before = materialize(coins.read(before=batch_id, keys=batch))
+        known = [F.max(name).alias(name) for name in ("address", "value_sat", "spent")]
+        after = materialize(before.unionByName(batch).groupBy(_OUTPUT).agg(*known))
+        moves = after.where("NOT spent").selectExpr("address", "1L AS n_coins", "value_sat AS balance_sat")
+        moves = moves.union(before.where("NOT spent").selectExpr("address", "-1L", "-value_sat"))
         updated = materialize(balances.with_increments(moves, before=batch_id))
         balances.commit(batch_id, updated.where("n_coins > 0"), cleared=updated.where("n_coins = 0"))
-        unspent.commit(batch_id, now_held, cleared=was_held)
+        coins.commit(batch_id, after)
 
-    created = outputs.where("address IS NOT NULL").selectExpr(*coin.names, "false AS spent")
+    created = outputs.where("address IS NOT NULL").selectExpr(*coin.names[:-1], "false AS spent")
     claimed = inputs.selectExpr("prev_txid AS txid", "prev_n AS n", "true AS spent").dropna()
-    known = [F.max(name).alias(name) for name in ("address", "value_sat", "spent")]
-    coins = union_all([created, claimed]).groupBy("txid", "n").agg(*known)
-    runner.for_each_batch("balances", coins, apply, output_mode="update")
+    runner.for_each_batch("balances", union_all([created, claimed]), apply)
     return balances.read()
 
 
-def follow_clusters(runner: Runner, inputs: DataFrame, stored_outputs: DataFrame) -> DataFrame:
-    """Keep the cluster table ``(id, component)`` current as ``inputs`` arrive.
-
-    One address of every transaction is remembered, so that its later inputs still link to it.
-    """
-    clusters = runner.target.keyed_table("clusters", record(id=TEXT, component=TEXT), ["id"])
-    anchors = runner.target.keyed_table("anchors", record(txid=TEXT, anchor=TEXT), ["txid"])
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        earlier = anchors.read(before=batch_id, keys=batch)
-        spends = materialize(look_up_addresses(batch, stored_outputs).union(earlier))
-        clusters.commit(batch_id, cluster_updates(clusters.read(before=batch_id), spends))
-        anchors.commit(batch_id, tx_anchor_address(spends))
-
-    claims = inputs.select("txid", "prev_txid", "prev_n").dropna()
-    runner.for_each_batch("clusters", claims, apply)
-    return clusters.read()
-
-
 def follow_hourly_volume(runner: Runner, outputs: DataFrame) -> DataFrame:
     """Keep each hour's count, sum and greatest of outputs, correcting it when late ones arrive."""
-    payments = outputs.selectExpr("txid", "n", "time", "value_sat", "address IS NULL AS no_address")
-    hours = (
-        drop_copies(payments, ["txid", "n"])
-        .groupBy(hour_start(F.col("time")).alias("hour_start"))
-        .agg(
+    hourly = record(hour_start=LONG, n_outputs=LONG, value_sat=LONG, max_sat=LONG, n_no_address=LONG)
+    hours = runner.target.keyed_table("hourly_volume", hourly, ["hour_start"], lookup=["hour_start"])
+    counted = runner.target.keyed_table("counted_outputs", record(txid=TEXT, n=LONG), _OUTPUT, _OUTPUT)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        fresh = materialize(counted.unseen(batch, before=batch_id))
+        increments = fresh.groupBy(hour_start(F.col("time")).alias("hour_start")).agg(
             F.count("*").alias("n_outputs"),
             F.sum("value_sat").alias("value_sat"),
             F.max("value_sat").alias("max_sat"),
             F.count_if("no_address").alias("n_no_address"),
         )
-    )
-    table = runner.target.keyed_table("hourly_volume", hours.schema, ["hour_start"])
-    runner.for_each_batch(
-        "hourly_volume", hours, lambda rows, batch_id: table.commit(batch_id, rows), "update"
-    )
-    return table.read()
+        hours.commit(batch_id, hours.with_increments(increments, before=batch_id, max_sat=F.max))
+        counted.commit(batch_id, fresh)
+
+    payments = outputs.selectExpr("txid", "n", "time", "value_sat", "address IS NULL AS no_address")
+    runner.for_each_batch("hourly_volume", payments, apply)
+    return hours.read()

@@ -9,7 +9,6 @@ from ledgerlace.operators.explorer import members, served_components
 from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.plans.skew import skew_join, union_all
 from ledgerlace.schemas import BOOLEAN, LONG, TEXT, record
-from ledgerlace.streaming.copies import drop_copies
 from ledgerlace.streaming.runner import Runner
 
 ALERT = record(
@@ -44,33 +43,36 @@ def raise_alerts(
             .groupBy("case_id", *payments.columns)
             .agg(F.expr("bool_or(component IS NULL) AS direct"))
         )
-        raised = runner.target.read_batches("alerts", ALERT, before=batch_id)
+        raised = runner.target.read_batches("alerts", ALERT).where(f"batch < {batch_id}")
         repeats = skew_join(raised, payments, ["txid", "n"], "left_semi")
         fresh = alerts.join(repeats, ["case_id", "txid", "n"], "left_anti")
         runner.target.write_batch("alerts", batch_id, fresh)
 
     addressed = outputs.select("txid", "n", "address", "time", "value_sat").dropna()
     runner.for_each_batch("alerts", addressed, apply)
-    return runner.target.read_batches("alerts", ALERT)
+    return runner.target.read_batches("alerts", ALERT).drop("batch")
 
 
 def follow_lookup_demand(runner: Runner, requests: DataFrame, clusters: DataFrame) -> DataFrame:
     """Keep the daily numbers of requests and of distinct addresses asked for, by component."""
     daily = record(day=DateType(), component=LONG, n_requests=LONG, n_addresses=LONG)
-    demand = runner.target.keyed_table("lookup_demand", daily, ["day", "component"])
+    store = runner.target
+    demand = store.keyed_table("lookup_demand", daily, ["day", "component"], lookup=["day", "component"])
+    counted = store.keyed_table("counted_requests", record(request_id=LONG), ["request_id"], ["request_id"])
     sighting = record(day=DateType(), id=TEXT)
+    sighted = store.keyed_table("asked_addresses", sighting, sighting.names, lookup=sighting.names)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        asked = batch.groupBy("day", "id").agg(F.count("*").alias("n_requests"))
-        seen = runner.target.read_batches("asked_addresses", sighting, before=batch_id)
-        repeats = seen.join(asked, ["day", "id"], "left_semi").withColumn("n_addresses", F.lit(0))
-        asked = materialize(asked.join(repeats, ["day", "id"], "left").fillna(1, "n_addresses"))
-        stored = skew_join(clusters, asked.select("id").distinct(), "id", "left_semi")
+        fresh = materialize(counted.unseen(batch, before=batch_id))
+        first_seen = materialize(sighted.unseen(fresh.select("day", "id"), before=batch_id))
+        asked = fresh.groupBy("day", "id").agg(F.count("*").alias("n_requests"))
+        asked = asked.join(first_seen.selectExpr("*", "1L AS n_addresses"), ["day", "id"], "left").fillna(0)
+        stored = skew_join(clusters, fresh.select("id").distinct(), "id", "left_semi")
         increments = materialize(skew_join(asked, served_components(stored), "id", "left"))
         demand.commit(batch_id, demand.with_increments(increments, before=batch_id))
-        first_seen = asked.where("n_addresses = 1").select("day", "id")
-        runner.target.write_batch("asked_addresses", batch_id, first_seen)
+        sighted.commit(batch_id, first_seen)
+        counted.commit(batch_id, fresh)
 
     dated = requests.selectExpr("request_id", "date(requested_at) AS day", "input_addr AS id").dropna()
-    runner.for_each_batch("lookup_demand", drop_copies(dated, ["request_id"]), apply)
+    runner.for_each_batch("lookup_demand", dated, apply)
     return demand.read()

@@ -1,93 +1,63 @@
-"""Starting, pacing and stopping streams."""
+"""Starting, pacing and stopping streams.
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+Streams keep no state of Spark's own. Whatever a job must remember is in tables of its target, where
+hot keys are split like in any batch job and a small batch reads only the buckets that it touches.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
-from ledgerlace.plans.checkpoints import checkpoint, checkpoint_scope
+from ledgerlace.plans.checkpoints import checkpoint_scope, materialize
 from ledgerlace.sources.stores import FolderStore
 
-# State grows with the ledger, so it is kept on disk, and only its changes are checkpointed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+
+class BatchPostponed(Exception):
+    """Ends a run before a batch, which the next run then starts with."""
 
 
 @dataclass(frozen=True)
 class Runner:
     """Runs streams into the folder ``target``, which also keeps their progress.
 
-    By default a run takes everything that has arrived and stops. With ``single_batch`` it stops
-    after one batch, and with ``poll_seconds`` it goes on until it is interrupted. Either way, the
+    By default a run takes everything that has arrived and stops. With ``max_batches`` it stops
+    after that many, and with ``poll_seconds`` it goes on until it is interrupted. Either way, the
     next run resumes where this one ended.
     """
 
     target: FolderStore
     poll_seconds: int | None = None
-    single_batch: bool = False
+    max_batches: int | None = None
 
-    def append(self, table: str, stream: DataFrame) -> DataFrame:
-        """Append the stream's rows to a table, exactly once, and return what it then holds."""
-        path = self.target.path(f"{table}.parquet")
-        self._run(table, stream.writeStream.format("parquet").option("path", path))
-        return self.target.read(table, stream.schema)
-
-    def for_each_batch(
-        self,
-        name: str,
-        stream: DataFrame,
-        apply: Callable[[DataFrame, int], None],
-        output_mode: str = "append",
-    ) -> None:
+    def for_each_batch(self, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
         """Call ``apply(rows, batch_id)`` for each batch; after a failure, again with the same batch."""
+        offered: list[int] = []
+
+        def is_over_limit() -> bool:
+            return self.max_batches is not None and len(offered) > self.max_batches
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            # Saving runs the stateful part once, and the caller's session brings adaptive joins.
+            offered.append(batch_id)
+            if is_over_limit():
+                raise BatchPostponed(f"Batch {batch_id} is left for the next run.")
+            # The caller's session, unlike the stream's, has adaptive joins.
             with checkpoint_scope():
-                apply(checkpoint(batch).read_in(self.target.spark), batch_id)
-
-        self._run(name, stream.writeStream.outputMode(output_mode).foreachBatch(handle))
-
-    def _run(self, name: str, writer: DataStreamWriter) -> None:
-        writer = writer.option("checkpointLocation", self.target.path(f"progress/{name}"))
-        with _stream_defaults(self.target.spark):
-            query = writer.trigger(**self._trigger()).start()
-            try:
-                while not query.awaitTermination(1):
-                    if self.single_batch and query.status["message"].startswith("Waiting"):
-                        break
-            finally:
-                query.stop()
+                apply(materialize(batch, read_in=self.target.spark), batch_id)
+
+        writer = stream.writeStream.foreachBatch(handle).trigger(**self._trigger())
+        query = writer.option("checkpointLocation", self.target.path(f"progress/{name}")).start()
+        try:
+            while not query.awaitTermination(1):
+                pass
+        except StreamingQueryException:
+            if not is_over_limit():
+                raise
+        finally:
+            query.stop()
 
     def _trigger(self) -> dict:
-        if self.single_batch:
-            # Trigger.Once would ignore the batch's size limit; here the second batch is never due.
-            return {"processingTime": "36500 days"}
         if self.poll_seconds is None:
             return {"availableNow": True}
         return {"processingTime": f"{self.poll_seconds} seconds"}
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the user left open, for as long as a stream runs."""
-    cores = spark.sparkContext.defaultParallelism
-    # Spark would otherwise start one task per file just to look up a batch's files.
-    defaults = {**STATE_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = cores
-    open_settings = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in open_settings:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in open_settings:
-            spark.conf.unset(key)

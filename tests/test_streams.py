@@ -1,19 +1,22 @@
 """Streams give the batch result, however their rows are split, ordered, copied and replayed."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
 import pytest
 
 from ledgerlace.jobs import streams
 from ledgerlace.jobs.catalog import JOBS
-from ledgerlace.streaming.copies import _distinct_within_batches
+from ledgerlace.schemas import TEXT, record
+from ledgerlace.sources.stores import FolderStore, read_table
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_matches_statement,
     block_json,
+    frame,
     ledger_tables,
+    physical_plan,
     rows,
     settings,
     tx,
@@ -23,6 +26,7 @@ from tests.support import (
 
 STREAMED_TABLES = {
     "stream_current_blocks": ["block_files"],
+    "stream_blocks_to_clusters": ["block_files"],
     "stream_resolve_inputs": ["tx_inputs", "tx_outputs"],
     "stream_address_balances": ["tx_inputs", "tx_outputs"],
     "stream_cluster_updates": ["tx_inputs"],
@@ -53,10 +57,23 @@ def test_three_arrivals_and_a_crash_change_nothing(spark, tmp_path, job, streame
         assert_matches_statement(result, job, source)
 
 
-def test_a_flood_of_copies_is_thinned_out_before_the_shuffle():
-    flood = pa.record_batch({"txid": ["t"] * 9_999 + ["u"], "address": [None] * 9_999 + ["A"]})
-    thinned = pa.Table.from_batches(_distinct_within_batches([flood, flood.slice(0, 0)]))
-    assert rows(thinned) == [("t", None), ("u", "A")]
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    seen = FolderStore(spark, str(tmp_path)).keyed_table("seen", record(txid=TEXT), ["txid"], ["txid"])
+    seen.commit(0, frame(spark, [("old",), (None,)], "txid string"))
+    flood = frame(spark, [("t",)] * 9_999 + [("u",), ("old",), (None,)], "txid string")
+    thinned = seen.unseen(flood, before=1)
+    assert "Arrow" not in physical_plan(thinned)
+    assert re.search(r"Exchange .*\n.*HashAggregate.*\n.*Scan", physical_plan(thinned))
+    assert rows(thinned) == [("t",), ("u",)]
+
+
+def test_a_resolved_input_no_longer_waits(spark, tmp_path):
+    target = str(tmp_path / "out")
+    source = write_tables(tmp_path, **ledger_tables(tx("s", "f:0 g:0", height=5)))
+    assert rows(streams.stream_resolve_inputs(spark, source, target)) == []
+    write_tables(tmp_path, **ledger_tables(tx("f", pays=[("A", 7)])))
+    assert rows(streams.stream_resolve_inputs(spark, source, target)) == [("s", 0, 5, 7, "A")]
+    assert rows(read_table(spark, target, "pending_inputs")) == [("g", 0, "s", 1, 5)]
 
 
 def test_a_watched_folder_is_read_once_across_stops(spark, tmp_path):
