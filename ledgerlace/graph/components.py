@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlace.errors import NotConvergedError
+from ledgerlace.graph.arrays import smallest_connected
 from ledgerlace.graph.packing import ROWS_PER_TASK, count_tasks
 from ledgerlace.plans.checkpoints import Checkpoint, checkpoint, materialize
 
@@ -144,16 +145,3 @@ def _contract_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         ],
         ["id", "split_link", "root"],
     )
-
-
-def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of the numbers below ``size``, the smallest one that the pairs connect it to."""
-    root = np.arange(size)
-    while len(left):
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(above := root[root], root):
-            root = above
-        left, right = root[left], root[right]
-        apart = left != right
-        left, right = left[apart], right[apart]
-    return root

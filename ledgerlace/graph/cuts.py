@@ -1,22 +1,21 @@
 """The pieces into which a component falls when one link is taken away.
 
-Components that fit a task get a depth-first search there. Larger ones follow Tarjan and Vishkin,
-"An Efficient Parallel Biconnectivity Algorithm" (1985), on a breadth-first spanning tree.
+Follows Tarjan and Vishkin, "An Efficient Parallel Biconnectivity Algorithm" (1985), on a
+breadth-first spanning tree: on arrays for the components that fit a task, by joins for the others.
 """
 
-from collections import Counter
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlace.graph.arrays import ArrayForest, number_ends, shortest_distances, smallest_connected
 from ledgerlace.graph.bipartite import LINK, MEMBER, membership_edges
 from ledgerlace.graph.components import connected_components
 from ledgerlace.graph.distances import distances_from
 from ledgerlace.graph.forests import Forest
-from ledgerlace.graph.packing import ROWS_PER_TASK, Adjacency, adjacency, pack_components
+from ledgerlace.graph.packing import ROWS_PER_TASK, pack_components
 from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.plans.skew import skew_join, union_all, with_running_total
 
@@ -35,52 +34,50 @@ def pieces_without_link(memberships: DataFrame, rows_per_task: int = ROWS_PER_TA
 
 
 def _pieces_in_bin(edges: pa.Table) -> pa.Table:
-    graph = adjacency(edges)
-    pieces = list(_search_depth_first(graph))
-    links = [link for link, _ in pieces]
+    """The steps of :func:`_pieces_by_joins`, on arrays."""
+    names, src, dst = number_ends(edges)
+    is_member = pc.starts_with(names, MEMBER).to_numpy(zero_copy_only=False)
+    root = np.empty(len(names), int)
+    root_names = pc.binary_join_element_wise(MEMBER, edges["component"], "")
+    root[src] = root[dst] = pc.index_in(root_names, names).to_numpy()
+
+    depth = shortest_distances(len(names), src, dst, np.ones_like(src), np.unique(root))
+    lower, upper = np.where(depth[src] > depth[dst], (src, dst), (dst, src))
+    parent = np.full(len(names), -1)
+    parent[lower] = upper
+    is_cross = parent[lower] != upper
+    forest = ArrayForest(parent)
+    block = _blocks(forest, lower[is_cross], upper[is_cross])
+
+    n_members = forest.over_subtrees(is_member.astype(int), np.add)
+    children = forest.children
+    loose = children[~is_member[parent[children]] & (block[children] != block[parent[children]])]
+    cut_off = pa.table({"link": parent[loose], "block": block[loose], "size": n_members[loose]})
+    pieces = cut_off.group_by(["link", "block"], use_threads=False).aggregate([("size", "sum")])
+    lost = cut_off.group_by("link", use_threads=False).aggregate([("size", "sum")])
+    with_root = n_members[root[lost["link"].to_numpy()]] - lost["size_sum"].to_numpy()
+    links = np.append(pieces["link"].to_numpy(), lost["link"].to_numpy())
     return pa.table(
         {
-            "component": edges["component"].take(graph.edge_rows[[graph.starts[v] for v in links]]),
-            "link": graph.names.take(pa.array(links, pa.int64())),
-            "size": pa.array([size for _, size in pieces], pa.int64()),
+            "component": pc.utf8_slice_codeunits(names.take(root[links]), len(MEMBER)),
+            "link": names.take(links),
+            "size": np.append(pieces["size_sum"].to_numpy(), with_root),
         }
     )
 
 
-def _search_depth_first(graph: Adjacency) -> Iterator[tuple[int, int]]:
-    """``(link, size)`` of each piece: a subtree that reaches no higher than its link, or the rest."""
-    is_member = pc.starts_with(graph.names, MEMBER).to_pylist()
-    members_below = [int(flag) for flag in is_member]
-    depth = [0] * len(is_member)
-    highest_reach = [0] * len(is_member)
-    next_arc = graph.starts.copy()
-
-    for root, may_start in enumerate(is_member):
-        if depth[root] or not may_start:
-            continue
-        cut_off: Counter[int] = Counter()
-        path = [root]
-        depth[root] = highest_reach[root] = 1
-        while path:
-            vertex = path[-1]
-            if next_arc[vertex] < graph.starts[vertex + 1]:
-                peer = graph.peers[next_arc[vertex]]
-                next_arc[vertex] += 1
-                if depth[peer]:
-                    highest_reach[vertex] = min(highest_reach[vertex], depth[peer])
-                else:
-                    path.append(peer)
-                    depth[peer] = highest_reach[peer] = len(path)
-                continue
-            path.pop()
-            if path:
-                parent = path[-1]
-                members_below[parent] += members_below[vertex]
-                highest_reach[parent] = min(highest_reach[parent], highest_reach[vertex])
-                if not is_member[parent] and highest_reach[vertex] >= depth[parent]:
-                    cut_off[parent] += members_below[vertex]
-                    yield parent, members_below[vertex]
-        yield from ((link, members_below[root] - lost) for link, lost in cut_off.items())
+def _blocks(forest: ArrayForest, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+    """Label each vertex's edge to its parent, alike for those on one cycle with the cross edges."""
+    n_vertices, number = forest.sizes_and_preorder()
+    ends, across = np.append(near, far), number[np.append(far, near)]
+    lowest, highest = number.copy(), number.copy()
+    np.minimum.at(lowest, ends, across)
+    np.maximum.at(highest, ends, across)
+    lowest, highest = forest.over_subtrees(lowest, np.minimum), forest.over_subtrees(highest, np.maximum)
+
+    children, parents = forest.children, forest.parents
+    escapes = (lowest[children] < number[parents]) | (highest[children] >= (number + n_vertices)[parents])
+    return smallest_connected(len(number), np.append(near, children[escapes]), np.append(far, parents[escapes]))
 
 
 def _pieces_by_joins(edges: DataFrame, rows_per_task: int) -> DataFrame:

@@ -6,13 +6,14 @@ with at most three neighbours are bypassed first, a random share of them in each
 their distances from their neighbours afterwards.
 """
 
-import heapq
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlace.graph.packing import ROWS_PER_TASK, adjacency, pack_components
+from ledgerlace.graph.arrays import UNREACHED, number_ends, shortest_distances
+from ledgerlace.graph.packing import ROWS_PER_TASK, pack_components
+from ledgerlace.plans.buckets import in_buckets, in_buckets_of
 from ledgerlace.plans.checkpoints import checkpoint, materialize
 from ledgerlace.plans.skew import skew_join, union_all
 
@@ -105,41 +106,27 @@ def _bypass(graph: DataFrame, bypassed: DataFrame) -> DataFrame:
 
 
 def _search_by_joins(graph: DataFrame) -> DataFrame:
-    """Relax the edges of the vertices that have just come closer, until none does."""
-    arcs = _arcs(graph).where(F.col("peer") != ORIGIN)
-    start = arcs.where(F.col("id") == ORIGIN)
-    n_closer = F.count_if("closer").alias("n_closer")
-    known = checkpoint(start.selectExpr("peer AS id", "length AS distance", "true AS closer"), n_closer)
-    while known.measured["n_closer"]:
-        offers = arcs.join(known.rows.where("closer"), "id").selectExpr(
-            "peer AS id", "distance + length AS offered"
-        )
-        merged = (
-            union_all([known.rows, offers])
-            .groupBy("id")
-            .agg(F.min("distance").alias("held"), F.min("offered").alias("offered"))
-            .selectExpr(
-                "id", "least(held, offered) AS distance", "held IS NULL OR offered < held AS closer"
-            )
-        )
-        previous, known = known, checkpoint(merged, n_closer)
-        previous.release()
-    return known.rows.select("id", "distance")
+    """Relax the edges of the vertices that have just come closer, until none does.
+
+    A level writes only those vertices, and reads only their buckets of the arcs and earlier levels.
+    """
+    arcs = materialize(in_buckets(_arcs(graph).where(F.col("peer") != ORIGIN).drop("component"), ["id"]))
+    start = arcs.where(F.col("id") == ORIGIN).selectExpr("peer AS id", "length AS distance")
+    levels = [closer := checkpoint(in_buckets(start, ["id"]))]
+    while closer.count:
+        leaving = skew_join(arcs.where(in_buckets_of(closer.rows.select("id"))), closer.rows, "id")
+        offers = materialize(_shortest(leaving.selectExpr("peer AS id", "distance + length AS distance")))
+        known = union_all(level.rows for level in levels).where(in_buckets_of(offers.select("id")))
+        held = _shortest(known.join(offers, "id", "left_semi")).toDF("id", "held")
+        better = offers.join(held, "id", "left").where("held IS NULL OR distance < held")
+        levels.append(closer := checkpoint(in_buckets(better.drop("held"), ["id"])))
+    return _shortest(*(level.rows for level in levels))
 
 
 def _search_bin(edges: pa.Table) -> pa.Table:
-    """Dijkstra's algorithm on the components of one bin."""
-    names, starts, peers, edge_rows = adjacency(edges)
-    lengths = edges["length"].to_numpy()[edge_rows].tolist()
+    """The distances in the components of one bin."""
+    names, src, dst = number_ends(edges)
     origin = names.index(ORIGIN).as_py()
-    settled: dict[int, int] = {}
-    queue = [(0, origin)]
-    while queue:
-        distance, vertex = heapq.heappop(queue)
-        if vertex not in settled:
-            settled[vertex] = distance
-            for arc in range(starts[vertex], starts[vertex + 1]):
-                if peers[arc] not in settled:
-                    heapq.heappush(queue, (distance + lengths[arc], peers[arc]))
-    del settled[origin]
-    return pa.table({"id": names.take(list(settled)), "distance": list(settled.values())})
+    distances = shortest_distances(len(names), src, dst, edges["length"].to_numpy(), np.array([origin]))
+    distances[origin] = UNREACHED
+    return pa.table({"id": names, "distance": distances}).filter(distances != UNREACHED)

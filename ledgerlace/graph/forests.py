@@ -23,19 +23,19 @@ def find_roots(links: DataFrame) -> DataFrame:
         "if(parent IS NULL, 0L, 1L) AS depth",
         "parent IS NOT NULL AS open",
     )
+    # Each pass writes only the ids that were still open; the others stay in the table that closed them.
     state = checkpoint(start, n_open)
-    while state.measured["n_open"]:
-        above = state.rows.toDF("root", "next_root", "next_depth", "next_open")
+    closed = state.rows.where("NOT open")
+    while 0 < state.measured["n_open"] < state.count:
         moving = state.rows.where("open")
+        above = closed.union(moving).toDF("root", "next_root", "next_depth", "next_open")
         for _ in range(JUMPS_PER_PASS):
             moving = moving.join(above, "root").selectExpr(
                 "id", "next_root AS root", "depth + next_depth AS depth", "next_open AS open"
             )
-        previous, state = state, checkpoint(state.rows.where("NOT open").union(moving), n_open)
-        previous.release()
-        if state.measured["n_open"] == previous.measured["n_open"]:
-            break
-    return state.rows.where("NOT open").drop("open")
+        state = checkpoint(moving, n_open)
+        closed = closed.union(state.rows.where("NOT open"))
+    return closed.drop("open")
 
 
 class Forest:

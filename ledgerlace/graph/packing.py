@@ -3,8 +3,6 @@
 import math
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -43,22 +41,3 @@ def pack_components(edges: DataFrame, rows_per_task: int) -> PackedEdges:
     has_large = saved.count > saved.measured["n_fitting"]
     large = saved.rows.where("NOT fits").drop("fits") if has_large else None
     return PackedEdges(small.groupBy("bin"), large)
-
-
-class Adjacency(NamedTuple):
-    """The edges of one bin by vertex number: those of ``v`` are ``starts[v]:starts[v + 1]``."""
-
-    names: pa.Array
-    starts: list[int]
-    peers: list[int]
-    edge_rows: np.ndarray
-
-
-def adjacency(edges: pa.Table) -> Adjacency:
-    """Index the undirected ``edges (src, dst)`` of one bin."""
-    ends = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks]).dictionary_encode()
-    near = ends.indices.to_numpy()
-    far = np.roll(near, edges.num_rows)
-    order = np.argsort(near, kind="stable")
-    starts = np.searchsorted(near[order], np.arange(len(ends.dictionary) + 1))
-    return Adjacency(ends.dictionary, starts.tolist(), far[order].tolist(), order % edges.num_rows)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlace.plans.checkpoints import materialize
-from ledgerlace.plans.skew import skew_join, with_group_totals, with_row_number
+from ledgerlace.plans.skew import fan_out_join, skew_join, with_group_totals, with_row_number
 
 # Many copies of one set are paired in shards of about this size, and so by many tasks.
 COPIES_PER_SHARD = 256
@@ -51,8 +51,9 @@ def _match(items: DataFrame, threshold: float) -> DataFrame:
     larger = shared.where(f"items_left >= {threshold - _SLACK}D * size")
     smaller = shared.where(f"items_left >= {2 * needed}D * size")
     candidates = (
-        larger.toDF("item", "a", "a_size", "a_left")
-        .join(smaller.toDF("item", "b", "b_size", "b_left"), "item")
+        fan_out_join(
+            larger.toDF("item", "a", "a_size", "a_left"), smaller.toDF("item", "b", "b_size", "b_left"), "item"
+        )
         .where("(b_size, b) < (a_size, a)")
         .where(f"least(a_left, b_left) >= {needed}D * (a_size + b_size)")
         .selectExpr("a", "b", "a_size + b_size AS both_sizes")
