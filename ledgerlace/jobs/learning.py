@@ -53,11 +53,15 @@ def predict_change_output(
 
 
 def segment_clusters(
-    spark: SparkSession, source: Location, n_segments: int = 8, clusters_from: Location | None = None
+    spark: SparkSession,
+    source: Location,
+    n_segments: int = 8,
+    clusters_from: Location | None = None,
+    max_unexplained: float = 0.3,
 ) -> DataFrame:
     """Sort clusters into types of behaviour without labels, as a starting point for attribution."""
     totals = cluster_totals(read_ownership(spark, source, clusters_from))
-    return segments.segment_clusters(totals, n_segments)
+    return segments.segment_clusters(totals, n_segments, max_unexplained)
 
 
 def score_unusual_transactions(

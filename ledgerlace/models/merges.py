@@ -1,22 +1,24 @@
 """Finding clusters that never spend together but behave like one owner.
 
-Two clusters are compared if one pays the other, or if they follow each other among the payers of
-an address. The second rule chains all payers of an address in order of time, so an address with k
-payers gives k - 1 pairs rather than all of them. A logistic model weighs the evidence. It starts
-from the weights below, and the pairs whose entities are known correct them.
+Two clusters are compared if one pays the other, if they are the only two payers of an address, or
+if the sets of addresses that they pay are alike. Their common payees are then counted exactly. A
+logistic model weighs the evidence. It starts from the weights below, and the pairs whose entities
+are known correct them, the more the more there are.
 """
 
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlace.errors import NotConvergedError
 from ledgerlace.functions.dates import SECONDS_PER_DAY
+from ledgerlace.graph.similarity import similar_pairs
 from ledgerlace.models.behaviour import Behaviour
-from ledgerlace.models.training import feature_array, in_fixed_order, with_vector
+from ledgerlace.models.training import feature_array
 from ledgerlace.operators.owners import Ownership
 from ledgerlace.operators.tags import current_tags
-from ledgerlace.plans.checkpoints import checkpoint, materialize
-from ledgerlace.plans.skew import skew_join, union_all, with_group_totals, with_previous
+from ledgerlace.plans.checkpoints import materialize
+from ledgerlace.plans.skew import skew_join, union_all, with_group_totals
 
 # Each piece of evidence, and the log-odds of one owner that a unit of it is worth beforehand.
 # Change is an odd amount beside a chosen one. A sweep has a single output, and goes to the sender's
@@ -36,7 +38,12 @@ PRIOR_WEIGHTS = {
 }
 # How firmly the weights are held to those values, as the precision of a normal prior.
 PRIOR_PRECISION = 2.0
-MIN_KNOWN_PAIRS = 30
+MAX_NEWTON_STEPS = 50
+
+# Sets of payees are alike from this Jaccard similarity on. Addresses with one payer are left out of
+# them, and a set of one or two, such as just the busiest services, says nothing about its owner.
+MIN_PAYEE_SIMILARITY = 0.5
+MIN_PAYEES = 3
 
 _PAIR = ("component_a", "component_b")
 
@@ -56,30 +63,39 @@ def suggest_merges(
 
     counts = ("n_transfers", "n_change_like", "n_sweeps", "n_shared_payees")
     same_entity = "collate(a.entity, 'UNICODE_CI_AI') = collate(b.entity, 'UNICODE_CI_AI')"
-    prior = " + ".join(f"{w}D * features[{i}]" for i, w in enumerate(PRIOR_WEIGHTS.values()))
     examples = pairs.select(
         *_PAIR, *counts, F.expr(f"double({same_entity}) AS label"), feature_array(list(PRIOR_WEIGHTS))
     )
-    scored = _with_score(materialize(examples.withColumn("prior", F.expr(prior))))
+    examples = materialize(examples)
+    scored = examples.withColumn("score", _score(_fit(materialize(examples.where("label IS NOT NULL")))))
     suggested = scored.where(F.col("score") >= min_score).where("label IS DISTINCT FROM 0")
     return suggested.select(*_PAIR, F.round("score", 6).alias("score"), *counts)
 
 
-def _with_score(examples: DataFrame) -> DataFrame:
-    known = checkpoint(examples.where("label IS NOT NULL"))
-    if known.count < MIN_KNOWN_PAIRS:
-        return examples.selectExpr("*", "1 / (1 + exp(-prior)) AS score")
-    correction = GeneralizedLinearRegression(
-        family="binomial",
-        featuresCol="vector",
-        offsetCol="prior",
-        predictionCol="score",
-        fitIntercept=False,
-        regParam=PRIOR_PRECISION / known.count,
-        maxIter=10,
-        tol=1e-3,
-    )
-    return correction.fit(in_fixed_order(known, *_PAIR)).transform(with_vector(examples))
+def _score(weights: np.ndarray) -> Column:
+    log_odds = " + ".join(f"{weight}D * features[{i}]" for i, weight in enumerate(weights))
+    return F.expr(f"1 / (1 + exp(-({log_odds})))")
+
+
+def _fit(known: DataFrame) -> np.ndarray:
+    """The most probable weights given the prior ones and any number of ``known`` pairs.
+
+    Each step of Newton's method is one aggregation to a gradient and a matrix of curvatures.
+    """
+    weights = prior = np.array(list(PRIOR_WEIGHTS.values()))
+    terms = ["label - score", *(f"score * (1 - score) * features[{i}]" for i in range(len(prior)))]
+    for _ in range(MAX_NEWTON_STEPS):
+        cells = known.withColumn("score", _score(weights)).selectExpr("*", "posexplode(features) AS (i, x)")
+        sums = np.zeros((len(prior), len(terms)))
+        for i, *row in cells.groupBy("i").agg(*(F.expr(f"sum(x * ({term}))") for term in terms)).collect():
+            sums[i] = row
+        gradient = sums[:, 0] - PRIOR_PRECISION * (weights - prior)
+        step = np.linalg.solve(sums[:, 1:] + PRIOR_PRECISION * np.eye(len(prior)), gradient)
+        length = np.linalg.norm(step)
+        weights = weights + step / max(1.0, length)
+        if length < 0.01:
+            return weights
+    raise NotConvergedError(f"The merge model has not settled after {MAX_NEWTON_STEPS} steps.")
 
 
 def _evidence(behaviour: Behaviour, ownership: Ownership) -> DataFrame:
@@ -92,26 +108,40 @@ def _evidence(behaviour: Behaviour, ownership: Ownership) -> DataFrame:
             "sender",
             "owner",
             "address",
-            "time",
             "n_outputs = 2 AND n_chosen = 1 AND zeros = fewest_zeros AS change_like",
             "n_outputs = 1 AS sweep",
         )
     )
-    transfers = payments.selectExpr("sender", "owner AS other", "change_like", "sweep")
-    payers = payments.groupBy("address", "sender").agg(F.min("time").alias("time"))
-    turns = with_previous(payers, ["address"], ["time", "sender"], "sender", "other").dropna()
-    turns = with_group_totals(turns, "address", F.expr("1 / count(*) AS rarity"))
-    ends = (F.least("sender", "other"), F.greatest("sender", "other"))
-    return (
-        union_all([transfers, turns])
-        .groupBy(*(end.alias(name) for end, name in zip(ends, _PAIR)))
-        .agg(
-            F.expr("count(change_like) AS n_transfers"),
-            F.expr("count_if(change_like) AS n_change_like"),
-            F.expr("count_if(sweep) AS n_sweeps"),
-            F.expr("count(rarity) AS n_shared_payees"),
-            F.expr("nvl(sum(rarity), 0) AS payee_overlap"),
-        )
+    transfers = payments.groupBy(
+        F.least("sender", "owner").alias(_PAIR[0]), F.greatest("sender", "owner").alias(_PAIR[1])
+    ).agg(
+        F.expr("count(*) AS n_transfers"),
+        F.expr("count_if(change_like) AS n_change_like"),
+        F.expr("count_if(sweep) AS n_sweeps"),
+    )
+    payees = payments.selectExpr("sender AS id", "address AS item").distinct()
+    payees = materialize(with_group_totals(payees, "item", F.count("*").alias("n_payers")).where("n_payers > 1"))
+    exclusive = payees.where("n_payers = 2").groupBy("item").agg(F.min("id"), F.max("id")).drop("item")
+    alike = similar_pairs(payees, MIN_PAYEE_SIMILARITY, MIN_PAYEES).select("a", "b")
+    pairs = materialize(transfers.select(*_PAIR).union(exclusive).union(alike).distinct())
+    described = pairs.join(transfers, [*_PAIR], "left").join(_common_payees(pairs, payees), [*_PAIR], "left")
+    return described.fillna(0)
+
+
+def _common_payees(pairs: DataFrame, payees: DataFrame) -> DataFrame:
+    """Count the addresses that both of a pair paid, by looking up the shorter list in the longer."""
+    sizes = payees.groupBy("id").count()
+    for side in _PAIR:
+        pairs = skew_join(pairs, sizes.toDF(side, f"size_{side}"), side)
+    sides = pairs.selectExpr(
+        *_PAIR,
+        "if(size_component_a < size_component_b, component_a, component_b) AS id",
+        "if(size_component_a < size_component_b, component_b, component_a) AS other",
+    )
+    paid_by_other = payees.selectExpr("id AS other", "item")
+    common = skew_join(skew_join(sides, payees, "id"), paid_by_other, ["other", "item"], "left_semi")
+    return common.groupBy(*_PAIR).agg(
+        F.expr("count(*) AS n_shared_payees"), F.expr("sum(1 / (n_payers - 1)) AS payee_overlap")
     )
 
 

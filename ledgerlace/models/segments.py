@@ -4,42 +4,47 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlace.errors import NotConvergedError
 from ledgerlace.models.training import SEED, feature_array, in_fixed_order, with_vector
 from ledgerlace.plans.checkpoints import Checkpoint, checkpoint
 
 MEASURES = ("n_addresses", "n_txs", "n_received", "received_sat")
 
-# The share of the variance that a fit may leave within the segments without another being tried.
-GOOD_FIT = 0.25
-MAX_STARTS = 4
+MAX_STARTS = 20
+# With fewer clusters than this, no share of the variance is promised.
+MIN_JUDGED_CLUSTERS = 100
 
 
-def segment_clusters(totals: DataFrame, n_segments: int = 8) -> DataFrame:
-    """``(component, n_addresses, segment)`` by k-means on the standardized logarithms of ``MEASURES``."""
+def segment_clusters(totals: DataFrame, n_segments: int = 8, max_unexplained: float = 0.3) -> DataFrame:
+    """``(component, n_addresses, segment)`` by k-means on the standardized logarithms of ``MEASURES``.
+
+    Raises if no fit leaves at most ``max_unexplained`` of the variance within the segments.
+    """
     moments = [
         F.expr(f"struct(avg(log1p({name})), stddev_pop(log1p({name}))) AS {name}") for name in MEASURES
     ]
     saved = checkpoint(totals.select("component", *MEASURES), *moments)
     scaled = [_standardized(name, *saved.measured[name]) for name in MEASURES]
-    described = checkpoint(saved.rows.select("component", "n_addresses", feature_array(scaled)))
+    squares = F.expr("sum(aggregate(features, 0D, (total, x) -> total + x * x)) AS squares")
+    described = checkpoint(saved.rows.select("component", "n_addresses", feature_array(scaled)), squares)
     if not any(saved.measured[name][1] for name in MEASURES):
         return described.rows.selectExpr("component", "n_addresses", "0L AS segment")
 
-    model = _best_fit(described, n_segments)
+    model = _fit(described, n_segments, max_unexplained)
     segmented = model.transform(with_vector(described.rows))
     return segmented.selectExpr("component", "n_addresses", "bigint(prediction) AS segment")
 
 
-def _best_fit(described: Checkpoint, n_segments: int) -> KMeansModel:
-    """K-means can settle on a poor optimum, so it starts afresh while much is left unexplained."""
+def _fit(described: Checkpoint, n_segments: int, max_unexplained: float) -> KMeansModel:
+    """K-means can settle on a poor optimum, so it starts afresh while too much is left unexplained."""
     points = in_fixed_order(described, "component")
-    fits: list[KMeansModel] = []
+    shares = []
     for start in range(MAX_STARTS):
-        k_means = KMeans(k=n_segments, featuresCol="vector", initSteps=4, tol=0.02, seed=SEED + start)
-        fits.append(k_means.fit(points))
-        if fits[-1].summary.trainingCost <= GOOD_FIT * len(MEASURES) * described.count:
-            break
-    return min(fits, key=lambda fit: fit.summary.trainingCost)
+        fit = KMeans(k=n_segments, featuresCol="vector", initSteps=4, tol=0.02, seed=SEED + start).fit(points)
+        shares.append(fit.summary.trainingCost / described.measured["squares"])
+        if shares[-1] <= max_unexplained or described.count < MIN_JUDGED_CLUSTERS:
+            return fit
+    raise NotConvergedError(f"{n_segments} segments leave {min(shares):.0%} of the variance unexplained.")
 
 
 def _standardized(name: str, mean: float | None, deviation: float | None) -> str:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlace.errors import NotConvergedError
 from ledgerlace.jobs import learning
 from ledgerlace.models import addresses, change, coinjoins, merges, segments
 from ledgerlace.models.behaviour import Behaviour
@@ -111,15 +112,38 @@ def test_a_payment_is_unusual_only_for_a_sender_who_never_makes_such(spark, tmp_
     assert rows(leads) == [("large10", "time_of_day"), ("small20", "amount")]
 
 
-def test_suggested_merges_mostly_share_an_entity_that_was_withheld(spark, samples):
+@pytest.mark.parametrize("tags_in_fit", ["false", "xxhash64(component) % 2 = 0"], ids=["prior", "fitted"])
+def test_suggested_merges_mostly_share_an_entity_that_was_withheld(spark, samples, tags_in_fit):
     source = str(samples / "sf0.1")
     ledger, claims = read_ledger(spark, source), read_table(spark, source, "address_tags")
     ownership = Ownership(ledger)
     tagged = claims.dropna().join(ownership.clusters.toDF("address", "component"), "address")
     entities = dict(tagged.groupBy("component").agg(F.collect_set(F.lower("entity"))).collect())
+    given = tagged.where(tags_in_fit)
+    shown = {component for (component,) in rows(given.select("component"))}
 
-    suggested = rows(merges.suggest_merges(Behaviour(ledger), ownership, claims.limit(0)))
+    suggested = rows(merges.suggest_merges(Behaviour(ledger), ownership, given.drop("component")))
     assert all(a < b and 0.5 <= score <= 1 for a, b, score, *_ in suggested)
-    judged = [(a, b) for a, b, *_ in suggested if a in entities and b in entities]
+    judged = [(a, b) for a, b, *_ in suggested if {a, b} <= entities.keys() and not {a, b} <= shown]
     assert len(judged) >= 20
     assert np.mean([bool(set(entities[a]) & set(entities[b])) for a, b in judged]) >= 0.7
+
+
+def test_payers_of_the_same_shops_are_compared_whoever_paid_between_them(spark, tmp_path):
+    txs = []
+    for shop in range(5):
+        for turn, payer in enumerate(["A", f"other{shop}", "B"]):
+            name = f"{payer}-{shop}"
+            txs.append(tx(f"to-{name}", pays=[payer]))
+            txs.append(tx(name, f"to-{name}:0", [f"shop{shop}", f"change-{name}"], time=10 * shop + turn))
+    tags = [{"tag_id": n, "address": address, "entity": "One"} for n, address in enumerate("AB")]
+    source = write_tables(tmp_path, **ledger_tables(*txs), address_tags=tags)
+    compared = learning.suggest_cluster_merges(spark, source, min_score=0)
+    assert rows(compared.select("component_a", "component_b", "n_shared_payees")) == [("A", "B", 5)]
+
+
+def test_segments_that_miss_their_bar_are_not_returned(spark, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_STARTS", 1)
+    measures = (f"pmod(xxhash64(id, '{name}'), 1000) AS {name}" for name in segments.MEASURES)
+    with pytest.raises(NotConvergedError, match="unexplained"):
+        segments.segment_clusters(spark.range(200).selectExpr("string(id) AS component", *measures), 2)
