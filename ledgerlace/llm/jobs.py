@@ -39,7 +39,8 @@ def judge_quality(spark: SparkSession, source: str) -> DataFrame:
     statistics = materialize(counted.drop("text"))
     rules = learn_quality_rules(statistics, read_table(spark, source, "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return apply_quality_rules(statistics, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+    judged = apply_quality_rules(statistics, rules)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
 def rate_toxicity(spark: SparkSession, source: str) -> DataFrame:

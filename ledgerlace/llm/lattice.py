@@ -71,7 +71,12 @@ class Lattice:
         return self._sweep(self._first_nodes, self._sources, self._targets, weights, self._layers)
 
     def _sweep(
-        self, origins: np.ndarray, tails: np.ndarray, heads: np.ndarray, weights: np.ndarray, layers: list[slice]
+        self,
+        origins: np.ndarray,
+        tails: np.ndarray,
+        heads: np.ndarray,
+        weights: np.ndarray,
+        layers: list[slice],
     ) -> np.ndarray:
         """For each node, the log of the total weight of the paths to it from its word's origin."""
         totals = np.full(self._last_nodes[-1] + 1, -np.inf)

@@ -218,4 +218,5 @@ def _sum_frequent(parts: Iterator[pa.BinaryArray], frequent: Broadcast) -> Itera
         rare = rare[np.argsort(tokens.rows[rare], kind="stable")]
         offsets = np.searchsorted(tokens.rows[rare], np.arange(len(texts) + 1))
         rare_words = pa.ListArray.from_arrays(offsets, tokens.distinct.take(tokens.numbers[rare]))
-        yield pa.StructArray.from_arrays([np.bincount(tokens.rows), *sums, rare_words], fields=list(_PARTIAL_SUMS))
+        fields = [np.bincount(tokens.rows), *sums, rare_words]
+        yield pa.StructArray.from_arrays(fields, fields=list(_PARTIAL_SUMS))

@@ -47,7 +47,8 @@ def drop_repeated_lines(
     lines.release()
 
     holders = suspects.select("digest", "row_key.doc_id").distinct()
-    shared = holders.groupBy("digest").agg(F.count("doc_id").alias("n_docs"), choose("doc_id").alias("keeper"))
+    keeper = choose("doc_id").alias("keeper")
+    shared = holders.groupBy("digest").agg(F.count("doc_id").alias("n_docs"), keeper)
     repeats = skew_join(suspects, shared.where(f"n_docs >= {min_docs}"), "digest")
     dropped = repeats.where("row_key.doc_id IS DISTINCT FROM keeper").groupBy("row_key")
     findings = dropped.agg(F.flatten(F.collect_set("numbers")).alias("found"))

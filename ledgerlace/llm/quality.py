@@ -56,4 +56,5 @@ def apply_quality_rules(statistics: DataFrame, rules: DecisionList) -> DataFrame
     """
     failed = fails_base_rules()
     rule = F.when(~failed, rules.first_match())
-    return statistics.withColumns({"base_failed": failed, "kept": ~failed & rule.isNull(), "rejected_by": rule})
+    kept = ~failed & rule.isNull()
+    return statistics.withColumns({"base_failed": failed, "kept": kept, "rejected_by": rule})

@@ -40,6 +40,9 @@ RECORDS = pa.schema(
         "payload": pa.binary(),
     }
 )
+_LINKS = "file_name string, offset long, exit long"
+# Spark gives a file's name as it stands in a URL.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 
 class DamagedArchiveError(LedgerError):
@@ -60,7 +63,7 @@ def read_warc(
     listing = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
     n_ranges = F.ceil(F.col("size") / range_bytes)
     files = checkpoint(
-        listing.selectExpr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "length AS size"),
+        listing.selectExpr(f"{_FILE_NAME} AS file_name", "length AS size"),
         F.sum(n_ranges).alias("all_ranges"),
         F.max(n_ranges).alias("most_ranges"),
     )
@@ -70,7 +73,7 @@ def read_warc(
 
     ranges = files.rows.selectExpr("*", f"explode(sequence(0, size - 1, {range_bytes})) AS offset")
     ranges = ranges.selectExpr("*", stop).repartition(tasks, "file_name", "offset")
-    links = materialize(ranges.mapInArrow(archives.link_candidates, "file_name string, offset long, exit long"))
+    links = materialize(ranges.mapInArrow(archives.link_candidates, _LINKS))
     entries = _reachable(files.rows, links, files.measured["most_ranges"] or 1)
     if strict:
         _require_whole(entries)

@@ -56,7 +56,8 @@ def test_odd_documents_and_items(spark, max_bytes):
         (102, "_\n".join(question[:10]).replace("a", "A")),
         (103, " ".join([*question[:11], "inserted", *question[11:], "two", "words"])),
     ]
-    found = find_contamination(documents(spark, docs), frame(spark, items, ITEMS), max_automaton_bytes=max_bytes)
+    tables = documents(spark, docs), frame(spark, items, ITEMS)
+    found = find_contamination(*tables, max_automaton_bytes=max_bytes)
     assert rows(found.drop("text", "spans")) == plain_search(docs, items)
 
 
@@ -75,7 +76,8 @@ def test_only_contaminated_rows_are_dropped(spark):
 
 
 def test_sample_documents(spark, sample):
-    docs, items = stored(sample, "documents", "doc_id", "text"), stored(sample, "benchmark", "item_id", "text")
+    docs = stored(sample, "documents", "doc_id", "text")
+    items = stored(sample, "benchmark", "item_id", "text")
     expected = [
         (doc_id, n_words, n_hit, len(ids), sha256(",".join(ids).encode()).hexdigest(), contaminated)
         for doc_id, n_words, n_hit, contaminated, ids in plain_search(docs, items)

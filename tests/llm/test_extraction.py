@@ -19,8 +19,14 @@ CASES = {
     "only furniture": (f"<nav>{A}</nav><footer>{B}</footer>", ""),
     "no markup": (" plain\n text ", "plain text"),
     "one short word": ("<nav>Home</nav><article>Hi</article><footer>A much longer footer</footer>", "Hi"),
-    "references": ("<p>a &amp;lt; &lt;b&gt; &#233;&#x1F600;&nbsp; &bogus; 1 < 2", "a &lt; <b> é😀 &bogus; 1 < 2"),
-    "inline and block markup": ("<P>un<B>bro</B>ken<BR>next<p>a <a href=x>link</a> in text", "unbroken\nnext\na link in text"),
+    "references": (
+        "<p>a &amp;lt; &lt;b&gt; &#233;&#x1F600;&nbsp; &bogus; 1 < 2",
+        "a &lt; <b> é😀 &bogus; 1 < 2",
+    ),
+    "inline and block markup": (
+        "<P>un<B>bro</B>ken<BR>next<p>a <a href=x>link</a> in text",
+        "unbroken\nnext\na link in text",
+    ),
     "scripts, styles and comments": (
         f'<title>T</title><style>p{{}}</style><script>"</p><p>{B}"</script><!-- <p>{C} --><p>{A}',
         A,
@@ -45,7 +51,7 @@ CASES = {
         f"Title\nBy me\nToday\n{A}\nYes.\nNo.\nSo.\n{B}",
     ),
     "boxes as paragraphs": (f"<div><div>{A}</div><div>Short.</div><div>{B}</div></div>", f"{A}\nShort.\n{B}"),
-    "a tie and a teaser": (f"<article>{A}</article><article>Read on</article><article>{A}</article>", f"{A}\n{A}"),
+    "a tie and a teaser": ("".join(f"<article>{x}</article>" for x in (A, "Read on", A)), f"{A}\n{A}"),
     "unclosed furniture": (f'<p class="ad">Buy<p>{A}<ul><li class="promo">Now<li>{B}</ul>', f"{A}\n{B}"),
     "unclosed script": (f"<p>{A}<script>var a = '<p>{B}", A),
     "very long": ("<main>" + f"<p>{A}" * 5_000, "\n".join([A] * 5_000)),

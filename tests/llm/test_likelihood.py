@@ -37,7 +37,8 @@ def plain_base_scores(docs: list[tuple], is_held_out) -> list[tuple]:
 
     def row(doc_id: int | None, tokens: list) -> tuple:
         score = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens)
-        return doc_id, is_held_out(doc_id), len(tokens), sum(token in counts for token in tokens), total, score
+        n_known = sum(token in counts for token in tokens)
+        return doc_id, is_held_out(doc_id), len(tokens), n_known, total, score
 
     return in_order(row(*text) for text in texts)
 
@@ -87,7 +88,8 @@ def test_without_training_texts_the_scores_stay(spark):
 def test_sample_documents_are_likelier_after_fitting_also_if_held_out(spark, sample):
     scored = jobs.rate_likelihood(spark, sample)
     docs = stored(sample, "documents", "doc_id", "text")
-    assert_close(rows(scored.drop("score")), plain_base_scores(docs, lambda i: zlib.crc32(b"%d" % i) % 7 == 2))
+    expected = plain_base_scores(docs, lambda doc_id: zlib.crc32(b"%d" % doc_id) % 7 == 2)
+    assert_close(rows(scored.drop("score")), expected)
 
     held_out = scored.where("held_out")
     same_docs = read_table(spark, sample, "documents").join(held_out, "doc_id", "left_semi")

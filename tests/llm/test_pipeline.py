@@ -8,6 +8,7 @@ from ledgerlace.llm.pieces import read_piece_model
 from tests.llm.support import prose
 from tests.support import frame, in_order, rows
 
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 NOTICE = "All rights are reserved by the owners of this made-up site"
 QUESTION = prose(900, 20)
 LONG = prose(901, 20_000)
@@ -31,7 +32,7 @@ def write_source(spark, folder, docs: list[tuple]) -> str:
     listed = [(doc_id, text, None, "web", text and len(text) or 0, "extra") for doc_id, text in docs]
     labels = [(n, 1, 0) for n, _ in CLEAN[:50]] + [(n, 1, 1) for n, _ in TOXIC[:25]]
     tables = {
-        "documents": (listed, "doc_id long, text string, lang string, source string, n_chars long, ids string"),
+        "documents": (listed, f"{DOCUMENTS}, ids string"),
         "labels": (labels, "doc_id long, quality int, toxic int"),
         "benchmark": ([(1, QUESTION), (None, None)], "item_id long, text string"),
     }

@@ -34,7 +34,7 @@ def plain_counts(doc_id: int | None, text: str | None) -> tuple:
 def test_odd_documents_without_labels(spark):
     draw = random.Random(0)
     babble = [(100 + n, "".join(draw.choices(["a ", "b ", "B\n"], k=n))) for n in range(60)]
-    on_the_limit = [(200, f"a b c d e {prose(1, 40)} a b c d e"), (201, f"a b c d e {prose(1, 39)} a b c d e")]
+    on_the_limit = [(200 + n, f"a b c d e {prose(1, n)} a b c d e") for n in (39, 40)]
     docs = odd_documents() + babble + on_the_limit
     statistics = with_text_statistics(documents(spark, docs))
     judged = apply_quality_rules(statistics, learn_quality_rules(statistics, frame(spark, [], LABELS)))

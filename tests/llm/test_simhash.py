@@ -21,7 +21,7 @@ def plain_fingerprint(text: str | None) -> int:
 
 
 def plain_components(fingerprints: set[int], max_distance: int = 3) -> dict[int, int]:
-    pairs = [pair for pair in combinations(fingerprints, 2) if (pair[0] ^ pair[1]).bit_count() <= max_distance]
+    pairs = [(a, b) for a, b in combinations(fingerprints, 2) if (a ^ b).bit_count() <= max_distance]
     return flood_components([(pair, end) for pair in pairs for end in pair])
 
 
@@ -70,7 +70,7 @@ def test_every_link_is_found_however_lists_are_cut(spark, max_distance, block_si
 
 def test_exactly_one_row_of_each_group_stays(spark):
     long, other = prose(1, 2_000), prose(2, 50)
-    docs = [(5, long), (3, f"{long} more"), (3, f"{long} more"), (None, long), (3, other), (8, None), (9, " ")]
+    docs = [(5, long), *[(3, f"{long} more")] * 2, (None, long), (3, other), (8, None), (9, " ")]
     kept = drop_near_duplicates(documents(spark, [*docs, (None, "alone"), (None, "ALONE"), (None, "alone")]))
     assert [(i, lower_ascii(text)) for i, text in rows(kept)] == in_order(
         [(None, "alone"), (3, f"{long} more"), (3, other), (8, "")]

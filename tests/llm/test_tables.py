@@ -66,7 +66,8 @@ def test_other_columns_change_nothing_and_are_kept_or_replaced(spark, operator):
     assert rows(result.select(plain.column_names)) == rows(plain)
     if "text" in plain.column_names:
         others = result.drop_columns(plain.column_names)
-        assert others.column_names == [name for name in CLASHING_NAMES if name.lower() not in plain.column_names]
+        untouched = [name for name in CLASHING_NAMES if name.lower() not in plain.column_names]
+        assert others.column_names == untouched
         assert all(value == [("k", "v")] for row in rows(others) for value in row)
 
 

@@ -24,7 +24,8 @@ def remark(seed: int, insult: str = "") -> str:
 def examples(spark):
     insults = ["", "", "", "Blockhead!", "nincompoop,"]
     docs = documents(spark, [(n, remark(n, insults[n % 5])) for n in range(300)])
-    return docs, frame(spark, [*((n, int(n % 5 > 2)) for n in range(300)), (None, 1), (0, None), (999, 1)], LABELS)
+    labels = [*((n, int(n % 5 > 2)) for n in range(300)), (None, 1), (0, None), (999, 1)]
+    return docs, frame(spark, labels, LABELS)
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,8 @@ def model(examples):
 def test_unseen_misspellings_share_the_vectors_of_known_words(spark, model):
     spellings = {"blockheaad": 1, "BLOCKHEADS": 1, "nincompooop": 1, "nnincompoop": 1, "friend": 0, "": 0}
     docs = documents(spark, [(n, remark(500 + n, word)) for n, word in enumerate(spellings)])
-    assert rows(score_toxicity(docs, model).select("doc_id", "predicted")) == list(enumerate(spellings.values()))
+    predictions = score_toxicity(docs, model).select("doc_id", "predicted")
+    assert rows(predictions) == list(enumerate(spellings.values()))
 
 
 def test_odd_documents_get_scores_and_stay(spark, model):
@@ -43,7 +45,8 @@ def test_odd_documents_get_scores_and_stay(spark, model):
     scored = score_toxicity(documents(spark, docs), model).collect()
     assert len(scored) == len(docs) and all(0 <= row.score < 0.5 for row in scored)
     assert len({row.score for row in scored if not (row.text or "").strip()}) == 1
-    assert rows(drop_toxic(documents(spark, [*docs, (None, remark(7, "blockhead"))]), model)) == in_order(docs)
+    with_insult = documents(spark, [*docs, (None, remark(7, "blockhead"))])
+    assert rows(drop_toxic(with_insult, model)) == in_order(docs)
 
 
 def test_the_end_of_a_very_long_text_counts_like_its_start(spark, model):
@@ -61,7 +64,7 @@ def test_labels_of_at_most_one_class(spark, examples, labels, predicted):
 
 
 def test_the_sample_keeps_to_its_bounds_whatever_the_layout(examples, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit_subword_model", lambda texts, labels, _: (texts.to_pylist(), list(labels)))
+    monkeypatch.setattr(toxicity, "fit_subword_model", lambda x, y, _: (x.to_pylist(), list(y)))
     docs, labels = examples
     texts, classes = fit_toxicity(docs, labels, max_examples=40)
     assert classes == [False] * 20 + [True] * 20
