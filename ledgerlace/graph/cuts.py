@@ -77,7 +77,8 @@ def _blocks(forest: ArrayForest, near: np.ndarray, far: np.ndarray) -> np.ndarra
 
     children, parents = forest.children, forest.parents
     escapes = (lowest[children] < number[parents]) | (highest[children] >= (number + n_vertices)[parents])
-    return smallest_connected(len(number), np.append(near, children[escapes]), np.append(far, parents[escapes]))
+    same_cycle = np.append(near, children[escapes]), np.append(far, parents[escapes])
+    return smallest_connected(len(number), *same_cycle)
 
 
 def _pieces_by_joins(edges: DataFrame, rows_per_task: int) -> DataFrame:

@@ -48,12 +48,10 @@ def _match(items: DataFrame, threshold: float) -> DataFrame:
 
     # Sets of sizes x >= y need (x + y) * t / (1 + t) common items, and so y >= t * x.
     needed = threshold / (1 + threshold) - _SLACK
-    larger = shared.where(f"items_left >= {threshold - _SLACK}D * size")
-    smaller = shared.where(f"items_left >= {2 * needed}D * size")
+    larger = shared.where(f"items_left >= {threshold - _SLACK}D * size").toDF("item", "a", "a_size", "a_left")
+    smaller = shared.where(f"items_left >= {2 * needed}D * size").toDF("item", "b", "b_size", "b_left")
     candidates = (
-        fan_out_join(
-            larger.toDF("item", "a", "a_size", "a_left"), smaller.toDF("item", "b", "b_size", "b_left"), "item"
-        )
+        fan_out_join(larger, smaller, "item")
         .where("(b_size, b) < (a_size, a)")
         .where(f"least(a_left, b_left) >= {needed}D * (a_size + b_size)")
         .selectExpr("a", "b", "a_size + b_size AS both_sizes")

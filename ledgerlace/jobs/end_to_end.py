@@ -121,7 +121,8 @@ def _combine(combined: KeyedTable, history: DataFrame, blocks: DataFrame, repeat
         stale = materialize(flat.differing_heights(copied, history))
         history = history.join(stale, history["height"].eqNullSafe(stale["height"]), "left_semi")
         replaced = replaced.union(stale.selectExpr("'stored'", "height"))
-    delivered = flat.flat_transactions(transactions(blocks, repeated)).selectExpr("*", "'delivered' AS origin")
+    txs = flat.flat_transactions(transactions(blocks, repeated))
+    delivered = txs.selectExpr("*", "'delivered' AS origin")
     combined.commit(version, delivered.unionByName(history.selectExpr("*", "'stored' AS origin")), replaced)
 
 

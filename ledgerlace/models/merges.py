@@ -18,7 +18,7 @@ from ledgerlace.models.training import feature_array
 from ledgerlace.operators.owners import Ownership
 from ledgerlace.operators.tags import current_tags
 from ledgerlace.plans.checkpoints import materialize
-from ledgerlace.plans.skew import skew_join, union_all, with_group_totals
+from ledgerlace.plans.skew import skew_join, with_group_totals
 
 # Each piece of evidence, and the log-odds of one owner that a unit of it is worth beforehand.
 # Change is an odd amount beside a chosen one. A sweep has a single output, and goes to the sender's
@@ -120,7 +120,8 @@ def _evidence(behaviour: Behaviour, ownership: Ownership) -> DataFrame:
         F.expr("count_if(sweep) AS n_sweeps"),
     )
     payees = payments.selectExpr("sender AS id", "address AS item").distinct()
-    payees = materialize(with_group_totals(payees, "item", F.count("*").alias("n_payers")).where("n_payers > 1"))
+    payees = with_group_totals(payees, "item", F.count("*").alias("n_payers"))
+    payees = materialize(payees.where("n_payers > 1"))
     exclusive = payees.where("n_payers = 2").groupBy("item").agg(F.min("id"), F.max("id")).drop("item")
     alike = similar_pairs(payees, MIN_PAYEE_SIMILARITY, MIN_PAYEES).select("a", "b")
     pairs = materialize(transfers.select(*_PAIR).union(exclusive).union(alike).distinct())

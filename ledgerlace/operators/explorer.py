@@ -82,7 +82,8 @@ def answer_with_growth(requests: DataFrame, merged: DataFrame, histogram: DataFr
     totals = merged.groupBy("component").agg(*counts)
     totals = skew_join(totals, histogram.withColumnRenamed("clst_size", "n_addresses"), "n_addresses")
     answers = skew_join(merged.selectExpr("id AS input_addr", "component"), totals, "component")
-    answered = skew_join(requests.select("request_id", "input_addr").distinct(), answers, "input_addr", "left")
+    asked = requests.select("request_id", "input_addr").distinct()
+    answered = skew_join(asked, answers, "input_addr", "left")
     figures = ["n_addresses", "n_new", "clst_num"]
     return answered.select("request_id", "input_addr", "component", *figures).fillna(0, figures)
 

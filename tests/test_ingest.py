@@ -133,14 +133,16 @@ def test_a_rerun_parses_no_old_file(spark, tmp_path, job, table):
 
     write_tables(tmp_path, block_files=uploads(block_json(2, "superseded"), block_json(3, "late")))
     job(spark, source, target)
-    assert rows(read_table(spark, target, table).select("height", "txid")) == [(1, "a"), (2, "b"), (3, "late")]
+    loaded = read_table(spark, target, table).select("height", "txid")
+    assert rows(loaded) == [(1, "a"), (2, "b"), (3, "late")]
     assert rows(read_table(spark, target, "quarantine")) == []
 
 
 def test_a_rerun_writes_only_the_heights_that_changed(spark, tmp_path):
     target = str(tmp_path / "out")
     history = [{"height": height, "txid": f"old{height}"} for height in (1, 2, None)]
-    source = write_tables(tmp_path, flat_txs=history, block_files=uploads(block_json(2, "a"), block_json(3, "b")))
+    delivered = uploads(block_json(2, "a"), block_json(3, "b"))
+    source = write_tables(tmp_path, flat_txs=history, block_files=delivered)
     end_to_end.files_to_clusters(spark, source, target)
 
     write_tables(tmp_path, flat_txs=[{"txid": "late"}], block_files=uploads(block_json(3), first_id=9))
@@ -245,7 +247,8 @@ def test_migration_pairs_inputs_by_position_with_one_row_per_coinbase(spark, tmp
     minting = {**blank, "txid": "m", "vin_coinbase": "cb"}
     spending = {**blank, "txid": "s", "vin_txid": "f, g", "vin_vout": "3,x"}
     reloaded = {**spending, "height": 2, "time": 9}
-    source = write_tables(tmp_path, flat_txs=[minting, spending, spending, reloaded, {**blank, "txid": "bare"}])
+    bare = {**blank, "txid": "bare"}
+    source = write_tables(tmp_path, flat_txs=[minting, spending, spending, reloaded, bare])
     flat_table.parse_flat_transactions(spark, source, source)
     inputs = spark.read.parquet(f"{source}/tx_inputs.parquet").drop("height", "time", "ntx")
     assert rows(inputs) == [("m", 0, "cb", None, None), ("s", 0, None, "f", 3), ("s", 1, None, "g", None)]

@@ -41,7 +41,8 @@ def test_growth_by_month(spark, stored):
 
 
 def test_a_peel_chain_follows_the_larger_output_and_the_smallest_txid(spark, stored):
-    steps = [tx(f"p{n}", f"p{n - 1}:1", [(f"shop{n}" if n > 1 else None, n), ("rest", 90)]) for n in range(1, 6)]
+    shops = {1: None, 2: "shop2", 3: "shop3", 4: "shop4", 5: "shop5"}
+    steps = [tx(f"p{n}", f"p{n - 1}:1", [(shop, n), ("rest", 90)]) for n, shop in shops.items()]
     source = stored(
         tx("p0", pays=[("minted", 1), ("minted", 99)]),
         *steps,
@@ -49,7 +50,7 @@ def test_a_peel_chain_follows_the_larger_output_and_the_smallest_txid(spark, sto
         tx("small", "p4:0", [("x", 1), ("y", 2)]),
         tx("p6", "p5:1", [("even", 40), ("even", 40)]),
     )
-    expected = [(f"p{n}", "p1", n, 5, n, f"shop{n}" if n > 1 else None) for n in range(1, 6)]
+    expected = [(f"p{n}", "p1", n, 5, n, shop) for n, shop in shops.items()]
     assert rows(forensics.peel_chains(spark, source)) == expected
 
 
@@ -63,7 +64,8 @@ def test_change_is_the_only_fresh_output(spark, stored):
         tx("one output", "f:4", ["new5"], height=2),
         tx("no sender", "f:6", ["shop", "new6"], height=2),
     )
-    assert rows(ledger.change_outputs(spark, source)) == [("plain", 1, "new1", 7), ("same height", 0, "new1", 8)]
+    expected = [("plain", 1, "new1", 7), ("same height", 0, "new1", 8)]
+    assert rows(ledger.change_outputs(spark, source)) == expected
 
 
 def test_joint_transactions(spark, stored):
@@ -140,7 +142,7 @@ def test_relations_between_two_runs(spark, stored):
     numbers = zip("ABCDEFGHIZA", (1, 1, 2, 3, 4, 4, 5, 6, 6, 7, 9))
     source = stored(
         tx("f", pays="ABCDEFGHIJ"),
-        *(tx(f"s{n}", coins) for n, coins in enumerate(["f:0 f:1 f:9", "f:2 f:3", "f:4", "f:5", "f:6 f:7", "f:8"])),
+        *(tx(f"of {coins}", coins) for coins in ["f:0 f:1 f:9", "f:2 f:3", "f:4", "f:5", "f:6 f:7", "f:8"]),
         stored_clusters=[{"id": address, "component": number} for address, number in numbers],
     )
     assert rows(clustering.cluster_run_diff(spark, source)) == [
@@ -169,7 +171,7 @@ def test_a_callers_statement_sees_every_input_once(spark, stored):
 
 
 def test_without_a_delay_the_tip_is_settled(spark, stored):
-    source = stored(chain_blocks=[{"height": height, "hash": "h", "confirmations": 1} for height in (0, 3, 9)])
+    source = stored(chain_blocks=[{"height": h, "hash": "h", "confirmations": 1} for h in (0, 3, 9)])
     assert rows(chain.settled_blocks(spark, source).select("height", "depth")) == [(0, 9), (3, 6), (9, 0)]
     assert rows(chain.confirmed_blocks(spark, source).select("height")) == [(0,), (3,)]
 
