@@ -9,7 +9,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, replace
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,11 +18,12 @@ from ledgerlace.llm.batches import map_texts
 from ledgerlace.llm.rows import with_fields
 
 # Elements by the part that they play in a page.
-CONTAINER_TAGS = frozenset("article aside body center div footer form header main nav section".split())
+CONTAINER_TAGS = frozenset("article aside body center div footer form header main nav section td".split())
 BLOCK_TAGS = CONTAINER_TAGS | frozenset(
     """address blockquote br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
-    hgroup hr li menu ol p pre summary table td th tr ul""".split()
+    hgroup hr li menu ol p pre summary table th tr ul""".split()
 )
+CONTENT_RANKS = {"main": 1, "article": 2}
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ITEM_TAGS = frozenset("a dd dt li td th tr".split())
 FURNITURE_TAGS = frozenset(
@@ -47,12 +48,14 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Classes such as "has-sidebar" or "tag-social" describe an element without saying what it is.
 _DESCRIPTION = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# No character has such a number, and Python refuses to convert a very long one.
+_OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 _EXTRACTED = pa.struct({"text": pa.string(), "n_chars": pa.int64()})
 
 
 def extract_main_text(
-    pages: DataFrame, window: int = 3, surge_chars: int = 80, min_share: float = 0.2
+    pages: DataFrame, window: int = 3, surge_chars: int = 80, min_share: float = 0.5
 ) -> DataFrame:
     """Add ``text``, the article in each page's ``html``, and ``n_chars``, its length in code points.
 
@@ -96,16 +99,20 @@ class _Element:
 
     tag: str = ""
     first_line: int = 0
-    is_furniture: bool = False
-    is_content: bool = False
+    furniture_marks: frozenset[str] = frozenset()
+    content_rank: int = 0
     is_link: bool = False
 
+    @property
+    def in_article(self) -> bool:
+        return self.content_rank == CONTENT_RANKS["article"]
+
 
 class _LineReader:
     """Strips one page to lines, and weighs each by the characters that count as prose.
 
     Furniture and lines that are mostly links weigh nothing. So do the lines outside a page's
-    ``<article>`` or ``<main>``, if it has text there.
+    ``<article>``, or else its ``<main>``, if it has text there.
     """
 
     def __init__(self, gap: int):
@@ -114,7 +121,7 @@ class _LineReader:
         self._open_tags: Counter[str] = Counter()
         self._pending: list[str] = []
         self._link_chars = 0
-        self._lines: list[tuple[str, int, bool]] = []
+        self._lines: list[tuple[str, int, int]] = []
         self._blanks_before: Counter[int] = Counter()
 
     def read(self, page: str) -> list[tuple[str, int]]:
@@ -130,24 +137,23 @@ class _LineReader:
         self._add_text(page[position:])
         self._end_line()
 
-        declares_content = any(is_content for _, _, is_content in self._lines)
+        best_rank = max((rank for _, _, rank in self._lines), default=0)
         lines = []
-        for number, (text, weight, is_content) in enumerate(self._lines):
+        for number, (text, weight, rank) in enumerate(self._lines):
             lines += [("", 0)] * min(self._gap, self._blanks_before[number])
-            lines.append((text, weight if is_content or not declares_content else 0))
+            lines.append((text, weight if rank == best_rank else 0))
         return lines
 
     def _add_text(self, text: str) -> None:
-        if text and not self._open[-1].is_furniture:
-            self._pending.append(html.unescape(text))
+        if text and not self._open[-1].furniture_marks:
+            self._pending.append(html.unescape(_OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)))
             if self._open[-1].is_link:
                 self._link_chars += len(self._pending[-1].strip())
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pending).split()):
-            is_content = self._open[-1].is_content
-            is_prose = is_content or 2 * self._link_chars <= len(text)
-            self._lines.append((text, len(text) if is_prose else 0, is_content))
+            is_prose = self._open[-1].in_article or 2 * self._link_chars <= len(text)
+            self._lines.append((text, len(text) if is_prose else 0, self._open[-1].content_rank))
         self._pending, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -159,18 +165,26 @@ class _LineReader:
             self._end(tag)
         if tag in VOID_TAGS or tag not in BLOCK_TAGS and tag != "a" and attributes.endswith("/"):
             return
+        if tag in ("article", "h1"):
+            self._trust_form()
         element = replace(self._open[-1], tag=tag, first_line=len(self._lines))
         element.is_link |= tag == "a"
+        element.content_rank = max(element.content_rank, CONTENT_RANKS.get(tag, 0))
         if tag in ("html", "body", "main"):
-            element.is_furniture = False
-        elif not element.is_furniture:
+            element.furniture_marks = frozenset()
+        else:
             # An article's own header holds its headline.
-            marks = _furniture_marks(tag, attributes)
-            element.is_furniture = bool(marks - {"header"} if element.is_content else marks)
-        element.is_content |= tag in ("article", "main")
+            own_marks = _furniture_marks(tag, attributes)
+            element.furniture_marks |= own_marks - {"header"} if element.content_rank else own_marks
         self._open.append(element)
         self._open_tags[tag] += 1
 
+    def _trust_form(self) -> None:
+        """Stop taking an open form for furniture: some sites wrap the whole page in one."""
+        if self._open[-1].furniture_marks == {"form"}:
+            for element in takewhile(lambda element: element.furniture_marks, reversed(self._open)):
+                element.furniture_marks = frozenset()
+
     def _end(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_line()
@@ -181,13 +195,13 @@ class _LineReader:
             element = self._open.pop()
             closed = element.tag
             self._open_tags[closed] -= 1
-            if closed in CONTAINER_TAGS and not self._open[-1].is_content:
+            if closed in CONTAINER_TAGS and not self._open[-1].in_article:
                 self._set_off(element)
 
     def _set_off(self, container: _Element) -> None:
         """Put blank lines around a container: a full gap, unless it only stands in for a paragraph."""
         n_lines = len(self._lines) - container.first_line
-        blanks = self._gap if n_lines > 1 or container.is_content else n_lines
+        blanks = self._gap if n_lines > 1 or n_lines and container.in_article else n_lines
         self._blanks_before[container.first_line] += blanks
         self._blanks_before[len(self._lines)] += blanks
 

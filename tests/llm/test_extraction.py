@@ -53,6 +53,16 @@ CASES = {
     "boxes as paragraphs": (f"<div><div>{A}</div><div>Short.</div><div>{B}</div></div>", f"{A}\nShort.\n{B}"),
     "a tie and a teaser": ("".join(f"<article>{x}</article>" for x in (A, "Read on", A)), f"{A}\n{A}"),
     "unclosed furniture": (f'<p class="ad">Buy<p>{A}<ul><li class="promo">Now<li>{B}</ul>', f"{A}\n{B}"),
+    "table layout in a form": (
+        f"""<form><table><tr><td>{LINKS}<td><h1>Title</h1>{A}<br>{B}<button>Send</button>
+        <td>{prose(6, 20)}<br>Contact us</table></form>""",
+        f"Title\n{A}\n{B}",
+    ),
+    "nameless remarks in main": (
+        f"<main><div><p>{A}<p>{B}</div><div><div>{prose(6, 20)}</div><div>{prose(7, 20)}</div></div></main>",
+        f"{A}\n{B}",
+    ),
+    "endless reference": ("a &#" + "9" * 5_000 + "; b", "a \N{REPLACEMENT CHARACTER} b"),
     "unclosed script": (f"<p>{A}<script>var a = '<p>{B}", A),
     "very long": ("<main>" + f"<p>{A}" * 5_000, "\n".join([A] * 5_000)),
     "very deep and broken": ("<div>" * 30_000 + A + "</span>" * 30_000 + "<a b='" * 30_000, A),
