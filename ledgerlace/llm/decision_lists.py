@@ -11,6 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -172,7 +173,7 @@ def _splits(feature: str, histogram: list[tuple[int, Coverage]]) -> Iterator[_Sp
     below = Coverage()
     for (step, coverage), (next_step, _) in zip(histogram, histogram[1:]):
         below = below.plus(coverage)
-        threshold = 2 ** (((step + next_step) // 2 + 0.5) / STEPS_PER_DOUBLING)
+        threshold = fmean(2 ** (edge / STEPS_PER_DOUBLING) for edge in (step + 0.5, next_step - 0.5))
         for above, side in ((True, total.plus(below, -1)), (False, below)):
             yield _Split(Condition(feature, above, threshold), side, _gain(total, side), next_step - step)
 

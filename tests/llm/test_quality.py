@@ -72,6 +72,13 @@ def test_a_known_concept_is_recovered_and_noise_is_pruned_away(spark, noise_perc
     assert spark.range(6_000, 9_000).where(learned.first_match().isNotNull() != concept).count() <= 30
 
 
+def test_a_threshold_lies_midway_between_the_classes(spark):
+    is_poor = F.col("id") % 4 == 0
+    learned = learn_decision_list(spark.range(100), {"symbols": is_poor.cast("int")}, is_poor, F.col("id"))
+    (condition,) = learned.rules[0].conditions
+    assert condition.above and condition.threshold == pytest.approx(0.5, abs=0.02)
+
+
 def test_labels_vote_and_a_tie_is_no_label(spark):
     listed = [(1, 1), (1, 1), (1, 0), (2, 0), (2, 1), (3, None), (None, 1), (4, 0), (4, None)]
     assert rows(majority_labels(frame(spark, listed, LABELS), "quality")) == [(1, True), (4, False)]
