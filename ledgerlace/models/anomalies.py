@@ -16,6 +16,8 @@ HABITS = {
     "fee": ["log1p(abs(in_sat - out_sat) / (n_inputs + n_outputs))"],
     "inputs": ["ln(n_inputs)"],
     "outputs": ["ln(n_outputs)"],
+    "round_amounts": ["double(n_chosen > 0)"],
+    "keeping_change": ["double(n_outputs > 1)"],
     "coin_age": ["input_rest"],
     "pause": ["log1p((sent_at - sent_before) / 3600)"],
     "time_of_day": [f"cos({_CLOCK_ANGLE})", f"sin({_CLOCK_ANGLE})"],

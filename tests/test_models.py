@@ -112,6 +112,14 @@ def test_a_payment_is_unusual_only_for_a_sender_who_never_makes_such(spark, tmp_
     assert rows(leads) == [("large10", "time_of_day"), ("small20", "amount")]
 
 
+def test_transactions_that_auditors_found_unusual_mostly_score_higher(spark, samples):
+    source = str(samples / "sf0.1")
+    audits = read_table(spark, source, "tx_audits").dropna()
+    audited = learning.score_unusual_transactions(spark, source).join(audits, "txid").toPandas()
+    unusual, routine = (audited.score[audited.is_unusual == finding].to_numpy() for finding in (True, False))
+    assert np.mean(unusual[:, None] > routine) >= 0.7
+
+
 @pytest.mark.parametrize("tags_in_fit", ["false", "xxhash64(component) % 2 = 0"], ids=["prior", "fitted"])
 def test_suggested_merges_mostly_share_an_entity_that_was_withheld(spark, samples, tags_in_fit):
     source = str(samples / "sf0.1")
