@@ -11,7 +11,7 @@ from ledgerlace.operators.cases import listed_addresses
 from ledgerlace.operators.ledger import Ledger, with_spent_output
 from ledgerlace.operators.tags import current_tags
 from ledgerlace.plans.checkpoints import checkpoint, materialize
-from ledgerlace.plans.skew import skew_join, union_all, with_group_totals
+from ledgerlace.plans.skew import fan_out_join, skew_join, union_all, with_group_totals
 
 
 def trace_forward(ledger: Ledger, watchlist: DataFrame, max_steps: int = 4) -> DataFrame:
@@ -100,7 +100,7 @@ def _walk(first: DataFrame, links: DataFrame, max_steps: int) -> DataFrame:
     for step in range(2, max_steps + 1):
         if not frontier.count:
             break
-        following = frontier.rows.join(links, "txid").selectExpr("case_id", "next_txid AS txid")
+        following = fan_out_join(frontier.rows, links, "txid").selectExpr("case_id", "next_txid AS txid")
         unseen = following.distinct().join(visited, ["case_id", "txid"], "left_anti")
         frontier = checkpoint(unseen.selectExpr("case_id", "txid", f"{step}L AS step"))
         visited = visited.union(frontier.rows)
