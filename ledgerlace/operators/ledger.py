@@ -8,17 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlace.plans.checkpoints import materialize
-from ledgerlace.plans.skew import skew_join, union_all
+from ledgerlace.plans.skew import hot_key_hashes, skew_join, union_all
 
 RESOLVED_VIEW = "join_result"
 OUTPOINT = ["prev_txid", "prev_n"]
 
-# An outpoint is hot if about this many rows name it, which shows as that many rows of a sample.
-HOT_OUTPOINT_ROWS = 200_000
-HOT_SAMPLE_ROWS = 20
-# Any outpoint beyond the hottest thousand has less than a thousandth of the rows.
-MAX_HOT_OUTPOINTS = 1_000
-
 # Up to this many inputs are broadcast, as one 8-byte hash each.
 MAX_BROADCAST_INPUTS = 1_000_000
 
@@ -83,11 +77,7 @@ class Ledger:
 
     @cached_property
     def _hot_outpoints(self) -> list[int]:
-        """Hashes of the outpoints that a sample shows on very many rows. They only steer the plan."""
-        named = self.stored_inputs.select(*OUTPOINT).union(self._stored_coins()).dropna()
-        sampled = named.sample(HOT_SAMPLE_ROWS / HOT_OUTPOINT_ROWS, seed=0)
-        counts = sampled.groupBy(F.xxhash64(*OUTPOINT)).count().where(f"count >= {HOT_SAMPLE_ROWS}")
-        return [hashed for hashed, _ in counts.orderBy(F.desc("count")).take(MAX_HOT_OUTPOINTS)]
+        return hot_key_hashes(self.stored_inputs.select(*OUTPOINT).union(self._stored_coins()).dropna())
 
 
 def with_spent_output(inputs: DataFrame, coins: DataFrame, how: str = "inner") -> DataFrame:

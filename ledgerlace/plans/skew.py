@@ -11,6 +11,14 @@ from ledgerlace.plans.checkpoints import materialize
 
 ROWS_PER_SHARD = 256
 
+# Roughly what a row takes in a shuffle, and how many times its size in Parquet that can be.
+SHUFFLED_ROW_BYTES = 256
+SHUFFLE_EXPANSION = 16
+# A hot key shows in a sample as at least this many rows.
+HOT_SAMPLE_ROWS = 20
+# Any key beyond the hottest thousand has less than a thousandth of the rows.
+MAX_HOT_KEYS = 1_000
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -30,6 +38,23 @@ def skew_join(
     return joined.drop("_spread")
 
 
+def hot_key_hashes(keys: DataFrame) -> list[int]:
+    """The ``xxhash64`` of the rows of ``keys`` that repeat often enough to skew a partition.
+
+    Skew is meant as in adaptive execution's threshold, and is judged from a sample. A table too small
+    to reach that threshold is not read. The answer is an estimate, fit only for choosing a plan.
+    """
+    spark = keys.sparkSession
+    setting = spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    threshold = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
+    stored_bytes = keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if stored_bytes * SHUFFLE_EXPANSION < threshold:
+        return []
+    sampled = keys.sample(min(1.0, HOT_SAMPLE_ROWS * SHUFFLED_ROW_BYTES / max(threshold, 1)), seed=0)
+    counts = sampled.groupBy(F.xxhash64(*keys.columns)).count().where(f"count >= {HOT_SAMPLE_ROWS}")
+    return [hashed for hashed, _ in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """An inner equi-join for keys that can have many rows on both sides.
 

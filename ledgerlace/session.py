@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark would otherwise start one task per file just to look up the files of a stream's batch.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Iterative jobs plan the same steps again and again; by default only 100 stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the cost of building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -47,7 +47,8 @@ def test_two_purchases_from_ledger_to_lookup_and_histogram(spark, tmp_path):
         clusters = clustering.cluster_addresses(spark, source, target, str(progress))
         histogram = explorer.cluster_size_histogram(spark, target, target, table="clusters")
     assert rows(clusters) == [(address, "A") for address in "ABCDE"]
-    assert list(progress.rglob("*.parquet"))
+    (scratch,) = progress.iterdir()
+    assert not list(scratch.iterdir())
 
     found = explorer.cluster_lookup(spark, target, "E", table="clusters")
     assert rows(found) == [(address, "A", number, 5) for number, address in enumerate("ABCDE", 1)]

@@ -85,8 +85,7 @@ def test_the_ledger_is_shuffled_once_to_resolve_its_inputs(spark, sample):
         assert physical_plan(read_ledger(spark, sample).spends()).count("Exchange") == 2
 
 
-def test_a_hot_outpoint_is_split_and_its_copies_do_not_multiply_its_claims(skewed, monkeypatch):
-    monkeypatch.setattr("ledgerlace.operators.ledger.HOT_OUTPOINT_ROWS", 1_000)
+def test_a_hot_outpoint_is_split_and_its_copies_do_not_multiply_its_claims(skewed):
     inputs = skewed.selectExpr("sha2(string(id), 256) txid", "0L vin_index", "'f' prev_txid", "key prev_n")
     outputs = skewed.selectExpr("'f' AS txid", "key AS n", "'A' AS address")
     resolved = Ledger(inputs.union(inputs), outputs).resolved([], ["address"])
