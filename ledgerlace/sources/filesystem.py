@@ -70,14 +70,17 @@ class SharedPath:
         stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         beside = SharedPath(self.spark, parent)
         unfinished = beside / f"{name}.unfinished-{stamp}"
+        replaced = beside / REPLACED_FOLDER / f"{name}-{stamp}"
         try:
             yield unfinished.path
+            if self.exists():
+                self._move_to(replaced)
+            unfinished._move_to(self)
         except BaseException:
+            if replaced.exists() and not self.exists():
+                replaced._move_to(self)
             unfinished.remove()
             raise
-        if self.exists():
-            self._move_to(beside / REPLACED_FOLDER / f"{name}-{stamp}")
-        unfinished._move_to(self)
 
     def absolute_uri(self) -> str:
         """This path as an absolute URI that Arrow's file systems accept, also inside tasks."""
