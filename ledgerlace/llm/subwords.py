@@ -4,7 +4,7 @@ A word is the bag of its n-grams, so one that training never saw, such as a miss
 the vectors of the n-grams that it shares with known words.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -42,10 +42,10 @@ class Bags:
         starts = np.cumsum(self._sizes) - self._sizes
         return self._share * self._sum_by_text(np.add.reduceat(by_bucket[self._buckets], starts))
 
-    def spread(self, by_text: np.ndarray, power: int = 1) -> np.ndarray:
-        """For each bucket, the sum over its occurrences of their text's number times its share."""
+    def spread(self, by_text: np.ndarray, by_bucket: np.ndarray, power: int = 1) -> None:
+        """Add to ``by_bucket``, for each occurrence, its text's number times a power of its share."""
         by_word = np.bincount(self._words, (by_text * self._share**power)[self._rows], len(self._sizes))
-        return np.bincount(self._buckets, np.repeat(by_word, self._sizes), N_BUCKETS)
+        np.add.at(by_bucket, self._buckets, np.repeat(by_word.astype(by_bucket.dtype), self._sizes))
 
     def shares(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(text, column, share of the text's n-grams)`` for the buckets whose column is not -1."""
@@ -55,8 +55,8 @@ class Bags:
         counts = per_word[self._words]
         first = (np.cumsum(per_word) - per_word)[self._words] - (np.cumsum(counts) - counts)
         places = np.repeat(first, counts) + np.arange(counts.sum())
-        cells = np.repeat(self._rows.astype(np.int64) * N_BUCKETS, counts) + columns[self._buckets[found]][places]
-        cells, repeats = np.unique(cells, return_counts=True)
+        row_starts = np.repeat(self._rows.astype(np.int64) * N_BUCKETS, counts)
+        cells, repeats = np.unique(row_starts + columns[self._buckets[found]][places], return_counts=True)
         rows, used = np.divmod(cells, N_BUCKETS)
         return rows, used, repeats * self._share[rows]
 
@@ -78,9 +78,9 @@ def _gram_buckets(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
             inside = owner[:n_starts] == owner[length - 2 :][:n_starts]
             column = buckets[:, length - SHORTEST_GRAM]
             np.copyto(column, hashes >> 64 - BUCKET_BITS, "unsafe", inside)
-    exists = buckets >= 0
-    sizes = np.bincount(owner[:n_starts], exists.sum(axis=1), len(words)).astype(np.int32)
-    return buckets[exists], sizes
+    spans = pc.utf8_length(words.view(pa.string())).to_numpy() + 2
+    sizes = sum(np.maximum(0, spans - length + 1) for length in range(SHORTEST_GRAM, LONGEST_GRAM + 1))
+    return buckets[buckets >= 0], sizes
 
 
 class SubwordModel(NamedTuple):
@@ -134,12 +134,11 @@ def fit_subword_model(texts: pa.BinaryArray, labels: np.ndarray, training: Train
     training = training._replace(penalty=training.penalty * np.sqrt(len(labels)))
     # Vectors are measured in units of their n-gram's spread, so rare and common ones learn alike.
     # One occurrence is added to each, which makes it costly to memorise a long text by its own words.
-    variance = sum(bag.spread(np.ones(bag.n_texts), power=2) for bag in bags)
-    scale = np.sqrt(variance + SINGLE_SHARE**2).astype(np.float32)
+    scale = np.sqrt(_spread(bags, (np.ones(bag.n_texts) for bag in bags), power=2) + SINGLE_SHARE**2)
     for _ in range(training.passes):
         margins = model.bucket_margins()
         errors = (model.probabilities(bag, margins) - labels[part] for bag, part in zip(bags, parts))
-        pull = np.abs(sum(map(Bags.spread, bags, errors))) / scale
+        pull = np.abs(_spread(bags, errors)) / scale
         pull[model.buckets] = 0
         steepest = np.flatnonzero(pull > training.penalty)
         admitted = steepest[np.argsort(-pull[steepest], kind="stable")[: training.new_buckets]]
@@ -151,6 +150,13 @@ def fit_subword_model(texts: pa.BinaryArray, labels: np.ndarray, training: Train
     return model
 
 
+def _spread(bags: Sequence[Bags], by_text: Iterable[np.ndarray], power: int = 1) -> np.ndarray:
+    totals = np.zeros(N_BUCKETS, np.float32)
+    for bag, numbers in zip(bags, by_text):
+        bag.spread(numbers, totals, power)
+    return totals
+
+
 def _shares(
     bags: Sequence[Bags], parts: Sequence[slice], buckets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,18 +1,22 @@
 """Scoring documents for toxicity with a subword model that is learned from labels."""
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlace.llm.batches import map_slices, utf8
 from ledgerlace.llm.rows import id_fold, majority_labels, with_fields
 from ledgerlace.llm.subwords import Bags, SubwordModel, Training, fit_subword_model
-from ledgerlace.plans.checkpoints import checkpoint_scope, materialize
+from ledgerlace.plans.checkpoints import checkpoint, checkpoint_scope, materialize
+from ledgerlace.plans.skew import union_all
 
 THRESHOLD = 0.5
 
+_CLASSES = ("NOT label", "label")
+
 
 def is_held_out() -> Column:
     """Whether a document is in the fifth whose labels are kept back for measuring the model."""
@@ -33,15 +37,15 @@ def fit_toxicity(
     Null labels and ids are ignored, repeated labels vote, and a tie is no label. Without examples
     of both classes, every text gets the score of the class that there is, or else a harmless one.
     """
-    draw = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     labelled = majority_labels(labels, "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = labelled.withColumn("rank", F.row_number().over(draw)).where(f"rank <= {max_examples // 2}")
-    texts = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(drawn), "doc_id")
     with checkpoint_scope():
-        examples = materialize(texts.groupBy("label", "text").agg(F.min("rank").alias("rank")))
-        so_far = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy("rank", "text"))
-        sample = examples.withColumn("so_far", so_far).where(f"so_far <= {max_bytes // 2}").toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("rank", "ascending"), ("text", "ascending")])
+        drawn = materialize(_draw(labelled, max_examples // 2))
+        texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+        distinct = texts.select("label", utf8("text").alias("text")).distinct()
+        examples = materialize(distinct.withColumn("ticket", F.xxhash64("text")))
+        classes = map(examples.where, _CLASSES)
+        shares = [_within(one_class, max_examples // 2, max_bytes // 2) for one_class in classes]
+        sample = union_all(shares).toArrow().sort_by([("label", "ascending"), ("ticket", "ascending")])
     return fit_subword_model(sample["text"].combine_chunks(), sample["label"].to_numpy(), training)
 
 
@@ -60,6 +64,28 @@ def drop_toxic(docs: DataFrame, model: SubwordModel) -> DataFrame:
     return docs.where(_score(model) < THRESHOLD)
 
 
+def _draw(labelled: DataFrame, per_class: int) -> DataFrame:
+    """The ``per_class`` documents of each class whose ids have the lowest hashes."""
+    saved = checkpoint(labelled, *(F.count_if(F.expr(is_class)).alias(is_class) for is_class in _CLASSES))
+    ticket = F.xxhash64("doc_id") / 2.0**64 + 0.5
+
+    def lowest(is_class: str) -> DataFrame:
+        # Tickets are uniform, so about twice as many as needed lie below this, however many there are.
+        likely = ticket <= 2 * per_class / max(1, saved.measured[is_class])
+        return saved.rows.where(is_class).where(likely).orderBy(ticket, "doc_id").limit(per_class)
+
+    return union_all(map(lowest, _CLASSES))
+
+
+def _within(examples: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """The examples with the lowest tickets that fit both bounds. One too long by itself is skipped."""
+    fitting = examples.where(F.length("text") <= max_bytes)
+    sizes = fitting.select("ticket", F.length("text")).orderBy("ticket").take(max_rows)
+    totals = accumulate(size for _, size in sizes)
+    last = max((ticket for (ticket, _), total in zip(sizes, totals) if total <= max_bytes), default=None)
+    return fitting.where(F.col("ticket") <= F.lit(last).cast("long"))
+
+
 def _score(model: SubwordModel) -> Column:
     def score(parts: Iterator[pa.BinaryArray]) -> Iterator[pa.Array]:
         margins = model.bucket_margins()

@@ -78,7 +78,8 @@ def test_the_three_views_of_a_bag_agree():
     by_bucket, by_text = draw.normal(size=N_BUCKETS), draw.normal(size=bags.n_texts)
     texts, buckets, shares = bags.shares(np.arange(N_BUCKETS))
     assert bags.average(by_bucket) == pytest.approx(np.bincount(texts, shares * by_bucket[buckets]))
-    assert bags.average(by_bucket) @ by_text == pytest.approx(bags.spread(by_text) @ by_bucket)
+    bags.spread(by_text, spread := np.zeros(N_BUCKETS))
+    assert bags.average(by_bucket) @ by_text == pytest.approx(spread @ by_bucket)
 
 
 def test_held_out_labels_are_predicted_without_being_read(spark, sample, tmp_path):
