@@ -2,70 +2,89 @@
 
 One filter has the bits that any hash has set, and the other those that a second hash set again. A
 repeated hash sets all its bits twice, so the second filter never misses one. Filters of different
-tasks merge by the same rule. All bits of a hash lie in one 64-bit word.
+tasks merge by the same rule. A hash has one bit in each quarter of a single 64-bit word.
+
+The filters grow with the data, but no machine holds them whole: a task keeps just the words that it
+has used, and they are merged segment by segment. Only the twice-seen filter is sent back to all
+tasks, folded onto itself down to the size that the repeats call for.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS_PER_HASH = 4
-# At this load, about one in two hundred single hashes is wrongly suspected.
-HASHES_PER_WORD = 4
-WORDS_PER_SEGMENT = 4096
+from ledgerlace.plans.checkpoints import checkpoint
+
+HASHES_PER_WORD = 2
 MAX_FILTER_BYTES = 64 * 1024**2
+# Segments are many enough to spread over all tasks, and small enough for any task to hold.
+MIN_SEGMENTS = 4_096
+MAX_SEGMENT_WORDS = 1 << 20
 
+_QUARTER_SHIFTS = (0, 16, 32, 48)
 _SEGMENTS = "segment long, words array<long>, once array<long>, twice array<long>"
 
 
 def suspected_repeats(
     rows: DataFrame, hashed: Column, n_rows: int, max_filter_bytes: int = MAX_FILTER_BYTES
 ) -> DataFrame:
-    """All of the ``n_rows`` whose 64-bit hash occurs twice or more, and a few others.
+    """All of the ``n_rows`` whose 64-bit hash occurs twice or more, and a few in a thousand others.
 
-    ``rows`` is read twice. Each filter takes two bytes per row, up to ``max_filter_bytes``; beyond
-    that, more single rows are suspected, but still no repeated one is missed.
+    ``rows`` is read twice. What is broadcast takes about four bytes per distinct repeated hash, up to
+    ``max_filter_bytes``; beyond that, more single rows are suspected, but no repeated one is missed.
     """
-    n_words = max(1, min(n_rows // HASHES_PER_WORD, max_filter_bytes // 8))
+    n_words = n_rows // HASHES_PER_WORD + 1
     own = rows.select(hashed.alias("hash")).mapInArrow(partial(_fill, n_words=n_words), _SEGMENTS)
-    merged = own.repartition("segment").mapInArrow(partial(_merge, n_words=n_words), _SEGMENTS)
-    twice = np.zeros(n_words, np.int64)
-    for batch in merged.select("words", "twice").toArrow().to_batches():
-        twice[_flat(batch, "words")] = _flat(batch, "twice")
-    shared = rows.sparkSession.sparkContext.broadcast(twice)
+    twice = checkpoint(own.repartition("segment").mapInArrow(_seen_twice, "word long, bits long"))
+
+    folded = np.zeros(min(twice.count // HASHES_PER_WORD + 1, max_filter_bytes // 8), np.int64)
+    words, bits = twice.rows.groupBy(F.col("word") % len(folded)).agg(F.bit_or("bits")).toArrow().columns
+    folded[words.to_numpy()] = bits.to_numpy()
+    twice.release()
+    shared = rows.sparkSession.sparkContext.broadcast(folded)
 
     def is_suspected(hashes: pa.Array) -> pa.Array:
-        words, bits = _places(hashes.to_numpy(), n_words)
-        return pa.array(shared.value[words] & bits == bits)
+        sought = _Filters.of(hashes.to_numpy(), n_words)
+        return pa.array(shared.value[sought.words % len(shared.value)] & sought.once == sought.once)
 
     return rows.where(F.arrow_udf(is_suspected, "boolean")(hashed))
 
 
-class _Filters:
-    """The once-seen and the twice-seen filter of one task."""
+class _Filters(NamedTuple):
+    """Some ``words`` of the two filters, with their bits seen ``once`` and ``twice``."""
 
-    def __init__(self, n_words: int):
-        self._once = np.zeros(n_words, np.int64)
-        self._twice = np.zeros(n_words, np.int64)
+    words: np.ndarray
+    once: np.ndarray
+    twice: np.ndarray
 
-    def add(self, words: np.ndarray, once: np.ndarray, twice: np.ndarray) -> None:
-        """Add bits seen ``once`` and ``twice`` to ``words``, which may repeat."""
-        order = np.argsort(words)
-        words, once, twice = words[order], once[order], twice[order]
-        np.bitwise_or.at(self._twice, words, twice | once & (self._once[words] | _set_earlier(words, once)))
-        np.bitwise_or.at(self._once, words, once)
+    @classmethod
+    def of(cls, hashes: np.ndarray, n_words: int) -> "_Filters":
+        """An entry for each hash. Four of its bits pick a place in each quarter, and the rest the word."""
+        bits = sum(1 << shift + (hashes >> shift // 4 & 15) for shift in _QUARTER_SHIFTS)
+        return cls((hashes >> 16) % n_words, bits, np.zeros_like(bits))
 
-    def segments(self) -> Iterator[pa.RecordBatch]:
-        """The words in use, with one row for each segment of the filters."""
-        for start in range(0, len(self._once), WORDS_PER_SEGMENT):
-            words = start + np.flatnonzero(self._once[start : start + WORDS_PER_SEGMENT])
-            if len(words):
-                row = start // WORDS_PER_SEGMENT, words, self._once[words], self._twice[words]
-                yield pa.record_batch([[value] for value in row], ["segment", "words", "once", "twice"])
+    @classmethod
+    def merged(cls, parts: Iterable["_Filters"]) -> "_Filters":
+        """One entry per word. Parts wait only until they outnumber what is already merged."""
+        waiting = [cls(*np.zeros((3, 0), np.int64))]
+        for part in parts:
+            waiting.append(part)
+            if sum(len(some.words) for some in waiting) > 2 * len(waiting[0].words):
+                waiting = [cls._combined(waiting)]
+        return cls._combined(waiting)
+
+    @classmethod
+    def _combined(cls, parts: list["_Filters"]) -> "_Filters":
+        entries = np.concatenate(parts, axis=1)
+        words, once, twice = entries[:, np.argsort(entries[0])]
+        starts = np.flatnonzero(np.diff(words, prepend=-1))
+        twice |= once & _set_earlier(words, once)
+        return cls(words[starts], np.bitwise_or.reduceat(once, starts), np.bitwise_or.reduceat(twice, starts))
 
 
 def _set_earlier(words: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -79,30 +98,18 @@ def _set_earlier(words: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return earlier
 
 
-def _places(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word of each hash and its bits there: six bits of the hash pick each, and the rest the word."""
-    bits = np.zeros(len(hashes), np.int64)
-    for number in range(BITS_PER_HASH):
-        bits |= 1 << (hashes >> 6 * number & 63)
-    return (hashes >> 6 * BITS_PER_HASH) % n_words, bits
-
-
 def _fill(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
-    filters = _Filters(n_words)
-    for batch in batches:
-        words, bits = _places(batch["hash"].to_numpy(), n_words)
-        filters.add(words, bits, np.zeros_like(bits))
-    yield from filters.segments()
-
-
-def _merge(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
-    filters = _Filters(n_words)
-    for batch in batches:
-        for start in range(0, batch.num_rows, 64):
-            some = batch.slice(start, 64)
-            filters.add(_flat(some, "words"), _flat(some, "once"), _flat(some, "twice"))
-    yield from filters.segments()
-
-
-def _flat(segments: pa.RecordBatch, name: str) -> np.ndarray:
-    return segments[name].flatten().to_numpy()
+    """One task's filters, with a row for each segment of them that it has used."""
+    filters = _Filters.merged(_Filters.of(batch["hash"].to_numpy(), n_words) for batch in batches)
+    segment_words = min(n_words // MIN_SEGMENTS + 1, MAX_SEGMENT_WORDS)
+    segments, starts = np.unique(filters.words // segment_words, return_index=True)
+    lists = [pa.ListArray.from_arrays(np.append(starts, len(values)), values) for values in filters]
+    yield pa.record_batch([segments, *lists], ["segment", *_Filters._fields])
+
+
+def _seen_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The merged words of the twice-seen filter, without those that no hash can match."""
+    parts = (_Filters(*(batch[name].flatten().to_numpy() for name in _Filters._fields)) for batch in batches)
+    words, _, twice = _Filters.merged(parts)
+    can_match = np.all([twice >> shift & 0xFFFF for shift in _QUARTER_SHIFTS], axis=0)
+    yield pa.record_batch([words[can_match], twice[can_match]], ["word", "bits"])
