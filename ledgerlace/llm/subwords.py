@@ -17,8 +17,8 @@ from ledgerlace.llm.words import split_words
 SHORTEST_GRAM, LONGEST_GRAM = 3, 6
 BUCKET_BITS = 22
 N_BUCKETS = 1 << BUCKET_BITS
-# The share that a single n-gram has of a paragraph's.
-SINGLE_SHARE = 0.001
+# A shorter text is padded with zero vectors to this many n-grams, so that no single one decides it.
+MIN_GRAMS = 1_000
 
 # The golden ratio in 64 bits, the usual multiplier for hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -35,10 +35,10 @@ class Bags:
         self.n_texts = len(texts)
         self._rows, self._words = words.rows.astype(np.int32), words.numbers
         self._buckets, self._sizes = _gram_buckets(words.distinct)
-        self._share = 1 / np.maximum(1, self._sum_by_text(self._sizes))
+        self._share = 1 / np.maximum(MIN_GRAMS, self._sum_by_text(self._sizes))
 
     def average(self, by_bucket: np.ndarray) -> np.ndarray:
-        """The mean over each text's n-grams of a number per bucket; 0 for a text without any."""
+        """The mean of a number per bucket over each text's n-grams and padding."""
         starts = np.cumsum(self._sizes) - self._sizes
         return self._share * self._sum_by_text(np.add.reduceat(by_bucket[self._buckets], starts))
 
@@ -110,11 +110,15 @@ class Training(NamedTuple):
     takes ``steps`` of Adam on the admitted vectors and the softmax layer together. The penalty is
     multiplied by the root of the number of texts. Its ``ridge`` part spreads a word's weight over all
     its n-grams.
+
+    A misspelled word keeps only some of its known n-grams. To prepare for that, every step weakens
+    each text's average by a random share of up to ``fading``.
     """
 
     dimensions: int = 8
     penalty: float = 0.0015
     ridge: float = 0.01
+    fading: float = 0.6
     passes: int = 5
     new_buckets: int = 500
     steps: int = 150
@@ -134,7 +138,7 @@ def fit_subword_model(texts: pa.BinaryArray, labels: np.ndarray, training: Train
     training = training._replace(penalty=training.penalty * np.sqrt(len(labels)))
     # Vectors are measured in units of their n-gram's spread, so rare and common ones learn alike.
     # One occurrence is added to each, which makes it costly to memorise a long text by its own words.
-    scale = np.sqrt(_spread(bags, (np.ones(bag.n_texts) for bag in bags), power=2) + SINGLE_SHARE**2)
+    scale = np.sqrt(_spread(bags, (np.ones(bag.n_texts) for bag in bags), power=2) + MIN_GRAMS**-2)
     for _ in range(training.passes):
         margins = model.bucket_margins()
         errors = (model.probabilities(bag, margins) - labels[part] for bag, part in zip(bags, parts))
@@ -180,11 +184,13 @@ def _descend(
     shares = shares / scale[columns]
     vectors, weights, bias = model.embeddings * scale[:, None], model.weights.copy(), model.bias.copy()
     optimizers = _Adam(vectors, 1.0), _Adam(weights, 0.02), _Adam(bias, 0.2)
+    draw = np.random.default_rng(0)
     for step in range(training.steps):
         contrast = weights[:, 1] - weights[:, 0]
         margins = np.bincount(rows, shares * (vectors @ contrast)[columns], len(labels))
-        errors = _logistic(margins + bias[1] - bias[0]) - labels
-        pull = np.bincount(columns, shares * errors[rows], len(vectors))
+        strength = 1 - training.fading * draw.random(len(labels))
+        errors = _logistic(strength * margins + bias[1] - bias[0]) - labels
+        pull = np.bincount(columns, shares * (strength * errors)[rows], len(vectors))
         lengths = np.sqrt((vectors**2).sum(axis=1, keepdims=True) + 0.01)
         gradients = (
             np.outer(pull, contrast) + training.penalty * (vectors / lengths + training.ridge * vectors),
