@@ -21,10 +21,11 @@ def new_blocks(
 
     Bad files are added to the table ``quarantine``, or raise if ``strict``. The verdicts are added to
     ``<table>_files`` once the block has ended well, so a run that fails takes the same files again.
+    They count only as long as ``table`` is there.
     ``log`` is the log of uploads from which the folder was landed, if it was.
     """
     verdicts = f"{table}_files"
-    judged = store.read(verdicts) if store.exists(verdicts) else None
+    judged = store.read(verdicts) if store.exists(verdicts) and store.exists(table) else None
     files = block_files.read_deliveries(store.spark, folder, skipped=judged)
     if log is None:
         files = files.unionByName(_not_among(block_files.empty_deliveries(store.spark, folder), judged))

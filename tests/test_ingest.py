@@ -101,6 +101,9 @@ def test_reruns_add_only_new_blocks_and_bad_files_are_set_aside(spark, tmp_path)
     table = ingest.ingest_block_folder(spark, str(folder), target)
     assert rows(table.select("height", "txid")) == [(1, "a"), (1, "a"), (2, "b")]
 
+    Path(target, "flat_txs.parquet").rename(Path(target, "archived.parquet"))
+    assert ingest.ingest_block_folder(spark, str(folder), target).count() == 3
+
 
 def test_any_logged_file_name_lands_inside_the_folder_and_is_read_back(spark, tmp_path):
     names = ["../../x.json", "block1.json.gz", "_hidden", "", "x" * 300]
