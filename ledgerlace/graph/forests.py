@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlace.plans.checkpoints import checkpoint, materialize
+from ledgerlace.plans.skew import union_all
 
 # Three joins against one shuffled table reach as far as two doublings, with one checkpoint less.
 JUMPS_PER_PASS = 3
@@ -25,17 +26,17 @@ def find_roots(links: DataFrame) -> DataFrame:
     )
     # Each pass writes only the ids that were still open; the others stay in the table that closed them.
     state = checkpoint(start, n_open)
-    closed = state.rows.where("NOT open")
+    closed: list[DataFrame] = []
     while 0 < state.measured["n_open"] < state.count:
+        above = union_all([*closed, state.rows]).toDF("root", "next_root", "next_depth", "next_open")
         moving = state.rows.where("open")
-        above = closed.union(moving).toDF("root", "next_root", "next_depth", "next_open")
         for _ in range(JUMPS_PER_PASS):
             moving = moving.join(above, "root").selectExpr(
                 "id", "next_root AS root", "depth + next_depth AS depth", "next_open AS open"
             )
+        closed.append(state.rows.where("NOT open"))
         state = checkpoint(moving, n_open)
-        closed = closed.union(state.rows.where("NOT open"))
-    return closed.drop("open")
+    return union_all([*closed, state.rows.where("NOT open")]).drop("open")
 
 
 class Forest:
