@@ -1,4 +1,7 @@
-"""Streams that are checked against the fixed table of stored clusters."""
+"""Streams that are checked against the fixed table of stored clusters.
+
+A run lays that table out by address once, and each batch reads only the buckets of its own addresses.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +9,7 @@ from pyspark.sql.types import DateType
 
 from ledgerlace.functions.dates import first_second_from
 from ledgerlace.operators.explorer import members, served_components
+from ledgerlace.plans.buckets import in_buckets, in_buckets_of
 from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.plans.skew import skew_join, union_all
 from ledgerlace.schemas import BOOLEAN, LONG, TEXT, record
@@ -26,14 +30,17 @@ def raise_alerts(
     """
     since = F.min(first_second_from(F.col("added_at"))).alias("since")
     entries = watchlist.where("address IS NOT NULL")
-    listed = entries.groupBy("case_id", "address").agg(since)
+    all_listed = materialize(in_buckets(entries.groupBy("case_id", "address").agg(since), ["address"]))
     placed = skew_join(entries, served_components(clusters).toDF("address", "component"), "address")
     watched = materialize(placed.groupBy("case_id", "component").agg(since))
     in_watched = skew_join(members(clusters), watched.select("component").distinct(), "component")
-    covered = materialize(in_watched.withColumnRenamed("id", "address"))
-    of_interest = covered.select("address").union(entries.select("address")).distinct()
+    all_covered = materialize(in_buckets(in_watched.withColumnRenamed("id", "address"), ["address"]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        is_touched = in_buckets_of(batch.select("address"))
+        listed = all_listed.where(is_touched).select("address", "case_id", "since")
+        covered = all_covered.where(is_touched).select("address", "component")
+        of_interest = union_all([listed, covered]).select("address").distinct()
         payments = materialize(skew_join(batch, of_interest, "address", "left_semi").distinct())
         to_listed = skew_join(payments, listed, "address")
         to_cluster = skew_join(skew_join(payments, covered, "address"), watched, "component")
@@ -61,13 +68,15 @@ def follow_lookup_demand(runner: Runner, requests: DataFrame, clusters: DataFram
     counted = store.keyed_table("counted_requests", record(request_id=LONG), ["request_id"], ["request_id"])
     sighting = record(day=DateType(), id=TEXT)
     sighted = store.keyed_table("asked_addresses", sighting, sighting.names, lookup=sighting.names)
+    by_address = materialize(in_buckets(clusters.select("id", "component").dropna(), ["id"]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = materialize(counted.unseen(batch, before=batch_id))
         first_seen = materialize(sighted.unseen(fresh.select("day", "id"), before=batch_id))
         asked = fresh.groupBy("day", "id").agg(F.count("*").alias("n_requests"))
         asked = asked.join(first_seen.selectExpr("*", "1L AS n_addresses"), ["day", "id"], "left").fillna(0)
-        stored = skew_join(clusters, fresh.select("id").distinct(), "id", "left_semi")
+        touched = by_address.where(in_buckets_of(fresh.select("id")))
+        stored = skew_join(touched, fresh.select("id").distinct(), "id", "left_semi")
         increments = materialize(skew_join(asked, served_components(stored), "id", "left"))
         demand.commit(batch_id, demand.with_increments(increments, before=batch_id))
         sighted.commit(batch_id, first_seen)
