@@ -1,6 +1,7 @@
 """Lattice scores against listing all segmentations, and the model against held-out texts."""
 
 import math
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -10,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from ledgerlace.llm import jobs
 from ledgerlace.llm.lattice import Lattice, PieceTrie
@@ -43,6 +45,19 @@ def plain_base_scores(docs: list[tuple], is_held_out) -> list[tuple]:
     return in_order(row(*text) for text in texts)
 
 
+def unigram_model(probabilities: dict[str, float]) -> bytes:
+    """A SentencePiece model file with these made-up pieces, in the wire format of protocol buffers."""
+
+    def entry(piece: str, score: float, kind: int) -> bytes:
+        spelling = piece.encode()
+        fields = b"\x0a%c%b\x15%b\x18%c" % (len(spelling), spelling, struct.pack("<f", score), kind)
+        return b"\x0a%c%b" % (len(fields), fields)
+
+    normal, unknown = 1, 2
+    entries = (entry(piece, math.log(chance), normal) for piece, chance in probabilities.items())
+    return b"".join([entry("<unk>", 0, unknown), *entries])
+
+
 def assert_close(actual: list[tuple], expected: list[tuple]) -> None:
     assert [row[:-1] for row in actual] == [row[:-1] for row in expected]
     assert [row[-1] for row in actual] == pytest.approx([row[-1] for row in expected], rel=1e-9)
@@ -96,3 +111,19 @@ def test_sample_documents_are_likelier_after_fitting_also_if_held_out(spark, sam
     unfitted = score_likelihood(same_docs, Vocabulary.from_sentencepiece(read_piece_model()), F.lit(True), 0)
     before, after = (table.agg(F.sum("score")).first()[0] for table in (unfitted, held_out))
     assert before < 1.3 * after < 0
+
+
+def test_a_unigram_model_weighs_all_of_its_own_segmentations(spark):
+    least = 1e-12
+    chances = {"▁": 0.2, "a": 0.3, "b": 0.1, "▁a": 0.15, "ab": 0.15, "bab": 0.1, "z": least}
+    model = unigram_model(chances)
+    processor = SentencePieceProcessor(model_proto=model)
+
+    def marginal(text: str) -> float:
+        spellings = processor.nbest_encode_as_pieces(text, 512)
+        return math.log10(least * sum(math.prod(map(chances.get, pieces)) for pieces in spellings))
+
+    texts = list(enumerate(["a", "abab", "bab ab abba"]))
+    vocabulary = Vocabulary.from_sentencepiece(model)
+    scored = score_likelihood(documents(spark, texts), vocabulary, F.lit(False), em_steps=0)
+    assert dict(rows(scored.select("doc_id", "score"))) == pytest.approx({n: marginal(t) for n, t in texts})
