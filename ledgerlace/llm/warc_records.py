@@ -11,6 +11,9 @@ PLAIN_MAGIC = b"WARC/1."
 GZIP_MAGIC = b"\x1f\x8b\x08"
 BLANK_LINE = b"\r\n\r\n"
 MAX_HEADER_BYTES = 16 * 1024**2
+# Real headers have a few dozen lines. Without a bound, each of the magics in a payload of lines like
+# "a: WARC/1.1" would be read on to the payload's end.
+MAX_HEADER_LINES = 256
 
 _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _FIELD = re.compile(rb"([!#-'*+.0-9A-Z^-z|~-]+):(.*)\r\n")
@@ -67,15 +70,17 @@ def _read_header(file: BinaryIO) -> dict[str, str] | None:
     if file.read(len(_VERSION_LINES[0])) not in _VERSION_LINES:
         return None
     fields, name = {}, None
-    while (line := file.readline(MAX_HEADER_BYTES)) != b"\r\n":
+    for _ in range(MAX_HEADER_LINES):
+        if (line := file.readline(MAX_HEADER_BYTES)) == b"\r\n":
+            return fields if re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")) else None
         if field := _FIELD.fullmatch(line):
             name = field[1].decode().lower()
             fields[name] = field[2].strip().decode(errors="replace")
         elif name and line.startswith((b" ", b"\t")):
             fields[name] += " " + line.strip().decode(errors="replace")
         else:
-            return None
-    return fields if re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")) else None
+            break
+    return None
 
 
 def _inflate(file: BinaryIO) -> bytes | None:

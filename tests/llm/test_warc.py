@@ -1,6 +1,7 @@
 """Archives give their pages back. The forged and damaged records here are made up for the tests."""
 
 import gzip
+import io
 import random
 
 import duckdb
@@ -8,7 +9,7 @@ import pytest
 
 from ledgerlace.llm import jobs, statements
 from ledgerlace.llm.warc_reader import DamagedArchiveError, read_warc
-from ledgerlace.llm.warc_records import format_record
+from ledgerlace.llm.warc_records import format_record, record_end
 from ledgerlace.llm.warc_writer import write_warc
 from tests.llm.support import ODD_TEXTS, prose
 from tests.support import frame, in_order, rows
@@ -46,6 +47,13 @@ def test_records_inside_payloads_are_not_reached(spark, tmp_path, range_bytes):
     assert rows(read_warc(spark, str(tmp_path), range_bytes).drop("fields")) == expected
 
 
+def test_a_payload_of_header_lines_is_not_read_through_for_each_magic_in_it():
+    payload = b"a: WARC/1.1\r\n" * 100_000
+    file = io.BytesIO(payload)
+    assert record_end(file, payload.index(b"WARC"), len(payload), compressed=False) is None
+    assert file.tell() < len(payload) / 100
+
+
 @pytest.mark.parametrize("content, n_whole", [(FORGED * 3 + FORGED[:-9] + FORGED * 2, 3), (b"?" + FORGED, 0)])
 def test_a_broken_chain_is_reported(spark, tmp_path, content, n_whole):
     (tmp_path / "a.warc").write_bytes(content)
