@@ -6,7 +6,8 @@ bytes tallied, those that reach the guaranteed minimum are retained, and their b
 
 The list of a single byte would hold 1/256 of the corpus. So lists are intersected in advance: each
 is keyed by four positions at once, chosen so that any 8 - d positions include one such choice. No
-link is lost, and a list holds about one fingerprint in four billion.
+link is lost, and a list holds about one fingerprint in four billion. A crowd of near copies still
+makes long lists, which are split on further bits until the work per fingerprint is bounded.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -23,16 +24,19 @@ from ledgerlace.graph.arrays import smallest_connected
 from ledgerlace.graph.components import connect_members
 from ledgerlace.llm.batches import map_texts
 from ledgerlace.llm.rows import row_key
-from ledgerlace.plans.checkpoints import materialize
-from ledgerlace.plans.skew import first_per_group, skew_join, with_group_totals
+from ledgerlace.plans.checkpoints import checkpoint, materialize
+from ledgerlace.plans.skew import first_per_group, skew_join, union_all, with_group_totals
 
 HASH_SEED = 42
 FINGERPRINT_BYTES = 8
 KEY_BYTES = 4
 # Longer lists are cut into blocks of about this size, and a task holds two blocks at a time.
 BLOCK_SIZE = 1000
+# Every block of a list meets every other, so a list of more blocks than this is split instead.
+MAX_BLOCKS = 8
 SHINGLES_PER_VOTE = 50_000
 
+_LIST = ("mask", "bits")
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
@@ -84,24 +88,43 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``(fingerprint, component)`` for those of the distinct ``fingerprints`` that link to another."""
-    masks = F.array(*(F.lit(mask).cast("long") for mask in key_masks(max_distance)))
-    postings = fingerprints.select("fingerprint", F.posexplode(masks).alias("positions", "mask"))
-    postings = postings.selectExpr("fingerprint", "positions", "fingerprint & mask AS bytes")
-    sizes = postings.groupBy("positions", "bytes").count().where("count > 1")
-    blocks = skew_join(postings, sizes, ["positions", "bytes"]).selectExpr(
-        "positions",
-        "bytes",
+    blocks = index_fingerprints(fingerprints, max_distance, MAX_BLOCKS * block_size).selectExpr(
+        *_LIST,
         "fingerprint",
-        f"pmod(xxhash64(fingerprint), ceil(count / {block_size})) AS block",
-        f"explode(sequence(0, ceil(count / {block_size}) - 1)) AS partner",
+        f"pmod(xxhash64(fingerprint), ceil(length / {block_size})) AS block",
+        f"explode(sequence(0, ceil(length / {block_size}) - 1)) AS partner",
     )
-    tile = "positions", "bytes", F.least("block", "partner"), F.greatest("block", "partner")
+    tile = *_LIST, F.least("block", "partner"), F.greatest("block", "partner")
     tiles = blocks.groupBy(*tile).agg(F.collect_list("fingerprint").alias("members")).select("members")
     links = tiles.mapInArrow(partial(_link_tiles, max_distance=max_distance), "root long, member long")
     memberships = links.distinct().selectExpr("string(root) AS link", "string(member) AS id")
     return connect_members(memberships).selectExpr("bigint(id) AS fingerprint", "component")
 
 
+def index_fingerprints(fingerprints: DataFrame, max_distance: int, max_length: int) -> DataFrame:
+    """``(mask, bits, fingerprint, length)``: the lists of fingerprints that have ``bits`` under ``mask``.
+
+    Any two within ``max_distance`` share a list. A list holds from two fingerprints to ``max_length``,
+    or to 2^max_distance if that is more, since a shorter one may have too few bits to split on.
+    """
+    max_length = max(max_length, 2**max_distance)
+    masks = F.array(*(F.lit(mask).cast("long") for mask in key_masks(max_distance)))
+    entries = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
+    measures = F.count("*").alias("length"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
+    is_long = F.col("length") > max_length
+    finished = []
+    while True:
+        postings = entries.withColumn("bits", F.expr("fingerprint & mask"))
+        shared = postings.groupBy(*_LIST).agg(*measures).where("length > 1")
+        lists = checkpoint(shared, F.count_if(is_long).alias("n_long"))
+        finished.append(skew_join(postings, lists.rows.where(~is_long).drop("varying"), _LIST))
+        if not lists.measured["n_long"]:
+            return union_all(finished)
+        splits = lists.rows.where(is_long).select(*_LIST, _wider_masks(max_distance + 1).alias("wider"))
+        relisted = skew_join(postings, splits, _LIST).selectExpr("fingerprint", "explode(wider) AS mask")
+        entries = materialize(relisted.distinct())
+
+
 def key_masks(max_distance: int) -> list[int]:
     """Masks of byte positions, such that any ``max_distance`` changed bytes leave one untouched."""
     if not 0 <= max_distance < FINGERPRINT_BYTES:
@@ -118,6 +141,15 @@ def key_masks(max_distance: int) -> list[int]:
     return masks
 
 
+def _wider_masks(n_shares: int) -> Column:
+    """A list's ``mask`` with each share of its ``varying`` bits. Fewer changed bits leave one untouched."""
+    all_bits = "transform(sequence(0, 63), place -> shiftleft(1L, place))"
+    varying = f"filter({all_bits}, bit -> (varying & bit) <> 0)"
+    dealt = f"filter({varying}, (bit, number) -> number % {n_shares} = share)"
+    widened = f"aggregate({dealt}, mask, (so_far, bit) -> so_far | bit)"
+    return F.expr(f"transform(sequence(0, {n_shares - 1}), share -> {widened})")
+
+
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> DataFrame:
     """``(row_key, fingerprint, leader)`` for every row; the leader is its group's smallest key."""
     hashed = map_texts("text", partial(fingerprint, shingle_words=shingle_words), pa.int64())

@@ -1,6 +1,7 @@
 """SimHash groups against a comparison of all pairs."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,13 @@ import pytest
 from xxhash import xxh64
 
 from ledgerlace.llm import jobs
-from ledgerlace.llm.simhash import drop_near_duplicates, key_masks, link_fingerprints, near_duplicate_groups
+from ledgerlace.llm.simhash import (
+    drop_near_duplicates,
+    index_fingerprints,
+    key_masks,
+    link_fingerprints,
+    near_duplicate_groups,
+)
 from tests.llm.support import documents, lower_ascii, odd_documents, prose, stored, words_of
 from tests.support import flood_components, frame, in_order, rows
 
@@ -68,6 +75,20 @@ def test_every_link_is_found_however_lists_are_cut(spark, max_distance, block_si
     assert found == plain_components(set(values), max_distance)
 
 
+def test_a_crowd_is_split_into_short_lists_that_lose_no_pair(spark):
+    draw = random.Random(0)
+    unsteady = [*range(23), 63]
+    values = {sum(1 << bit for bit in unsteady if draw.random() < 0.2) for _ in range(600)}
+    signed = frame(spark, [(value - (value >> 63 << 64),) for value in values], "fingerprint long")
+    lists = defaultdict(list)
+    for mask, bits, value, length in rows(index_fingerprints(signed, max_distance=3, max_length=100)):
+        lists[mask, bits, length].append(value % 2**64)
+    assert all(2 <= len(members) == length <= 100 for (_, _, length), members in lists.items())
+    met = {pair for members in lists.values() for pair in combinations(sorted(members), 2)}
+    near = {(a, b) for a, b in combinations(sorted(values), 2) if (a ^ b).bit_count() <= 3}
+    assert near and near <= met
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     long, other = prose(1, 2_000), prose(2, 50)
     docs = [(5, long), *[(3, f"{long} more")] * 2, (None, long), (3, other), (8, None), (9, " ")]
