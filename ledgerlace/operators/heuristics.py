@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from ledgerlace.functions.dates import whole_days
 from ledgerlace.graph.forests import find_roots
+from ledgerlace.graph.unions import count_other_items
 from ledgerlace.operators.ledger import Ledger, addresses_spent_by, with_spent_output
 from ledgerlace.plans.checkpoints import materialize
-from ledgerlace.plans.skew import fan_out_join, skew_join, union_all, with_group_totals
+from ledgerlace.plans.skew import with_group_totals
 
 # The largest amount that nodes regard as too small to be worth spending.
 DUST_LIMIT_SAT = 546
@@ -100,37 +101,17 @@ def dust_exposure(
     sweeps = materialize(with_spent_output(claims, dust, "left_semi").distinct())
 
     swept = materialize(addresses_spent_by(ledger, sweeps.select("txid").distinct()))
-    targets = dust.select("prev_txid", "address").distinct()
-    exposed = _count_exposed(sweeps.select("prev_txid", "txid").distinct(), swept, targets)
+    exposed = count_other_items(
+        holdings=sweeps.selectExpr("prev_txid AS id", "txid AS set_id").distinct(),
+        contents=swept.selectExpr("txid AS set_id", "address AS item"),
+        own=dust.selectExpr("prev_txid AS id", "address AS item").distinct(),
+    ).toDF("prev_txid", "n_exposed")
     spent = sweeps.groupBy("prev_txid").agg(F.count_distinct("prev_n").alias("n_spent"))
     mailings = dust.groupBy("prev_txid").agg(F.max("n_targets").alias("n_targets"))
     counted = mailings.join(spent, "prev_txid", "left").join(exposed, "prev_txid", "left")
     return counted.withColumnRenamed("prev_txid", "txid").fillna(0)
 
 
-def _count_exposed(sweeps: DataFrame, swept: DataFrame, targets: DataFrame) -> DataFrame:
-    """``(prev_txid, n_exposed)``: the addresses of each mailing's ``sweeps`` that are not its ``targets``.
-
-    A sweep of m mailings with a addresses would make m * a rows. So a mailing's largest sweep only
-    gives its size, and just the targets and the addresses of its other sweeps are looked up in it.
-    """
-    sized = materialize(skew_join(sweeps, swept.groupBy("txid").agg(F.count("*").alias("size")), "txid"))
-    mains = sized.groupBy("prev_txid").agg(F.expr("max(struct(size, txid AS main)) AS largest"))
-    mains = materialize(mains.select("prev_txid", "largest.*"))
-    in_main, key = swept.toDF("main", "address"), ["main", "address"]
-
-    swept_targets = skew_join(skew_join(targets, mains, "prev_txid"), in_main, key, "left_semi")
-    others = skew_join(sized.drop("size"), mains, "prev_txid").where("txid <> main")
-    further = skew_join(fan_out_join(others, swept, "txid"), in_main, key, "left_anti")
-    further = further.select(*targets.columns).distinct().join(targets, targets.columns, "left_anti")
-    terms = [
-        mains.selectExpr("prev_txid", "size AS n"),
-        swept_targets.selectExpr("prev_txid", "-1L AS n"),
-        further.selectExpr("prev_txid", "1L AS n"),
-    ]
-    return union_all(terms).groupBy("prev_txid").agg(F.sum("n").alias("n_exposed"))
-
-
 def peel_chains(ledger: Ledger, min_length: int = 5) -> DataFrame:
     """The steps of chains in which one coin sheds a smaller payment again and again.
 
