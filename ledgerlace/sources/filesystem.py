@@ -61,11 +61,13 @@ class SharedPath:
         file_system.delete(path, True)
 
     @contextmanager
-    def replacement(self) -> Iterator[str]:
+    def replacement(self, part: str | None = None) -> Iterator[str]:
         """A path to write a folder to, which takes this one's place if the block ends well.
 
-        What was here before is kept in the folder ``replaced`` beside it.
+        With ``part``, it takes the place of just that subfolder. Unfinished files lie beside this
+        folder, never in it, and what was replaced is kept in the folder ``replaced`` beside it.
         """
+        target = self / part if part else self
         parent, name = posixpath.split(self.path.rstrip("/"))
         stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         beside = SharedPath(self.spark, parent)
@@ -73,12 +75,12 @@ class SharedPath:
         replaced = beside / REPLACED_FOLDER / f"{name}-{stamp}"
         try:
             yield unfinished.path
-            if self.exists():
-                self._move_to(replaced)
-            unfinished._move_to(self)
+            if target.exists():
+                target._move_to(replaced)
+            unfinished._move_to(target)
         except BaseException:
-            if replaced.exists() and not self.exists():
-                replaced._move_to(self)
+            if replaced.exists() and not target.exists():
+                replaced._move_to(target)
             unfinished.remove()
             raise
 

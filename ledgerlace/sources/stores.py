@@ -68,9 +68,12 @@ class FolderStore:
         return self.read(table, rows.schema)
 
     def write_batch(self, table: str, batch_id: int, rows: DataFrame) -> None:
-        """Add a stream's batch as the partition ``batch=<batch_id>``, which a replay replaces."""
-        writer = rows.write.mode("overwrite").options(**MARK_WHEN_COMPLETE)
-        writer.parquet((self._plain(table) / f"batch={batch_id}").path)
+        """Add a stream's batch as the partition ``batch=<batch_id>``, which a replay replaces.
+
+        The partition is swapped in whole, so a replay that fails leaves the earlier rows in place.
+        """
+        with self._plain(table).replacement(f"batch={batch_id}") as unfinished:
+            rows.write.options(**MARK_WHEN_COMPLETE).parquet(unfinished)
 
     def read_batches(self, table: str, schema: StructType) -> DataFrame:
         """The rows of all batches, each with its ``batch``."""

@@ -171,6 +171,20 @@ def test_a_failed_write_leaves_a_folder_table_as_it_was(spark, tmp_path):
     assert [rows(spark.read.parquet(folder)) for folder in store.superseded_folders()] == [[("A", 1)]]
 
 
+def test_a_failed_replay_leaves_its_batch_as_it_was(spark, tmp_path):
+    store, first = FolderStore(spark, str(tmp_path)), frame(spark, [("A", 1)], PAIRS)
+    for batch_id in (0, 1):
+        store.write_batch("log", batch_id, first)
+    with pytest.raises(Exception, match="lost"):
+        store.write_batch("log", 1, spark.range(9).selectExpr("if(id < 8, 'B', raise_error('lost')) AS id"))
+    assert store.batch_ids("log") == [0, 1]
+    assert rows(store.read_batches("log", first.schema)) == [("A", 1, 0), ("A", 1, 1)]
+
+    store.write_batch("log", 1, frame(spark, [("B", 2)], PAIRS))
+    assert rows(store.read_batches("log", first.schema)) == [("A", 1, 0), ("B", 2, 1)]
+    assert [rows(spark.read.parquet(folder)) for folder in store.superseded_folders()] == [[("A", 1)]]
+
+
 def test_a_table_is_either_replaced_or_upserted(spark, table, tmp_path):
     store, pairs = FolderStore(spark, str(tmp_path)), frame(spark, [("a", 1)], PAIRS)
     table.commit(0, pairs)
