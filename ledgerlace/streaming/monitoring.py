@@ -13,6 +13,8 @@ from ledgerlace.plans.buckets import in_buckets, in_buckets_of
 from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.plans.skew import skew_join, union_all
 from ledgerlace.schemas import BOOLEAN, LONG, TEXT, record
+from ledgerlace.sources.keyed_table import KeyedTable
+from ledgerlace.sources.stores import FolderStore
 from ledgerlace.streaming.runner import Runner
 
 ALERT = record(
@@ -27,6 +29,7 @@ def raise_alerts(
 
     An entry covers outputs from its ``added_at`` on. ``direct`` marks the listed address itself.
     Outputs find their cases through the component, so clusters are never expanded case by case.
+    A replayed batch leaves the alerts that it has already written as they are.
     """
     since = F.min(first_second_from(F.col("added_at"))).alias("since")
     entries = watchlist.where("address IS NOT NULL")
@@ -35,8 +38,11 @@ def raise_alerts(
     watched = materialize(placed.groupBy("case_id", "component").agg(since))
     in_watched = skew_join(members(clusters), watched.select("component").distinct(), "component")
     all_covered = materialize(in_buckets(in_watched.withColumnRenamed("id", "address"), ["address"]))
+    raised = _index_alerts(runner.target)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= raised.latest_version():
+            return
         is_touched = in_buckets_of(batch.select("address"))
         listed = all_listed.where(is_touched).select("address", "case_id", "since")
         covered = all_covered.where(is_touched).select("address", "component")
@@ -50,16 +56,26 @@ def raise_alerts(
             .groupBy("case_id", *payments.columns)
             .agg(F.expr("bool_or(component IS NULL) AS direct"))
         )
-        raised = runner.target.read_batches("alerts", ALERT).where(f"batch < {batch_id}")
-        repeats = skew_join(raised, payments, ["txid", "n"], "left_semi")
-        fresh = alerts.join(repeats, ["case_id", "txid", "n"], "left_anti")
+        fresh = materialize(alerts.join(raised.read(batch_id, keys=payments), raised.key, "left_anti"))
         runner.target.write_batch("alerts", batch_id, fresh)
+        raised.commit(batch_id, fresh)
 
     addressed = outputs.select("txid", "n", "address", "time", "value_sat").dropna()
     runner.for_each_batch("alerts", addressed, apply)
     return runner.target.read_batches("alerts", ALERT).drop("batch")
 
 
+def _index_alerts(store: FolderStore) -> KeyedTable:
+    """The keys of all written alerts, laid out by output so that a batch need not scan them all."""
+    key = record(case_id=LONG, txid=TEXT, n=LONG)
+    index = store.keyed_table("raised_alerts", key, key.names, lookup=["txid", "n"])
+    indexed = index.latest_version()
+    for batch_id in store.batch_ids("alerts"):
+        if batch_id > indexed:
+            index.commit(batch_id, store.read_batches("alerts", ALERT).where(f"batch = {batch_id}"))
+    return index
+
+
 def follow_lookup_demand(runner: Runner, requests: DataFrame, clusters: DataFrame) -> DataFrame:
     """Keep the daily numbers of requests and of distinct addresses asked for, by component."""
     daily = record(day=DateType(), component=LONG, n_requests=LONG, n_addresses=LONG)

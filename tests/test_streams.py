@@ -1,6 +1,7 @@
 """Streams give the batch result, however their rows are split, ordered, copied and replayed."""
 
 import re
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -76,6 +77,16 @@ def test_a_resolved_input_no_longer_waits(spark, tmp_path):
     assert rows(read_table(spark, target, "pending_inputs")) == [("g", 0, "s", 1, 5)]
 
 
+def test_alerts_that_the_index_lacks_are_not_raised_again(spark, tmp_path):
+    tables, feed, target = awkward_tables(seed=2), tmp_path / "feed", tmp_path / "out"
+    source = write_tables(feed, **tables)
+    raised = rows(streams.stream_watchlist_alerts(spark, source, str(target)))
+    without_index = shutil.copytree(target, tmp_path / "copy", ignore=shutil.ignore_patterns("*.commits"))
+    write_tables(feed, tx_outputs=tables["tx_outputs"])
+    assert raised and rows(streams.stream_watchlist_alerts(spark, source, str(without_index))) == raised
+    assert FolderStore(spark, str(without_index)).batch_ids("alerts") == [0, 1]
+
+
 def test_a_watched_folder_is_read_once_across_stops(spark, tmp_path):
     folder, target = tmp_path / "blocks", str(tmp_path / "out")
     folder.mkdir()
