@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerlace.functions.dates import utc_day
 from ledgerlace.functions.identifiers import MEMBER_SEPARATOR
+from ledgerlace.graph.unions import count_other_items
 from ledgerlace.operators.ledger import Ledger, with_spend_heights
 from ledgerlace.plans.checkpoints import materialize
-from ledgerlace.plans.skew import skew_join, with_running_total
+from ledgerlace.plans.skew import with_running_total
 
 
 def address_balances(ledger: Ledger) -> DataFrame:
@@ -107,8 +108,7 @@ def daily_activity(outputs: DataFrame) -> DataFrame:
 def multisig_members(outputs: DataFrame) -> DataFrame:
     """Each address's part in shared-control outputs, which their composite labels hide.
 
-    Cosigners are counted without pairing up the members of every label: a member's largest label
-    gives its size, and only the members of its other labels are looked up in that one.
+    Cosigners are counted without pairing up the members of large labels; see ``graph/unions.py``.
     """
     labels = (
         outputs.where(F.col("address").contains(MEMBER_SEPARATOR))
@@ -120,30 +120,18 @@ def multisig_members(outputs: DataFrame) -> DataFrame:
     pieces = F.array_remove(F.array_distinct(F.split("address", re.escape(MEMBER_SEPARATOR))), "")
     seats = materialize(
         labels.withColumn("members", F.sort_array(pieces))
-        .selectExpr("*", "unhex(sha2(to_json(members), 256)) AS team", "size(members) AS size")
-        .selectExpr("team", "size", "n_outputs", "value_sat", "explode(members) AS member")
+        .selectExpr("*", "unhex(sha2(to_json(members), 256)) AS team")
+        .selectExpr("team", "n_outputs", "value_sat", "explode(members) AS member")
     )
-    members = materialize(
-        seats.groupBy("member").agg(
-            F.count("*").alias("n_labels"),
-            F.sum("n_outputs").alias("n_outputs"),
-            F.sum("value_sat").alias("value_sat"),
-            F.max(F.struct("size", "team")).alias("largest"),
-        )
+    members = seats.groupBy("member").agg(
+        F.count("*").alias("n_labels"),
+        F.sum("n_outputs").alias("n_outputs"),
+        F.sum("value_sat").alias("value_sat"),
     )
     teams = seats.select("team", "member").distinct()
-    main_teams = members.where("n_labels > 1").selectExpr("member", "largest.team AS main_team")
-    other_teams = skew_join(teams, main_teams, "member").where("team <> main_team")
-    met = skew_join(other_teams, teams.toDF("team", "cosigner"), "team")
-    further = (
-        skew_join(met, teams.toDF("main_team", "cosigner"), ["main_team", "cosigner"], "left_anti")
-        .groupBy("member")
-        .agg(F.count_distinct("cosigner").alias("n_further"))
-    )
-    return members.join(further, "member", "left").selectExpr(
-        "member",
-        "n_labels",
-        "n_outputs",
-        "value_sat",
-        "largest.size - 1 + coalesce(n_further, 0) AS n_cosigners",
+    cosigners = count_other_items(
+        holdings=teams.toDF("set_id", "id"),
+        contents=teams.toDF("set_id", "item"),
+        own=members.selectExpr("member AS id", "member AS item"),
     )
+    return members.join(cosigners.toDF("member", "n_cosigners"), "member")

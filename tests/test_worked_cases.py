@@ -138,6 +138,13 @@ def test_members_of_shared_outputs(spark, stored):
     assert rows(ledger.multisig_members(spark, source)) == expected
 
 
+def test_cosigners_in_two_giant_labels_that_overlap(spark, stored):
+    names = [f"M{n:04d}" for n in range(3_000)]
+    source = stored(tx("f", pays=[(" | ".join(names[:2_000]), 1), (" | ".join(names[1_000:]), 1)]))
+    in_one, in_both = [(1, 1, 1, 1_999)] * 1_000, [(2, 2, 2, 2_999)] * 1_000
+    assert [row[1:] for row in rows(ledger.multisig_members(spark, source))] == in_one + in_both + in_one
+
+
 def test_relations_between_two_runs(spark, stored):
     numbers = zip("ABCDEFGHIZA", (1, 1, 2, 3, 4, 4, 5, 6, 6, 7, 9))
     source = stored(
