@@ -2,7 +2,8 @@
 
 Stripping the markup leaves a page as lines of text, with blank lines where its layout changes. The
 text lengths are summed over a sliding window of lines. Prose shows as a surge of that sum, which
-dives to zero where the prose ends, and the lines between the two points are kept.
+dives to zero where the prose ends, and the lines between the two points are kept. The gaps
+between the sections of one article do not end it.
 """
 
 import html
@@ -10,6 +11,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, replace
 from itertools import accumulate, groupby, takewhile
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +25,7 @@ BLOCK_TAGS = CONTAINER_TAGS | frozenset(
     """address blockquote br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
     hgroup hr li menu ol p pre summary table th tr ul""".split()
 )
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTENT_RANKS = {"main": 1, "article": 2}
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ITEM_TAGS = frozenset("a dd dt li td th tr".split())
@@ -59,26 +62,45 @@ def extract_main_text(
 ) -> DataFrame:
     """Add ``text``, the article in each page's ``html``, and ``n_chars``, its length in code points.
 
-    A stretch of lines is kept if the sum over some ``window`` of them reaches ``surge_chars``, or
-    the page's peak if that is lower, and if it holds ``min_share`` of the text of the largest such
-    stretch. Stretches that tie are all kept. Each block becomes one line, with its character
-    references decoded and its white space collapsed.
+    A stretch of lines surges if the sum over some ``window`` of them reaches ``surge_chars``, or
+    the page's peak if that is lower. The largest such stretch locates the article: the ``<main>``
+    around it, or else the container that it shares with the headline. The sections there are kept
+    with their headings, however short. A stretch elsewhere on the page is added if it holds
+    ``min_share`` of the text of the largest, so stretches that tie are all kept. Each block becomes
+    one line, with its character references decoded and its white space collapsed.
 
     A page that is null, empty or all furniture gives an empty text. Pages are independent of each
     other, take time in proportion to their length however broken their markup, and are not shuffled.
     """
 
     def extract(page: bytes) -> tuple[str, int]:
-        lines = _LineReader(window).read(page.decode())
-        stretches = _surges([weight for _, weight in lines], window, surge_chars, min_share)
-        text = "\n".join(line for stretch in stretches for line, weight in lines[stretch] if weight)
+        lines, boxes = _LineReader(window).read(page.decode())
+        stretches = _surges([line.weight for line in lines], window, surge_chars)
+        text = "\n".join(_main_lines(lines, boxes, stretches, min_share))
         return text, len(text)
 
     return with_fields(pages, map_texts("html", extract, _EXTRACTED))
 
 
-def _surges(weights: list[int], window: int, surge_chars: int, min_share: float) -> list[slice]:
-    """The stretches of lines from the foot of each surge of the windowed sum to its dive."""
+class _Line(NamedTuple):
+    """A line, with the number of its characters that count as prose and the nearest tags around it."""
+
+    text: str = ""
+    weight: int = 0
+    content_rank: int = 0
+    block: str = ""
+    container: str = ""
+
+
+class _Box(NamedTuple):
+    """A container, and the numbers of the lines in it."""
+
+    tag: str
+    span: range
+
+
+def _surges(weights: list[int], window: int, surge_chars: int) -> list[range]:
+    """The stretches of lines from the first text of each surge of the windowed sum to its dive."""
     before = list(accumulate([*weights, *[0] * window], initial=0))
     sums = [before[line + window] - before[line] for line in range(len(weights))]
     threshold = min(surge_chars, max(sums, default=0))
@@ -86,11 +108,65 @@ def _surges(weights: list[int], window: int, surge_chars: int, min_share: float)
     for has_text, run in groupby(sums, bool):
         heights = list(run)
         if has_text and max(heights) >= threshold:
-            stretches.append(slice(start, start + len(heights)))
+            first = next(line for line in range(start, len(weights)) if weights[line])
+            stretches.append(range(first, start + len(heights)))
         start += len(heights)
-    sizes = [before[stretch.stop] - before[stretch.start] for stretch in stretches]
-    least = min_share * max(sizes, default=0)
-    return [stretch for stretch, size in zip(stretches, sizes) if size >= least]
+    return stretches
+
+
+def _main_lines(lines: list[_Line], boxes: list[_Box], stretches: list[range], min_share: float) -> list[str]:
+    """The prose of the article, and of the stretches outside it that rival the largest."""
+    if not stretches:
+        return []
+    sizes = [sum(lines[number].weight for number in stretch) for stretch in stretches]
+    largest = max(sizes)
+    core = stretches[sizes.index(largest)]
+    article = _article_span(lines, boxes, stretches, core)
+    # An <article> is one stretch already, and one that does not surge is a teaser.
+    kept = set() if lines[core.start].content_rank == CONTENT_RANKS["article"] else set(article)
+    for stretch, size in zip(stretches, sizes):
+        if stretch[0] in article or stretch[-1] in article or size >= min_share * largest:
+            kept.update(stretch)
+    return [line.text for number, line in enumerate(lines) if line.weight and number in kept]
+
+
+def _article_span(lines: list[_Line], boxes: list[_Box], stretches: list[range], core: range) -> range:
+    """The lines of the article to which the stretch ``core`` belongs."""
+    headings = [number for number, line in enumerate(lines) if line.weight and line.block in HEADING_TAGS]
+    top = min((lines[number].block for number in headings), default="")
+    headlines = [number for number in headings if lines[number].block == top]
+    parent = _content_parent(boxes, core, headlines)
+    # A box that ends just before the page's first <h2> holds only the headline and the lead.
+    after = next((number for number in range(parent.span.stop, len(lines)) if lines[number].weight), None)
+    if parent.tag == "div" and [number for number in headings if lines[number].block == "h2"][:1] == [after]:
+        parent = _content_parent(boxes, core, [*headlines, after])
+    parts = [core, *(box.span for box in boxes if box.tag in ("article", "section"))]
+    if parent.tag == "body":
+        # The body also holds the site's own boxes, which lie before and after the article's parts.
+        parts += [stretch for stretch in stretches if lines[stretch.start].container == "body"]
+        if headings:
+            headed = (box for box in boxes if headings[-1] in box.span[:-1])
+            parts.append(range(headlines[0], next(headed, parent).span.stop))
+        return range(min(part.start for part in parts), max(part.stop for part in parts))
+    if headings or any(lines[number].block == "div" for number in core):
+        return parent.span
+    # With no heading to go by, bare boxes after the last paragraph and section count as remarks.
+    ends = [number for number in parent.span if lines[number].weight and lines[number].block != "div"]
+    ends += [part[-1] for part in parts if part[-1] in parent.span]
+    return range(parent.span.start, max(ends) + 1)
+
+
+def _content_parent(boxes: list[_Box], core: range, headlines: list[int]) -> _Box:
+    """The ``<main>`` around ``core``, or else the innermost box with its siblings and ``headlines``."""
+    first, last = min([core[0], *headlines]), max([core[-1], *headlines])
+    around = [box for box in boxes if first in box.span and last in box.span]
+    if main := next((box for box in reversed(around) if box.tag == "main"), None):
+        return main
+    section = next((box for box in reversed(around) if box.tag == "section"), None)
+    if headlines and not section:
+        return around[0]
+    n_lines = len((section or around[0]).span)
+    return next((box for box in around if len(box.span) > n_lines), around[-1])
 
 
 @dataclass(slots=True)
@@ -98,6 +174,8 @@ class _Element:
     """An open element, with what it and its ancestors say about the text inside."""
 
     tag: str = ""
+    block: str = ""
+    container: str = "body"
     first_line: int = 0
     furniture_marks: frozenset[str] = frozenset()
     content_rank: int = 0
@@ -121,11 +199,12 @@ class _LineReader:
         self._open_tags: Counter[str] = Counter()
         self._pending: list[str] = []
         self._link_chars = 0
-        self._lines: list[tuple[str, int, int]] = []
+        self._lines: list[_Line] = []
+        self._boxes: list[_Box] = []
         self._blanks_before: Counter[int] = Counter()
 
-    def read(self, page: str) -> list[tuple[str, int]]:
-        """The lines of ``page``, blank ones included, each with its weight."""
+    def read(self, page: str) -> tuple[list[_Line], list[_Box]]:
+        """The lines of ``page``, blank ones included, and its containers, each before those around it."""
         position = 0
         for markup in _MARKUP.finditer(page):
             self._add_text(page[position : markup.start()])
@@ -136,13 +215,20 @@ class _LineReader:
                 self._start(markup["tag"].lower(), markup["attributes"])
         self._add_text(page[position:])
         self._end_line()
+        for element in [*reversed(self._open), _Element("body")]:
+            self._add_box(element)
+
+        best_rank = max((line.content_rank for line in self._lines), default=0)
+        lines, places = [], []
+        for number, line in enumerate(self._lines):
+            lines += [_Line()] * min(self._gap, self._blanks_before[number])
+            places.append(len(lines))
+            lines.append(line if line.content_rank == best_rank else line._replace(weight=0))
+        return lines, [_Box(tag, range(places[span[0]], places[span[-1]] + 1)) for tag, span in self._boxes]
 
-        best_rank = max((rank for _, _, rank in self._lines), default=0)
-        lines = []
-        for number, (text, weight, rank) in enumerate(self._lines):
-            lines += [("", 0)] * min(self._gap, self._blanks_before[number])
-            lines.append((text, weight if rank == best_rank else 0))
-        return lines
+    def _add_box(self, element: _Element) -> None:
+        if element.tag in CONTAINER_TAGS and element.first_line < len(self._lines):
+            self._boxes.append(_Box(element.tag, range(element.first_line, len(self._lines))))
 
     def _add_text(self, text: str) -> None:
         if text and not self._open[-1].furniture_marks:
@@ -152,8 +238,10 @@ class _LineReader:
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pending).split()):
-            is_prose = self._open[-1].in_article or 2 * self._link_chars <= len(text)
-            self._lines.append((text, len(text) if is_prose else 0, self._open[-1].content_rank))
+            element = self._open[-1]
+            is_prose = element.in_article or 2 * self._link_chars <= len(text)
+            weight = len(text) if is_prose else 0
+            self._lines.append(_Line(text, weight, element.content_rank, element.block, element.container))
         self._pending, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -168,6 +256,8 @@ class _LineReader:
         if tag in ("article", "h1"):
             self._trust_form()
         element = replace(self._open[-1], tag=tag, first_line=len(self._lines))
+        element.block = tag if tag in BLOCK_TAGS else element.block
+        element.container = tag if tag in CONTAINER_TAGS else element.container
         element.is_link |= tag == "a"
         element.content_rank = max(element.content_rank, CONTENT_RANKS.get(tag, 0))
         if tag in ("html", "body", "main"):
@@ -195,6 +285,7 @@ class _LineReader:
             element = self._open.pop()
             closed = element.tag
             self._open_tags[closed] -= 1
+            self._add_box(element)
             if closed in CONTAINER_TAGS and not self._open[-1].in_article:
                 self._set_off(element)
 

@@ -12,6 +12,12 @@ from tests.support import frame, physical_plan, rows
 
 A, B, C = (prose(seed, 60) for seed in range(3))
 LINKS = "".join(f'<li><a href="/{n}">Section number {n}</a></li>' for n in range(30))
+LONG = prose(3, 300)
+PARTS = {"One": A, "Two": LONG, "Three": B, "Four": "The end."}
+SECTIONS = "".join(f"<section><h2>{heading}</h2><p>{text}</p></section>" for heading, text in PARTS.items())
+BOXES = SECTIONS.replace("section>", "div>")
+WHOLE = "\n".join(f"{heading}\n{text}" for heading, text in PARTS.items())
+IMPRINT = f"<div><p>{prose(5, 14)}</p><p>Contact us</p></div>"
 
 CASES = {
     "null": (None, ""),
@@ -62,6 +68,40 @@ CASES = {
         f"<main><div><p>{A}<p>{B}</div><div><div>{prose(6, 20)}</div><div>{prose(7, 20)}</div></div></main>",
         f"{A}\n{B}",
     ),
+    "unequal sections in main": (f"<main><h1>Title</h1>{SECTIONS}</main>{IMPRINT}", f"Title\n{WHOLE}"),
+    "unequal sections in a box": (f"<div><h1>Title</h1>{SECTIONS}</div>{IMPRINT}", f"Title\n{WHOLE}"),
+    "unequal sections in the body": (f"<div><h1>Title</h1></div>{SECTIONS}{IMPRINT}", f"Title\n{WHOLE}"),
+    "unequal boxes without a headline": (f"{IMPRINT}<div>{BOXES}</div>{IMPRINT}", WHOLE),
+    "unequal boxes under a wrapped headline": (
+        f"{IMPRINT}<div><div><h1><b>Title</b></h1><p>By me</p></div><div>{BOXES}</div></div>{IMPRINT}",
+        f"Title\nBy me\n{WHOLE}",
+    ),
+    "short sections after a long lead": (
+        f"<div><div><h1>Title</h1><p>{LONG}<p>{LONG}<p>{C}</div>{BOXES}</div>{IMPRINT}",
+        f"Title\n{LONG}\n{LONG}\n{C}\n{WHOLE}",
+    ),
+    "loose paragraphs around sections": (f"<p>{C}</p>{SECTIONS}<p>{C}</p>{IMPRINT}", f"{C}\n{WHOLE}\n{C}"),
+    "unequal sections without headings": (
+        f"<section><p>{LONG}<p>{A}</section><section><p>{B}<p>End.</section>{IMPRINT}",
+        f"{LONG}\n{A}\n{B}\nEnd.",
+    ),
+    "unequal boxes without headings": (
+        f"<main><div><p>{LONG}<p>{A}</div><div><p>{B}<p>End.</div></main>",
+        f"{LONG}\n{A}\n{B}\nEnd.",
+    ),
+    "unequal cells": (
+        f"<main><h1>Title</h1><table><tr><td>{LONG}<br>{A}<td>Yes.<br>No.</table></main>",
+        f"Title\n{LONG}\n{A}\nYes.\nNo.",
+    ),
+    "unequal articles in main": (
+        f"""<main><article>{LONG}</article><article>Read on</article><article>{A}</article></main>
+        <div><article>{B}</article></div>""",
+        f"{LONG}\n{A}",
+    ),
+    "links and furniture among sections in an unclosed main": (
+        f'<main><h1>Title</h1><ul>{LINKS}</ul>{BOXES}<div class="comments"><p>{C}<p>{C}</div>',
+        f"Title\n{WHOLE}",
+    ),
     "endless reference": ("a &#" + "9" * 5_000 + "; b", "a \N{REPLACEMENT CHARACTER} b"),
     "unclosed script": (f"<p>{A}<script>var a = '<p>{B}", A),
     "very long": ("<main>" + f"<p>{A}" * 5_000, "\n".join([A] * 5_000)),
