@@ -5,9 +5,11 @@ depends only on the text around it: a passage falls into the same chunks whereve
 insertion disturbs only the chunks next to it. Taking a window's minimum, rather than testing the
 hash against a mask, bounds the length of chunks without breaking that rule.
 
+Hashes and digests are taken over the words joined by single spaces, so a copy may be wrapped anew.
 Of the chunks with one digest, the first in the corpus is the original and the others are repeats.
 """
 
+import re
 from functools import partial
 
 import numpy as np
@@ -28,7 +30,9 @@ GEAR_BYTES = 32 // GEAR_SHIFT
 _GEAR = np.array([xxh32_intdigest(bytes([byte])) for byte in range(256)], np.uint32)
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 # The first bytes of Thai, Japanese and Chinese characters, among others. Each counts as a word.
-_STARTS_SIGN = np.isin(np.arange(256), [0xE0, *range(0xE3, 0xEA)])
+_SIGN_BYTES = [0xE0, *range(0xE3, 0xEA)]
+_STARTS_SIGN = np.isin(np.arange(256), _SIGN_BYTES)
+_SPACE_BEFORE_SIGN = re.compile(b" (?=[%b])" % bytes(_SIGN_BYTES))
 
 _CHUNKS = pa.list_(pa.struct({"digest": pa.binary(), "number": pa.int32()}))
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -41,7 +45,9 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 20, max_chunk_words
     Adds ``n_removed_chars`` and ``removed_spans``, half-open ranges of code points in the old text.
     A passage stays where it first occurs, by ``doc_id`` and then by place in the text. A later copy
     is certain to be cut if it has ``min_words + 2 * max_chunk_words - 1`` words after its first 16
-    bytes: by default, about 50 in all. Up to a chunk of it may stay at either end.
+    bytes: by default, about 50 in all. Up to a chunk of it may stay at either end. The kind and
+    amount of ASCII white space between words play no part in matching, and the text that stays keeps
+    its own. A line break right after a cut stays, unless the cut starts a line.
 
     No row is dropped, even if all its text is. A null or empty text stays as it is. Rows equal in id
     and text are one document and get the same result; other ties in the id go by a hash of the text.
@@ -66,20 +72,37 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 20, max_chunk_words
 
 def cut_points(text: bytes, max_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The bounds of a text's chunks, both ends included: in bytes, and in words."""
+    _, cuts = _cut_joined(_join_words(text), max_words)
+    return _word_bounds(text)[cuts], cuts
+
+
+def _join_words(text: bytes) -> bytes:
+    """The same words with one space after each, but none before a sign, which starts a word anyway."""
+    return text and _SPACE_BEFORE_SIGN.sub(b"", b" ".join(text.split())) + b" "
+
+
+def _word_bounds(text: bytes) -> np.ndarray:
+    """The byte at which each word starts, and the text's end. Leading space is part of the first word."""
     data = np.frombuffer(text, np.uint8)
     is_space = _IS_SPACE.take(data)
     starts_word = _STARTS_SIGN.take(data)
     starts_word[1:] |= is_space[:-1] & ~is_space[1:]
+    starts_word[: len(text) - len(text.lstrip()) + 1] = False
     starts_word[:1] = True
-    words = np.flatnonzero(starts_word)
+    return np.append(np.flatnonzero(starts_word), len(data))
 
-    is_cut = np.zeros(len(words) + 1, bool)
+
+def _cut_joined(joined: bytes, max_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`cut_points`, for a result of :func:`_join_words`."""
+    bounds = _word_bounds(joined)
+    is_cut = np.zeros(len(bounds), bool)
     is_cut[[0, -1]] = True
-    if len(words) > max_words:
-        windows = sliding_window_view(gear_hashes(data)[words[1:] - 1], max_words)
+    if len(bounds) - 1 > max_words:
+        hashes = gear_hashes(np.frombuffer(joined, np.uint8))
+        windows = sliding_window_view(hashes[bounds[1:-1] - 1], max_words)
         is_cut[1 + np.arange(len(windows)) + windows.argmin(axis=1)] = True
     cuts = np.flatnonzero(is_cut)
-    return np.append(words, len(data))[cuts], cuts
+    return bounds[cuts], cuts
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -98,10 +121,11 @@ def _first_chunks(text: bytes, max_words: int) -> list[tuple[bytes, int]]:
     A digest also covers the bytes that decided where its chunk starts, so that short chunks of
     common words do not match by chance.
     """
-    bounds = cut_points(text, max_words)[0].tolist()
+    joined = _join_words(text)
+    bounds = _cut_joined(joined, max_words)[0].tolist()
     firsts: dict[bytes, int] = {}
     for number, (start, stop) in enumerate(zip(bounds, bounds[1:])):
-        firsts.setdefault(xxh3_128_digest(text[max(0, start - GEAR_BYTES) : stop]), number)
+        firsts.setdefault(xxh3_128_digest(joined[max(0, start - GEAR_BYTES) : stop]), number)
     return list(firsts.items())
 
 
@@ -114,7 +138,15 @@ def _clean(text: bytes, originals: np.ndarray, min_words: int, max_words: int) -
     long_runs = runs[word_bounds[runs[:, 1]] - word_bounds[runs[:, 0]] >= min_words]
     if not len(long_runs):
         return None, 0, []
-    edges = [0, *bounds[long_runs.ravel()].tolist(), len(text)]
+    spans = [(start, _cut_end(text, start, stop)) for start, stop in bounds[long_runs].tolist()]
+    edges = [0, *(edge for span in spans for edge in span), len(text)]
     parts = [text[start:stop].decode() for start, stop in zip(edges, edges[1:])]
     ends = np.cumsum([len(part) for part in parts]).tolist()
     return "".join(parts[::2]), sum(map(len, parts[1::2])), list(zip(ends[::2], ends[1::2]))
+
+
+def _cut_end(text: bytes, start: int, stop: int) -> int:
+    """Where a cut ends: after its trailing white space, unless that ends a line begun before the cut."""
+    last_word_end = start + len(text[start:stop].rstrip())
+    starts_line = text[start - 1 : start] in (b"", b"\n")
+    return last_word_end if not starts_line and b"\n" in text[last_word_end:stop] else stop

@@ -1,6 +1,7 @@
 """Content-defined chunks, and the removal of planted passages."""
 
 import random
+import textwrap
 
 import numpy as np
 from hypothesis import given
@@ -46,6 +47,12 @@ def test_chunks_are_bounded_whole_characters_that_add_up_to_the_text(text):
     assert all(len(chunk.split()) <= 14 for chunk in chunks(text))
 
 
+@given(st.text(" abé漢😀", max_size=300), st.text(" \t\r\n", min_size=1, max_size=20))
+def test_white_space_does_not_move_the_cuts(text, gap):
+    respaced = gap + f"{text}.".replace(" ", gap) + gap
+    assert [chunk.split() for chunk in chunks(respaced)] == [chunk.split() for chunk in chunks(f"{text}.")]
+
+
 def test_an_insertion_disturbs_only_the_chunks_beside_it():
     before, after = prose(1, 1_000), prose(2, 1_000)
     assert len(set(chunks(f"{before} {after}")) - set(chunks(f"new {before} word {after}"))) <= 6
@@ -63,6 +70,32 @@ def test_every_planted_passage_is_cut_from_its_later_copy_only(spark):
     assert_only_repeats_went(docs, cleaned)
 
 
+def test_a_copy_loses_the_same_words_however_it_is_spaced(spark):
+    docs = {}
+    for n in range(40):
+        halves = prose(n, 25), prose(100 + n, 26)
+        passage = " ".join(halves)
+        respaced = ["\n".join(halves), textwrap.fill(passage, 80), passage.replace(" ", " \r\n\t")]
+        for copy, text in enumerate([passage, passage, *respaced]):
+            docs[10 * n + copy] = text
+    for doc_id, text, n_removed, _ in rows(drop_repeated_passages(documents(spark, docs.items()))):
+        assert (text, n_removed) == (("", len(docs[doc_id])) if doc_id % 10 else (docs[doc_id], 0))
+
+
+def test_the_text_around_a_wrapped_copy_keeps_its_white_space(spark):
+    passage = prose(1, 150)
+    before, after = f"  {prose(2, 30)}\t漢 😀\n\n", f"\r\n{prose(3, 15)}  {prose(4, 15)}\n"
+    old = before + textwrap.fill(passage, 80, subsequent_indent="  ") + after
+    column = f"{prose(5, 30)} " + passage.replace(" ", "\n ") + f"\n{prose(6, 30)}"
+    cleaned = rows(drop_repeated_passages(documents(spark, enumerate([passage, old, column]))))
+    _, new, n_removed, [span] = cleaned[1]
+    assert new == old[: span["start"]] + old[span["end"] :] and n_removed == len(old) - len(new)
+    assert new.startswith(before) and new.endswith(after)
+    assert len(old.split()) - len(new.split()) >= 120
+    [span] = cleaned[2][3]
+    assert column[span["end"]] == "\n"
+
+
 def test_odd_documents_and_a_crowd_of_copies(spark):
     signs = "".join(random.Random(0).choices("漢字かな交じり文日本語中国", k=200))
     twice = f"{prose(5, 80)} {prose(5, 80)}"
