@@ -1,4 +1,4 @@
-"""From raw documents to token ids: filter, deduplicate, decontaminate and encode.
+"""From raw documents to token ids: filter, deduplicate, decontaminate, encode and decode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of source
 tables. Its result is written to the shared checkpoint folder and read back for the next stage.
@@ -44,8 +44,13 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's SentencePiece ``ids`` and their number. A null or empty text has none."""
-    return encode(_as_documents(docs), read_piece_model()).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Add each document's SentencePiece ``ids``, their number and the SHA-256 of the text they decode to.
+
+    A null or empty text has no ids, and decodes to the empty text.
+    """
+    encoded = encode(_as_documents(docs), read_piece_model(), with_decoded=True)
+    added = {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    return encoded.withColumns(added).drop("decoded")
 
 
 STAGES = [

@@ -1,11 +1,13 @@
 """The corpus pipeline on planted cases. The documents and their insults are made up for the tests."""
 
+from hashlib import sha256
+
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from ledgerlace.llm.pieces import read_piece_model
-from tests.llm.support import prose
+from tests.llm.support import ODD_TEXTS, prose
 from tests.support import frame, in_order, rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -41,6 +43,10 @@ def write_source(spark, folder, docs: list[tuple]) -> str:
     return str(folder)
 
 
+def decoded_sha256(processor: SentencePieceProcessor, ids: list[int]) -> str:
+    return sha256((processor.decode(ids) or "").encode()).hexdigest()
+
+
 @pytest.fixture(scope="module")
 def source(spark, tmp_path_factory):
     return write_source(spark, tmp_path_factory.mktemp("corpus"), CLEAN + TOXIC + WITH_NOTICE + OTHERS)
@@ -52,7 +58,17 @@ def test_planted_cases_go_and_clean_documents_are_encoded(spark, source):
     kept = [*CLEAN, *without_notice, WITH_NOTICE[-1], (300, LONG), (500, None), (None, prose(502, 40))]
     processor = SentencePieceProcessor(model_proto=read_piece_model())
     expected = [(n, text, None, "web", len(text or ""), processor.encode(text or "")) for n, text in kept]
-    assert rows(corpus_pipeline.run(spark, source)) == in_order((*row, len(row[-1])) for row in expected)
+    expected = [(*row, len(row[-1]), decoded_sha256(processor, row[-1])) for row in expected]
+    assert rows(corpus_pipeline.run(spark, source)) == in_order(expected)
+
+
+def test_the_last_stage_decodes_the_ids_of_every_document(spark, source):
+    # A text with SentencePiece's own marker decodes to another text, so hashing the input would not do.
+    docs = frame(spark, [(n, text, None, "web", 0) for n, text in enumerate(ODD_TEXTS)], DOCUMENTS)
+    processor = SentencePieceProcessor(model_proto=read_piece_model())
+    expected = [decoded_sha256(processor, processor.encode(text or "")) for text in ODD_TEXTS]
+    result = corpus_pipeline.encode_pieces(spark, docs, source)
+    assert rows(result.select("doc_id", "decoded_sha256")) == list(enumerate(expected))
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
