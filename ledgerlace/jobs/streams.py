@@ -15,11 +15,14 @@ from ledgerlace.functions.identifiers import REPEATED_TXIDS
 from ledgerlace.operators.blocks import paid_out
 from ledgerlace.operators.deliveries import parse_deliveries, rejected
 from ledgerlace.sources import block_files
-from ledgerlace.sources.stores import FolderStore, Location, open_folder, read_table
+from ledgerlace.sources.filesystem import SharedPath
+from ledgerlace.sources.stores import BYTES_PER_BATCH, FolderStore, Location, open_folder, read_table
 from ledgerlace.streaming import blocks, clusters, ledger, monitoring
 from ledgerlace.streaming.runner import Runner
 
 FILES_PER_BATCH = 20_000
+# Spark gathers the status of all files of a batch at once, some 400 bytes each.
+MAX_FILES_PER_BATCH = 200_000
 
 
 def ingest_new_blocks(
@@ -159,10 +162,21 @@ def _ingest_files(
         empty = parse_deliveries(block_files.empty_deliveries(store.spark, folder), ())
         store.write_batch(blocks.quarantine_of(blocks.TYPED_TRANSACTIONS), -1, rejected(empty))
     runner = Runner(store, poll_seconds) if max_files is None else Runner(store, max_batches=1)
-    files = block_files.stream_deliveries(store.spark, folder, max_files or FILES_PER_BATCH)
+    files = block_files.stream_deliveries(store.spark, folder, max_files or _files_per_batch(store, folder))
     typed.ingest(runner, files, log, after_batch)
 
 
+def _files_per_batch(store: FolderStore, folder: str) -> int:
+    """Enough files to fill a batch, also if they are small.
+
+    However few bytes it has, each batch starts up to 10,000 tasks to look up its files, broadcasts
+    its keys and searches the stored tables, so a backlog must not be cut into many thin batches.
+    """
+    mean_size = SharedPath(store.spark, folder).mean_file_size()
+    filling = int(BYTES_PER_BATCH / mean_size) if mean_size else 0
+    return max(FILES_PER_BATCH, min(filling, MAX_FILES_PER_BATCH))
+
+
 def _summary(typed: blocks.TypedBlocks) -> DataFrame:
     return typed.transactions().select(
         "delivery_id",

@@ -43,6 +43,14 @@ class SharedPath:
         file_system, path = self._hadoop()
         return file_system.getContentSummary(path).getLength()
 
+    def mean_file_size(self) -> float:
+        """The bytes in an average file below this folder, or 0 if there is none."""
+        file_system, path = self._hadoop()
+        if not file_system.exists(path):
+            return 0
+        summary = file_system.getContentSummary(path)
+        return summary.getLength() / max(summary.getFileCount(), 1)
+
     def touch(self) -> None:
         """Create an empty file, and its folder if need be."""
         file_system, path = self._hadoop()

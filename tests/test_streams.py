@@ -140,3 +140,16 @@ def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path
             for query in spark.streams.active:
                 query.stop()
     assert rows(running.result()) == [(0, 2, 1007, 1000, 1)]
+
+
+@pytest.mark.parametrize(
+    "limit, value, n_batches",
+    [("MAX_FILES_PER_BATCH", 100, 1), ("MAX_FILES_PER_BATCH", 3, 2), ("BYTES_PER_BATCH", 1, 3)],
+)
+def test_a_backlog_of_small_files_fills_its_batches(spark, tmp_path, monkeypatch, limit, value, n_batches):
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 2)
+    monkeypatch.setattr(streams, limit, value)
+    source = write_tables(tmp_path, block_files=uploads(*(block_json(n, f"t{n}") for n in range(6))))
+    target = str(tmp_path / "target")
+    assert streams.ingest_new_blocks(spark, source, target).count() == 6
+    assert len(FolderStore(spark, target).batch_ids("typed_txs")) == n_batches
