@@ -111,7 +111,8 @@ def _contract(memberships: Checkpoint, tasks: int) -> DataFrame:
         "link", "id", "xxhash64(link) AS place", "_metadata.row_index AS tie_break"
     )
     ranges = placed.repartitionByRange(tasks, "place", "tie_break").drop("tie_break")
-    return ranges.mapInArrow(_contract_range, "id string, split_link string, root string")
+    schema = "id {id}, split_link {link}, root {id}".format_map(dict(placed.dtypes))
+    return ranges.mapInArrow(_contract_range, schema)
 
 
 def _contract_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +135,7 @@ def _contract_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     place = rows["place"].to_numpy()
     at_ends = np.unique(link_numbers[np.isin(place[linked], (place.min(), place.max()))])
     yield pa.record_batch(
-        [names, pa.nulls(len(names), names.type), names.take(roots[: len(names)])],
+        [names, pa.nulls(len(names), links.dictionary.type), names.take(roots[: len(names)])],
         ["id", "split_link", "root"],
     )
     yield pa.record_batch(

@@ -9,9 +9,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlace.models import addresses, anomalies, change, coinjoins, merges, segments
-from ledgerlace.models.behaviour import Behaviour
+from ledgerlace.models.behaviour import Behaviour, CodedOwnership
 from ledgerlace.models.training import accuracy_report
-from ledgerlace.operators.owners import Ownership, cluster_totals
+from ledgerlace.operators.owners import cluster_totals
 from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.sources.stores import Location, open_store, read_table
 from ledgerlace.sources.tables import read_clusters, read_ledger, read_ownership
@@ -68,20 +68,18 @@ def score_unusual_transactions(
     spark: SparkSession, source: Location, clusters_from: Location | None = None
 ) -> DataFrame:
     """Rank transactions by how far their amounts, shape and timing depart from their sender's habits."""
-    ledger = read_ledger(spark, source)
-    behaviour = Behaviour(ledger)
-    ownership = Ownership(ledger, read_clusters(spark, clusters_from), behaviour.spends())
-    return anomalies.score_transactions(behaviour, ownership.senders())
+    behaviour = Behaviour(read_ledger(spark, source))
+    ownership = CodedOwnership(behaviour, read_clusters(spark, clusters_from))
+    return anomalies.score_transactions(behaviour, ownership)
 
 
 def suggest_cluster_merges(
     spark: SparkSession, source: Location, min_score: float = 0.5, clusters_from: Location | None = None
 ) -> DataFrame:
     """Suggest pairs of clusters that never spend together but behave like one owner."""
-    ledger = read_ledger(spark, source)
-    behaviour = Behaviour(ledger)
+    behaviour = Behaviour(read_ledger(spark, source))
     claims = read_table(spark, source, "address_tags")
-    ownership = Ownership(ledger, read_clusters(spark, clusters_from), behaviour.spends())
+    ownership = CodedOwnership(behaviour, read_clusters(spark, clusters_from))
     return merges.suggest_merges(behaviour, ownership, claims, min_score)
 
 

@@ -8,7 +8,7 @@ from ledgerlace.models.training import feature_array, role, with_class_chances
 from ledgerlace.operators.clustering import cluster_spends
 from ledgerlace.operators.tags import current_tags
 from ledgerlace.plans.checkpoints import materialize
-from ledgerlace.plans.skew import skew_join, with_group_totals
+from ledgerlace.plans.skew import skew_join, union_all
 
 # What is averaged over the coins of an address, and again over the addresses of its wallet.
 TRAITS = {
@@ -20,7 +20,7 @@ TRAITS = {
     "payer_equal": "log1p(n_equal)",
     "payer_rest": "input_rest",
     "share_paid": "try_divide(value_sat, out_sat)",
-    "spent": "int(spender IS NOT NULL)",
+    "spent": "int(next_inputs IS NOT NULL)",
     "rest": "log_rest",
     "spent_with": "log1p(next_inputs)",
     "spent_to": "log1p(next_outputs)",
@@ -38,20 +38,46 @@ def classify_addresses(behaviour: Behaviour, claims: DataFrame) -> DataFrame:
     A forest judges the behaviour of the address and of its wallet. The training labels within that
     wallet are added afterwards, so that the forest cannot learn to read a label off itself.
     """
-    tagged = _profiles(behaviour).join(current_tags(claims), "address", "left")
-    examples = tagged.select(
-        "address",
-        "wallet",
-        role("category", "tag_id"),
-        F.col("category").alias("label"),
-        feature_array(FEATURES),
+    tags = behaviour.addresses.encode(current_tags(claims), "address")
+    tagged = _traits(behaviour).join(_wallets(behaviour), "address", "left").join(tags, "address", "left")
+    placed = materialize(
+        tagged.select(
+            "address",
+            F.coalesce("wallet", "address").alias("wallet"),
+            F.isnull("wallet").alias("is_alone"),
+            role("category", "tag_id"),
+            F.col("category").alias("label"),
+            "n_receipts",
+            *TRAITS,
+        )
+    )
+    examples = _with_wallet_traits(placed).select(
+        "address", "role", "label", "support", feature_array(FEATURES)
     )
-    scored = with_class_chances(examples, ["address"], max_depth=9)
+    scored = with_class_chances(examples, ["address"], behaviour.addresses, max_depth=9)
     ranked = """transform(map_entries(chances), chance ->
                     struct(chance.value + coalesce(support[chance.key], 0), chance.key AS category))"""
-    return skew_join(scored, _wallet_support(scored), "wallet", "left").selectExpr(
-        "address", "role", f"array_max({ranked}).category AS predicted", "label"
+    predictions = scored.selectExpr("address", "role", f"array_max({ranked}).category AS predicted", "label")
+    return behaviour.addresses.decode(predictions, "address")
+
+
+def _with_wallet_traits(addresses: DataFrame) -> DataFrame:
+    """Add the size, receipts, mean traits and ``support`` of each address's wallet.
+
+    Most addresses are a wallet of their own without a training label, and need no shuffle for that.
+    """
+    is_plain = F.expr("is_alone AND role <> 'train'")
+    plain = addresses.where(is_plain).selectExpr(
+        "*", "1L AS wallet_size", "n_receipts AS wallet_receipts", *(f"{t} AS wallet_{t}" for t in TRAITS)
     )
+    others = addresses.where(~is_plain)
+    wallets = others.groupBy("wallet").agg(
+        F.count("*").alias("wallet_size"),
+        F.sum("n_receipts").alias("wallet_receipts"),
+        *(F.avg(trait).alias(f"wallet_{trait}") for trait in TRAITS),
+    )
+    others = skew_join(others, wallets.join(_wallet_support(addresses), "wallet", "left"), "wallet")
+    return union_all([others, plain])
 
 
 def _wallet_support(addresses: DataFrame) -> DataFrame:
@@ -72,26 +98,12 @@ def _wallet_support(addresses: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(behaviour: Behaviour) -> DataFrame:
-    spenders = behaviour.transactions.selectExpr(
-        "txid AS spender",
-        "n_inputs AS next_inputs",
-        "n_outputs AS next_outputs",
-        "n_equal AS next_equal",
-    )
+def _traits(behaviour: Behaviour) -> DataFrame:
     coins = behaviour.outputs_with_fate().where("address IS NOT NULL")
-    coins = skew_join(skew_join(coins, behaviour.transactions, "txid"), spenders, "spender", "left")
-    addresses = coins.groupBy("address").agg(
+    coins = skew_join(coins, behaviour.transactions, "txid")
+    return coins.groupBy("address").agg(
         F.count("*").alias("n_receipts"), *(F.expr(f"avg({sql}) AS {t}") for t, sql in TRAITS.items())
     )
-    placed = addresses.join(_wallets(behaviour), "address", "left")
-    return with_group_totals(
-        materialize(placed.withColumn("wallet", F.coalesce("wallet", "address"))),
-        "wallet",
-        F.count("*").alias("wallet_size"),
-        F.sum("n_receipts").alias("wallet_receipts"),
-        *(F.avg(trait).alias(f"wallet_{trait}") for trait in TRAITS),
-    )
 
 
 def _wallets(behaviour: Behaviour) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlace.functions.dates import SECONDS_PER_DAY
-from ledgerlace.models.behaviour import Behaviour
+from ledgerlace.models.behaviour import Behaviour, CodedOwnership
 from ledgerlace.plans.checkpoints import checkpoint
 from ledgerlace.plans.skew import with_group_totals, with_previous, with_row_number
 
@@ -22,12 +22,13 @@ HABITS = {
     "pause": ["log1p((sent_at - sent_before) / 3600)"],
     "time_of_day": [f"cos({_CLOCK_ANGLE})", f"sin({_CLOCK_ANGLE})"],
 }
+_MEASURED = ("sent_at", "in_sat", "out_sat", "n_inputs", "n_outputs", "n_chosen", "input_rest")
 
 # However regular a sender is, a change of less than about a quarter is no surprise.
 MIN_VARIANCE = 0.05
 
 
-def score_transactions(behaviour: Behaviour, senders: DataFrame) -> DataFrame:
+def score_transactions(behaviour: Behaviour, ownership: CodedOwnership) -> DataFrame:
     """``(txid, sender, n_sender_txs, score, reason, rank)`` for each transaction with a sender.
 
     Each habit is compared with the sender's other transactions, in standard deviations, so that an
@@ -36,8 +37,9 @@ def score_transactions(behaviour: Behaviour, senders: DataFrame) -> DataFrame:
     deviations, and ``reason`` the habit that deviates most.
     """
     measures = {f"{habit}_{i}": sql for habit, sqls in HABITS.items() for i, sql in enumerate(sqls)}
-    sent = behaviour.transactions.join(senders, "txid")
-    sent = with_previous(sent, ["sender"], ["sent_at", "txid"], "sent_at", "sent_before")
+    sent = behaviour.transactions.join(ownership.senders(), "txid")
+    sent = behaviour.txids.decode(sent.selectExpr("txid", "txid AS name", "sender", *_MEASURED), "name")
+    sent = with_previous(sent, ["sender"], ["sent_at", "name"], "sent_at", "sent_before")
     measured = checkpoint(
         sent.selectExpr("txid", "sender", *(f"{sql} AS {name}" for name, sql in measures.items())),
         *(F.expr(f"struct(nvl(avg({x}), 0), nvl(avg({x} * {x}), 0)) AS {x}") for x in measures),
@@ -65,7 +67,8 @@ def score_transactions(behaviour: Behaviour, senders: DataFrame) -> DataFrame:
         f"round(sqrt(aggregate(surprises.size, 0D, (a, b) -> a + b) / {len(HABITS)}), 6) AS score",
         "array_max(surprises).habit AS reason",
     )
-    return with_row_number(scored, [], [F.desc("score"), "txid"], "rank")
+    named = behaviour.txids.decode(ownership.decode(scored, "sender"), "txid")
+    return with_row_number(named, [], [F.desc("score"), "txid"], "rank")
 
 
 def _squared_deviation(x: str, ledger_mean: float, ledger_mean_square: float) -> str:

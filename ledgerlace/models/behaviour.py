@@ -1,26 +1,35 @@
 """Descriptions of transactions and coins that several models share."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlace.functions.amounts import trailing_zeros
-from ledgerlace.operators.ledger import Ledger, with_spent_output
+from ledgerlace.operators.ledger import Ledger, in_codes, with_spent_output
+from ledgerlace.operators.owners import Ownership
 from ledgerlace.plans.checkpoints import materialize
+from ledgerlace.plans.codes import Codebook, with_names
+from ledgerlace.plans.skew import skew_join
 
 # A set of script types as the bits of one number, so that it can be aggregated and intersected.
 SCRIPT_BIT = "shiftleft(1L, pmod(hash(script_type), 64))"
 
 
 class Behaviour:
-    """A ledger's distinct ``outputs``, its resolved ``inputs`` and a summary of its ``transactions``."""
+    """A ledger's distinct ``outputs``, its resolved ``inputs`` and a summary of its ``transactions``.
+
+    They hold codes in place of txids and addresses; ``txids`` and ``addresses`` are the codebooks.
+    """
 
     def __init__(self, ledger: Ledger):
-        outputs = ledger.outputs("height", "time", "value_sat", "address", f"{SCRIPT_BIT} AS script")
+        self.ledger, self.txids, self.addresses = in_codes(ledger)
+        outputs = self.ledger.outputs("height", "time", "value_sat", "address", f"{SCRIPT_BIT} AS script")
         self.outputs = materialize(outputs.withColumn("zeros", trailing_zeros(F.col("value_sat"))))
         coins = self.outputs.selectExpr(
             "txid AS prev_txid", "n AS prev_n", "time AS paid_at", "value_sat", "address", "script"
         )
-        inputs = ledger.inputs("time", "coinbase IS NOT NULL AS mints", "prev_txid", "prev_n")
+        inputs = self.ledger.inputs("time", "coinbase IS NOT NULL AS mints", "prev_txid", "prev_n")
         resolved = with_spent_output(inputs, coins, "left")
         self.inputs = materialize(resolved.selectExpr("*", "log1p(abs(time - paid_at)) AS log_rest"))
         self.transactions = materialize(self._paying().join(self._funding(), "txid", "full"))
@@ -29,18 +38,33 @@ class Behaviour:
         """``(txid, address)`` for each input that has an address."""
         return self.inputs.select("txid", "address").dropna()
 
+    def outputs_with_rest(self) -> DataFrame:
+        """The outputs, with ``log_rest`` of their first spend; null if unspent."""
+        return self._with_first_spend(self.inputs, "log_rest")
+
     def outputs_with_fate(self) -> DataFrame:
-        """The outputs, with ``spender`` and ``log_rest`` of their first spend; null if unspent."""
+        """:meth:`outputs_with_rest`, with ``next_inputs``, ``next_outputs``, ``next_equal`` of the spender.
+
+        Of several spenders at one time, the one with the smallest txid is the first.
+        """
+        shape = {"next_inputs": "n_inputs", "next_outputs": "n_outputs", "next_equal": "n_equal"}
+        spenders = self.transactions.select("txid", "txid", *shape.values()).toDF("txid", "spender", *shape)
+        inputs = skew_join(self.inputs, self.txids.decode(spenders, "spender"), "txid", "left")
+        return self._with_first_spend(inputs, "spender", "log_rest", *shape).drop("spender")
+
+    def _with_first_spend(self, inputs: DataFrame, *columns: str) -> DataFrame:
         first_spends = (
-            self.inputs.where("paid_at IS NOT NULL")
+            inputs.where("paid_at IS NOT NULL")
             .groupBy("prev_txid", "prev_n")
-            .agg(F.expr("min(struct(time, txid, log_rest)) AS spend"))
-            .selectExpr("prev_txid AS txid", "prev_n AS n", "spend.txid AS spender", "spend.log_rest")
+            .agg(F.min(F.struct("time", *columns)).alias("spend"))
+            .selectExpr("prev_txid AS txid", "prev_n AS n", *(f"spend.{column}" for column in columns))
         )
         return self.outputs.join(first_spends, ["txid", "n"], "left")
 
     def _funding(self) -> DataFrame:
-        return self.inputs.groupBy("txid").agg(
+        # A block bounds a transaction's distinct rows, and one shuffle of those serves all aggregates.
+        inputs = self.inputs.repartition("txid")
+        return inputs.groupBy("txid").agg(
             F.expr("min(time) AS sent_at"),
             F.expr("bool_or(mints) AS mints"),
             F.expr("count(*) AS n_inputs"),
@@ -53,7 +77,8 @@ class Behaviour:
         )
 
     def _paying(self) -> DataFrame:
-        amounts = self.outputs.groupBy("txid", "value_sat", "zeros").agg(
+        outputs = self.outputs.repartition("txid")
+        amounts = outputs.groupBy("txid", "value_sat", "zeros").agg(
             F.count("*").alias("n_same"), F.bit_or("script").alias("scripts")
         )
         return amounts.groupBy("txid").agg(
@@ -66,3 +91,35 @@ class Behaviour:
             F.expr("max(value_sat) AS most_out"),
             F.expr("min(if(value_sat > 0, zeros, NULL)) AS fewest_zeros"),
         )
+
+
+class CodedOwnership(Ownership):
+    """The owners of a :class:`Behaviour`'s ledger, with codes for components as well."""
+
+    def __init__(self, behaviour: Behaviour, clusters: DataFrame | None = None):
+        """``clusters``, if the caller has them already, is an ordinary cluster table."""
+        self._addresses, self._components = behaviour.addresses, None
+        if clusters is not None:
+            self._components = Codebook(clusters.select("component"))
+            self._by_name = clusters.select("id", self._components.code("component").alias("component"))
+            clusters = materialize(self._addresses.encode(self._by_name, "id"))
+        super().__init__(behaviour.ledger, clusters, behaviour.spends())
+
+    def senders(self) -> DataFrame:
+        """``(txid, sender)`` for each transaction that has an input address."""
+        if self._components is None:
+            return super().senders()
+        # Given clusters may part the inputs of a transaction, and then its smallest address decides.
+        spends = self._addresses.decode(self.spends, "address")
+        return Ownership(self.ledger, self._by_name, spends).senders()
+
+    def decode(self, rows: DataFrame, column: str) -> DataFrame:
+        """``rows`` with the names of the components in ``column``."""
+        return with_names(rows, column, self._component_names)
+
+    @cached_property
+    def _component_names(self) -> DataFrame:
+        if self._components is not None:
+            return self._components.entries()
+        members = self._addresses.decode(self.clusters, "id")
+        return materialize(members.groupBy("component").agg(F.min("id").alias("name")))

@@ -32,7 +32,7 @@ def predict_change(behaviour: Behaviour, reviews: DataFrame) -> DataFrame:
 
     Every output is scored on its own, and the best of a transaction is taken.
     """
-    verdicts = current_reviews(reviews).join(
+    verdicts = behaviour.txids.encode(current_reviews(reviews), "txid").join(
         behaviour.outputs.selectExpr("txid", "n AS change_n"), ["txid", "change_n"], "left_semi"
     )
     payments = behaviour.transactions.where("n_outputs >= 2 AND mints IS NOT TRUE")
@@ -41,9 +41,10 @@ def predict_change(behaviour: Behaviour, reviews: DataFrame) -> DataFrame:
     )
     funders = behaviour.spends().distinct().withColumn("funds_it", F.lit(True))
 
-    outputs = skew_join(behaviour.outputs_with_fate(), payments.join(verdicts, "txid", "left"), "txid")
+    # The many columns of the transaction are joined last, so that no output takes them through a shuffle.
+    outputs = skew_join(behaviour.outputs_with_rest(), funders, ["txid", "address"], "left")
     outputs = skew_join(outputs, histories, "address", "left")
-    examples = skew_join(outputs, funders, ["txid", "address"], "left").select(
+    examples = skew_join(outputs, payments.join(verdicts, "txid", "left"), "txid").select(
         "txid",
         "n",
         "change_n",
@@ -51,9 +52,10 @@ def predict_change(behaviour: Behaviour, reviews: DataFrame) -> DataFrame:
         F.expr("n = change_n AS label"),
         feature_array(FEATURES),
     )
-    return (
-        with_class_chances(examples, ["txid", "n"])
+    predictions = (
+        with_class_chances(examples, ["txid", "n"], behaviour.txids)
         .groupBy("txid", "role", "change_n")
         .agg(F.expr("max(struct(chances['true'], n)).n AS predicted_n"))
         .select("txid", "role", "predicted_n", "change_n")
     )
+    return behaviour.txids.decode(predictions, "txid")

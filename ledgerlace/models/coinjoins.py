@@ -30,18 +30,20 @@ def classify_coinjoins(behaviour: Behaviour, reviews: DataFrame) -> DataFrame:
 
     Unless the training labels hold both verdicts, every score is 0.
     """
-    txs = behaviour.transactions.where("n_outputs > 0").join(current_reviews(reviews), "txid", "left")
+    verdicts = behaviour.txids.encode(current_reviews(reviews), "txid")
+    txs = behaviour.transactions.where("n_outputs > 0").join(verdicts, "txid", "left")
     examples = txs.select(
         "txid",
         role("is_coinjoin", "review_id"),
         F.col("is_coinjoin").alias("label"),
         feature_array(FEATURES),
     )
-    return (
-        with_class_chances(examples, ["txid"], max_depth=6)
+    predictions = (
+        with_class_chances(examples, ["txid"], behaviour.txids, max_depth=6)
         .withColumn("score", F.expr("if(size(chances) = 2, chances['true'], 0D)"))
         .selectExpr("txid", "role", "score", "score >= 0.5 AS predicted", "label")
     )
+    return behaviour.txids.decode(predictions, "txid")
 
 
 def precision_report(predictions: DataFrame) -> DataFrame:

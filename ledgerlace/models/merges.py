@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from ledgerlace.errors import NotConvergedError
 from ledgerlace.functions.dates import SECONDS_PER_DAY
 from ledgerlace.graph.similarity import similar_pairs
-from ledgerlace.models.behaviour import Behaviour
+from ledgerlace.models.behaviour import Behaviour, CodedOwnership
 from ledgerlace.models.training import feature_array
 from ledgerlace.operators.owners import Ownership
 from ledgerlace.operators.tags import current_tags
 from ledgerlace.plans.checkpoints import materialize
-from ledgerlace.plans.skew import skew_join, with_group_totals
+from ledgerlace.plans.skew import skew_join, union_all, with_group_totals
 
 # Each piece of evidence, and the log-odds of one owner that a unit of it is worth beforehand.
 # Change is an odd amount beside a chosen one. A sweep has a single output, and goes to the sender's
@@ -55,7 +55,10 @@ def suggest_merges(
 
     ``score`` estimates the probability of one owner. Pairs tagged as different entities are left out.
     """
-    habits = _habits(behaviour, ownership).join(_entities(ownership, claims), "component", "left")
+    if not isinstance(ownership, CodedOwnership):
+        ownership = CodedOwnership(behaviour, ownership.clusters)
+    tags = behaviour.addresses.encode(current_tags(claims), "address")
+    habits = _habits(behaviour, ownership).join(_entities(ownership, tags), "component", "left")
     habits = materialize(habits.selectExpr("component", "struct(*) AS habits"))
     pairs = _evidence(behaviour, ownership)
     for side in ("a", "b"):
@@ -69,7 +72,13 @@ def suggest_merges(
     examples = materialize(examples)
     scored = examples.withColumn("score", _score(_fit(materialize(examples.where("label IS NOT NULL")))))
     suggested = scored.where(F.col("score") >= min_score).where("label IS DISTINCT FROM 0")
-    return suggested.select(*_PAIR, F.round("score", 6).alias("score"), *counts)
+    for side in _PAIR:
+        suggested = ownership.decode(suggested, side)
+    return suggested.select(*_as_pair(*_PAIR), F.round("score", 6).alias("score"), *counts)
+
+
+def _as_pair(one: str, other: str) -> tuple[Column, Column]:
+    return F.least(one, other).alias(_PAIR[0]), F.greatest(one, other).alias(_PAIR[1])
 
 
 def _score(weights: np.ndarray) -> Column:
@@ -112,21 +121,21 @@ def _evidence(behaviour: Behaviour, ownership: Ownership) -> DataFrame:
             "n_outputs = 1 AS sweep",
         )
     )
-    transfers = payments.groupBy(
-        F.least("sender", "owner").alias(_PAIR[0]), F.greatest("sender", "owner").alias(_PAIR[1])
-    ).agg(
-        F.expr("count(*) AS n_transfers"),
-        F.expr("count_if(change_like) AS n_change_like"),
-        F.expr("count_if(sweep) AS n_sweeps"),
-    )
+    transfers = payments.select(*_as_pair("sender", "owner"), "change_like", "sweep", F.expr("true AS paid"))
     payees = payments.selectExpr("sender AS id", "address AS item").distinct()
     payees = with_group_totals(payees, "item", F.count("*").alias("n_payers"))
     payees = materialize(payees.where("n_payers > 1"))
     exclusive = payees.where("n_payers = 2").groupBy("item").agg(F.min("id"), F.max("id")).drop("item")
     alike = similar_pairs(payees, MIN_PAYEE_SIMILARITY, MIN_PAYEES).select("a", "b")
-    pairs = materialize(transfers.select(*_PAIR).union(exclusive).union(alike).distinct())
-    described = pairs.join(transfers, [*_PAIR], "left").join(_common_payees(pairs, payees), [*_PAIR], "left")
-    return described.fillna(0)
+    leads = union_all([transfers, exclusive.toDF(*_PAIR), alike.toDF(*_PAIR)])
+    pairs = materialize(
+        leads.groupBy(*_PAIR).agg(
+            F.expr("count_if(paid) AS n_transfers"),
+            F.expr("count_if(change_like) AS n_change_like"),
+            F.expr("count_if(sweep) AS n_sweeps"),
+        )
+    )
+    return pairs.join(_common_payees(pairs, payees), [*_PAIR], "left").fillna(0)
 
 
 def _common_payees(pairs: DataFrame, payees: DataFrame) -> DataFrame:
@@ -135,13 +144,12 @@ def _common_payees(pairs: DataFrame, payees: DataFrame) -> DataFrame:
     for side in _PAIR:
         pairs = skew_join(pairs, sizes.toDF(side, f"size_{side}"), side)
     sides = pairs.selectExpr(
-        *_PAIR,
         "if(size_component_a < size_component_b, component_a, component_b) AS id",
         "if(size_component_a < size_component_b, component_b, component_a) AS other",
     )
     paid_by_other = payees.selectExpr("id AS other", "item")
     common = skew_join(skew_join(sides, payees, "id"), paid_by_other, ["other", "item"], "left_semi")
-    return common.groupBy(*_PAIR).agg(
+    return common.groupBy(*_as_pair("id", "other")).agg(
         F.expr("count(*) AS n_shared_payees"), F.expr("sum(1 / (n_payers - 1)) AS payee_overlap")
     )
 
@@ -158,8 +166,8 @@ def _habits(behaviour: Behaviour, ownership: Ownership) -> DataFrame:
     )
 
 
-def _entities(ownership: Ownership, claims: DataFrame) -> DataFrame:
+def _entities(ownership: Ownership, tags: DataFrame) -> DataFrame:
     """The entity that most tagged addresses of each cluster have."""
-    named = current_tags(claims).selectExpr("address AS id", "trim(entity) AS entity").dropna()
+    named = tags.selectExpr("address AS id", "trim(entity) AS entity").dropna()
     tallies = ownership.clusters.join(named, "id").groupBy("component", "entity").count()
     return tallies.groupBy("component").agg(F.expr("max(struct(count, entity)).entity AS entity"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlace.plans.checkpoints import Checkpoint, checkpoint, materialize
+from ledgerlace.plans.codes import Codebook
 from ledgerlace.plans.skew import first_per_group
 
 SEED = 7
@@ -52,13 +53,17 @@ def in_fixed_order(examples: Checkpoint, *key: str) -> DataFrame:
     return with_vector(examples.rows.repartition(tasks, *key).sortWithinPartitions(*key))
 
 
-def with_class_chances(examples: DataFrame, key: Sequence[str], max_depth: int = 8) -> DataFrame:
+def with_class_chances(
+    examples: DataFrame, key: Sequence[str], names: Codebook, max_depth: int = 8
+) -> DataFrame:
     """Replace ``features`` by ``chances``, a map from each training label, as text, to its probability.
 
     Only the rows whose ``role`` is 'train' are learnt from. Without any, the map is empty.
+    ``names`` is the codebook of the first column of ``key``; the fit does not depend on the codes.
     """
     examples = materialize(examples)
     train = examples.where("role = 'train'").selectExpr(*key, "features", "string(label) AS class")
+    train = names.decode(train, key[0])
     train = checkpoint(train, F.min("class").alias("first"), F.max("class").alias("last"))
     if train.measured["first"] == train.measured["last"]:
         certain = [F.lit(train.measured["first"]), F.lit(1.0)] if train.count else []

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlace.plans.checkpoints import materialize
+from ledgerlace.plans.codes import Codebook
 from ledgerlace.plans.skew import hot_key_hashes, skew_join, union_all
 
 RESOLVED_VIEW = "join_result"
@@ -80,6 +81,21 @@ class Ledger:
         return hot_key_hashes(self.stored_inputs.select(*OUTPOINT).union(self._stored_coins()).dropna())
 
 
+def in_codes(ledger: Ledger) -> tuple[Ledger, Codebook, Codebook]:
+    """The ledger with codes for its txids and its addresses, and the codebooks of the two.
+
+    These names are most of a row's bytes, so coding them pays for jobs that join many times.
+    """
+    inputs, outputs = ledger.stored_inputs, ledger.stored_outputs
+    txids = Codebook(outputs.select("txid"), inputs.selectExpr("explode(array(txid, prev_txid))"))
+    addresses = Codebook(outputs.select("address"))
+    coded = Ledger(
+        inputs.withColumns({"txid": txids.code("txid"), "prev_txid": txids.code("prev_txid")}),
+        outputs.withColumns({"txid": txids.code("txid"), "address": addresses.code("address")}),
+    )
+    return coded, txids, addresses
+
+
 def with_spent_output(inputs: DataFrame, coins: DataFrame, how: str = "inner") -> DataFrame:
     """Give ``inputs`` the columns of the ``coins`` that they name; see :meth:`Ledger.coins`."""
     return skew_join(inputs, coins, OUTPOINT, how)
