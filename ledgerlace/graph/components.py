@@ -3,8 +3,9 @@
 The input is a table of memberships ``(link, id)``: ids that share a link are connected. Each pass
 
 1. cuts the memberships into ranges of equal size, so a hub or a huge link is simply split;
-2. has every task contract what is connected inside its range to the smallest id, its root;
-3. links the roots that met the same id in different ranges.
+2. has every task go through its range in slices of a fixed number of bytes, and contract what is
+   connected inside a slice to the smallest id, its root;
+3. links the roots that met the same id in different slices.
 
 Those links form a smaller graph, with which the next pass goes on, and the labels are handed back
 down at the end. Every pass groups the links by a randomly chosen end, which shrinks even a long
@@ -12,7 +13,7 @@ path by a constant factor, so the number of passes grows with the logarithm of t
 with the diameter. Hashes only place rows: ids are compared in full, so they cannot collide.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from ledgerlace.graph.packing import ROWS_PER_TASK, count_tasks
 from ledgerlace.plans.checkpoints import Checkpoint, checkpoint, materialize
 
 MAX_PASSES = 100
+# About the most memberships that a task holds at a time, however large its range and however long its ids.
+SLICE_BYTES = 8 * 1024**2
 
 
 def connected_components(
@@ -93,7 +96,7 @@ def connect_saved_members(
 
 def _with_smallest_root(contracted: DataFrame) -> DataFrame:
     """``(id, root, smallest)`` for each distinct root of an id, or of a split link (null id)."""
-    # A task reports each id once, so even a hub has no more rows here than there are tasks.
+    # A slice reports each id once, so even a hub has no more rows here than there are slices.
     roots = Window.partitionBy("id", "split_link").orderBy("root")
     is_repeat = F.lag("root").over(roots).eqNullSafe(F.col("root"))
     ranked = contracted.withColumns({"smallest": F.first("root").over(roots), "repeat": is_repeat})
@@ -112,11 +115,25 @@ def _contract(memberships: Checkpoint, tasks: int) -> DataFrame:
     )
     ranges = placed.repartitionByRange(tasks, "place", "tie_break").drop("tie_break")
     schema = "id {id}, split_link {link}, root {id}".format_map(dict(placed.dtypes))
-    return ranges.mapInArrow(_contract_range, schema)
+    if tasks == 1:
+        return ranges.mapInArrow(_contract_slice, schema)
+    return ranges.sortWithinPartitions("place").mapInArrow(_contract_range, schema)
 
 
 def _contract_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The root of every id in one range, and of the links at its ends, which may go on outside."""
+    """Contract a range that comes in order of place, one slice after the other."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= SLICE_BYTES:
+            yield from _contract_slice(held)
+            held, size = [], 0
+    yield from _contract_slice(held)
+
+
+def _contract_slice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The root of every id in one slice, and of the links at its ends, which may go on outside."""
     held = [batch for batch in batches if batch.num_rows]
     if not held:
         return

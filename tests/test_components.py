@@ -3,11 +3,13 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerlace.errors import NotConvergedError
+from ledgerlace.graph import components
 from ledgerlace.graph.components import smallest_connected, connect_members, connected_components
 from tests.awkward import ODD_ADDRESSES
 from tests.support import flood_components, frame, rows
@@ -69,3 +71,17 @@ def test_unfinished_components_are_an_error(spark):
     path = spark.range(200).selectExpr("string(id) link", "explode(array('v' || id, 'v' || (id + 1))) id")
     with pytest.raises(NotConvergedError):
         connect_members(path, rows_per_task=20, max_passes=1)
+
+
+def test_a_task_holds_only_a_slice_of_its_range():
+    def batches():
+        for start in range(0, 60_000, 1_000):
+            ids = [f"{number:01000d}" for number in range(start, start + 1_000)]
+            yield pa.record_batch({"link": ["one"] * 1_000, "id": ids, "place": [0] * 1_000})
+
+    idle, most, roots, linked_roots = pa.total_allocated_bytes(), 0, set(), set()
+    for batch in components._contract_range(batches()):
+        most = max(most, pa.total_allocated_bytes() - idle)
+        (linked_roots if batch["id"].null_count else roots).update(batch["root"].unique().to_pylist())
+    assert most < 50_000_000
+    assert roots == linked_roots
