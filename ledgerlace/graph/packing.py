@@ -13,6 +13,8 @@ from ledgerlace.plans.skew import with_group_totals
 ROWS_PER_TASK = 500_000
 # Idle cores are given a task of their own, as long as each gets this many rows.
 MIN_ROWS_PER_TASK = 100_000
+# A task takes its components in this many bins, one at a time, so only a large component fills it.
+BINS_PER_TASK = 10
 
 
 def count_tasks(table: Checkpoint, rows_per_task: int) -> int:
@@ -23,7 +25,7 @@ def count_tasks(table: Checkpoint, rows_per_task: int) -> int:
 
 
 class PackedEdges(NamedTuple):
-    """``small`` groups whole components into task-sized bins; ``large`` is the rest, if any."""
+    """``small`` groups whole components into bins that fit a task; ``large`` is the rest, if any."""
 
     small: GroupedData
     large: DataFrame | None
@@ -34,7 +36,7 @@ def pack_components(edges: DataFrame, rows_per_task: int) -> PackedEdges:
     sized = with_group_totals(edges, "component", (F.count("*") <= rows_per_task).alias("fits"))
     saved = checkpoint(sized, F.count_if("fits").alias("n_fitting"))
     bins = max(
-        math.ceil(saved.measured["n_fitting"] / rows_per_task),
+        math.ceil(saved.measured["n_fitting"] * BINS_PER_TASK / rows_per_task),
         edges.sparkSession.sparkContext.defaultParallelism,
     )
     small = saved.rows.where("fits").withColumn("bin", F.pmod(F.xxhash64("component"), F.lit(bins)))

@@ -14,6 +14,7 @@ from ledgerlace.graph.cuts import pieces_without_link
 from ledgerlace.graph.cycles import three_cycles
 from ledgerlace.graph.distances import distances_from
 from ledgerlace.graph.forests import Forest, find_roots
+from ledgerlace.graph.packing import pack_components
 from ledgerlace.graph.ranking import page_rank
 from tests.support import flood_components, frame, in_order, rows
 
@@ -150,3 +151,11 @@ def test_similar_pairs_match_comparing_all_sets(spark, monkeypatch, threshold):
     ]
     items = frame(spark, [(name, i) for name in sets for i in sets[name]], "id string, item long")
     assert rows(similarity.similar_pairs(items, threshold, min_size=3)) == expected
+
+
+def test_small_components_fill_only_a_part_of_a_task_at_a_time(spark):
+    n_edges = 1_000 * spark.sparkContext.defaultParallelism
+    small, large = pack_components(spark.range(n_edges).selectExpr("id div 2 AS component"), 1_000)
+    sizes = [size for _, size in small.count().collect()]
+    assert large is None and sum(sizes) == n_edges
+    assert max(sizes) < 250
