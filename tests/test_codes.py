@@ -13,6 +13,7 @@ from tests.support import frame, ledger_tables, rows, tx, write_tables
 CODED_JOBS = [
     "suggest_cluster_merges",
     "classify_addresses",
+    "predict_change_output",
 ]
 
 
