@@ -2,16 +2,17 @@
 
 All outputs of a transaction are reached together, so trails are walked from transaction to
 transaction. A transaction with i inputs and o outputs then costs i + o rows, not i * o.
+On the way, txids and addresses travel as short codes.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlace.operators.cases import listed_addresses
-from ledgerlace.operators.ledger import Ledger, with_spent_output
+from ledgerlace.operators.ledger import Ledger, in_codes, with_spent_output
 from ledgerlace.operators.tags import current_tags
 from ledgerlace.plans.checkpoints import checkpoint, materialize
-from ledgerlace.plans.skew import fan_out_join, skew_join, union_all, with_group_totals
+from ledgerlace.plans.skew import fan_out_to, skew_join, union_all, with_group_totals
 
 
 def trace_forward(ledger: Ledger, watchlist: DataFrame, max_steps: int = 4) -> DataFrame:
@@ -39,12 +40,14 @@ def trace_back(
     A trail ends at the first output whose address is tagged as anything but 'personal'. Outputs
     paid to the case's own addresses are where its trails start, and so are never its sources.
     """
+    ledger, _, addresses = in_codes(ledger)
     services = current_tags(claims).where("category <> 'personal'").select("address", "category")
+    services = addresses.encode(services, "address")
     coins = skew_join(ledger.coins("address", "value_sat"), services, "address", "left")
     inputs = ledger.stored_inputs.select("txid", "prev_txid", "prev_n").distinct()
     funding = materialize(with_spent_output(inputs, coins))
 
-    listed = listed_addresses(watchlist)
+    listed = materialize(addresses.encode(listed_addresses(watchlist), "address"))
     paid = ledger.stored_outputs.select("txid", "address").distinct()
     backward = funding.where("category IS NULL").selectExpr("txid", "prev_txid AS next_txid")
     visited = _walk(skew_join(paid, listed, "address"), backward, max_steps)
@@ -97,10 +100,11 @@ def _walk(first: DataFrame, links: DataFrame, max_steps: int) -> DataFrame:
     """``(case_id, txid, step)``, breadth first along ``links (txid, next_txid)``, from step 1."""
     frontier = checkpoint(first.selectExpr("case_id", "txid", "1L AS step").distinct())
     visited = frontier.rows
+    follow = fan_out_to(links, "txid")
     for step in range(2, max_steps + 1):
         if not frontier.count:
             break
-        following = fan_out_join(frontier.rows, links, "txid").selectExpr("case_id", "next_txid AS txid")
+        following = follow(frontier.rows).selectExpr("case_id", "next_txid AS txid")
         unseen = following.distinct().join(visited, ["case_id", "txid"], "left_anti")
         frontier = checkpoint(unseen.selectExpr("case_id", "txid", f"{step}L AS step"))
         visited = visited.union(frontier.rows)

@@ -1,6 +1,6 @@
 """Joins, numbering and running totals that stay balanced when one key holds most of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
 
@@ -61,11 +61,23 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     Adaptive execution judges a key by the bytes that go in, and so misses one with a huge output.
     Here a key's right rows are dealt into shards, and each left row meets every shard on its own.
     """
+    return fan_out_to(right, on, save=lambda rows: rows)(left)
+
+
+def fan_out_to(
+    right: DataFrame, on: str, save: Callable[[DataFrame], DataFrame] = materialize
+) -> Callable[[DataFrame], DataFrame]:
+    """:func:`fan_out_join` as a function of the left table; ``right`` is dealt once for all calls."""
     shards = right.groupBy(on).agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_shards"))
-    shard = F.pmod(F.xxhash64(*right.columns), F.col("_shards"))
-    dealt = skew_join(right, shards, on).withColumn("_shard", shard)
-    repeated = skew_join(left, shards, on).withColumn("_shard", F.expr("explode(sequence(0L, _shards - 1))"))
-    return skew_join(repeated.drop("_shards"), dealt.drop("_shards"), [on, "_shard"]).drop("_shard")
+    several = save(shards.where("_shards > 1"))
+
+    def with_shard(rows: DataFrame, shard: Column) -> DataFrame:
+        counted = skew_join(rows, several, on, "left").fillna(1, "_shards")
+        return counted.withColumn("_shard", shard).drop("_shards")
+
+    dealt = save(with_shard(right, F.pmod(F.xxhash64(*right.columns), F.col("_shards"))))
+    every_shard = F.expr("explode(sequence(0L, _shards - 1))")
+    return lambda left: skew_join(with_shard(left, every_shard), dealt, [on, "_shard"]).drop("_shard")
 
 
 def with_group_totals(rows: DataFrame, keys: str | Sequence[str], *totals: Column) -> DataFrame:

@@ -14,6 +14,7 @@ CODED_JOBS = [
     "suggest_cluster_merges",
     "classify_addresses",
     "predict_change_output",
+    "trace_funds_back",
 ]
 
 
