@@ -15,6 +15,7 @@ CODED_JOBS = [
     "classify_addresses",
     "predict_change_output",
     "trace_funds_back",
+    "score_unusual_transactions",
 ]
 
 
