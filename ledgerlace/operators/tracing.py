@@ -21,15 +21,18 @@ def trace_forward(ledger: Ledger, watchlist: DataFrame, max_steps: int = 4) -> D
     The outputs paid to a case's addresses are at step 0, and those of a transaction that spends
     an output at step k are at step k + 1.
     """
+    ledger, _, addresses = in_codes(ledger)
     outputs = materialize(ledger.outputs("address", "value_sat"))
-    start = materialize(skew_join(outputs, listed_addresses(watchlist), "address"))
+    listed = addresses.encode(listed_addresses(watchlist), "address")
+    start = materialize(skew_join(outputs, listed, "address"))
     claims = ledger.stored_inputs.select("txid", "prev_txid", "prev_n").dropna().distinct()
     spends = materialize(with_spent_output(claims, _as_coins(outputs), "left_semi"))
 
     first = with_spent_output(spends, _as_coins(start))
     onward = spends.selectExpr("prev_txid AS txid", "txid AS next_txid")
     reached = skew_join(outputs, _walk(first, onward, max_steps), "txid")
-    return _totals(union_all([start.selectExpr("*", "0L AS step"), reached]), "address")
+    totals = _totals(union_all([start.selectExpr("*", "0L AS step"), reached]), "address")
+    return addresses.decode(totals, "address")
 
 
 def trace_back(

@@ -16,6 +16,7 @@ CODED_JOBS = [
     "predict_change_output",
     "trace_funds_back",
     "score_unusual_transactions",
+    "trace_funds_forward",
 ]
 
 
