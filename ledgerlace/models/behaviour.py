@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlace.functions.amounts import trailing_zeros
-from ledgerlace.operators.ledger import Ledger, in_codes, with_spent_output
+from ledgerlace.operators.ledger import OUTPOINT, Ledger, in_codes, with_spent_output
 from ledgerlace.operators.owners import Ownership
 from ledgerlace.plans.checkpoints import materialize
 from ledgerlace.plans.codes import Codebook, with_names
@@ -48,10 +48,17 @@ class Behaviour:
         Of several spenders at one time, the one with the smallest txid is the first.
         """
         shape = {"next_inputs": "n_inputs", "next_outputs": "n_outputs", "next_equal": "n_equal"}
-        spenders = self.transactions.select("txid", "txid", *shape.values()).toDF("txid", "spender", *shape)
-        inputs = skew_join(self.inputs, self.txids.decode(spenders, "spender"), "txid", "left")
+        spenders = self.transactions.select("txid", *shape.values()).toDF("txid", *shape)
+        inputs = skew_join(self.inputs, spenders.join(self._rivals(), "txid", "left"), "txid", "left")
         return self._with_first_spend(inputs, "spender", "log_rest", *shape).drop("spender")
 
+    def _rivals(self) -> DataFrame:
+        """``(txid, spender)``: the code and the name of those who claim a coin that is claimed twice."""
+        claims = self.inputs.where("paid_at IS NOT NULL")
+        contested = materialize(claims.groupBy(OUTPOINT).count().where("count > 1").drop("count"))
+        rivals = materialize(skew_join(claims, contested, OUTPOINT, "left_semi").select("txid").distinct())
+        return self.txids.decode_selection(rivals.selectExpr("txid", "txid AS spender"), "spender")
+
     def _with_first_spend(self, inputs: DataFrame, *columns: str) -> DataFrame:
         first_spends = (
             inputs.where("paid_at IS NOT NULL")

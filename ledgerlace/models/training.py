@@ -63,7 +63,7 @@ def with_class_chances(
     """
     examples = materialize(examples)
     train = examples.where("role = 'train'").selectExpr(*key, "features", "string(label) AS class")
-    train = names.decode(train, key[0])
+    train = names.decode_selection(train, key[0])
     train = checkpoint(train, F.min("class").alias("first"), F.max("class").alias("last"))
     if train.measured["first"] == train.measured["last"]:
         certain = [F.lit(train.measured["first"]), F.lit(1.0)] if train.count else []

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlace.plans.checkpoints import materialize
+from ledgerlace.plans.checkpoints import checkpoint, materialize
 from ledgerlace.plans.skew import skew_join, union_all
 
+# Up to this many codes are broadcast, to pick their names out of a book as it is read.
+MAX_BROADCAST_CODES = 1_000_000
+
 
 class Codebook:
     """A 64-bit code of its own for each name in some tables of one column.
@@ -33,13 +36,26 @@ class Codebook:
 
     def encode(self, rows: DataFrame, column: str) -> DataFrame:
         """Those of any ``rows`` whose ``column`` is in this book, with the code in its place."""
-        known = skew_join(rows, self._names.toDF(column), column, "left_semi")
+        names = self._entries_for(rows.select(self.code(column))).select("name")
+        known = skew_join(rows, names.toDF(column), column, "left_semi")
         return known.withColumn(column, self.code(column)).select(*rows.columns)
 
     def decode(self, rows: DataFrame, column: str) -> DataFrame:
         """``rows`` with names in place of the codes in ``column``."""
         return with_names(rows, column, self.entries())
 
+    def decode_selection(self, rows: DataFrame, column: str) -> DataFrame:
+        """:meth:`decode` for saved ``rows`` that are likely to hold only a small part of the book."""
+        return with_names(rows, column, self._entries_for(rows.select(column)))
+
+    def _entries_for(self, codes: DataFrame) -> DataFrame:
+        """At least the entries of ``codes``. If those are few, no other name gets as far as a shuffle."""
+        sought = checkpoint(codes.toDF("code").distinct())
+        if sought.count > MAX_BROADCAST_CODES:
+            sought.release()
+            return self.entries()
+        return self.entries().join(F.broadcast(sought.rows), "code", "left_semi")
+
 
 def with_names(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """Replace the codes in ``column`` as ``names (code, name)`` says."""

@@ -28,12 +28,13 @@ def skew_join(
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
     later relies on the join's partitioning. A join to an aggregate of the same key, or one that
     is followed by such an aggregate, fails that test and sends the hot key to a single task.
-    Joining on the key's hash as well gives the join shuffles of its own.
+    Joining on the sign of the key's hash as well gives the join shuffles of its own. The whole
+    hash would add eight bytes to each row that no compression takes out again.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    spread = f"xxhash64({', '.join(keys)}) AS _spread"
+    spread = f"xxhash64({', '.join(keys)}) < 0 AS _spread"
     joined = left.selectExpr("*", spread).join(
-        right.selectExpr("*", spread), ["_spread", *keys], how
+        right.selectExpr("*", spread), [*keys, "_spread"], how
     )
     return joined.drop("_spread")
 

@@ -165,3 +165,20 @@ def rows_by_step(result: DataFrame) -> list[tuple[str, int]]:
 
 def rows_scanned(result: DataFrame) -> int:
     return sum(n_rows for name, n_rows in rows_by_step(result) if name.startswith("Scan parquet"))
+
+
+def shuffles(result: DataFrame) -> list[tuple[list[str], int]]:
+    """Compute ``result``, and give the columns and the written bytes of each of its shuffles."""
+    result.collect()
+    waiting, found = [result._jdf.queryExecution().executedPlan()], []
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange":
+            written = node.metrics().apply("shuffleBytesWritten").value()
+            found.append((list(node.schema().fieldNames()), written))
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += [node.children().apply(i) for i in range(node.children().size())]
+    return found

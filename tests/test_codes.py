@@ -1,5 +1,7 @@
 """Codes stand in for names exactly, and keep them out of intermediate tables."""
 
+from random import Random
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from ledgerlace.jobs.catalog import JOBS
 from ledgerlace.models.behaviour import Behaviour, CodedOwnership
 from ledgerlace.plans import codes
 from ledgerlace.sources.tables import read_ledger
-from tests.support import frame, ledger_tables, rows, tx, write_tables
+from tests.support import frame, ledger_tables, rows, settings, shuffles, tx, write_tables
 
 CODED_JOBS = [
     "suggest_cluster_merges",
@@ -58,3 +60,22 @@ def test_a_busy_address_is_not_written_out_for_each_of_its_coins(spark, tmp_path
     JOBS[job](spark, source).collect()
     written = [row for path in scratch.rglob("part-*.parquet") for row in pq.read_table(path).to_pylist()]
     assert 1 <= sum("busy" in row.values() for row in written) <= 2
+
+
+def test_txids_that_nothing_asks_for_are_not_shuffled(spark, tmp_path):
+    # The txids are made up for the test, and so long that a shuffle of them would outweigh all else.
+    txids = [Random(n).randbytes(2_000).hex() for n in range(30)]
+    txs = [tx("mint", pays=["A"] * 30), *(tx(txid, f"mint:{n}", ["B"]) for n, txid in enumerate(txids))]
+    behaviour = Behaviour(read_ledger(spark, write_tables(tmp_path, **ledger_tables(*txs))))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        reviewed = behaviour.txids.encode(frame(spark, [("mint",), ("unknown",)], "txid string"), "txid")
+        for result in (behaviour.outputs_with_fate(), reviewed):
+            assert 0 < sum(written for _, written in shuffles(result)) < len("".join(txids)) / 4
+
+
+@pytest.mark.parametrize("most_broadcast", [1, 100])
+def test_a_selection_of_any_size_finds_its_names(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(codes, "MAX_BROADCAST_CODES", most_broadcast)
+    book = codes.Codebook(spark.range(50).selectExpr("string(id)"))
+    selection = book.encode(frame(spark, [("7",), ("7",), ("8",), ("x",), (None,)], "name string"), "name")
+    assert rows(book.decode_selection(selection, "name")) == [("7",), ("7",), ("8",)]
