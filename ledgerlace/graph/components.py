@@ -72,7 +72,7 @@ def connect_saved_members(
     """As :func:`connect_members`, for a checkpoint without null ids, which is left in place."""
     levels: list[DataFrame] = []
     remaining = memberships
-    while (tasks := count_tasks(remaining, rows_per_task)) > 1:
+    while (tasks := count_tasks(remaining, rows_per_task)) > 1 or not _fits_one_slice(remaining):
         if len(levels) == max_passes:
             raise NotConvergedError(f"Components are still open after {max_passes} passes.")
         level = materialize(_with_smallest_root(_contract(remaining, tasks)), checkpoint_dir)
@@ -83,8 +83,8 @@ def connect_saved_members(
         smaller_graph = _edge_memberships(meetings, seed=len(levels)).distinct()
         remaining = checkpoint(smaller_graph, root=checkpoint_dir)
 
-    # What is left fits one range, so no id is met twice and the roots are final.
-    labels = _contract(remaining, tasks).selectExpr("id", "root AS component").dropna()
+    # What is left fits one slice, so no id is met twice and the roots are final.
+    labels = _contract(remaining, tasks, in_slices=False).selectExpr("id", "root AS component").dropna()
     for level in reversed(levels):
         labels = (
             level.where("id IS NOT NULL AND root = smallest")
@@ -94,6 +94,11 @@ def connect_saved_members(
     return labels
 
 
+def _fits_one_slice(memberships: Checkpoint) -> bool:
+    size = memberships.rows.selectExpr("sum(octet_length(concat_ws('', string(link), string(id))))")
+    return not memberships.count or size.first()[0] <= SLICE_BYTES
+
+
 def _with_smallest_root(contracted: DataFrame) -> DataFrame:
     """``(id, root, smallest)`` for each distinct root of an id, or of a split link (null id)."""
     # A slice reports each id once, so even a hub has no more rows here than there are slices.
@@ -109,13 +114,13 @@ def _edge_memberships(edges: DataFrame, seed: int) -> DataFrame:
     return edges.selectExpr(f"{chosen_end} AS link", "explode(array(src, dst)) AS id")
 
 
-def _contract(memberships: Checkpoint, tasks: int) -> DataFrame:
+def _contract(memberships: Checkpoint, tasks: int, in_slices: bool = True) -> DataFrame:
     placed = memberships.rows.selectExpr(
         "link", "id", "xxhash64(link) AS place", "_metadata.row_index AS tie_break"
     )
     ranges = placed.repartitionByRange(tasks, "place", "tie_break").drop("tie_break")
     schema = "id {id}, split_link {link}, root {id}".format_map(dict(placed.dtypes))
-    if tasks == 1:
+    if not in_slices:
         return ranges.mapInArrow(_contract_slice, schema)
     return ranges.sortWithinPartitions("place").mapInArrow(_contract_range, schema)
 

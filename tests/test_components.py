@@ -13,6 +13,7 @@ from ledgerlace.graph import components
 from ledgerlace.graph.components import smallest_connected, connect_members, connected_components
 from tests.awkward import ODD_ADDRESSES
 from tests.support import flood_components, frame, rows
+from tests.support import settings as session_settings
 
 MEMBERSHIPS = "link string, id string"
 
@@ -85,3 +86,20 @@ def test_a_task_holds_only_a_slice_of_its_range():
         (linked_roots if batch["id"].null_count else roots).update(batch["root"].unique().to_pylist())
     assert most < 50_000_000
     assert roots == linked_roots
+
+
+def test_few_rows_with_long_ids_are_held_in_slices_too(spark, monkeypatch):
+    contract = components._contract_slice
+
+    def contract_if_small(batches):
+        held = list(batches)
+        if sum(batch.nbytes for batch in held) > 200_000:
+            raise MemoryError("A task holds far more than a slice.")
+        return contract(held)
+
+    monkeypatch.setattr(components, "SLICE_BYTES", 100_000)
+    monkeypatch.setattr(components, "_contract_slice", contract_if_small)
+    table = spark.range(2_000).selectExpr("string(id % 3) AS link", "lpad(id, 500, '0') AS id")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        labels = rows(connect_members(table))
+    assert labels == [(f"{number:0500d}", f"{number % 3:0500d}") for number in range(2_000)]
