@@ -1,11 +1,11 @@
 """Telling the output that returns change from the outputs that pay someone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlace.models.behaviour import Behaviour
 from ledgerlace.models.training import current_reviews, feature_array, role, with_class_chances
-from ledgerlace.plans.skew import skew_join
+from ledgerlace.plans.skew import skew_join, union_all
 
 FEATURES = (
     "n_inputs",
@@ -39,12 +39,11 @@ def predict_change(behaviour: Behaviour, reviews: DataFrame) -> DataFrame:
     histories = behaviour.outputs.groupBy("address").agg(
         F.min("height").alias("first_height"), F.count("*").alias("n_receipts")
     )
-    funders = behaviour.spends().distinct().withColumn("funds_it", F.lit(True))
 
     # The many columns of the transaction are joined last, so that no output takes them through a shuffle.
-    outputs = skew_join(behaviour.outputs_with_rest(), funders, ["txid", "address"], "left")
-    outputs = skew_join(outputs, histories, "address", "left")
-    examples = skew_join(outputs, payments.join(verdicts, "txid", "left"), "txid").select(
+    outputs = skew_join(behaviour.outputs_with_rest(), histories, "address", "left")
+    outputs = _with_funders_marked(outputs, behaviour.spends())
+    examples = outputs.join(payments.join(verdicts, "txid", "left"), "txid").select(
         "txid",
         "n",
         "change_n",
@@ -59,3 +58,13 @@ def predict_change(behaviour: Behaviour, reviews: DataFrame) -> DataFrame:
         .select("txid", "role", "predicted_n", "change_n")
     )
     return behaviour.txids.decode(predictions, "txid")
+
+
+def _with_funders_marked(outputs: DataFrame, spends: DataFrame) -> DataFrame:
+    """Add ``funds_it``, true where an output's address also funds its transaction and otherwise null.
+
+    A block bounds a transaction's rows, and their one shuffle by txid also serves a join that follows.
+    """
+    both = union_all([outputs, spends.withColumn("is_spend", F.lit(True))]).repartition("txid")
+    marked = both.withColumn("funds_it", F.max("is_spend").over(Window.partitionBy("txid", "address")))
+    return marked.where("is_spend IS NULL").drop("is_spend")
