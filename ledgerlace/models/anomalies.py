@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlace.functions.dates import SECONDS_PER_DAY
 from ledgerlace.models.behaviour import Behaviour, CodedOwnership
 from ledgerlace.plans.checkpoints import checkpoint
-from ledgerlace.plans.skew import with_group_totals, with_previous, with_row_number
+from ledgerlace.plans.skew import number_all, with_group_totals, with_previous
 
 _CLOCK_ANGLE = f"2 * pi() * pmod(sent_at, {SECONDS_PER_DAY}) / {SECONDS_PER_DAY}"
 
@@ -39,7 +39,7 @@ def score_transactions(behaviour: Behaviour, ownership: CodedOwnership) -> DataF
     measures = {f"{habit}_{i}": sql for habit, sqls in HABITS.items() for i, sql in enumerate(sqls)}
     sent = behaviour.transactions.join(ownership.senders(), "txid")
     sent = behaviour.txids.decode(sent.selectExpr("txid", "txid AS name", "sender", *_MEASURED), "name")
-    sent = with_previous(sent, ["sender"], ["sent_at", "name"], "sent_at", "sent_before")
+    sent = with_previous(sent, ["sender"], ["sent_at", "name"], "sent_at", "sent_before", drop=["name"])
     measured = checkpoint(
         sent.selectExpr("txid", "sender", *(f"{sql} AS {name}" for name, sql in measures.items())),
         *(F.expr(f"struct(nvl(avg({x}), 0), nvl(avg({x} * {x}), 0)) AS {x}") for x in measures),
@@ -68,7 +68,8 @@ def score_transactions(behaviour: Behaviour, ownership: CodedOwnership) -> DataF
         "array_max(surprises).habit AS reason",
     )
     named = behaviour.txids.decode(ownership.decode(scored, "sender"), "txid")
-    return with_row_number(named, [], [F.desc("score"), "txid"], "rank")
+    ranked, _ = number_all(named, [F.desc("score"), "txid"], "rank")
+    return ranked
 
 
 def _squared_deviation(x: str, ledger_mean: float, ledger_mean_square: float) -> str:

@@ -121,17 +121,20 @@ def with_running_total(
     return raised.select(*rows.columns, F.expr("_within + coalesce(_carried, 0)").alias(name))
 
 
-def number_all(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
+def number_all(
+    rows: DataFrame, order: Sequence[Column | str], name: str, drop: Sequence[str] = ()
+) -> tuple[DataFrame, int]:
     """Number all rows 1, 2, 3 ... in ``order``, and count them.
 
     A sort leaves them in ranges, each numbered on its own. Just the size of each range is gathered.
+    The columns in ``drop`` serve only the sort, and are neither written nor returned.
     """
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id() % 2**33}
-    placed = materialize(rows.orderBy(*order).withColumns(places))
+    placed = materialize(rows.orderBy(*order).withColumns(places).drop(*drop))
     sizes = dict(placed.groupBy("_range").count().collect())
     before = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)), initial=0))
     number = f"array({', '.join(f'{n}L' for n in before)})[_range] + _place + 1"
-    return placed.select(*rows.columns, F.expr(number).alias(name)), before[-1]
+    return placed.withColumn(name, F.expr(number)).drop(*places), before[-1]
 
 
 def with_row_number(
@@ -142,12 +145,20 @@ def with_row_number(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], column: str, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    column: str,
+    name: str,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``column`` of the row before in ``order``, null for the first of a group, like ``lag``."""
-    numbered = materialize(with_row_number(rows, keys, order, "_number"))
+    """Add ``column`` of the row before in ``order``, null for the first of a group, like ``lag``.
+
+    ``drop`` is as in :func:`number_all`.
+    """
+    numbered, _ = number_all(rows, [*keys, *order], "_number", drop)
     shifted = numbered.selectExpr(*keys, "_number + 1 AS _number", f"{column} AS {name}")
-    return numbered.join(shifted, [*keys, "_number"], "left").select(*rows.columns, name)
+    return numbered.join(shifted, [*keys, "_number"], "left").select(*rows.drop(*drop).columns, name)
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:

@@ -79,3 +79,14 @@ def test_a_selection_of_any_size_finds_its_names(spark, monkeypatch, most_broadc
     book = codes.Codebook(spark.range(50).selectExpr("string(id)"))
     selection = book.encode(frame(spark, [("7",), ("7",), ("8",), ("x",), (None,)], "name string"), "name")
     assert rows(book.decode_selection(selection, "name")) == [("7",), ("7",), ("8",)]
+
+
+def test_a_scored_txid_is_written_only_to_the_codebook_and_the_ranking(spark, tmp_path, monkeypatch):
+    txs = [tx("mint", pays=["A"] * 5), *(tx(f"pay{n}", f"mint:{n}", ["shop"]) for n in range(5))]
+    source = write_tables(tmp_path, **ledger_tables(*txs))
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr("ledgerlace.plans.checkpoints.checkpoint_root", lambda _: str(scratch))
+    scored = JOBS["score_unusual_transactions"](spark, source).collect()
+    assert [row.rank for row in sorted(scored, key=lambda row: (-row.score, row.txid))] == [1, 2, 3, 4, 5]
+    written = [row for path in scratch.rglob("part-*.parquet") for row in pq.read_table(path).to_pylist()]
+    assert sum("pay3" in row.values() for row in written) == 2
